@@ -52,6 +52,11 @@ def month_index(period: str | Column) -> Column:
     return F.year(period) * 12 + F.month(period) - 1
 
 
+def month_start(index: Column) -> Column:
+    """The period that has this :func:`month_index`."""
+    return F.make_date(F.floor(index / 12).cast("int"), index % 12 + 1, F.lit(1))
+
+
 def months_apart(earlier: str | Column, later: str | Column) -> Column:
     """Calendar months from one date to another, ignoring days."""
     return month_index(later) - month_index(earlier)

@@ -1,0 +1,203 @@
+"""Boosted trees for a task's batch of short series, all grown in the same array operations.
+
+One series has too few rows to keep numpy busy, so the rows of all fits are laid end to end.
+Gradients are summed as integers and random draws go by position within a fit, so a fit's result
+does not depend on which others share its batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+
+from panelcast.models.forest import Forest
+from panelcast.models.losses import L2_PENALTY, MIN_GAIN, node_score
+
+_GRADIENT_STEPS = 2.0**36
+
+
+def _runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal labels starts, and its length."""
+    is_edge = np.empty(len(labels) + 1, bool)
+    is_edge[0] = is_edge[-1] = True
+    np.not_equal(labels[1:], labels[:-1], out=is_edge[1:-1])
+    edges = is_edge.nonzero()[0]
+    return edges[:-1], edges[1:] - edges[:-1]
+
+
+def _quantiles(values: np.ndarray, groups: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Each group's own quantile of its values, interpolated linearly; 0 for an empty group."""
+    order = np.lexsort((values, groups))
+    starts, sizes = _runs(groups[order])
+    present = groups[order[starts]]
+    fraction, below = np.modf(levels[present] * (sizes - 1))
+    below = starts + below.astype(np.intp)
+    low, high = values[order[below]], values[order[below + (fraction > 0)]]
+    result = np.zeros(len(levels))
+    result[present] = low + fraction * (high - low)
+    return result
+
+
+class BatchBooster:
+    """Independent boosted-tree fits with exact greedy splits.
+
+    Args:
+        inputs: A row of features for each row of each fit, fit after fit.
+        targets: Those rows' quantities.
+        n_rows: Rows of each fit.
+        n_train: How many of each fit's first rows are for training; the rest are only predicted.
+        params: For each field of ``TreeParams``, each fit's value.
+        quantiles: The quantile that each fit estimates, or None for squared error.
+    """
+
+    def __init__(
+        self,
+        inputs: np.ndarray,
+        targets: np.ndarray,
+        n_rows: np.ndarray,
+        n_train: np.ndarray,
+        params: Mapping[str, np.ndarray],
+        quantiles: np.ndarray | None,
+        seed: int,
+    ):
+        self._inputs, self._params, self._quantiles = inputs, params, quantiles
+        self._random = np.random.default_rng(seed)
+        self.n_fits, n_features = len(n_rows), inputs.shape[1]
+        self.fit = np.repeat(np.arange(self.n_fits), n_rows)
+        position = np.arange(len(targets)) - (np.cumsum(n_rows) - n_rows)[self.fit]
+        self.is_training = position < n_train[self.fit]
+        row_keys = np.random.default_rng([seed, 1]).bit_generator.random_raw(n_rows.max())
+        self._row_keys = row_keys[position]
+
+        training = self.is_training.nonzero()[0]
+        fits = self.fit[training]
+        if quantiles is None:
+            self.base = np.bincount(fits, targets[training]) / n_train
+        else:
+            self.base = _quantiles(targets[training], fits, quantiles)
+        self.residuals = targets - self.base[self.fit]
+        largest = np.maximum.reduceat(np.abs(self._gradients(training)), _runs(fits)[0])
+        self._unit = np.where(largest > 0, largest, 1) / _GRADIENT_STEPS
+
+        # A cell is one feature of one training row. Cells are sorted by fit, feature and value.
+        rows = np.repeat(training, n_features)
+        features = np.tile(np.arange(n_features), len(training))
+        order = np.lexsort((inputs[rows, features], features, self.fit[rows]))
+        self._cell_row, self._cell_feature = rows[order], features[order]
+        self.rows = np.arange(len(targets))
+
+    def _gradients(self, rows: np.ndarray) -> np.ndarray:
+        if self._quantiles is None:
+            return self.residuals[rows]
+        return self._quantiles[self.fit[rows]] - (self.residuals[rows] < 0)
+
+    def stop(self, is_stopped: np.ndarray) -> None:
+        """Give these fits no further trees; ``rows`` keeps only the rows of the others."""
+        if is_stopped[self.fit[self.rows]].any():
+            self.rows = self.rows[~is_stopped[self.fit[self.rows]]]
+            kept = ~is_stopped[self.fit[self._cell_row]]
+            self._cell_row, self._cell_feature = self._cell_row[kept], self._cell_feature[kept]
+
+    def _sample(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next tree's rows, and the rows and features of its cells."""
+        n_features = self._inputs.shape[1]
+        draws = self._row_keys * np.uint64(self._random.bit_generator.random_raw() | 1) / 2.0**64
+        is_sampled = self.is_training & (draws <= self._params["subsample"][self.fit])
+        n_used = np.maximum((self._params["colsample_bytree"] * n_features).astype(np.intp), 1)
+        ranks = self._random.permutation(n_features)
+        is_used = ranks[self._cell_feature] < (n_used[self.fit] * is_sampled)[self._cell_row]
+        cells = is_used.nonzero()[0]
+        return self.rows[is_sampled[self.rows]], self._cell_row[cells], self._cell_feature[cells]
+
+    def _best_splits(
+        self, nodes: np.ndarray, rows: np.ndarray, features: np.ndarray, gradients: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For cells sorted within node and feature, the best cells to cut after, and thresholds."""
+        n_features = self._inputs.shape[1]
+        values = self._inputs.take(rows * n_features + features)
+        starts, sizes = _runs(nodes * n_features + features)
+        fits = self.fit[rows[starts]]
+        running = gradients[rows].cumsum()
+        before = running[starts] - gradients[rows[starts]]
+        whole = (running[starts + sizes - 1] - before).astype(np.float64)
+        left = (running - before.repeat(sizes)).astype(np.float64)
+        n_left = np.arange(1.0, len(rows) + 1) - starts.astype(np.float64).repeat(sizes)
+        n_right = sizes.astype(np.float64).repeat(sizes) - n_left
+        scores = node_score(left, n_left) + node_score(whole.repeat(sizes) - left, n_right)
+        least_rows = np.maximum(self._params["min_child_weight"][fits], 1.0).repeat(sizes)
+        is_allowed = np.minimum(n_left, n_right) >= least_rows
+        is_allowed[:-1] &= values[:-1] < values[1:]
+        scores *= is_allowed
+
+        first, _ = _runs(nodes[starts])
+        best = np.maximum.reduceat(scores, starts[first])
+        ties = (scores == best.repeat(np.add.reduceat(sizes, first))).nonzero()[0]
+        gains = (best - node_score(whole[first], sizes[first])) * self._unit[fits[first]] ** 2
+        is_worthwhile = gains > np.maximum(self._params["gamma"][fits[first]], MIN_GAIN)
+        cuts = ties[ties.searchsorted(starts[first[is_worthwhile]])]
+        low, high = values[cuts], values[cuts + 1]
+        return cuts, np.maximum(low / 2 + high / 2, np.nextafter(low, high))
+
+    def grow(self) -> Forest:
+        """Add a tree to each fit that is not stopped. Node ``i`` is the root of fit ``i``."""
+        sampled, rows, features = self._sample()
+        gradients = np.zeros(len(self.fit), np.int64)
+        gradients[sampled] = np.rint(self._gradients(sampled) / self._unit[self.fit[sampled]])
+        capacity = self.n_fits + 2 * len(sampled)
+        feature, threshold = np.zeros(capacity, np.intp), np.full(capacity, np.inf)
+        left_child = np.arange(capacity)
+        n_nodes, depth = self.n_fits, 0
+        node, moving = self.fit.copy(), self.rows
+        while len(rows):
+            cuts, thresholds = self._best_splits(node[rows], rows, features, gradients)
+            parents = node[rows[cuts]]
+            feature[parents], threshold[parents] = features[cuts], thresholds
+            left_child[parents] = n_nodes + 2 * np.arange(len(cuts))
+            n_nodes, depth = n_nodes + 2 * len(cuts), depth + 1
+
+            moving = moving[threshold[node[moving]] < np.inf]
+            at = node[moving]
+            goes_right = self._inputs[moving, feature[at]] >= threshold[at]
+            node[moving] = left_child[at] + goes_right
+            # Left children first, then right ones: each child's cells stay together and sorted.
+            side = np.zeros(len(node), np.int8)
+            side[moving] = (goes_right + 1) * (self._params["max_depth"][self.fit[moving]] > depth)
+            side = side[rows]
+            order = np.concatenate([(side == 1).nonzero()[0], (side == 2).nonzero()[0]])
+            rows, features = rows[order], features[order]
+
+        value = self._leaf_values(sampled, node[sampled], n_nodes)
+        self.residuals[self.rows] -= value[node[self.rows]]
+        children = left_child[:n_nodes, None] + (threshold[:n_nodes, None] < np.inf) * [0, 1]
+        nodes = feature[:n_nodes].copy(), threshold[:n_nodes].copy(), children, value
+        return Forest((), np.arange(self.n_fits)[:, None], *nodes, depth)
+
+    def _leaf_values(self, rows: np.ndarray, leaves: np.ndarray, n_nodes: int) -> np.ndarray:
+        owner = np.zeros(n_nodes, np.intp)
+        owner[leaves] = self.fit[rows]
+        if self._quantiles is None:
+            sums = np.bincount(leaves, self.residuals[rows], n_nodes)
+            steps = sums / (np.bincount(leaves, None, n_nodes) + L2_PENALTY)
+        else:
+            steps = _quantiles(self.residuals[rows], leaves, self._quantiles[owner])
+        return steps * self._params["learning_rate"][owner]
+
+    def fit_all(self, feature_names: Sequence[str]) -> Forest:
+        """Grow every fit's full number of trees, into a forest with a row of roots per fit."""
+        fits = np.arange(self.n_fits)
+        constants = 0 * fits, np.zeros(self.n_fits), np.stack([fits, fits], 1), self.base
+        trees = [Forest((), fits[:, None], *constants, 0)]
+        for n_grown in range(int(self._params["n_estimators"].max())):
+            self.stop(self._params["n_estimators"] <= n_grown)
+            trees.append(self.grow())
+        offsets = np.cumsum([0] + [len(tree.value) for tree in trees])
+        return Forest(
+            tuple(feature_names),
+            np.hstack([tree.roots + offset for tree, offset in zip(trees, offsets)]),
+            np.concatenate([tree.feature for tree in trees]),
+            np.concatenate([tree.threshold for tree in trees]),
+            np.concatenate([tree.children + offset for tree, offset in zip(trees, offsets)]),
+            np.concatenate([tree.value for tree in trees]),
+            max(tree.depth for tree in trees),
+        )

@@ -37,6 +37,12 @@ def summarize_errors(
     )
 
 
+def holdout_errors(predictions: DataFrame) -> DataFrame:
+    """One row with the errors of ``prediction`` against ``quantity``, to four decimals."""
+    pairs = predictions.withColumnsRenamed({"quantity": "actual", "prediction": "forecast"})
+    return summarize_errors(pairs, [], (*BASIC_ERRORS, "r2"), decimals=4)
+
+
 def with_series_errors(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat on each pair the errors of its series, which has at most one pair per period."""
     others = [name for name in pairs.columns if name not in keys]

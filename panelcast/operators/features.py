@@ -17,11 +17,10 @@ def with_calendar(df: DataFrame, parts: Sequence[str]) -> DataFrame:
     return df.withColumns({part: CALENDAR_PARTS[part]("period") for part in parts})
 
 
-def feature_table(panel: DataFrame, keys: Sequence[str], features: FeatureSet) -> DataFrame:
-    """Training rows: keys, ``period``, ``quantity`` and the numeric features.
+def with_features(panel: DataFrame, keys: Sequence[str], features: FeatureSet) -> DataFrame:
+    """Add the numeric features, and ``has_features``: whether enough rows precede for all of them.
 
-    Lags and rolling statistics count rows, not months, and share one sort. The first rows of a
-    series, which lack some of them, are dropped.
+    Lags and rolling statistics count rows, not months, and share one sort.
     """
     series = in_time_order(keys)
 
@@ -32,13 +31,15 @@ def feature_table(panel: DataFrame, keys: Sequence[str], features: FeatureSet) -
         **{f"lag_{lag}": F.lag("quantity", lag).over(series) for lag in features.lags},
         **{f"mean_{width}": preceding(F.avg, width) for width in features.means},
         **{f"std_{width}": preceding(F.stddev_samp, width) for width in features.deviations},
+        "has_features": F.row_number().over(series) > features.memory,
     }
-    complete = panel.withColumns({**history, "_row": F.row_number().over(series)}).where(
-        F.col("_row") > features.memory
-    )
-    return with_calendar(complete, features.calendar).select(
-        *keys, "period", "quantity", *features.numeric
-    )
+    return with_calendar(panel.withColumns(history), features.calendar)
+
+
+def feature_table(panel: DataFrame, keys: Sequence[str], features: FeatureSet) -> DataFrame:
+    """Training rows: keys, ``period``, ``quantity`` and the numeric features, none of them null."""
+    complete = with_features(panel, keys, features).where("has_features")
+    return complete.select(*keys, "period", "quantity", *features.numeric)
 
 
 def calendar_lags(panel: DataFrame, keys: Sequence[str], lags: Sequence[int]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import month_index, months_apart
+from panelcast.functions.dates import month_index, month_start, months_apart
 from panelcast.functions.numbers import total
 from panelcast.functions.text import normalize_key
 from panelcast.operators.rows import drop_incomplete
@@ -114,11 +114,13 @@ def backward_fill(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return _carry(df, keys, columns, F.desc("period"))
 
 
-def collect_series(panel: DataFrame, keys: Sequence[str], statics: Sequence[str] = ()) -> DataFrame:
+def collect_series(
+    panel: DataFrame, keys: Sequence[str], statics: Sequence[str] = (), **summaries: Column
+) -> DataFrame:
     """One row per series: month indexes in ``months`` and quantities in ``values``, oldest first.
 
-    ``last_period`` and the ``statics`` are those of the latest row. The arrays are bounded by the
-    calendar, however many reports lie behind them.
+    ``last_period`` and the ``statics`` are those of the latest row, and ``summaries`` are further
+    aggregates. The arrays are bounded by the calendar, however many reports lie behind them.
     """
     point = F.struct(month_index("period").alias("month"), F.col("quantity").alias("value"))
     return (
@@ -127,12 +129,33 @@ def collect_series(panel: DataFrame, keys: Sequence[str], statics: Sequence[str]
             F.sort_array(F.collect_list(point)).alias("points"),
             F.max("period").alias("last_period"),
             *(F.max_by(name, "period").alias(name) for name in statics),
+            *(value.alias(name) for name, value in summaries.items()),
         )
         .withColumns({"months": F.col("points.month"), "values": F.col("points.value")})
         .drop("points")
     )
 
 
+def expand_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Collected series as a panel again."""
+    points = F.inline(F.arrays_zip("months", "values")).alias("month", "quantity")
+    period = month_start(F.col("month")).alias("period")
+    return series.select(*keys, points).select(*keys, period, "quantity")
+
+
+def history_before(series: DataFrame, first_month: Column) -> DataFrame:
+    """Cut collected series short of a month index, moving the rest to ``later`` (month, actual)."""
+    n_before = F.col("_n_before")
+    points = F.arrays_zip("months", "values").cast("array<struct<month: int, actual: double>>")
+    parts = {
+        "months": F.slice("months", 1, n_before),
+        "values": F.slice("values", 1, n_before),
+        "later": F.slice(points, n_before + 1, F.size("months")),
+    }
+    counted = series.withColumn("_n_before", F.size(F.filter("months", lambda m: m < first_month)))
+    return counted.withColumns(parts).drop("_n_before", "last_period")
+
+
 def future_periods(panel: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """``step`` and ``period`` of the ``horizon`` months after each series' own last period."""
     return (

@@ -122,20 +122,20 @@ def aligned_feature_matrix(
     levels = encoding.learn_levels(rows.where(F.col("split") == "train"), STATE_KEYS)
     names = [*BASIC_FEATURES.numeric, *encoding.flag_names(levels)]
     order = small_frame(spark, enumerate(names, 1), "position int, feature string")
-    Workspace(spark, workspace).write("feature_names", order.coalesce(1))
+    Workspace(spark, workspace).write("feature_names", order)
     vector = encoding.feature_vector(BASIC_FEATURES.numeric, levels).alias("features")
     return rows.select(*PLANT_KEYS, "period", "split", F.col("quantity").alias("label"), vector)
 
 
 def scale_panel(
-    panel: DataFrame, keys: Sequence[str], store: Workspace, name: str
+    panel: DataFrame, keys: Sequence[str], store: Workspace | None = None
 ) -> tuple[DataFrame, MinMaxScaling]:
-    """Split a panel 80/20 and add the scaled columns, storing the training ranges as ``name``."""
+    """Split a panel 80/20 and add the scaled columns; ``store`` gets the ranges as ``scaling``."""
     split = splits.split_by_fraction(panel.drop("year"), keys)
     rows = features.with_calendar(split, ["month", "quarter"])
     rows = rows.withColumnRenamed("sequence_split", "split")
     ranges = encoding.learn_ranges(rows.where(F.col("split") == "train"), SEQUENCE_COLUMNS)
-    scaling = MinMaxScaling.from_table(store.save(name, ranges))
+    scaling = MinMaxScaling.from_table(store.save("scaling", ranges) if store else ranges)
     if not scaling.ranges:
         # Without training rows nothing can be scaled; the result is empty but keeps its columns.
         rows, scaling = rows.where("false"), MinMaxScaling(dict.fromkeys(SEQUENCE_COLUMNS, (0.0, 1.0)))
@@ -148,7 +148,7 @@ def minmax_scaled_panel(
 ) -> DataFrame:
     """Scale the panel by its training ranges, stored as ``scaling``, and scale the target back."""
     panel = read_enriched_panel(spark, data_dir)
-    scaled, scaling = scale_panel(panel, PLANT_KEYS, Workspace(spark, workspace), "scaling")
+    scaled, scaling = scale_panel(panel, PLANT_KEYS, Workspace(spark, workspace))
     restored = scaling.restore("quantity", F.col("quantity_scaled"))
     return scaled.drop("quantity").withColumn("quantity_restored", F.round(restored, 6))
 
@@ -162,7 +162,7 @@ def sequence_windows(
 ) -> DataFrame:
     """Cut each series into windows of scaled rows, each labelled with the value that follows."""
     panel = read_enriched_panel(spark, data_dir)
-    scaled, _ = scale_panel(panel, PLANT_KEYS, Workspace(spark, workspace), "scaling")
+    scaled, _ = scale_panel(panel, PLANT_KEYS, Workspace(spark, workspace))
     samples = features.sequence_windows(scaled, PLANT_KEYS, SCALED_COLUMNS, length)
     return samples.select(*PLANT_KEYS, "period", "split", "first_period", "inputs", "label")
 

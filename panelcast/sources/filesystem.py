@@ -18,9 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+def completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When a Spark write to ``folder`` ran to its end, in epoch milliseconds; None if none did."""
+    system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

@@ -23,7 +23,8 @@ class MergedTable:
 
     Args:
         fold: Reduces rows of ``schema`` to one per key. It must give the same result when applied
-            to its own output and further rows, as a sum or a maximum does.
+            to its own output and further rows, as a sum or a maximum does. Without it, loads are
+            simply appended.
         max_pending: How many loads may pile up before they are folded into a new snapshot.
     """
 
@@ -32,7 +33,7 @@ class MergedTable:
         workspace: Workspace,
         name: str,
         schema: str | StructType,
-        fold: Callable[[DataFrame], DataFrame],
+        fold: Callable[[DataFrame], DataFrame] | None,
         max_pending: int = 32,
     ):
         self._spark = workspace.spark
@@ -74,17 +75,20 @@ class MergedTable:
         for load_id in new_ids:
             self._commit(load_id, folder)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        pending = list(self._folders.items())[self._n_folded :]
-        loads = [self._store.path(f"loads/{folder}/load_id={i}") for i, folder in pending]
-        # A load without rows has no folder.
-        loads = [path for path in loads if filesystem.exists(self._spark, path)]
-        snapshot = [self._store.path(f"snapshots/{self._n_folded:08d}")] if self._n_folded else []
-        if not loads and not snapshot:
-            return small_frame(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*snapshot, *loads)
-        return self._fold(rows) if loads else rows
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or those that agree with a row of ``matching`` on its columns.
+
+        Those must be key columns; they are matched first, so that only the wanted rows are folded.
+        """
+        pending = [self._load_folder(load_id) for load_id in self.applied[self._n_folded :]]
+        rows = self._scan([f"snapshots/{self._n_folded:08d}", *pending])
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        return self._fold(rows) if pending and self._fold else rows
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one applied load brought."""
+        return self._scan([self._load_folder(load_id)])
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, a plain Parquet table that any tool can read."""
@@ -92,6 +96,16 @@ class MergedTable:
             self._store.write(f"snapshots/{len(self._folders):08d}", self.read())
             self._n_folded = len(self._folders)
 
+    def _load_folder(self, load_id: str) -> str:
+        return f"loads/{self._folders[load_id]}/load_id={load_id}"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        # A load without rows has no folder, and neither has the snapshot of no loads.
+        paths = [p for p in map(self._store.path, folders) if filesystem.exists(self._spark, p)]
+        if not paths:
+            return small_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
     def _next_position(self) -> str:
         return f"{len(self._folders) + 1:08d}"
 
@@ -101,5 +115,5 @@ class MergedTable:
         entry = self._store.path(f"applied/{self._next_position()}-{folder}-{load_id}")
         filesystem.write_bytes(self._spark, entry, b"")
         self._folders[load_id] = folder
-        if len(self._folders) - self._n_folded >= self._max_pending:
+        if self._fold and len(self._folders) - self._n_folded >= self._max_pending:
             self.compact()

@@ -46,7 +46,12 @@ class Workspace:
 
     def has(self, name: str) -> bool:
         """Whether ``name`` was written to its end; a write that stopped halfway does not count."""
-        return filesystem.is_complete(self.spark, self.path(name))
+        return self.is_up_to_date(name)
+
+    def is_up_to_date(self, *names: str) -> bool:
+        """Whether all of ``names`` are complete, and none is older than the one before it."""
+        times = [filesystem.completed_at(self.spark, self.path(name)) for name in names]
+        return None not in times and times == sorted(times)
 
     def require(self, name: str) -> str:
         """The path of a complete result, or an error that names it."""
