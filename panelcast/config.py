@@ -27,7 +27,8 @@ class TaskConfig:
         keywords: Categories in rule order, each with the substrings that select it.
         hook: Cleaning step that derives ``category`` and tidies the keys.
         date_format: Layout of the period text, made of ``yyyy``, ``M``, ``MM``, ``d`` and ``dd``.
-        passthrough: Columns of the raw table that are kept beside the facts.
+        id_columns: Integer columns that are kept beside the facts, null if a source lacks them.
+            The first one identifies a report.
         validation_start: First day of the validation period, in ISO format.
     """
 
@@ -38,7 +39,7 @@ class TaskConfig:
     keywords: Keywords
     hook: Callable[[DataFrame, TaskConfig], DataFrame]
     date_format: str = "M/yyyy"
-    passthrough: tuple[str, ...] = ()
+    id_columns: tuple[str, ...] = ()
     validation_start: str = "2023-01-01"
 
 

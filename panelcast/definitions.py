@@ -23,7 +23,7 @@ def defined_names() -> list[str]:
 
 
 def sql_definition(name: str) -> str:
-    """The statement ``name`` made self-contained, with those it uses as common table expressions."""
+    """The statement ``name``, preceded by those that it uses as common table expressions."""
     statements = _statements()
     needed: dict[str, str] = {}
 

@@ -18,7 +18,9 @@ _ACCENTED_RANGE = range(0x00C0, 0x2200)
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
+    # Most text starts and ends with a visible ASCII character and can skip the regular expression.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, r"(?U)\A\s+|\s+\z", ""))
 
 
 def normalize_key(text: Column) -> Column:

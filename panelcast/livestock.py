@@ -47,7 +47,7 @@ SLAUGHTER = TaskConfig(
     aliases=SLAUGHTER_HEADERS,
     keywords=SPECIES_KEYWORDS,
     hook=classify_and_normalize,
-    passthrough=("report_id", "plant_id"),
+    id_columns=("report_id", "plant_id"),
 )
 
 FACT_COLUMNS = ("report_id", "period", "geo", "plant_id", "category", "quantity")

@@ -40,6 +40,14 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _keep_freed_memory() -> None:
+    """Stop the C allocator from handing numpy's temporaries back to the system after every step.
+
+    glibc keeps up to twice the largest block freed so far; page faults otherwise cost a fifth more.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for key, array in parts:
@@ -95,6 +103,7 @@ def sum_over_partitions(
 
     def partial_sums(measure: Measure) -> DataFrame:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _keep_freed_memory()
             for key, array in _add_up(measure(batches)).items():
                 yield _pack(key, TaskContext.get().partitionId(), array)
 

@@ -9,7 +9,7 @@ from panelcast.config import TaskConfig
 from panelcast.functions.dates import parse_period
 from panelcast.functions.numbers import parse_number
 from panelcast.functions.text import classify, normalize_key
-from panelcast.operators.columns import match_aliases, require_aliases, require_columns, verbatim
+from panelcast.operators.columns import match_aliases, require_aliases, require_columns
 from panelcast.operators.rows import compute_once, drop_incomplete
 
 # A report is a fact only if these are valid; it may lack its place.
@@ -33,31 +33,34 @@ def type_columns(named: DataFrame, task: TaskConfig) -> DataFrame:
     )
 
 
+def _name_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
+    named = require_aliases(raw, task.aliases, task.table)
+    present = {name.lower() for name in named.columns}
+    ids = {name: F.col(name) if name in present else F.lit(None) for name in task.id_columns}
+    return named.withColumns({name: value.try_cast("bigint") for name, value in ids.items()})
+
+
 def type_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
     """Every raw row under canonical names and types, whether or not it is valid."""
-    return type_columns(require_aliases(raw, task.aliases, task.table), task)
+    return type_columns(_name_reports(raw, task), task)
 
 
 def clean_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
-    """The facts among raw reports, with the task's passthrough columns. Repeats stay."""
-    typed = require_columns(type_reports(raw, task), task.passthrough, task.table)
-    facts = typed.select(*task.passthrough, "period", "geo", "category", "quantity")
+    """The facts among raw reports, with the task's id columns. Repeats stay."""
+    typed = type_reports(raw, task)
+    facts = typed.select(*task.id_columns, "period", "geo", "category", "quantity")
     return drop_incomplete(facts, REQUIRED_VALUES)
 
 
-def reject_reports(raw: DataFrame, task: TaskConfig, identifiers: tuple[str, ...]) -> DataFrame:
+def reject_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
     """The rows that cleaning drops: their checked fields as received, and a flag for each fault."""
-    named = require_aliases(raw, task.aliases, task.table)
     headers = match_aliases(raw.columns, task.aliases)
-    checked = ("period", "label", "quantity")
-    typed = type_columns(named.withColumns({f"raw_{name}": F.col(name) for name in checked}), task)
+    checked = [F.col(name).alias(headers[name]) for name in ("period", "label", "quantity")]
+    named = _name_reports(raw, task).withColumn("report", F.struct(*task.id_columns[:1], *checked))
     faults = {f"bad_{name}": F.col(name).isNull() for name in REQUIRED_VALUES}
-    flagged = typed.withColumns(faults).select(*identifiers, *(f"raw_{n}" for n in checked), *faults)
-    return (
-        compute_once(flagged, list(faults))
-        .where(F.greatest(*faults))
-        .select(*identifiers, *(verbatim(f"raw_{n}").alias(headers[n]) for n in checked), *faults)
-    )
+    flagged = type_columns(named, task).withColumns(faults).select("report", *faults)
+    rejected = compute_once(flagged, list(faults)).where(F.greatest(*faults))
+    return rejected.select("report.*", *faults)
 
 
 def audit_labels(raw: DataFrame, task: TaskConfig) -> DataFrame:

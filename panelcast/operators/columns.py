@@ -26,8 +26,8 @@ def match_aliases(headers: Iterable[str], aliases: Mapping[str, Sequence[str]])
     spelling = {header.strip().upper(): header for header in headers}
     matches = {}
     for name, accepted in aliases.items():
-        present = [spelling[key] for alias in accepted if (key := alias.strip().upper()) in spelling]
-        if present:
+        keys = [alias.strip().upper() for alias in accepted]
+        if present := [spelling[key] for key in keys if key in spelling]:
             matches[name] = present[0]
     return matches
 
@@ -61,9 +61,3 @@ def require_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]], table:
     if missing:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
     return resolve_columns(df, aliases)
-
-
-def align_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Select exactly ``names``, in that order, with 0 for those that ``df`` lacks."""
-    present = set(df.columns)
-    return df.select([(verbatim(n) if n in present else F.lit(0)).alias(n) for n in names])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,20 +38,17 @@ def flag_names(levels: Levels) -> list[str]:
     return [f"{name}_{value}" for name, values in levels.items() for value in values]
 
 
-def _flags(levels: Levels) -> list[Column]:
-    return [F.col(name).eqNullSafe(value) for name, values in levels.items() for value in values]
-
-
 def one_hot(df: DataFrame, levels: Levels) -> DataFrame:
-    """Replace each column in ``levels`` by a 0/1 column per level; other values give all zeros."""
-    others = [verbatim(name) for name in df.columns if name not in levels]
-    flags = [flag.cast("int").alias(name) for flag, name in zip(_flags(levels), flag_names(levels))]
-    return df.select(*others, *flags)
+    """Add a 0/1 column per level. A value that is not among the levels sets none of them."""
+    flags = [F.col(name).eqNullSafe(value) for name, values in levels.items() for value in values]
+    named = zip(flag_names(levels), flags)
+    return df.select("*", *(flag.cast("int").alias(name) for name, flag in named))
 
 
-def feature_vector(numeric: Sequence[str], levels: Levels) -> Column:
-    """The ``numeric`` columns followed by the flags, as one array of doubles."""
-    return F.array(*(value.cast("double") for value in [*map(F.col, numeric), *_flags(levels)]))
+def feature_vector(names: Sequence[str], available: Collection[str]) -> Column:
+    """The columns ``names`` as an array of doubles, with 0 for those that are not ``available``."""
+    values = [verbatim(name) if name in available else F.lit(0) for name in names]
+    return F.array(*values).cast("array<double>")
 
 
 def learn_ranges(training: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,7 +66,7 @@ def learn_ranges(training: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class MinMaxScaling:
-    """Maps each column's training range to [0, 1], without clipping. A constant column maps to 0."""
+    """Maps each column's training range to [0, 1], unclipped. A constant column maps to 0."""
 
     ranges: Mapping[str, tuple[float, float]]
 

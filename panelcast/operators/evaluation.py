@@ -37,10 +37,10 @@ def summarize_errors(
     )
 
 
-def holdout_errors(predictions: DataFrame) -> DataFrame:
-    """One row with the errors of ``prediction`` against ``quantity``, to four decimals."""
+def holdout_errors(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The errors of ``prediction`` against ``quantity``, to four decimals."""
     pairs = predictions.withColumnsRenamed({"quantity": "actual", "prediction": "forecast"})
-    return summarize_errors(pairs, [], (*BASIC_ERRORS, "r2"), decimals=4)
+    return summarize_errors(pairs, groups, (*BASIC_ERRORS, "r2"), decimals=4)
 
 
 def with_series_errors(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

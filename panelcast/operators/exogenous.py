@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import finite
+from panelcast.functions.numbers import finite, is_finite
 from panelcast.operators.panel import backward_fill, forward_fill, in_time_order, upsample_monthly
 from panelcast.operators.rows import union_batches
 
@@ -29,9 +29,9 @@ def indicator_names(indicators: DataFrame) -> list[str]:
 
 
 def combine_indicators(tables: Sequence[DataFrame]) -> DataFrame:
-    """Lay indicator tables side by side, with null for values that are not finite."""
+    """Lay indicator tables side by side, with null in place of NaN."""
     stacked = union_batches(tables)
-    values = [F.max(finite(F.col(n).cast("double"))).alias(n) for n in indicator_names(stacked)]
+    values = [F.max(F.nanvl(name, F.lit(None))).alias(name) for name in indicator_names(stacked)]
     return stacked.groupBy("period").agg(*values)
 
 
@@ -66,9 +66,9 @@ def exogenous_table(
 
 
 def shift_indicators(indicators: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """For each month start, every indicator's value exactly ``lag`` months before it, or null."""
+    """For each month start, every indicator's finite value exactly ``lag`` months before it."""
     lagged = [
-        F.max(F.when(F.col("lag") == lag, F.col(name))).alias(lag_name(name, lag))
+        F.max(F.when(F.col("lag") == lag, finite(F.col(name)))).alias(lag_name(name, lag))
         for name in indicator_names(indicators)
         for lag in lags
     ]
@@ -90,7 +90,7 @@ def latest_known_lags(
     names = indicator_names(indicators)
     # A value dated within a month is first known at the start of the next one.
     known_from = F.add_months(F.trunc(F.date_sub("period", 1), "month"), 1)
-    latest = [F.max_by(n, F.when(F.col(n).isNotNull(), F.col("period"))).alias(n) for n in names]
+    latest = [F.max_by(n, F.when(is_finite(F.col(n)), F.col("period"))).alias(n) for n in names]
     monthly = indicators.groupBy(known_from.alias("known_from")).agg(*latest)
     shifted = shift_indicators(monthly.withColumnRenamed("known_from", "period"), lags)
     wanted = periods.select("period").distinct().withColumn("is_wanted", F.lit(True))

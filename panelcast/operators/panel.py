@@ -64,7 +64,7 @@ def enrich(
 
 
 def upsample_monthly(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each row for every month up to the series' next row; ``is_filled`` marks the copies."""
+    """Repeat each row for every month up to the series' next row; ``is_filled`` marks copies."""
     span = months_apart("period", F.lead("period").over(in_time_order(keys)))
     offsets = F.sequence(F.lit(0), F.coalesce("_span", F.lit(1)) - 1)
     return (
@@ -156,7 +156,7 @@ def history_before(series: DataFrame, first_month: Column) -> DataFrame:
     return counted.withColumns(parts).drop("_n_before", "last_period")
 
 
-def future_periods(panel: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+def months_ahead(panel: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """``step`` and ``period`` of the ``horizon`` months after each series' own last period."""
     return (
         panel.groupBy(*keys)

@@ -61,22 +61,28 @@ def choices(df: DataFrame, preferred: Mapping[str, str]) -> DataFrame:
 
 
 def approx_distinct(
-    df: DataFrame, group: str, columns: Sequence[str], relative_error: float = 0.01
+    df: DataFrame, group: str, columns: Sequence[str], log2_registers: int = 14
 ) -> DataFrame:
     """Filled and estimated distinct values of each column, per ``group`` and over all rows.
 
-    The row for all rows has a null ``group``. HyperLogLog++ sketches have a fixed size and do not
-    change when rows are repeated or reordered.
+    ``group`` must have no nulls; it is null in the result for all rows. The HyperLogLog sketches
+    have a fixed size, and by default a standard error of 0.8%.
     """
-    hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in columns]
+
+    def summary(name: str) -> Column:
+        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        sketch = F.hll_sketch_agg(hashed, log2_registers).alias("sketch")
+        return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("n_filled"), sketch)
+
+    # Until a sketch has been merged its estimate depends on the order of rows, so merge them all.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return (
-        df.select(group, *hashes)
-        .unpivot(group, list(columns), "column_name", "hash")
-        .groupingSets([["column_name", group], ["column_name"]], "column_name", group)
-        .agg(
-            F.count("hash").alias("n_filled"),
-            F.approx_count_distinct("hash", relative_error).alias("n_distinct"),
-        )
+        df.groupBy(group)
+        .agg(F.array(*map(summary, columns)).alias("summaries"))
+        .withColumn(group, F.explode(F.array(group, F.lit(None))))
+        .select(group, F.inline("summaries"))
+        .groupBy("column_name", group)
+        .agg(F.sum("n_filled").alias("n_filled"), F.hll_sketch_estimate(merged).alias("n_distinct"))
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.catalog import job
 from panelcast.functions.dates import year_start
 from panelcast.functions.numbers import total
 from panelcast.functions.text import classify
@@ -22,18 +23,21 @@ from panelcast.sources.workspace import Workspace
 ANNUAL_TABLE = "annual_base"
 
 
+@job
 def annual_base(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Total the clean file per year and species, and store the result as the base for analysis."""
     store = Workspace(spark, workspace)
     return store.save(ANNUAL_TABLE, annual_totals(read_clean_file(store, data_dir), ["category"]))
 
 
+@job
 def annual_raw_label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the reports per year and animal label exactly as reported, before classification."""
     reports = read_typed_reports(spark, data_dir).withColumnRenamed("label", "raw_category")
     return annual_totals(reports.where(F.col("raw_category") != ""), ["raw_category"])
 
 
+@job
 def annual_clean_export(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
@@ -67,6 +71,13 @@ def _wide_years(annual: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pivot_categories(dated, [*keys, "period"], SPECIES_COLUMNS)
 
 
+@job
+def annual_species_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the national yearly totals out with a column per species, dated 1 January."""
+    return _wide_years(annual_totals(read_facts(spark, data_dir), ["category"]), [])
+
+
+@job
 def join_annual_base(
     spark: SparkSession,
     data_dir: str,
@@ -83,6 +94,7 @@ def join_annual_base(
     return store.save("exogenous_dataset", dataset)
 
 
+@job
 def exogenous_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -99,6 +111,7 @@ def exogenous_dataset(
     )
 
 
+@job
 def plant_exogenous_dataset(
     spark: SparkSession, data_dir: str, *, indicator_tables: Sequence[str] = INDICATOR_TABLES
 ) -> DataFrame:

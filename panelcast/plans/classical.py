@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.catalog import job
 from panelcast.livestock import PLANT_KEYS
 from panelcast.models.arima import COEFFICIENTS
 from panelcast.models.recursion import unroll
@@ -36,6 +37,7 @@ def _long_series(spark: SparkSession, data_dir: str, store: Workspace) -> DataFr
     return series.where(F.col("n_rows") >= MIN_ROWS)
 
 
+@job
 def series_arima_forecast(
     spark: SparkSession, data_dir: str, workspace: str | None = None, *, horizon: int = 12
 ) -> DataFrame:
@@ -51,6 +53,7 @@ def series_arima_forecast(
     return steps.select(*PLANT_KEYS, "step", "period", "forecast", *COEFFICIENTS)
 
 
+@job
 def series_trend_forecast(
     spark: SparkSession, data_dir: str, workspace: str | None = None, *, horizon: int = 12
 ) -> DataFrame:
@@ -60,6 +63,7 @@ def series_trend_forecast(
     return unroll(parts, PLANT_KEYS, ["forecast", "trend", "seasonal"])
 
 
+@job
 def compare_series_models(spark: SparkSession, data_dir: str, *, holdout: int = 12) -> DataFrame:
     """Compare both models on the last months of every plant series that is long enough."""
     series = _plant_series(spark, data_dir)
@@ -72,6 +76,7 @@ def _national_pairs(national: DataFrame, models: Sequence[str], holdout: int) ->
     return holdout_pairs(series, ["category"], models, holdout, _MIN_NATIONAL_ROWS)
 
 
+@job
 def compare_models(
     spark: SparkSession, data_dir: str, workspace: str | None = None, *, holdout: int = 12
 ) -> DataFrame:
@@ -87,6 +92,7 @@ def compare_models(
     return compared
 
 
+@job
 def arima_holdout_timeline(
     spark: SparkSession,
     data_dir: str,

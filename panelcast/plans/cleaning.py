@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.catalog import job
 from panelcast.config import TaskConfig
 from panelcast.livestock import FACT_COLUMNS, MASTER_SOURCES, SLAUGHTER
 from panelcast.operators import profiling
@@ -30,6 +31,7 @@ def read_clean_file(store: Workspace, data_dir: str) -> DataFrame:
     return store.reuse_csv(CLEAN_FILE, _in_file_order(read_facts(store.spark, data_dir)))
 
 
+@job
 def clean_facts(
     spark: SparkSession,
     data_dir: str,
@@ -46,6 +48,7 @@ def clean_facts(
     return facts
 
 
+@job
 def rejected_reports(
     spark: SparkSession,
     data_dir: str,
@@ -54,15 +57,17 @@ def rejected_reports(
     task: TaskConfig = SLAUGHTER,
 ) -> DataFrame:
     """Quarantine the reports that cleaning drops, with a flag for every reason."""
-    rejected = reject_reports(read_table(spark, data_dir, task.table), task, task.passthrough[:1])
+    rejected = reject_reports(read_table(spark, data_dir, task.table), task)
     return Workspace(spark, workspace).save("rejected_reports", rejected)
 
 
+@job
 def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row for reports that differ only in arrival time. Corrections are not copies."""
     return collapse_copies(read_table(spark, data_dir, SLAUGHTER.table), "received_at")
 
 
+@job
 def cleaning_audit(
     spark: SparkSession, data_dir: str, *, task: TaskConfig = SLAUGHTER
 ) -> DataFrame:
@@ -70,6 +75,7 @@ def cleaning_audit(
     return audit_labels(read_table(spark, data_dir, task.table), task)
 
 
+@job
 def profile_tables(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
@@ -82,6 +88,7 @@ def profile_tables(
     )
 
 
+@job
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each report column's distinct values per year of arrival; year 0 is all years."""
     reports = read_table(spark, data_dir, SLAUGHTER.table)
@@ -90,10 +97,11 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct(dated, "arrival_year", columns).fillna({"arrival_year": 0})
 
 
+@job
 def approx_quantity_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
     """Estimate the distribution of lot sizes per species and year."""
     facts = read_facts(spark, data_dir).withColumn("year", F.year("period"))
-    estimates = profiling.approx_percentiles(facts, ["category", "year"], F.col("quantity"), percents)
-    return estimates.withColumnRenamed("n_values", "n_facts")
+    sizes = profiling.approx_percentiles(facts, ["category", "year"], F.col("quantity"), percents)
+    return sizes.withColumnRenamed("n_values", "n_facts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.catalog import job
 from panelcast.config import FeatureSet
 from panelcast.livestock import BASIC_FEATURES, PLANT_KEYS, POINT_FEATURES, SLAUGHTER
 from panelcast.operators import diagnostics
@@ -13,6 +14,7 @@ from panelcast.operators.splits import split_by_date
 from panelcast.plans.inputs import read_indicators, read_panel
 
 
+@job
 def series_coverage(
     spark: SparkSession, data_dir: str, *, cutoff: str = SLAUGHTER.validation_start
 ) -> DataFrame:
@@ -21,37 +23,44 @@ def series_coverage(
     return diagnostics.coverage(panel, PLANT_KEYS, cutoff, min_rows=BASIC_FEATURES.memory + 1)
 
 
+@job
 def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the long-run growth or decline of every series."""
     return diagnostics.linear_trend(read_panel(spark, data_dir), PLANT_KEYS)
 
 
+@job
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each series' yearly pattern: calendar-month means relative to the overall mean."""
     return diagnostics.seasonal_profile(read_panel(spark, data_dir), PLANT_KEYS)
 
 
+@job
 def series_outliers(spark: SparkSession, data_dir: str, *, reach: float = 1.5) -> DataFrame:
     """Find months outside their series' box-plot fences, which could distort training."""
     return diagnostics.outliers(read_panel(spark, data_dir), PLANT_KEYS, reach=reach)
 
 
+@job
 def series_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 12) -> DataFrame:
-    """Correlate each series with its own past, to judge which lags are worth using."""
+    """Correlate each series with its own past, to see which lags are worth using."""
     return diagnostics.autocorrelation(read_panel(spark, data_dir), PLANT_KEYS, max_lag)
 
 
+@job
 def indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each series with exchange rate, inflation and corn price at the modelled lags."""
     panel, indicators = read_panel(spark, data_dir), read_indicators(spark, data_dir)
     return diagnostics.indicator_correlation(panel, PLANT_KEYS, indicators, (0, *INDICATOR_LAGS))
 
 
+@job
 def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Dickey-Fuller regression on every series, to see which need differencing."""
     return diagnostics.dickey_fuller(read_panel(spark, data_dir), PLANT_KEYS)
 
 
+@job
 def feature_drift(
     spark: SparkSession, data_dir: str, *, cutoff: str = SLAUGHTER.validation_start
 ) -> DataFrame:

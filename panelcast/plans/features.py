@@ -8,7 +8,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import year_start
+from panelcast.catalog import job
+from panelcast.functions.dates import CALENDAR_PARTS, year_start
 from panelcast.functions.numbers import finite
 from panelcast.functions.text import classify, normalize_key
 from panelcast.livestock import (
@@ -23,7 +24,7 @@ from panelcast.livestock import (
 )
 from panelcast.operators import encoding, features, splits
 from panelcast.operators.encoding import MinMaxScaling
-from panelcast.operators.panel import annual_totals, collect_series, monthly_totals
+from panelcast.operators.panel import annual_totals, collect_series, monthly_totals, months_ahead
 from panelcast.plans.inputs import read_panel, read_typed_reports
 from panelcast.plans.master import read_enriched_panel
 from panelcast.runtime import materialize, small_frame
@@ -43,17 +44,33 @@ PRODUCT_KEYWORDS = {
 }
 
 
+@job
 def split_by_fraction(spark: SparkSession, data_dir: str, *, holdout: float = 0.2) -> DataFrame:
     """Split the pooled panel in time order, in the two roundings that the training jobs use."""
     rows = read_panel(spark, data_dir).drop("quantity")
     return splits.split_by_fraction(rows, PLANT_KEYS, holdout)
 
 
+@job
 def split_last_n(spark: SparkSession, data_dir: str, *, n: int = 12) -> DataFrame:
     """Hold out the last rows of every series for testing."""
     return splits.split_last_n(read_panel(spark, data_dir), PLANT_KEYS, n)
 
 
+@job
+def series_tail(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
+    """Show the latest rows of every series, to see where each one stands."""
+    return splits.series_tail(read_panel(spark, data_dir), PLANT_KEYS, n)
+
+
+@job
+def future_periods(spark: SparkSession, data_dir: str, *, horizon: int = 36) -> DataFrame:
+    """List the months that a forecast of each series would cover, with their calendar parts."""
+    upcoming = months_ahead(read_panel(spark, data_dir), PLANT_KEYS, horizon)
+    return features.with_calendar(upcoming, list(CALENDAR_PARTS))
+
+
+@job
 def basic_features(
     spark: SparkSession, data_dir: str, *, cutoff: str = SLAUGHTER.validation_start
 ) -> DataFrame:
@@ -65,6 +82,7 @@ def basic_features(
     return splits.split_by_date(table, cutoff)
 
 
+@job
 def annual_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table of a yearly task, whose only lag is the previous year with data."""
     annual = annual_totals(read_typed_reports(spark, data_dir), PLANT_KEYS)
@@ -73,22 +91,26 @@ def annual_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*PLANT_KEYS, "period", "year", "quantity", "lag_1")
 
 
+@job
 def point_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the pooled point model's rows: site counts, calendar, lags, mean and deviation."""
     return features.feature_table(read_enriched_panel(spark, data_dir), PLANT_KEYS, POINT_FEATURES)
 
 
+@job
 def interval_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the pooled quantile models' rows: site counts, calendar, lags and two means."""
     panel = read_enriched_panel(spark, data_dir)
     return features.feature_table(panel, PLANT_KEYS, INTERVAL_FEATURES)
 
 
+@job
 def calendar_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look lags up by calendar month, as point forecasts do, and count the absent months."""
     return features.calendar_lags(read_panel(spark, data_dir), PLANT_KEYS, POINT_FEATURES.lags)
 
 
+@job
 def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each series' feature row for the month after it ends, for both kinds of pooled model."""
     series = collect_series(read_enriched_panel(spark, data_dir), PLANT_KEYS, SITE_COUNTS)
@@ -107,6 +129,7 @@ def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def aligned_feature_matrix(
     spark: SparkSession,
     data_dir: str,
@@ -123,8 +146,9 @@ def aligned_feature_matrix(
     names = [*BASIC_FEATURES.numeric, *encoding.flag_names(levels)]
     order = small_frame(spark, enumerate(names, 1), "position int, feature string")
     Workspace(spark, workspace).write("feature_names", order)
-    vector = encoding.feature_vector(BASIC_FEATURES.numeric, levels).alias("features")
-    return rows.select(*PLANT_KEYS, "period", "split", F.col("quantity").alias("label"), vector)
+    encoded = encoding.one_hot(rows, levels)
+    vector = encoding.feature_vector(names, encoded.columns).alias("features")
+    return encoded.select(*PLANT_KEYS, "period", "split", F.col("quantity").alias("label"), vector)
 
 
 def scale_panel(
@@ -138,11 +162,13 @@ def scale_panel(
     scaling = MinMaxScaling.from_table(store.save("scaling", ranges) if store else ranges)
     if not scaling.ranges:
         # Without training rows nothing can be scaled; the result is empty but keeps its columns.
-        rows, scaling = rows.where("false"), MinMaxScaling(dict.fromkeys(SEQUENCE_COLUMNS, (0.0, 1.0)))
+        rows = rows.where("false")
+        scaling = MinMaxScaling(dict.fromkeys(SEQUENCE_COLUMNS, (0.0, 1.0)))
     scaled = {new: scaling.scale(old) for new, old in zip(SCALED_COLUMNS, SEQUENCE_COLUMNS)}
     return rows.withColumns(scaled).select(*keys, "period", "split", "quantity", *scaled), scaling
 
 
+@job
 def minmax_scaled_panel(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
@@ -153,6 +179,7 @@ def minmax_scaled_panel(
     return scaled.drop("quantity").withColumn("quantity_restored", F.round(restored, 6))
 
 
+@job
 def sequence_windows(
     spark: SparkSession,
     data_dir: str,
@@ -167,6 +194,7 @@ def sequence_windows(
     return samples.select(*PLANT_KEYS, "period", "split", "first_period", "inputs", "label")
 
 
+@job
 def shipment_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify, total and lag another kind of fact: shipments per nation and product group."""
     lines, suppliers, nations, parts = (

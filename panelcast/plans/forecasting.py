@@ -8,7 +8,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.config import QUANTILES, FeatureSet, Scenario
+from panelcast.catalog import job
+from panelcast.config import QUANTILES, Scenario
 from panelcast.functions.dates import month_index
 from panelcast.livestock import INTERVAL_FEATURES, PLANT_KEYS, POINT_FEATURES, SITE_COUNTS
 from panelcast.models.forest import Forest, feature_importance, load_forests, score
@@ -16,7 +17,7 @@ from panelcast.models.recursion import forecast_series, with_paths
 from panelcast.operators.evaluation import summarize_errors
 from panelcast.operators.features import can_forecast, feature_table
 from panelcast.operators.panel import collect_series, history_before
-from panelcast.operators.scenarios import filter_equal
+from panelcast.operators.rows import filter_equal
 from panelcast.operators.splits import parse_cutoff
 from panelcast.plans.master import read_enriched_panel
 from panelcast.runtime import materialize, spread
@@ -36,11 +37,11 @@ def series_with_counts(panel: DataFrame, keys: Sequence[str] = PLANT_KEYS) -> Da
     return collect_series(spread(panel, *keys), keys, SITE_COUNTS)
 
 
-def warn_of_short_series(store: Workspace, series: DataFrame, features: FeatureSet) -> None:
-    """Report the collected plant series that are too short to be forecast."""
+def warn_of_short_series(store: Workspace, series: DataFrame, keys: Sequence[str]) -> None:
+    """Report the collected series that are too short for the quantile models."""
     n_rows = F.size("values").alias("n_rows")
-    short = series.where(~can_forecast(features)).select(*PLANT_KEYS, n_rows)
-    store.warn("short_series", short, f"series have fewer than {features.memory} rows")
+    short = series.where(~can_forecast(INTERVAL_FEATURES)).select(*keys, n_rows)
+    store.warn("short_series", short, f"series have fewer than {INTERVAL_FEATURES.memory} rows")
 
 
 def sort_band(bands: DataFrame) -> DataFrame:
@@ -49,6 +50,7 @@ def sort_band(bands: DataFrame) -> DataFrame:
     return bands.withColumns({name: ordered[i] for i, name in enumerate(QUANTILES)})
 
 
+@job
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every row of the point feature table with the saved point model."""
     trees = read_table(spark, data_dir, "stored_trees")
@@ -59,6 +61,7 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*PLANT_KEYS, "period", "quantity", "prediction")
 
 
+@job
 def stored_model_forecast(
     spark: SparkSession, data_dir: str, *, horizon: int = 60, scenario: Scenario | None = None
 ) -> DataFrame:
@@ -69,6 +72,7 @@ def stored_model_forecast(
     return forecast_series(series, PLANT_KEYS, {"forecast": forest}, POINT_FEATURES, horizon)
 
 
+@job
 def stored_interval_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -84,11 +88,12 @@ def stored_interval_forecast(
     """
     forests = read_forests(spark, data_dir, *QUANTILES)
     series = materialize(series_with_counts(read_enriched_panel(spark, data_dir)))
-    warn_of_short_series(Workspace(spark, workspace), series, INTERVAL_FEATURES)
+    warn_of_short_series(Workspace(spark, workspace), series, PLANT_KEYS)
     bands = forecast_series(series, PLANT_KEYS, forests, INTERVAL_FEATURES, horizon)
     return sort_band(bands) if sort_quantiles else bands
 
 
+@job
 def recursive_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +123,7 @@ def recursive_backtest(
     return summarize_errors(pairs, [*PLANT_KEYS, "cutoff"])
 
 
+@job
 def top_features(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """List the most important features of each saved model, by the mean gain of their splits."""
     ranking = feature_importance(read_table(spark, data_dir, "stored_trees"))

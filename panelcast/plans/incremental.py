@@ -7,9 +7,10 @@ frequent runs can leave that to the table, which compacts itself when loads pile
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.catalog import job
 from panelcast.functions.numbers import total
 from panelcast.livestock import PLANT_KEYS, SLAUGHTER
 from panelcast.operators.cleaning import type_reports
@@ -31,6 +32,7 @@ PANEL_SCHEMA = (
 _REPORT_CONTENT = ("mes_ano", "uf_procedencia", "plant_id", "categoria", "qtd")
 _FIRST_DELIVERY = 0
 _MAX_DELIVERIES = 40_000
+_LOAD_SCHEMA = "delivery int, _after bigint, _until bigint, load_id string"
 
 
 def new_deliveries(
@@ -52,14 +54,14 @@ def new_deliveries(
         }
     )
     ends = dated.groupBy("delivery").agg(F.max("_arrival").alias("until"))
-    deliveries = collect_bounded(ends, _MAX_DELIVERIES, "The list of deliveries").sort_by("delivery")
+    deliveries = collect_bounded(ends, _MAX_DELIVERIES, "The list of deliveries")
     applied_until = dict(map(int, load_id.split("_")) for load_id in table.applied)
     loads = [
         (delivery, after, until, f"{delivery}_{until}")
-        for delivery, until in zip(*deliveries.to_pydict().values())
+        for delivery, until in sorted(zip(*deliveries.to_pydict().values()))
         if until > (after := applied_until.get(delivery, -1))
     ]
-    due = small_frame(rows.sparkSession, loads, "delivery int, _after long, _until long, load_id string")
+    due = small_frame(rows.sparkSession, loads, _LOAD_SCHEMA)
     is_due = (F.col("_arrival") > F.col("_after")) & (F.col("_arrival") <= F.col("_until"))
     pending = dated.join(F.broadcast(due), "delivery").where(is_due)
     return [load[-1] for load in loads], pending.select(*rows.columns, "delivery", "load_id")
@@ -75,6 +77,7 @@ def fold_panel(parts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def incremental_panel_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -113,6 +116,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return keep_greatest(versions, ["report_id"], ["received_at"], n_versions=F.count("*"))
 
 
+@job
 def upsert_report_corrections(
     spark: SparkSession,
     data_dir: str,
@@ -136,6 +140,7 @@ def upsert_report_corrections(
     return store.save("latest_reports", latest) if compact else latest
 
 
+@job
 def current_forecasts(
     spark: SparkSession,
     data_dir: str,

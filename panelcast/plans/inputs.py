@@ -12,6 +12,7 @@ from panelcast.functions.dates import months_apart
 from panelcast.functions.numbers import finite, is_finite
 from panelcast.livestock import INDICATOR_TABLES, PLANT_KEYS, SLAUGHTER
 from panelcast.operators.cleaning import clean_reports, type_reports
+from panelcast.operators.columns import rename_columns
 from panelcast.operators.exogenous import combine_indicators
 from panelcast.operators.panel import monthly_totals
 from panelcast.operators.rows import keep_greatest
@@ -41,12 +42,12 @@ def read_indicators(
 ) -> DataFrame:
     """Monthly tables keyed by ``ref_month``, side by side."""
     monthly = [read_table(spark, data_dir, name) for name in tables]
-    return combine_indicators([table.withColumnRenamed("ref_month", "period") for table in monthly])
+    return combine_indicators([rename_columns(each, {"ref_month": "period"}) for each in monthly])
 
 
 def as_requests(raw: DataFrame) -> DataFrame:
     """Rows of the request table under the library's column names."""
-    renamed = raw.withColumnsRenamed({"uf": "geo", "especie": "category"})
+    renamed = rename_columns(raw, {"uf": "geo", "especie": "category"})
     return renamed.select("request_id", *SCENARIO_KEYS)
 
 

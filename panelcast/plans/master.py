@@ -11,17 +11,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.catalog import job
 from panelcast.config import SourceSpec
 from panelcast.errors import MissingInputError, PanelcastError
 from panelcast.functions.text import series_key
-from panelcast.livestock import MASTER_SOURCES, PLANT_KEYS, STATE_KEYS
+from panelcast.livestock import MASTER_SOURCES, PLANT_KEYS, SITE_COUNTS, STATE_KEYS
 from panelcast.operators import files
 from panelcast.operators.columns import require_aliases, require_columns
 from panelcast.operators.ordering import with_position
 from panelcast.operators.panel import enrich, fill_gaps, fill_with_zero, monthly_totals
+from panelcast.operators.profiling import preview
+from panelcast.operators.rows import filter_equal, union_batches
 from panelcast.plans.files import open_downloads
 from panelcast.plans.inputs import read_facts, read_panel
-from panelcast.runtime import broadcast_if_small
+from panelcast.runtime import broadcast_if_small, concurrently
 from panelcast.sources.downloads import header_position
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
@@ -48,7 +51,9 @@ def _primary(sources: Sequence[SourceSpec]) -> SourceSpec:
     return primaries[0]
 
 
-def reduce_registries(read: SourceReader, sources: Sequence[SourceSpec]) -> Registries:
+def _reduce_registries(
+    spark: SparkSession, read: SourceReader, sources: Sequence[SourceSpec]
+) -> Registries:
     """Run each registry's hook now, so that one that is missing or fails can be skipped."""
 
     def reduce_registry(source: SourceSpec) -> DataFrame | None:
@@ -59,7 +64,9 @@ def reduce_registries(read: SourceReader, sources: Sequence[SourceSpec]) -> Regi
             log.warning("Skipping registry %s: %s", source.table, error)
             return None
 
-    return [(source, reduce_registry(source)) for source in sources if not source.is_primary]
+    registries = [source for source in sources if not source.is_primary]
+    reduced = concurrently(spark, *(partial(reduce_registry, source) for source in registries))
+    return list(zip(registries, reduced))
 
 
 def with_registries(panel: DataFrame, registries: Registries) -> DataFrame:
@@ -71,16 +78,18 @@ def with_registries(panel: DataFrame, registries: Registries) -> DataFrame:
 
 def read_registries(spark: SparkSession, data_dir: str) -> Registries:
     """The standard registries, reduced to their counts per state."""
-    return reduce_registries(partial(read_source, spark, data_dir), MASTER_SOURCES)
+    return _reduce_registries(spark, partial(read_source, spark, data_dir), MASTER_SOURCES)
 
 
-def _assemble(read: SourceReader, sources: Sequence[SourceSpec], keys: Sequence[str]) -> DataFrame:
+def _assemble(
+    spark: SparkSession, read: SourceReader, sources: Sequence[SourceSpec], keys: Sequence[str]
+) -> DataFrame:
     primary = _primary(sources)
     facts = require_columns(primary.hook(read(primary)), keys, primary.table)
     panel = monthly_totals(facts, keys).select(
         *keys, "period", F.year("period").alias("year"), "quantity"
     )
-    return with_registries(panel, reduce_registries(read, sources))
+    return with_registries(panel, _reduce_registries(spark, read, sources))
 
 
 def read_enriched_panel(
@@ -90,13 +99,14 @@ def read_enriched_panel(
     sources: Sequence[SourceSpec] = MASTER_SOURCES,
 ) -> DataFrame:
     """The master table for any series keys, without storing it."""
-    return _assemble(partial(read_source, spark, data_dir), sources, keys)
+    return _assemble(spark, partial(read_source, spark, data_dir), sources, keys)
 
 
 def _period_first(table: DataFrame) -> DataFrame:
     return table.select("period", "year", *table.drop("period", "year").columns)
 
 
+@job
 def master_table(
     spark: SparkSession,
     data_dir: str,
@@ -114,6 +124,7 @@ def master_table(
     return Workspace(spark, workspace).save(MASTER_TABLE, _period_first(table))
 
 
+@job
 def plant_panel(
     spark: SparkSession,
     data_dir: str,
@@ -126,6 +137,22 @@ def plant_panel(
     return Workspace(spark, workspace).save(PLANT_PANEL, panel)
 
 
+@job
+def registry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count inspected plants and active fertilizer sites per state, reporting or not."""
+    registries = [source for source in MASTER_SOURCES if not source.is_primary]
+    counts = union_batches(each.hook(read_source(spark, data_dir, each)) for each in registries)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in SITE_COUNTS]
+    return counts.where(F.col("geo").isNotNull()).groupBy("geo").agg(*totals)
+
+
+@job
+def preview_rows(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
+    """Show the earliest rows of the master table, as a quick check that stores nothing."""
+    table = _period_first(read_enriched_panel(spark, data_dir, STATE_KEYS))
+    return preview(table, ["period", *STATE_KEYS], n)
+
+
 def _source_records(opened: DataFrame, sources: Sequence[SourceSpec]) -> DataFrame:
     """The records of all sources' files in one pass, each file read by its own source's headers."""
     candidates: dict[str, list[Column]] = {}
@@ -138,9 +165,11 @@ def _source_records(opened: DataFrame, sources: Sequence[SourceSpec]) -> DataFra
             lacking[header] = lacking.get(header, F.lit(False)) | (belongs & position.isNull())
     positions = {name: F.coalesce(*options) for name, options in candidates.items()}
     records = files.named_records(files.with_outcome(opened, lacking), positions)
-    return records.select("file_id", "file_name", "dataset", "outcome", "lacking", "kind", *positions)
+    file_columns = ["file_id", "file_name", "dataset", "outcome", "lacking"]
+    return records.select(*file_columns, "kind", *positions)
 
 
+@job
 def master_table_from_files(
     spark: SparkSession,
     data_dir: str,
@@ -159,14 +188,15 @@ def master_table_from_files(
     store.warn("skipped_files", files.skipped_files(records), "files could not be used")
 
     def read(source: SourceSpec) -> DataFrame:
-        usable = records.where((F.col("dataset") == source.dataset) & (F.col("outcome") == "loaded"))
+        usable = filter_equal(records, {"dataset": source.dataset, "outcome": "loaded"})
         if source.is_primary and usable.isEmpty():
             raise MissingInputError(f"No file of dataset {source.dataset} is usable")
         return usable.where(F.col("kind") == "data").select(*source.renames.values())
 
-    return store.save(MASTER_TABLE, _period_first(_assemble(read, sources, STATE_KEYS)))
+    return store.save(MASTER_TABLE, _period_first(_assemble(spark, read, sources, STATE_KEYS)))
 
 
+@job
 def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one unbroken national monthly series per species; a month without facts is 0."""
     return national_series(read_facts(spark, data_dir))
@@ -178,11 +208,13 @@ def national_series(facts: DataFrame) -> DataFrame:
     return fill_with_zero(monthly, ["category"], ["quantity", "n_facts"])
 
 
+@job
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every plant series' calendar, filling by previous, next, mean and median value."""
     return fill_gaps(read_panel(spark, data_dir), PLANT_KEYS)
 
 
+@job
 def sorted_panel_export(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that judge published forecasts against what happened, and prepare them for display."""
+"""Jobs that score published forecasts against what happened, and prepare them for display."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.catalog import job
 from panelcast.functions.numbers import total
 from panelcast.functions.text import series_key
 from panelcast.livestock import PLANT_KEYS, SLAUGHTER
@@ -27,6 +28,7 @@ def _current_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.pair_with_actuals(forecasts, panel, PLANT_KEYS)
 
 
+@job
 def forecast_errors(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Score the forecasts in force per model and series, and write each model's JSON report."""
     store = Workspace(spark, workspace)
@@ -40,6 +42,7 @@ def forecast_errors(spark: SparkSession, data_dir: str, workspace: str | None =
     return errors
 
 
+@job
 def errors_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how error grows with the months ahead, pooling all series and all runs ever issued."""
     issued = read_issued_forecasts(spark, data_dir).select(
@@ -50,16 +53,20 @@ def errors_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.summarize_errors(pairs, ["model_name", "category", "step"], measures)
 
 
+@job
 def champion_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each series' best model and runner-up, comparing them on the same months only."""
     return evaluation.champions(_current_pairs(spark, data_dir), PLANT_KEYS)
 
 
+@job
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the published 90% bands hold the actuals, how wide they are and if they cross."""
-    return evaluation.band_quality(_current_pairs(spark, data_dir), ["model_name", "geo", "category"])
+    """Check how often the published 90% bands hold the actuals or cross, and how wide they are."""
+    pairs = _current_pairs(spark, data_dir)
+    return evaluation.band_quality(pairs, ["model_name", "geo", "category"])
 
 
+@job
 def approx_residual_bands(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (5, 50, 95)
 ) -> DataFrame:
@@ -70,24 +77,28 @@ def approx_residual_bands(
     return factors.withColumnsRenamed({"n_values": "n_pairs", "estimate": "factor"})
 
 
+@job
 def forecast_timeline(spark: SparkSession, data_dir: str, *, holdout: int = 12) -> DataFrame:
     """Put training history, held-out actuals, forecasts and bands on one time axis for charts."""
     panel, forecasts = read_panel(spark, data_dir), read_current_forecasts(spark, data_dir)
     return reporting.timeline(panel, forecasts, PLANT_KEYS, holdout)
 
 
+@job
 def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add plant forecasts up to state and national forecasts. Bands do not add up, so are left out."""
+    """Add plant forecasts up to state and national forecasts. Bands cannot be added."""
     forecasts = read_current_forecasts(spark, data_dir)
     return reporting.roll_up(forecasts, ["model_name", "category", "period"])
 
 
+@job
 def series_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute growth, peak month and recent change for every series and model."""
     panel, forecasts = read_panel(spark, data_dir), read_current_forecasts(spark, data_dir)
     return reporting.kpis(panel, forecasts, PLANT_KEYS)
 
 
+@job
 def dashboard_kpis(spark: SparkSession, data_dir: str, *, model_name: str = "trees") -> DataFrame:
     """Compute the dashboard's cards for each species from one model's national forecast."""
     national = (

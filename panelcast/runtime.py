@@ -7,11 +7,13 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -81,6 +83,13 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, under the caller's job group and pool."""
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, wherever it was imported from here."""
     context = spark.sparkContext

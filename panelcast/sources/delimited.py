@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcast.errors import MissingInputError
 from panelcast.sources import filesystem
@@ -36,9 +36,13 @@ NULL_TOKENS = (
 
 OVERLONG = "_overlong"
 
-# Spark reads this text as null instead of the empty field, which must stay visible: an empty
-# surplus field makes a record overlong too.
-_UNUSED_TEXT = "\u0000no value\u0000"
+
+def field_pattern(delimiter: str) -> str:
+    """Matches one field: an optional quoted part, then anything up to a delimiter or line end.
+
+    Possessive quantifiers never backtrack, so matching is linear and long fields use no stack.
+    """
+    return rf'(?:"[^"]*+")*+(?:[^{re.escape(delimiter)}\r\n]++|\r(?!\n))*+'
 
 
 def null_if_token(text: Column) -> Column:
@@ -70,15 +74,19 @@ def scan_csv(
         "sep": delimiter,
         "encoding": encoding,
         "escape": '"',
-        "nullValue": _UNUSED_TEXT,
+        "columnNameOfCorruptRecord": "_malformed",
+        "columnPruning": False,
         "multiLine": quoted_line_breaks,
     }
     header = spark.read.options(**options).csv(path).columns
-    # One spare column catches surplus fields; DROPMALFORMED would drop short records as well.
-    slots = StructType([StructField(f"_{i}", StringType()) for i in range(len(header) + 1)])
-    records = spark.read.options(**options).schema(slots).csv(path)
+    # Spark keeps the text of every record of the wrong length in a last column. Dropping all of
+    # those would lose the short records too, so their fields are counted.
+    slots = [f"_{i} string" for i in range(len(header))] + ["_malformed string"]
+    records = spark.read.options(**options).schema(", ".join(slots)).csv(path)
     columns = [null_if_token(records[i]).alias(name) for i, name in enumerate(header)]
-    overlong = records[len(header)].isNotNull()
+    surplus = rf"\A(?:{field_pattern(delimiter)}{re.escape(delimiter)}){{{len(header)}}}"
+    # A scan of that column alone is refused, so the first field stands in where it is null.
+    overlong = F.coalesce(F.col("_malformed").rlike(surplus), F.length("_0") < 0, F.lit(False))
     if on_overlong == "flag":
         return records.select(*columns, overlong.alias(OVERLONG))
     if on_overlong == "fail":

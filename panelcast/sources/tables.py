@@ -1,4 +1,8 @@
-"""Input tables: each is ``<data_dir>/<name>.parquet``, either one file or a folder of files."""
+"""Input tables.
+
+A table is ``<data_dir>/<name>.parquet``, either one file or a folder of files. Raw text tables may
+instead be ``<name>.csv`` or ``<name>.csv.gz``, in Latin-1 with semicolons, as they are published.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +11,15 @@ from pyspark.sql.types import StructType
 
 from panelcast.errors import MissingInputError
 from panelcast.sources import filesystem
-
-
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the input table exists."""
-    return filesystem.exists(spark, f"{data_dir}/{name}.parquet")
-
-
-def _require_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    if not has_table(spark, data_dir, name):
-        raise MissingInputError(f"Table {name} is missing from {data_dir}")
+from panelcast.sources.delimited import scan_csv
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, or fail with its name."""
-    _require_table(spark, data_dir, name)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    for suffix in (".parquet", ".csv", ".csv.gz"):
+        if filesystem.exists(spark, path := f"{data_dir}/{name}{suffix}"):
+            return spark.read.parquet(path) if suffix == ".parquet" else scan_csv(spark, path)
+    raise MissingInputError(f"Table {name} is missing from {data_dir}")
 
 
 def stream_table(
@@ -32,8 +29,9 @@ def stream_table(
     schema: str | StructType,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read an input table as a stream of the files that land in it."""
-    _require_table(spark, data_dir, name)
+    """Read a Parquet input table as a stream of the files that land in it."""
+    if not filesystem.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise MissingInputError(f"Parquet table {name} is missing from {data_dir}")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +61,7 @@ class Workspace:
         return self.path(name)
 
     def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Store ``df`` as the Parquet table ``name``, in place of an earlier result of that name."""
+        """Store ``df`` as the Parquet table ``name``, in place of an earlier result."""
         _writer(df).partitionBy(*partition_by).parquet(self.path(name))
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
@@ -74,10 +73,6 @@ class Workspace:
         """Read a stored Parquet table."""
         return self.spark.read.parquet(self.require(name))
 
-    def reuse(self, name: str, build: Callable[[], DataFrame], force: bool = False) -> DataFrame:
-        """Read ``name`` if it is complete; otherwise, or when forced, build and store it."""
-        return self.load(name) if self.has(name) and not force else self.save(name, build())
-
     def save_csv(self, name: str, df: DataFrame) -> None:
         """Store ``df`` as CSV files that each start with a header."""
         writer = _writer(df).options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_OPTIONS)
@@ -86,7 +81,8 @@ class Workspace:
     def load_csv(self, name: str, schema: str | StructType) -> DataFrame:
         """Read stored CSV files into the declared types, failing on a value that does not fit."""
         reader = self.spark.read.options(multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
-        return reader.schema(schema).csv(self.require(name))
+        # An empty field is always null; any other null marker lets a quoted "" stay empty text.
+        return reader.schema(schema).csv(self.require(name), nullValue="\0")
 
     def reuse_csv(self, name: str, df: DataFrame, force: bool = False) -> DataFrame:
         """Read the CSV ``name`` with the schema of ``df``, storing ``df`` first if need be."""

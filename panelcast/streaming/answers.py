@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.catalog import job
 from panelcast.config import QUANTILES
 from panelcast.livestock import INTERVAL_FEATURES
 from panelcast.models.recursion import forecast_series
@@ -26,6 +27,7 @@ _ANSWER_SCHEMA = (
 )
 
 
+@job
 def stream_request_forecasts(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.catalog import job
 from panelcast.config import TaskConfig
 from panelcast.livestock import SLAUGHTER
 from panelcast.operators.files import file_facts, file_ledger, typed_records
@@ -26,6 +27,7 @@ def ingested_facts(store: Workspace) -> BatchTable:
     return BatchTable(store, "ingested_facts", _FACT_SCHEMA)
 
 
+@job
 def stream_file_ingest(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.catalog import job
 from panelcast.livestock import FACT_COLUMNS, PLANT_KEYS, POINT_FEATURES, SLAUGHTER, STATE_KEYS
 from panelcast.models.recursion import forecast_series
 from panelcast.operators.cleaning import clean_reports, type_reports
@@ -18,7 +19,7 @@ from panelcast.plans.master import read_registries, with_registries
 from panelcast.runtime import materialize
 from panelcast.sources.tables import stream_table
 from panelcast.sources.workspace import Workspace
-from panelcast.streaming.runner import BatchTable, drain
+from panelcast.streaming.runner import BatchTable, drain, first_occurrences
 
 REPORT_SCHEMA = (
     "report_id bigint, mes_ano string, uf_procedencia string, plant_id bigint, categoria string,"
@@ -42,6 +43,7 @@ def _reports(spark: SparkSession, data_dir: str, files_per_batch: int | None) ->
     return stream_table(spark, data_dir, SLAUGHTER.table, REPORT_SCHEMA, files_per_batch)
 
 
+@job
 def stream_clean_facts(
     spark: SparkSession,
     data_dir: str,
@@ -53,10 +55,11 @@ def stream_clean_facts(
     store, reports = Workspace(spark, workspace), _reports(spark, data_dir, files_per_batch)
     facts = clean_reports(reports, SLAUGHTER).select(*FACT_COLUMNS)
     table = BatchTable(store, "distinct_facts", facts.schema)
-    drain(facts.dropDuplicates(), store, "distinct_facts", table.write)
+    drain(first_occurrences(facts), store, "distinct_facts", table.write)
     return table.read()
 
 
+@job
 def stream_master_table(
     spark: SparkSession,
     data_dir: str,
@@ -101,6 +104,7 @@ def _follow_panel(
     return table.read()
 
 
+@job
 def stream_next_month_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -123,6 +127,7 @@ def stream_next_month_forecast(
     return _follow_panel(store, name, reports, PLANT_KEYS, forecast, table)
 
 
+@job
 def stream_forecast_errors(
     spark: SparkSession,
     data_dir: str,

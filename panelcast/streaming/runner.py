@@ -47,6 +47,17 @@ def drain(
         writer.start().awaitTermination()
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to the same task. An aggregation merges copies
+    before the shuffle; a row is new if its first and its latest batch are the same.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 class BatchTable:
     """A stored table that a stream writes to, taking each batch at most once.
 

@@ -3,17 +3,69 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from datetime import date
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.definitions import sql_definition
+from panelcast.runtime import small_frame
 
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def month(year: int, number: int) -> date:
+    """The first day of a month; ``number`` may lie outside 1 to 12."""
+    return date(year + (number - 1) // 12, (number - 1) % 12 + 1, 1)
+
+
+def later(period: date, months: int) -> date:
+    """The period some months later."""
+    return month(period.year, period.month + months)
+
+
+def panel_of(spark: SparkSession, **series: Sequence[float | None]) -> DataFrame:
+    """A panel keyed by ``id`` whose series start in January 2020; None is an absent month."""
+    records = [
+        (name, month(2020, number), float(value))
+        for name, values in series.items()
+        for number, value in enumerate(values, 1)
+        if value is not None
+    ]
+    return small_frame(spark, records, "id string, period date, quantity double")
+
+
+def read_input(data_dir: str, name: str) -> pa.Table:
+    """An input table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet")
+
+
+def write_inputs(folder: Path, base: str | None = None, **tables: pa.Table | None) -> str:
+    """A data folder with ``tables``, and those of ``base`` that are not replaced or set to None."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, table in tables.items():
+        if table is not None:
+            pq.write_table(table, folder / f"{name}.parquet")
+    for path in Path(base).glob("*.parquet") if base else []:
+        if path.stem not in tables:
+            (folder / path.name).symlink_to(path)
+    return str(folder)
+
+
+def grouped(records: Iterable[tuple], n_keys: int) -> dict[tuple, list[tuple]]:
+    """Rows by their first ``n_keys`` values, each group without them and in ascending order."""
+    groups = defaultdict(list)
+    for record in records:
+        groups[record[:n_keys]].append(record[n_keys:])
+    return {key: sorted(members) for key, members in groups.items()}
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
     table = (df.select(*columns) if columns else df).toArrow()
@@ -69,6 +121,18 @@ def sql_rows(data_dir: str, name: str) -> list[tuple]:
         return connection.sql(sql_definition(name)).fetchall()
 
 
+def sql_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """The rows of a SQL definition, with their column names."""
+    with connect(data_dir) as connection:
+        relation = connection.sql(sql_definition(name))
+        return pd.DataFrame(relation.fetchall(), columns=relation.columns)
+
+
+def frame(df: DataFrame) -> pd.DataFrame:
+    """A Spark result in pandas."""
+    return df.toArrow().to_pandas()
+
+
 def _spark_type(sql_type: str) -> str:
     if sql_type.endswith("[]"):
         return f"array<{_spark_type(sql_type[:-2])}>"
