@@ -77,8 +77,8 @@ class BatchBooster:
         else:
             self.base = _quantiles(targets[training], fits, quantiles)
         self.residuals = targets - self.base[self.fit]
-        largest = np.maximum.reduceat(np.abs(self._gradients(training)), _runs(fits)[0])
-        self._unit = np.where(largest > 0, largest, 1) / _GRADIENT_STEPS
+        largest = np.maximum.reduceat(np.abs(self.residuals[training]), _runs(fits)[0])
+        self._unit = np.where((largest > 0) & (quantiles is None), largest, 1) / _GRADIENT_STEPS
 
         # A cell is one feature of one training row. Cells are sorted by fit, feature and value.
         rows = np.repeat(training, n_features)
@@ -88,9 +88,11 @@ class BatchBooster:
         self.rows = np.arange(len(targets))
 
     def _gradients(self, rows: np.ndarray) -> np.ndarray:
+        residuals = self.residuals[rows]
         if self._quantiles is None:
-            return self.residuals[rows]
-        return self._quantiles[self.fit[rows]] - (self.residuals[rows] < 0)
+            return residuals
+        # Exact hits pull neither way, or a series that mostly sits at its lowest would never split.
+        return (self._quantiles[self.fit[rows]] - (residuals < 0)) * (residuals != 0)
 
     def stop(self, is_stopped: np.ndarray) -> None:
         """Give these fits no further trees; ``rows`` keeps only the rows of the others."""

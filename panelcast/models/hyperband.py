@@ -88,6 +88,5 @@ def search(
         ranked = sorted(alive[rung.bracket], key=lambda run: run.best_loss)
         for place, run in enumerate(ranked, 1):
             trials.append(Trial(rung, place, run.network.params, run.best_loss))
-            run.epochs_without_gain = 0
         alive[rung.bracket] = ranked[: sizes.get((rung.bracket, rung.number + 1), 0)]
     return trials, min(all_runs, key=lambda run: run.best_loss)

@@ -1,6 +1,7 @@
 """Batch jobs.
 
-A job is a function ``(spark, data_dir, ...) -> DataFrame`` that reads the Parquet tables in
-``data_dir``. Jobs that store something also take ``workspace``, the folder to store it in; see
-:class:`panelcast.sources.workspace.Workspace`.
+A job is a function ``(spark, data_dir, ...) -> DataFrame`` that reads the tables in ``data_dir``.
+Most also take ``workspace``, the folder in which results are stored and found again; see
+:class:`panelcast.sources.workspace.Workspace`. Once ``plant_panel`` has run in a workspace, the
+jobs on plant series start from its stored panel and no longer scan the reports.
 """

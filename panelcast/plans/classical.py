@@ -17,8 +17,8 @@ from panelcast.operators.panel import collect_series
 from panelcast.operators.rows import union_batches
 from panelcast.operators.splits import split_last_n
 from panelcast.plans.cleaning import read_clean_file
-from panelcast.plans.inputs import read_panel
 from panelcast.plans.master import category_series, national_series
+from panelcast.plans.panels import read_panel
 from panelcast.runtime import materialize, spread
 from panelcast.sources.workspace import Workspace
 
@@ -26,12 +26,13 @@ from panelcast.sources.workspace import Workspace
 _MIN_NATIONAL_ROWS = 36
 
 
-def _plant_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return collect_series(spread(read_panel(spark, data_dir), *PLANT_KEYS), PLANT_KEYS)
+def _plant_series(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
+    return collect_series(spread(read_panel(spark, data_dir, workspace), *PLANT_KEYS), PLANT_KEYS)
 
 
 def _long_series(spark: SparkSession, data_dir: str, store: Workspace) -> DataFrame:
-    series = materialize(_plant_series(spark, data_dir).withColumn("n_rows", F.size("values")))
+    series = materialize(_plant_series(spark, data_dir, store.root))
+    series = series.withColumn("n_rows", F.size("values"))
     short = series.where(F.col("n_rows") < MIN_ROWS).select(*PLANT_KEYS, "n_rows")
     store.warn("short_series", short, f"series have fewer than {MIN_ROWS} rows")
     return series.where(F.col("n_rows") >= MIN_ROWS)
@@ -64,9 +65,11 @@ def series_trend_forecast(
 
 
 @job
-def compare_series_models(spark: SparkSession, data_dir: str, *, holdout: int = 12) -> DataFrame:
+def compare_series_models(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, holdout: int = 12
+) -> DataFrame:
     """Compare both models on the last months of every plant series that is long enough."""
-    series = _plant_series(spark, data_dir)
+    series = _plant_series(spark, data_dir, workspace)
     pairs = holdout_pairs(series, PLANT_KEYS, list(MODELS), holdout, MIN_ROWS)
     return with_series_errors(pairs, [*PLANT_KEYS, "model_name"])
 

@@ -11,60 +11,78 @@ from panelcast.operators import diagnostics
 from panelcast.operators.exogenous import INDICATOR_LAGS
 from panelcast.operators.features import feature_table
 from panelcast.operators.splits import split_by_date
-from panelcast.plans.inputs import read_indicators, read_panel
+from panelcast.plans.inputs import read_indicators
+from panelcast.plans.panels import read_panel
 
 
 @job
 def series_coverage(
-    spark: SparkSession, data_dir: str, *, cutoff: str = SLAUGHTER.validation_start
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    cutoff: str = SLAUGHTER.validation_start,
 ) -> DataFrame:
     """Report each series' span and gaps, and whether it has enough history to be tuned."""
-    panel = read_panel(spark, data_dir)
+    panel = read_panel(spark, data_dir, workspace)
     return diagnostics.coverage(panel, PLANT_KEYS, cutoff, min_rows=BASIC_FEATURES.memory + 1)
 
 
 @job
-def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_trend(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Measure the long-run growth or decline of every series."""
-    return diagnostics.linear_trend(read_panel(spark, data_dir), PLANT_KEYS)
+    return diagnostics.linear_trend(read_panel(spark, data_dir, workspace), PLANT_KEYS)
 
 
 @job
-def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_profile(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Show each series' yearly pattern: calendar-month means relative to the overall mean."""
-    return diagnostics.seasonal_profile(read_panel(spark, data_dir), PLANT_KEYS)
+    return diagnostics.seasonal_profile(read_panel(spark, data_dir, workspace), PLANT_KEYS)
 
 
 @job
-def series_outliers(spark: SparkSession, data_dir: str, *, reach: float = 1.5) -> DataFrame:
+def series_outliers(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, reach: float = 1.5
+) -> DataFrame:
     """Find months outside their series' box-plot fences, which could distort training."""
-    return diagnostics.outliers(read_panel(spark, data_dir), PLANT_KEYS, reach=reach)
+    return diagnostics.outliers(read_panel(spark, data_dir, workspace), PLANT_KEYS, reach=reach)
 
 
 @job
-def series_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 12) -> DataFrame:
+def series_autocorrelation(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, max_lag: int = 12
+) -> DataFrame:
     """Correlate each series with its own past, to see which lags are worth using."""
-    return diagnostics.autocorrelation(read_panel(spark, data_dir), PLANT_KEYS, max_lag)
+    return diagnostics.autocorrelation(read_panel(spark, data_dir, workspace), PLANT_KEYS, max_lag)
 
 
 @job
-def indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_correlation(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Correlate each series with exchange rate, inflation and corn price at the modelled lags."""
-    panel, indicators = read_panel(spark, data_dir), read_indicators(spark, data_dir)
+    panel, indicators = read_panel(spark, data_dir, workspace), read_indicators(spark, data_dir)
     return diagnostics.indicator_correlation(panel, PLANT_KEYS, indicators, (0, *INDICATOR_LAGS))
 
 
 @job
-def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def stationarity_test(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Run the Dickey-Fuller regression on every series, to see which need differencing."""
-    return diagnostics.dickey_fuller(read_panel(spark, data_dir), PLANT_KEYS)
+    return diagnostics.dickey_fuller(read_panel(spark, data_dir, workspace), PLANT_KEYS)
 
 
 @job
 def feature_drift(
-    spark: SparkSession, data_dir: str, *, cutoff: str = SLAUGHTER.validation_start
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    cutoff: str = SLAUGHTER.validation_start,
 ) -> DataFrame:
     """Measure per species how far target and inputs have drifted since the training period."""
     history = FeatureSet(means=POINT_FEATURES.means, deviations=POINT_FEATURES.deviations)
-    rows = split_by_date(feature_table(read_panel(spark, data_dir), PLANT_KEYS, history), cutoff)
+    panel = read_panel(spark, data_dir, workspace)
+    rows = split_by_date(feature_table(panel, PLANT_KEYS, history), cutoff)
     return diagnostics.distribution_drift(rows, ["category"], ["quantity", *history.numeric])

@@ -25,8 +25,8 @@ from panelcast.livestock import (
 from panelcast.operators import encoding, features, splits
 from panelcast.operators.encoding import MinMaxScaling
 from panelcast.operators.panel import annual_totals, collect_series, monthly_totals, months_ahead
-from panelcast.plans.inputs import read_panel, read_typed_reports
-from panelcast.plans.master import read_enriched_panel
+from panelcast.plans.inputs import read_typed_reports
+from panelcast.plans.panels import read_enriched_panel, read_panel
 from panelcast.runtime import materialize, small_frame
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
@@ -45,40 +45,53 @@ PRODUCT_KEYWORDS = {
 
 
 @job
-def split_by_fraction(spark: SparkSession, data_dir: str, *, holdout: float = 0.2) -> DataFrame:
+def split_by_fraction(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, holdout: float = 0.2
+) -> DataFrame:
     """Split the pooled panel in time order, in the two roundings that the training jobs use."""
-    rows = read_panel(spark, data_dir).drop("quantity")
+    rows = read_panel(spark, data_dir, workspace).drop("quantity")
     return splits.split_by_fraction(rows, PLANT_KEYS, holdout)
 
 
 @job
-def split_last_n(spark: SparkSession, data_dir: str, *, n: int = 12) -> DataFrame:
+def split_last_n(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, n: int = 12
+) -> DataFrame:
     """Hold out the last rows of every series for testing."""
-    return splits.split_last_n(read_panel(spark, data_dir), PLANT_KEYS, n)
+    return splits.split_last_n(read_panel(spark, data_dir, workspace), PLANT_KEYS, n)
 
 
 @job
-def series_tail(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
+def series_tail(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, n: int = 3
+) -> DataFrame:
     """Show the latest rows of every series, to see where each one stands."""
-    return splits.series_tail(read_panel(spark, data_dir), PLANT_KEYS, n)
+    return splits.series_tail(read_panel(spark, data_dir, workspace), PLANT_KEYS, n)
 
 
 @job
-def future_periods(spark: SparkSession, data_dir: str, *, horizon: int = 36) -> DataFrame:
+def future_periods(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, horizon: int = 36
+) -> DataFrame:
     """List the months that a forecast of each series would cover, with their calendar parts."""
-    upcoming = months_ahead(read_panel(spark, data_dir), PLANT_KEYS, horizon)
+    upcoming = months_ahead(read_panel(spark, data_dir, workspace), PLANT_KEYS, horizon)
     return features.with_calendar(upcoming, list(CALENDAR_PARTS))
 
 
 @job
 def basic_features(
-    spark: SparkSession, data_dir: str, *, cutoff: str = SLAUGHTER.validation_start
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    cutoff: str = SLAUGHTER.validation_start,
 ) -> DataFrame:
     """Build year, month and lags per series, then split the rows by date.
 
     Splitting last keeps the first validation year, whose lags reach back into training rows.
     """
-    table = features.feature_table(read_panel(spark, data_dir), PLANT_KEYS, BASIC_FEATURES)
+    panel = read_panel(spark, data_dir, workspace)
+    table = features.feature_table(panel, PLANT_KEYS, BASIC_FEATURES)
     return splits.split_by_date(table, cutoff)
 
 
@@ -92,28 +105,35 @@ def annual_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def point_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_features(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Build the pooled point model's rows: site counts, calendar, lags, mean and deviation."""
-    return features.feature_table(read_enriched_panel(spark, data_dir), PLANT_KEYS, POINT_FEATURES)
+    panel = read_enriched_panel(spark, data_dir, workspace)
+    return features.feature_table(panel, PLANT_KEYS, POINT_FEATURES)
 
 
 @job
-def interval_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def interval_features(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Build the pooled quantile models' rows: site counts, calendar, lags and two means."""
-    panel = read_enriched_panel(spark, data_dir)
+    panel = read_enriched_panel(spark, data_dir, workspace)
     return features.feature_table(panel, PLANT_KEYS, INTERVAL_FEATURES)
 
 
 @job
-def calendar_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_lags(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Look lags up by calendar month, as point forecasts do, and count the absent months."""
-    return features.calendar_lags(read_panel(spark, data_dir), PLANT_KEYS, POINT_FEATURES.lags)
+    panel = read_panel(spark, data_dir, workspace)
+    return features.calendar_lags(panel, PLANT_KEYS, POINT_FEATURES.lags)
 
 
 @job
-def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_step_features(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Make each series' feature row for the month after it ends, for both kinds of pooled model."""
-    series = collect_series(read_enriched_panel(spark, data_dir), PLANT_KEYS, SITE_COUNTS)
+    panel = read_enriched_panel(spark, data_dir, workspace)
+    series = collect_series(panel, PLANT_KEYS, SITE_COUNTS)
     upcoming = series.withColumn("period", F.add_months("last_period", 1))
     by_rows = features.next_step(INTERVAL_FEATURES)
     columns = {
@@ -141,7 +161,7 @@ def aligned_feature_matrix(
 
     The order of the vector's elements is stored as ``feature_names`` for later scoring.
     """
-    rows = materialize(basic_features(spark, data_dir, cutoff=cutoff))
+    rows = materialize(basic_features(spark, data_dir, workspace, cutoff=cutoff))
     levels = encoding.learn_levels(rows.where(F.col("split") == "train"), STATE_KEYS)
     names = [*BASIC_FEATURES.numeric, *encoding.flag_names(levels)]
     order = small_frame(spark, enumerate(names, 1), "position int, feature string")
@@ -173,7 +193,7 @@ def minmax_scaled_panel(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Scale the panel by its training ranges, stored as ``scaling``, and scale the target back."""
-    panel = read_enriched_panel(spark, data_dir)
+    panel = read_enriched_panel(spark, data_dir, workspace)
     scaled, scaling = scale_panel(panel, PLANT_KEYS, Workspace(spark, workspace))
     restored = scaling.restore("quantity", F.col("quantity_scaled"))
     return scaled.drop("quantity").withColumn("quantity_restored", F.round(restored, 6))
@@ -188,7 +208,7 @@ def sequence_windows(
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Cut each series into windows of scaled rows, each labelled with the value that follows."""
-    panel = read_enriched_panel(spark, data_dir)
+    panel = read_enriched_panel(spark, data_dir, workspace)
     scaled, _ = scale_panel(panel, PLANT_KEYS, Workspace(spark, workspace))
     samples = features.sequence_windows(scaled, PLANT_KEYS, SCALED_COLUMNS, length)
     return samples.select(*PLANT_KEYS, "period", "split", "first_period", "inputs", "label")

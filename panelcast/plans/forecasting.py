@@ -19,7 +19,7 @@ from panelcast.operators.features import can_forecast, feature_table
 from panelcast.operators.panel import collect_series, history_before
 from panelcast.operators.rows import filter_equal
 from panelcast.operators.splits import parse_cutoff
-from panelcast.plans.master import read_enriched_panel
+from panelcast.plans.panels import read_enriched_panel
 from panelcast.runtime import materialize, spread
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
@@ -51,11 +51,11 @@ def sort_band(bands: DataFrame) -> DataFrame:
 
 
 @job
-def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_predict(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Score every row of the point feature table with the saved point model."""
     trees = read_table(spark, data_dir, "stored_trees")
     forest = load_forests(trees, [POINT_MODEL], required=False)[POINT_MODEL]
-    panel = spread(read_enriched_panel(spark, data_dir), *PLANT_KEYS)
+    panel = spread(read_enriched_panel(spark, data_dir, workspace), *PLANT_KEYS)
     rows = feature_table(panel, PLANT_KEYS, POINT_FEATURES)
     scored = score(rows, {"prediction": forest}, POINT_FEATURES)
     return scored.select(*PLANT_KEYS, "period", "quantity", "prediction")
@@ -63,12 +63,17 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stored_model_forecast(
-    spark: SparkSession, data_dir: str, *, horizon: int = 60, scenario: Scenario | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    horizon: int = 60,
+    scenario: Scenario | None = None,
 ) -> DataFrame:
     """Forecast every plant series, or those of one scenario, with the saved point model."""
     forest = read_forests(spark, data_dir, POINT_MODEL)[POINT_MODEL]
-    panel = filter_equal(read_enriched_panel(spark, data_dir), asdict(scenario) if scenario else {})
-    series = series_with_counts(panel)
+    panel = read_enriched_panel(spark, data_dir, workspace)
+    series = series_with_counts(filter_equal(panel, asdict(scenario)) if scenario else panel)
     return forecast_series(series, PLANT_KEYS, {"forecast": forest}, POINT_FEATURES, horizon)
 
 
@@ -87,7 +92,7 @@ def stored_interval_forecast(
     calibrated interval, and its lines can cross unless ``sort_quantiles`` is set.
     """
     forests = read_forests(spark, data_dir, *QUANTILES)
-    series = materialize(series_with_counts(read_enriched_panel(spark, data_dir)))
+    series = materialize(series_with_counts(read_enriched_panel(spark, data_dir, workspace)))
     warn_of_short_series(Workspace(spark, workspace), series, PLANT_KEYS)
     bands = forecast_series(series, PLANT_KEYS, forests, INTERVAL_FEATURES, horizon)
     return sort_band(bands) if sort_quantiles else bands
@@ -97,6 +102,7 @@ def stored_interval_forecast(
 def recursive_backtest(
     spark: SparkSession,
     data_dir: str,
+    workspace: str | None = None,
     *,
     cutoffs: Sequence[str] = ("2022-01-01", "2023-01-01", "2024-01-01"),
     horizon: int = 12,
@@ -109,7 +115,7 @@ def recursive_backtest(
     dates = F.lit(sorted({parse_cutoff(cutoff) for cutoff in cutoffs}))
     first_month = month_index("cutoff")
     replays = (
-        series_with_counts(read_enriched_panel(spark, data_dir))
+        series_with_counts(read_enriched_panel(spark, data_dir, workspace))
         .withColumn("cutoff", F.explode(dates))
         .where(F.array_contains("months", first_month - 1))
         .transform(history_before, first_month)

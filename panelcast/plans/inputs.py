@@ -14,7 +14,6 @@ from panelcast.livestock import INDICATOR_TABLES, PLANT_KEYS, SLAUGHTER
 from panelcast.operators.cleaning import clean_reports, type_reports
 from panelcast.operators.columns import rename_columns
 from panelcast.operators.exogenous import combine_indicators
-from panelcast.operators.panel import monthly_totals
 from panelcast.operators.rows import keep_greatest
 from panelcast.operators.scenarios import SCENARIO_KEYS, request_table
 from panelcast.sources.tables import read_table
@@ -32,11 +31,6 @@ def read_typed_reports(
     return type_reports(read_table(spark, data_dir, task.table), task)
 
 
-def read_panel(spark: SparkSession, data_dir: str, keys: Sequence[str] = PLANT_KEYS) -> DataFrame:
-    """Monthly head counts per series, without the registry counts."""
-    return monthly_totals(read_typed_reports(spark, data_dir), keys).drop("n_reports")
-
-
 def read_indicators(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = INDICATOR_TABLES
 ) -> DataFrame:

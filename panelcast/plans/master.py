@@ -2,104 +2,28 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job
 from panelcast.config import SourceSpec
-from panelcast.errors import MissingInputError, PanelcastError
+from panelcast.errors import MissingInputError
 from panelcast.functions.text import series_key
 from panelcast.livestock import MASTER_SOURCES, PLANT_KEYS, SITE_COUNTS, STATE_KEYS
 from panelcast.operators import files
-from panelcast.operators.columns import require_aliases, require_columns
 from panelcast.operators.ordering import with_position
-from panelcast.operators.panel import enrich, fill_gaps, fill_with_zero, monthly_totals
+from panelcast.operators.panel import fill_gaps, fill_with_zero, monthly_totals
 from panelcast.operators.profiling import preview
 from panelcast.operators.rows import filter_equal, union_batches
 from panelcast.plans.files import open_downloads
-from panelcast.plans.inputs import read_facts, read_panel
-from panelcast.runtime import broadcast_if_small, concurrently
+from panelcast.plans.inputs import read_facts
+from panelcast.plans.panels import PLANT_PANEL, assemble_panel, build_panel, read_panel, read_source
 from panelcast.sources.downloads import header_position
-from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 MASTER_TABLE = "master_table"
-PLANT_PANEL = "plant_panel"
-
-SourceReader = Callable[[SourceSpec], DataFrame]
-Registries = list[tuple[SourceSpec, DataFrame | None]]
-
-
-def read_source(spark: SparkSession, data_dir: str, source: SourceSpec) -> DataFrame:
-    """A source's Parquet table, with its required columns renamed."""
-    aliases = {name: (header,) for header, name in source.renames.items()}
-    return require_aliases(read_table(spark, data_dir, source.table), aliases, source.table)
-
-
-def _primary(sources: Sequence[SourceSpec]) -> SourceSpec:
-    primaries = [source for source in sources if source.is_primary]
-    if len(primaries) != 1:
-        raise ValueError(f"Expected one primary source, found {len(primaries)}")
-    return primaries[0]
-
-
-def _reduce_registries(
-    spark: SparkSession, read: SourceReader, sources: Sequence[SourceSpec]
-) -> Registries:
-    """Run each registry's hook now, so that one that is missing or fails can be skipped."""
-
-    def reduce_registry(source: SourceSpec) -> DataFrame | None:
-        try:
-            counts = source.hook(read(source))
-            return broadcast_if_small(counts.select(*source.join_keys, *source.counts))
-        except (PanelcastError, PySparkException, Py4JJavaError) as error:
-            log.warning("Skipping registry %s: %s", source.table, error)
-            return None
-
-    registries = [source for source in sources if not source.is_primary]
-    reduced = concurrently(spark, *(partial(reduce_registry, source) for source in registries))
-    return list(zip(registries, reduced))
-
-
-def with_registries(panel: DataFrame, registries: Registries) -> DataFrame:
-    """Add every registry's counts to a panel."""
-    for source, counts in registries:
-        panel = enrich(panel, counts, source.join_keys, source.counts)
-    return panel
-
-
-def read_registries(spark: SparkSession, data_dir: str) -> Registries:
-    """The standard registries, reduced to their counts per state."""
-    return _reduce_registries(spark, partial(read_source, spark, data_dir), MASTER_SOURCES)
-
-
-def _assemble(
-    spark: SparkSession, read: SourceReader, sources: Sequence[SourceSpec], keys: Sequence[str]
-) -> DataFrame:
-    primary = _primary(sources)
-    facts = require_columns(primary.hook(read(primary)), keys, primary.table)
-    panel = monthly_totals(facts, keys).select(
-        *keys, "period", F.year("period").alias("year"), "quantity"
-    )
-    return with_registries(panel, _reduce_registries(spark, read, sources))
-
-
-def read_enriched_panel(
-    spark: SparkSession,
-    data_dir: str,
-    keys: Sequence[str] = PLANT_KEYS,
-    sources: Sequence[SourceSpec] = MASTER_SOURCES,
-) -> DataFrame:
-    """The master table for any series keys, without storing it."""
-    return _assemble(spark, partial(read_source, spark, data_dir), sources, keys)
 
 
 def _period_first(table: DataFrame) -> DataFrame:
@@ -120,7 +44,7 @@ def master_table(
     Nothing is stored if the primary source is missing. A registry that is missing or fails is
     skipped with a warning, and its counts are 0.
     """
-    table = read_enriched_panel(spark, data_dir, keys, sources)
+    table = build_panel(spark, data_dir, keys, sources)
     return Workspace(spark, workspace).save(MASTER_TABLE, _period_first(table))
 
 
@@ -133,7 +57,7 @@ def plant_panel(
     sources: Sequence[SourceSpec] = MASTER_SOURCES,
 ) -> DataFrame:
     """Build and store the master table per plant, the panel that model jobs read."""
-    panel = read_enriched_panel(spark, data_dir, PLANT_KEYS, sources)
+    panel = build_panel(spark, data_dir, PLANT_KEYS, sources)
     return Workspace(spark, workspace).save(PLANT_PANEL, panel)
 
 
@@ -149,7 +73,7 @@ def registry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def preview_rows(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
     """Show the earliest rows of the master table, as a quick check that stores nothing."""
-    table = _period_first(read_enriched_panel(spark, data_dir, STATE_KEYS))
+    table = _period_first(build_panel(spark, data_dir, STATE_KEYS))
     return preview(table, ["period", *STATE_KEYS], n)
 
 
@@ -193,7 +117,7 @@ def master_table_from_files(
             raise MissingInputError(f"No file of dataset {source.dataset} is usable")
         return usable.where(F.col("kind") == "data").select(*source.renames.values())
 
-    return store.save(MASTER_TABLE, _period_first(_assemble(spark, read, sources, STATE_KEYS)))
+    return store.save(MASTER_TABLE, _period_first(assemble_panel(spark, read, sources, STATE_KEYS)))
 
 
 @job
@@ -209,9 +133,9 @@ def national_series(facts: DataFrame) -> DataFrame:
 
 
 @job
-def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_series_gaps(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Complete every plant series' calendar, filling by previous, next, mean and median value."""
-    return fill_gaps(read_panel(spark, data_dir), PLANT_KEYS)
+    return fill_gaps(read_panel(spark, data_dir, workspace), PLANT_KEYS)
 
 
 @job
@@ -219,7 +143,7 @@ def sorted_panel_export(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Export the panel so that its files, in name order, hold the rows by series and month."""
-    ordered, _ = with_position(read_panel(spark, data_dir), [*PLANT_KEYS, "period"])
+    ordered, _ = with_position(read_panel(spark, data_dir, workspace), [*PLANT_KEYS, "period"])
     export = ordered.select(
         "position", *PLANT_KEYS, "period", series_key(*PLANT_KEYS).alias("series_key"), "quantity"
     )

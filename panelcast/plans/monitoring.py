@@ -14,8 +14,10 @@ from panelcast.livestock import PLANT_KEYS, SLAUGHTER
 from panelcast.operators import evaluation, reporting
 from panelcast.operators.evaluation import BASIC_ERRORS
 from panelcast.operators.profiling import approx_percentiles
-from panelcast.plans.inputs import read_current_forecasts, read_issued_forecasts, read_panel
+from panelcast.plans.inputs import read_current_forecasts, read_issued_forecasts
 from panelcast.plans.master import category_series
+from panelcast.plans.panels import read_panel
+from panelcast.runtime import beside_hot_keys
 from panelcast.sources.reports import write_report
 from panelcast.sources.workspace import Workspace
 
@@ -23,8 +25,9 @@ from panelcast.sources.workspace import Workspace
 REPORTED_ERRORS = {"mae": "MAE", "rmse": "RMSE", "mape": "MAPE (%)"}
 
 
-def _current_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecasts, panel = read_current_forecasts(spark, data_dir), read_panel(spark, data_dir)
+def _current_pairs(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
+    forecasts = read_current_forecasts(spark, data_dir)
+    panel = read_panel(spark, data_dir, workspace)
     return evaluation.pair_with_actuals(forecasts, panel, PLANT_KEYS)
 
 
@@ -32,9 +35,8 @@ def _current_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_errors(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Score the forecasts in force per model and series, and write each model's JSON report."""
     store = Workspace(spark, workspace)
-    errors = evaluation.summarize_errors(
-        _current_pairs(spark, data_dir), ["model_name", *PLANT_KEYS], (*BASIC_ERRORS, "r2")
-    )
+    pairs = _current_pairs(spark, data_dir, workspace)
+    errors = evaluation.summarize_errors(pairs, ["model_name", *PLANT_KEYS], (*BASIC_ERRORS, "r2"))
     errors = store.save("forecast_errors", errors)
     entry = F.struct(*(F.round(name, 4).alias(title) for name, title in REPORTED_ERRORS.items()))
     keyed = errors.withColumn("series_key", series_key(*PLANT_KEYS))
@@ -43,44 +45,54 @@ def forecast_errors(spark: SparkSession, data_dir: str, workspace: str | None =
 
 
 @job
-def errors_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def errors_by_horizon(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Show how error grows with the months ahead, pooling all series and all runs ever issued."""
     issued = read_issued_forecasts(spark, data_dir).select(
         "model_name", *PLANT_KEYS, "period", "run_id", "step", F.col("q50").alias("forecast")
     )
-    pairs = evaluation.pair_with_actuals(issued.distinct(), read_panel(spark, data_dir), PLANT_KEYS)
+    panel = beside_hot_keys(read_panel(spark, data_dir, workspace))
+    pairs = evaluation.pair_with_actuals(issued.distinct(), panel, PLANT_KEYS)
     measures = (*BASIC_ERRORS, "r2", "bias")
     return evaluation.summarize_errors(pairs, ["model_name", "category", "step"], measures)
 
 
 @job
-def champion_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_models(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Pick each series' best model and runner-up, comparing them on the same months only."""
-    return evaluation.champions(_current_pairs(spark, data_dir), PLANT_KEYS)
+    return evaluation.champions(_current_pairs(spark, data_dir, workspace), PLANT_KEYS)
 
 
 @job
-def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_coverage(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Check how often the published 90% bands hold the actuals or cross, and how wide they are."""
-    pairs = _current_pairs(spark, data_dir)
+    pairs = _current_pairs(spark, data_dir, workspace)
     return evaluation.band_quality(pairs, ["model_name", "geo", "category"])
 
 
 @job
 def approx_residual_bands(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (5, 50, 95)
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    percents: Sequence[int] = (5, 50, 95),
 ) -> DataFrame:
     """Estimate from past errors the factors that put a band around any model's point forecast."""
-    pairs = _current_pairs(spark, data_dir).where(F.col("forecast") > 0)
+    pairs = _current_pairs(spark, data_dir, workspace).where(F.col("forecast") > 0)
     ratio = F.col("actual") / F.col("forecast")
     factors = approx_percentiles(pairs, ["model_name", "category"], ratio, percents)
     return factors.withColumnsRenamed({"n_values": "n_pairs", "estimate": "factor"})
 
 
 @job
-def forecast_timeline(spark: SparkSession, data_dir: str, *, holdout: int = 12) -> DataFrame:
+def forecast_timeline(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, holdout: int = 12
+) -> DataFrame:
     """Put training history, held-out actuals, forecasts and bands on one time axis for charts."""
-    panel, forecasts = read_panel(spark, data_dir), read_current_forecasts(spark, data_dir)
+    panel = read_panel(spark, data_dir, workspace)
+    forecasts = read_current_forecasts(spark, data_dir)
     return reporting.timeline(panel, forecasts, PLANT_KEYS, holdout)
 
 
@@ -92,9 +104,10 @@ def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def series_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_kpis(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Compute growth, peak month and recent change for every series and model."""
-    panel, forecasts = read_panel(spark, data_dir), read_current_forecasts(spark, data_dir)
+    panel = read_panel(spark, data_dir, workspace)
+    forecasts = read_current_forecasts(spark, data_dir)
     return reporting.kpis(panel, forecasts, PLANT_KEYS)
 
 

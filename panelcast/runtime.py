@@ -66,11 +66,20 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | Struct
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+def beside_hot_keys(lookup: DataFrame) -> DataFrame:
+    """Prepare a table with one row per key for a join with rows that may crowd on a few keys.
+
+    Adaptive execution splits a hot key over many tasks only if it shuffles both sides itself. It
+    would not shuffle a side that was just aggregated by the join keys.
+    """
+    return lookup.hint("rebalance")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Evaluate a narrow join side and broadcast it if it is small; else leave it to a shuffle."""
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return df
+        return beside_hot_keys(df)
     return F.broadcast(df.sparkSession.createDataFrame(head))
 
 

@@ -15,7 +15,7 @@ from panelcast.operators.rows import union_batches
 from panelcast.operators.scenarios import SCENARIO_KEYS, join_scenarios, scenario_panel
 from panelcast.plans.forecasting import read_forests
 from panelcast.plans.inputs import as_requests, read_facts
-from panelcast.plans.master import read_registries, with_registries
+from panelcast.plans.panels import read_registries, with_registries
 from panelcast.runtime import materialize, spread
 from panelcast.sources.tables import stream_table
 from panelcast.sources.workspace import Workspace

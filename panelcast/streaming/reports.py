@@ -15,7 +15,7 @@ from panelcast.operators.evaluation import pair_with_actuals, summarize_errors
 from panelcast.operators.panel import monthly_totals
 from panelcast.plans.forecasting import POINT_MODEL, read_forests, series_with_counts
 from panelcast.plans.inputs import read_current_forecasts
-from panelcast.plans.master import read_registries, with_registries
+from panelcast.plans.panels import read_registries, with_registries
 from panelcast.runtime import materialize
 from panelcast.sources.tables import stream_table
 from panelcast.sources.workspace import Workspace

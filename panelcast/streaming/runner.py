@@ -44,7 +44,8 @@ def drain(
         .foreachBatch(handle)
     )
     with _state_on_disk(store.spark):
-        writer.start().awaitTermination()
+        query = writer.start()
+    query.awaitTermination()
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:

@@ -166,7 +166,8 @@ def forecast(
             by_month = history.get(later(period, -k), values[0])
             features[f"lag_{k}"] = by_month if by_calendar else values[-k]
         if by_calendar:
-            features["std_3"] = statistics.stdev(values[-3:]) if len(values) > 1 else 0
+            squares = [(value - features["mean_3"]) ** 2 for value in values[-3:]]
+            features["std_3"] = math.sqrt(sum(squares) / max(len(squares) - 1, 1))
         else:
             features["mean_6"] = statistics.fmean(values[-6:])
         history[period] = tree_score(model, features)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
+from tests.support import configured
 
 
 def pytest_addoption(parser):
@@ -42,3 +43,10 @@ def odd_dir(data_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def workspace(tmp_path) -> str:
     return str(tmp_path / "workspace")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in many partitions, as large ones would be."""
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -23,14 +23,6 @@ KEYS = ["id"]
 ROLLING = FeatureSet(lags=(1,), means=(3,), deviations=(3,))
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep small shuffles in many partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_the_first_alias_wins_and_other_columns_pass(spark):
     df = spark.range(1).select(*(F.lit(1).alias(name) for name in (" qtd ", "Quantidade", "a.b")))
     resolved = columns.resolve_columns(df, SLAUGHTER.aliases)

@@ -66,6 +66,14 @@ def test_models_do_not_depend_on_tasks_merging_or_checkpoints(spark, examples, m
     assert fit(examples.repartition(3)) == in_one_task
 
 
+def test_a_quantile_is_learned_when_most_rows_tie_at_the_lowest_value(spark, examples):
+    tied = examples.withColumn("quantity", (examples.x >= 8).cast("double") * 100)
+    params = TreeParams(n_estimators=12, learning_rate=0.5, max_depth=1, colsample_bytree=1)
+    trees = pooled_trees.fit_pooled_trees(tied, FEATURES, {"m": 0.5}, params)
+    scored = frame(score(tied, load_forests(trees, ["m"]), FEATURES))
+    np.testing.assert_allclose(scored.m, scored.quantity, atol=10)
+
+
 def test_training_needs_rows(spark, examples):
     with pytest.raises(MissingInputError, match="no rows"):
         pooled_trees.fit_pooled_trees(examples.limit(0), FEATURES, {"m": None})

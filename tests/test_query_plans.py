@@ -5,6 +5,8 @@ import re
 import pytest
 
 from panelcast.catalog import all_jobs
+from panelcast.runtime import broadcast_if_small
+from tests.support import configured, read_input, write_inputs
 
 JOBS = all_jobs()
 
@@ -25,8 +27,9 @@ SHUFFLES = {
     "tuning_report_scan": 0,
     "batch_predict": 2,
     "stored_model_forecast": 2,
-    "recursive_backtest": 2,
-    "compare_series_models": 2,
+    # Spark forgets the partitioning after a Python stage, so per-series errors move once more.
+    "recursive_backtest": 3,
+    "compare_series_models": 3,
 }
 WITH_PYTHON = {
     "csv_records",
@@ -38,16 +41,26 @@ WITH_PYTHON = {
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, capsys):
-    """The plan that a job would get if no table were small enough to be broadcast by itself."""
+def explain(spark, capsys):
+    """The plan that a DataFrame gets if even the test tables count as large."""
 
-    def explain(name):
-        JOBS[name](spark, data_dir).explain("formatted")
+    def plan(df):
+        df.explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with configured(spark, as_if_large):
+        yield plan
+
+
+@pytest.fixture
+def plan_of(spark, data_dir, explain):
+    return lambda name: explain(JOBS[name](spark, data_dir))
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
@@ -69,3 +82,24 @@ def test_scans_read_only_what_is_needed_and_parse_it_once(plan_of):
 def test_the_dataset_filter_reaches_the_scan_and_files_are_unpacked_once(plan_of):
     plan = plan_of("union_file_batches")
     assert "EqualTo(dataset,fertilizer)" in plan and plan.count("_gunzip(") == 1
+
+
+@pytest.mark.parametrize("max_rows, is_broadcast", [(10, True), (9, False)])
+def test_only_a_small_side_is_broadcast(spark, explain, max_rows, is_broadcast):
+    joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
+    assert ("BroadcastHashJoin" in explain(joined)) == is_broadcast
+    assert joined.count() == 10
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [("errors_by_horizon", "issued_forecasts"), ("resolve_params", "forecast_requests")],
+)
+def test_a_hot_join_key_is_split_over_tasks(spark, data_dir, tmp_path, explain, name, table):
+    original = read_input(data_dir, table)
+    copies = original.take([original.to_pandas().dropna().index[0]] * 20_000)
+    hot = copies.set_column(0, copies.schema.field(0), [range(len(copies))])
+    write_inputs(tmp_path / f"{table}.parquet", first=hot[:10_000], second=hot[10_000:])
+    result = JOBS[name](spark, write_inputs(tmp_path, data_dir, **{table: None}))
+    result.collect()
+    assert "skew=true" in explain(result)

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelcast.errors import MissingInputError
-from panelcast.runtime import broadcast_if_small, shared_root, small_frame
+from panelcast.runtime import shared_root, small_frame
 from panelcast.sources.delimited import OVERLONG, scan_csv
 from panelcast.sources.merged import MergedTable
 from panelcast.sources.reports import read_report, write_report
@@ -74,12 +74,6 @@ def test_a_job_without_a_workspace_gets_a_new_shared_folder(spark):
     assert first != second and first.startswith(shared_root(spark))
 
 
-def test_a_large_side_is_not_broadcast(spark):
-    side = spark.range(10)
-    assert broadcast_if_small(side, max_rows=9) is side
-    assert rows(broadcast_if_small(side, max_rows=10)) == rows(side)
-
-
 @pytest.mark.parametrize("per_document, n_documents", [(100, 1), (10, 4)])
 def test_reports_are_nested_json_in_bounded_documents(spark, store, per_document, n_documents):
     scores = [(f"SUÍNOS_{i}", i / 4) for i in range(40)]

@@ -77,12 +77,17 @@ def test_published_csv_files_can_stand_in_for_tables(spark, tmp_path):
     assert rows(cleaning.clean_facts(spark, str(tmp_path)), "plant_id", "quantity") == [(None, 4)]
 
 
-def test_exported_files_in_name_order_hold_the_rows_in_order(spark, data_dir, store):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        master.sorted_panel_export(spark, data_dir, store.root)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_jobs_start_from_the_stored_panel(spark, data_dir, tmp_path, workspace):
+    no_reports = write_inputs(tmp_path / "in", data_dir, slaughter_reports=None)
+    with pytest.raises(MissingInputError, match="plant_panel.*slaughter_reports"):
+        features.point_features(spark, no_reports, workspace)
+    master.plant_panel(spark, data_dir, workspace)
+    table = features.point_features(spark, no_reports, workspace)
+    assert_matches_sql(table, data_dir, "point_features")
+
+
+def test_exported_files_hold_the_rows_in_name_order(spark, data_dir, store, many_partitions):
+    master.sorted_panel_export(spark, data_dir, store.root)
     parts = sorted(Path(store.path("sorted_panel")).glob("part-*"))
     positions = [p for part in parts for p in pq.read_table(part)["position"].to_pylist()]
     assert len(parts) > 1 and positions == list(range(1, len(positions) + 1))
