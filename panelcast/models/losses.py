@@ -1,12 +1,13 @@
-"""The two losses of boosted trees, as statistics that add up across partitions."""
+"""The two losses of pooled trees, as statistics that add up exactly across partitions."""
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from typing import Protocol
 
 import numpy as np
 
+from panelcast.models.binning import MAX_WEIGHT
+
 # The L2 penalty on leaf values and the least gain worth a split (Chen and Guestrin 2016).
 L2_PENALTY = 1.0
 MIN_GAIN = 1e-6
@@ -17,8 +18,12 @@ def node_score(gradient_sum: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
     return gradient_sum * gradient_sum / (n_rows + L2_PENALTY)
 
 
-class Loss(ABC):
-    """A loss, set up from the target's ascending ``values`` and their ``counts``.
+def _power_of_two_above(value: float) -> float:
+    return 2.0 ** np.frexp(value)[1]
+
+
+class Loss(Protocol):
+    """A loss, set up from the target's ascending values and their counts.
 
     Attributes:
         base: The constant that boosting starts from.
@@ -27,123 +32,80 @@ class Loss(ABC):
 
     base: float
     largest_step: float
-    _tally_type: type
 
-    def __init__(self, values: np.ndarray, counts: np.ndarray):
-        self._scale = 2.0 ** np.frexp(np.average(np.abs(values), weights=counts))[1]
-
-    def split_tallies(
-        self,
-        nodes: np.ndarray,
-        n_nodes: int,
-        residuals: np.ndarray,
-        bins: Sequence[np.ndarray],
-        spans: Sequence[slice],
-        needed: np.ndarray,
-    ) -> np.ndarray:
-        """Two statistics per tree, node and slot, for the columns that each tree needs."""
-        tallies = np.zeros((2, len(nodes), n_nodes, spans[-1].stop), self._tally_type)
-        stride = max(span.stop - span.start for span in spans)
-        size = (n_nodes + 1) * stride
-        offsets, weights = self._encode(residuals, size)
-        bins = [column + offsets for column in bins]
-        for tree, columns in enumerate(needed):
-            starts = nodes[tree].astype(np.intp) * stride
-            for column in np.flatnonzero(columns):
-                span = spans[column]
-                cells = self._count(starts + bins[column], weights, size).reshape(2, -1, stride)
-                tallies[:, tree, :, span] = cells[:, :n_nodes, : span.stop - span.start]
-        return tallies
-
-    @abstractmethod
-    def _encode(self, residuals: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each row's gradient as an offset to its cell number, or as a weight."""
-
-    @abstractmethod
-    def _count(self, cells: np.ndarray, weights: np.ndarray | None, size: int) -> np.ndarray:
-        """The two statistics of ``size`` cells, one after the other."""
-
-    @abstractmethod
-    def gradient_sums(self, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row counts and summed negative gradients, from split tallies."""
-
-    @abstractmethod
+    def weights(self, residuals: np.ndarray) -> np.ndarray:
+        """A whole number per row from whose sums :meth:`gradient_sums` can be had."""
+
+    def gradient_sums(self, n_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The summed negative gradients of rows, given their number and their summed weights."""
+
     def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
-        """What :meth:`leaf_values` needs to know of each tree's leaves."""
+        """What :meth:`leaf_values` needs to know of the first ``n_nodes`` nodes of each tree."""
 
-    @abstractmethod
     def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
         """The step that minimizes the loss in each leaf."""
 
 
-class SquaredLoss(Loss):
-    """Estimates the mean. Its statistics are row counts and sums of residuals."""
+class SquaredLoss:
+    """Estimates the mean. Residuals are rounded to a fine grid, on which sums are exact."""
 
     largest_step = 1.0
-    _tally_type = np.float64
 
     def __init__(self, values: np.ndarray, counts: np.ndarray):
-        super().__init__(values, counts)
         self.base = float(np.average(values, weights=counts))
+        self._split_grid = _power_of_two_above(np.abs(values).max()) / MAX_WEIGHT
+        self._leaf_grid = _power_of_two_above(np.average(np.abs(values), weights=counts)) / 2**24
 
-    def _encode(self, residuals, size):
-        # On a power-of-two grid sums are exact, and so the same in any order.
-        grid = self._scale / (1 << 24)
-        return np.zeros(len(residuals), np.intp), np.rint(residuals / grid) * grid
+    def weights(self, residuals: np.ndarray) -> np.ndarray:
+        return np.rint(residuals / self._split_grid).clip(-MAX_WEIGHT, MAX_WEIGHT)
 
-    def _count(self, cells, weights, size):
-        return np.concatenate([np.bincount(cells, None, size), np.bincount(cells, weights, size)])
+    def gradient_sums(self, n_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return weights * self._split_grid
 
-    def gradient_sums(self, tallies):
-        return tallies[0], tallies[1]
-
-    def leaf_tallies(self, nodes, n_nodes, residuals):
-        _, weights = self._encode(residuals, n_nodes + 1)
-        tallies = [self._count(each, weights, n_nodes + 1).reshape(2, -1) for each in nodes]
-        return np.stack(tallies, axis=1)[..., :n_nodes]
+    def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
+        rounded = np.rint(residuals / self._leaf_grid) * self._leaf_grid
+        counts = [np.bincount(tree, None, n_nodes)[:n_nodes] for tree in nodes]
+        sums = [np.bincount(tree, rounded, n_nodes)[:n_nodes] for tree in nodes]
+        return np.array([counts, sums])
 
-    def leaf_values(self, tallies):
-        return tallies[1] / (tallies[0] + L2_PENALTY)
+    def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
+        counts, sums = tallies
+        return sums / (counts + L2_PENALTY)
 
 
-class PinballLoss(Loss):
+class PinballLoss:
     """Estimates a quantile (Koenker and Bassett 1978).
 
-    Splits need only how many residuals lie on either side of zero. A leaf's value is the quantile
-    of its residuals, read from counts in buckets that are narrow near zero and widen with distance.
+    Splits need only how many residuals lie below zero. A leaf's value is the quantile of its
+    residuals, read from counts in buckets that are narrow near zero and widen with distance.
     """
 
     largest_step = 0.5
-    _tally_type = np.int64
     _BUCKETS = 384
     _BUCKETS_PER_UNIT = 6
 
     def __init__(self, values: np.ndarray, counts: np.ndarray, quantile: float):
-        super().__init__(values, counts)
-        self.quantile = quantile
         self.base = float(values[np.searchsorted(np.cumsum(counts), quantile * counts.sum())])
-        self._unit = self._scale / (1 << 20)
+        self._quantile = quantile
+        self._unit = _power_of_two_above(np.average(np.abs(values), weights=counts)) / 2**20
 
-    def _encode(self, residuals, size):
-        return (residuals < 0) * np.intp(size), None
+    def weights(self, residuals: np.ndarray) -> np.ndarray:
+        return residuals < 0
 
-    def _count(self, cells, weights, size):
-        return np.bincount(cells, None, 2 * size)
+    def gradient_sums(self, n_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return self._quantile * n_rows - weights
 
-    def gradient_sums(self, tallies):
-        n_rows = tallies[0] + tallies[1]
-        return n_rows, self.quantile * n_rows - tallies[1]
-
-    def leaf_tallies(self, nodes, n_nodes, residuals):
+    def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
         position = np.arcsinh(residuals / self._unit) * self._BUCKETS_PER_UNIT + self._BUCKETS / 2
         buckets = position.clip(0, self._BUCKETS - 1).astype(np.intp)
-        cells = (each.astype(np.intp) * self._BUCKETS + buckets for each in nodes)
-        tallies = [np.bincount(each, None, (n_nodes + 1) * self._BUCKETS) for each in cells]
-        return np.reshape(tallies, (len(nodes), -1, self._BUCKETS))[:, :n_nodes]
+        cells = (tree.astype(np.intp) * self._BUCKETS + buckets for tree in nodes)
+        size = n_nodes * self._BUCKETS
+        tallies = [np.bincount(tree, None, size)[:size] for tree in cells]
+        return np.reshape(tallies, (len(nodes), n_nodes, self._BUCKETS))
 
-    def leaf_values(self, tallies):
+    def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
         reached = tallies.cumsum(axis=-1)
-        rank = self.quantile * reached[..., -1:]
+        rank = self._quantile * reached[..., -1:]
         bucket = (reached >= rank).argmax(axis=-1, keepdims=True)
         through, inside = (np.take_along_axis(each, bucket, -1) for each in (reached, tallies))
         position = bucket + 1 - (through - rank) / np.maximum(inside, 1)

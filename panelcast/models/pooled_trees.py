@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from panelcast.config import SEED, FeatureSet, TreeParams
 from panelcast.errors import MissingInputError
-from panelcast.models.arrays import sum_over_partitions
-from panelcast.models.binning import Binning, bin_edges, distributions
+from panelcast.models.arrays import rebatched, sum_over_partitions
+from panelcast.models.binning import MAX_ROWS, BinnedRows, Binning, bin_edges, distributions
 from panelcast.models.forest import TREE_SCHEMA
 from panelcast.models.losses import MIN_GAIN, Loss, PinballLoss, SquaredLoss, node_score
 from panelcast.operators.encoding import learn_levels
@@ -37,41 +37,55 @@ _TREES_PER_CHECKPOINT = 170
 
 @dataclass
 class Wave:
-    """Trees that grow together. ``splits[level]`` holds each tree's slot for each node there."""
+    """Trees that grow together; every array has a row per tree.
+
+    Attributes:
+        features: Whether a tree may split on each feature.
+        sample_keys: Multipliers of the rows' hashes, which draw each tree's rows.
+        splits: For each level so far, the slot that splits each node.
+        gains: For each level so far, the gain of each node's split.
+    """
 
     model: str
     loss: Loss
-    allowed: np.ndarray
+    features: np.ndarray
     sample_keys: np.ndarray
     splits: list[np.ndarray]
     gains: list[np.ndarray]
     leaf_values: np.ndarray | None = None
 
-    def route(self, right_sets: np.ndarray, n_rows: int) -> np.ndarray:
-        """The node that each row has reached in each tree, found with bit sets of rows."""
-        n_trees = len(self.allowed)
-        nodes = np.zeros((n_trees, n_rows), np.min_scalar_type(1 << len(self.splits)))
-        members = np.full((n_trees, 1, right_sets.shape[1]), 0xFF, np.uint8)
-        for slots in self.splits:
-            right = members & right_sets[slots]
-            members = np.stack([members ^ right, right], 2).reshape(n_trees, -1, right.shape[2])
-            nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right, 1), axis=1, count=n_rows)
-        return nodes
+    def nodes(self, rows: BinnedRows) -> np.ndarray:
+        """The node that each row has reached in each tree."""
+        return rows.route(self.splits, len(self.sample_keys))
+
+    def tally(
+        self, rows: BinnedRows, keys: np.ndarray, residuals: np.ndarray, params: TreeParams
+    ) -> np.ndarray:
+        """The statistics of each tree's sampled rows that the wave needs for its next step."""
+        n_nodes, nodes = 1 << len(self.splits), self.nodes(rows)
+        # Hashing decides the sample, so it is the same under any partitioning or retry. Rows
+        # outside it go to one further node, which is left out of the result.
+        is_left_out = self.sample_keys[:, None] * keys > int(params.subsample * 0xFFFFFFFF)
+        nodes = np.maximum(nodes, is_left_out * nodes.dtype.type(n_nodes))
+        if len(self.splits) == params.max_depth:
+            return self.loss.leaf_tallies(nodes, n_nodes, residuals)
+        return rows.histograms(nodes, n_nodes, self.loss.weights(residuals), self.features)
 
     def advance(self, tallies: np.ndarray, binning: Binning, params: TreeParams) -> None:
         """Choose the next level's splits, or at full depth the leaf values."""
         if len(self.splits) == params.max_depth:
             self.leaf_values = params.learning_rate * self.loss.leaf_values(tallies)
             return
-        n_right, right = self.loss.gradient_sums(binning.right_sums(tallies))
+        n_right, weights = binning.right_sums(tallies)
+        right = self.loss.gradient_sums(n_right, weights)
         # Slot 0 sends every row right, so it holds the node's totals.
-        n_rows, whole = n_right[..., :1], right[..., :1]
+        n_rows, whole = n_right[0], right[0]
         n_left = n_rows - n_right
         scores = node_score(right, n_right) + node_score(whole - right, n_left)
         is_large_enough = np.minimum(n_left, n_right) >= max(params.min_child_weight, 1)
-        scores *= is_large_enough & self.allowed[:, None]
-        gains = scores.max(axis=-1) - node_score(whole, n_rows)[..., 0]
-        self.splits.append(scores.argmax(axis=-1) * (gains > max(params.gamma, MIN_GAIN)))
+        scores *= is_large_enough & self.features.T[binning.feature, :, None]
+        gains = scores.max(axis=0) - node_score(whole, n_rows)
+        self.splits.append(scores.argmax(axis=0) * (gains > max(params.gamma, MIN_GAIN)))
         self.gains.append(gains)
 
     def stored_nodes(self, tree: int, binning: Binning) -> list[tuple]:
@@ -102,58 +116,40 @@ def _start_waves(
     random = np.random.default_rng([seed, trees.start])
     n_features = len(binning.feature_names)
     ranks = random.random((len(trees), n_features)).argsort(axis=1)
-    allowed = (ranks < max(1, int(params.colsample_bytree * n_features)))[:, binning.feature]
+    features = ranks < max(1, int(params.colsample_bytree * n_features))
     sample_keys = random.integers(0, 1 << 32, len(trees), np.uint32) | 1
-    return [Wave(model, loss, allowed, sample_keys, [], []) for model, loss in losses.items()]
+    return [Wave(model, loss, features, sample_keys, [], []) for model, loss in losses.items()]
 
 
-class _Block:
-    """A batch of binned rows, with each model's residuals after the finished ``waves``."""
-
-    def __init__(self, batch: pa.RecordBatch, binning: Binning, waves: list[Wave]):
-        self.bins = [batch[name].to_numpy() for name in binning.columns]
-        self.right_sets = binning.right_sets(self.bins)
-        self.row_keys = batch["_key"].to_numpy().view(np.uint32)
-        self.residuals = {wave.model: batch[wave.model].to_numpy().copy() for wave in waves}
+def _replay(
+    batches: Iterator[pa.RecordBatch], binning: Binning, waves: list[Wave]
+) -> Iterator[tuple[pa.RecordBatch, BinnedRows, dict[str, np.ndarray]]]:
+    """Blocks of rows with each model's residuals after those of ``waves`` that are finished."""
+    for block in rebatched(batches, MAX_ROWS):
+        rows = BinnedRows(binning, block)
+        residuals = {wave.model: block[wave.model].to_numpy() for wave in waves}
         for wave in waves:
             if wave.leaf_values is not None:
-                for values, nodes in zip(wave.leaf_values, self.nodes(wave)):
-                    self.residuals[wave.model] -= values.take(nodes)
-
-    def nodes(self, wave: Wave) -> np.ndarray:
-        return wave.route(self.right_sets, len(self.row_keys))
-
-    def tally(self, wave: Wave, binning: Binning, params: TreeParams) -> np.ndarray:
-        """The statistics of each tree's sampled rows that the wave needs for its next step."""
-        n_nodes, residuals = 1 << len(wave.splits), self.residuals[wave.model]
-        # Hashing decides the sample, so it is the same under any partitioning or retry. Rows
-        # outside it go to one further node, which is left out of the result.
-        is_left_out = wave.sample_keys[:, None] * self.row_keys > int(params.subsample * 0xFFFFFFFF)
-        nodes = self.nodes(wave)
-        nodes = np.maximum(nodes, is_left_out * nodes.dtype.type(n_nodes))
-        if len(wave.splits) == params.max_depth:
-            return wave.loss.leaf_tallies(nodes, n_nodes, residuals)
-        needed = np.stack([wave.allowed[:, span].any(axis=1) for span in binning.spans], axis=1)
-        needed[:, 0] = True
-        return wave.loss.split_tallies(nodes, n_nodes, residuals, self.bins, binning.spans, needed)
+                steps = map(np.take, wave.leaf_values, wave.nodes(rows))
+                residuals[wave.model] = residuals[wave.model] - sum(steps)
+        yield block, rows, residuals
 
 
 def _tally_waves(
     batches: Iterator[pa.RecordBatch], binning: Binning, params: TreeParams, waves: list[Wave]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        block = _Block(batch, binning, waves)
+    for block, rows, residuals in _replay(batches, binning, waves):
+        keys = block["_key"].to_numpy().view(np.uint32)
         for index, wave in enumerate(waves):
             if wave.leaf_values is None:
-                yield index, block.tally(wave, binning, params)
+                yield index, wave.tally(rows, keys, residuals[wave.model], params)
 
 
 def _subtract_waves(
     batches: Iterator[pa.RecordBatch], binning: Binning, waves: list[Wave]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        residuals = _Block(batch, binning, waves).residuals
-        yield pa.record_batch({n: residuals.get(n, batch[n]) for n in batch.schema.names})
+    for block, _, residuals in _replay(batches, binning, waves):
+        yield pa.record_batch({n: residuals.get(n, block[n]) for n in block.schema.names})
 
 
 def _boost(
@@ -242,7 +238,7 @@ def fit_pooled_trees(
         for name, loss in losses.items()
     ]
     for wave in waves:
-        for tree in range(len(wave.allowed)):
+        for tree in range(len(wave.leaf_values)):
             trees.append((wave.model, wave.stored_nodes(tree, binning), None))
     numbered = [(tree_id, *tree) for tree_id, tree in enumerate(trees, 1)]
     return small_frame(spark, numbered, f"{TREE_SCHEMA}, feature_names array<string>")
