@@ -25,6 +25,10 @@ from panelcast.sources import filesystem
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
+def _is_single_machine(context: SparkContext) -> bool:
+    return context.master.startswith("local")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
@@ -33,7 +37,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_single_machine(context):
             raise PanelcastError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelcast-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -87,9 +91,20 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over all cores before a stage that is costly per row.
 
     Adaptive execution sizes partitions by bytes, so it would give a few megabytes of series, and
-    minutes of model fitting, to a single task.
+    minutes of model fitting, to a single task. A cluster may still be growing when the plan is
+    made, so there ``spark.sql.shuffle.partitions`` sets a lower limit.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = df.sparkSession
+    n_partitions = spark.sparkContext.defaultParallelism
+    if not _is_single_machine(spark.sparkContext):
+        n_partitions = max(n_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n_partitions, *keys)
+
+
+def spread_if_narrow(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan of costly rows if it has too few splits; a large one is never shuffled."""
+    is_narrow = 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if is_narrow else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -9,6 +9,7 @@ from panelcast.catalog import job
 from panelcast.config import TaskConfig
 from panelcast.livestock import SLAUGHTER
 from panelcast.operators.files import file_facts, file_ledger, typed_records
+from panelcast.runtime import spread_if_narrow
 from panelcast.sources.downloads import open_files
 from panelcast.sources.tables import stream_table
 from panelcast.sources.workspace import Workspace
@@ -44,7 +45,8 @@ def stream_file_ingest(
     facts, ledger = ingested_facts(store), BatchTable(store, "file_ledger", _LEDGER_SCHEMA)
 
     def ingest(landed: DataFrame, batch_id: int) -> None:
-        records = typed_records(open_files(landed), task).drop("file_name", "lacking").persist()
+        opened = open_files(spread_if_narrow(landed, "file_id"))
+        records = typed_records(opened, task).drop("file_name", "lacking").persist()
         try:
             facts.write(file_facts(records), batch_id)
             ledger.write(file_ledger(records), batch_id)

@@ -13,21 +13,28 @@ from panelcast.operators.rows import keep_greatest
 from panelcast.sources.merged import MergedTable
 from panelcast.sources.workspace import Workspace
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires grows with the data. So it is kept off the heap, a batch stores only what
+# it changed, and no lookups are spent on counting it.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that is never expired grows with the data, so keep it off the heap by default."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query starts."""
+    open_settings = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in open_settings:
+            spark.conf.unset(name)
 
 
 def drain(
@@ -43,7 +50,7 @@ def drain(
         .trigger(availableNow=True)
         .foreachBatch(handle)
     )
-    with _state_on_disk(store.spark):
+    with _state_defaults(store.spark):
         query = writer.start()
     query.awaitTermination()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -50,3 +51,11 @@ def many_partitions(spark):
     """Keep small shuffles in many partitions, as large ones would be."""
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture(scope="module")
+def background(spark):
+    """Threads for independent jobs. On tiny tables one job at a time leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        yield pool
+        pool.shutdown(cancel_futures=True)
