@@ -15,13 +15,55 @@ from pyspark.sql import DataFrame
 Keywords = Mapping[str, tuple[str, ...]]
 
 
+@dataclass(frozen=True)
+class FeatureSet:
+    """The inputs of a tree model, shared by feature tables and by recursive forecasts.
+
+    Attributes:
+        statics: Columns that are constant within a series.
+        calendar: Parts of the period: ``year``, ``month`` or ``quarter``.
+        lags: Distances, in rows, of earlier quantities.
+        means: Widths of rolling means over preceding rows.
+        deviations: Widths of rolling sample standard deviations over preceding rows.
+        flags: Text columns that give one 0/1 feature per value, named ``<column>_<value>``.
+        forecast_by_calendar: Whether forecasts look lags up by calendar month, with the oldest
+            quantity standing in for absent months, instead of counting rows.
+        months_per_step: The distance between forecast periods; 12 for yearly data.
+    """
+
+    statics: tuple[str, ...] = ()
+    calendar: tuple[str, ...] = ()
+    lags: tuple[int, ...] = (1, 3, 12)
+    means: tuple[int, ...] = ()
+    deviations: tuple[int, ...] = ()
+    flags: tuple[str, ...] = ()
+    forecast_by_calendar: bool = False
+    months_per_step: int = 1
+
+    @property
+    def numeric(self) -> tuple[str, ...]:
+        """Names of all features but the flags, in column order."""
+        return (
+            *self.statics,
+            *self.calendar,
+            *(f"lag_{lag}" for lag in self.lags),
+            *(f"mean_{width}" for width in self.means),
+            *(f"std_{width}" for width in self.deviations),
+        )
+
+    @property
+    def memory(self) -> int:
+        """How many earlier rows one feature row needs."""
+        return max((*self.lags, *self.means, *self.deviations))
+
+
 @dataclass(frozen=True)
 class TaskConfig:
     """How one kind of raw report becomes facts.
 
     Attributes:
         name: Key of the task in JSON reports.
-        table: Parquet table that holds the raw reports.
+        table: Input table that holds the raw reports.
         dataset: Name of the same reports among downloaded files.
         aliases: Accepted headers, best first, for ``period``, ``geo``, ``label`` and ``quantity``.
         keywords: Categories in rule order, each with the substrings that select it.
@@ -30,6 +72,7 @@ class TaskConfig:
         id_columns: Integer columns that are kept beside the facts, null if a source lacks them.
             The first one identifies a report.
         validation_start: First day of the validation period, in ISO format.
+        features: Inputs of the models that are fitted to single series of this task.
     """
 
     name: str
@@ -41,6 +84,7 @@ class TaskConfig:
     date_format: str = "M/yyyy"
     id_columns: tuple[str, ...] = ()
     validation_start: str = "2023-01-01"
+    features: FeatureSet = FeatureSet(calendar=("year", "month"))
 
 
 @dataclass(frozen=True)
@@ -48,7 +92,7 @@ class SourceSpec:
     """One input of the master table.
 
     Attributes:
-        table: Parquet table that holds the source.
+        table: Input table that holds the source.
         dataset: Name of the source among downloaded files.
         renames: Required headers and the names that the hook knows them by.
         hook: Turns the renamed rows into typed facts (primary source) or into one row per
@@ -69,46 +113,6 @@ class SourceSpec:
         return not self.join_keys
 
 
-@dataclass(frozen=True)
-class FeatureSet:
-    """The inputs of a tree model, shared by feature tables and by recursive forecasts.
-
-    Attributes:
-        statics: Columns that are constant within a series.
-        calendar: Parts of the period: ``year``, ``month`` or ``quarter``.
-        lags: Distances, in rows, of earlier quantities.
-        means: Widths of rolling means over preceding rows.
-        deviations: Widths of rolling sample standard deviations over preceding rows.
-        flags: Text columns that give one 0/1 feature per value, named ``<column>_<value>``.
-        forecast_by_calendar: Whether forecasts look lags up by calendar month, with the oldest
-            quantity standing in for absent months, instead of counting rows.
-    """
-
-    statics: tuple[str, ...] = ()
-    calendar: tuple[str, ...] = ()
-    lags: tuple[int, ...] = (1, 3, 12)
-    means: tuple[int, ...] = ()
-    deviations: tuple[int, ...] = ()
-    flags: tuple[str, ...] = ()
-    forecast_by_calendar: bool = False
-
-    @property
-    def numeric(self) -> tuple[str, ...]:
-        """Names of all features but the flags, in column order."""
-        return (
-            *self.statics,
-            *self.calendar,
-            *(f"lag_{lag}" for lag in self.lags),
-            *(f"mean_{width}" for width in self.means),
-            *(f"std_{width}" for width in self.deviations),
-        )
-
-    @property
-    def memory(self) -> int:
-        """How many earlier rows one feature row needs."""
-        return max((*self.lags, *self.means, *self.deviations))
-
-
 @dataclass(frozen=True)
 class TreeParams:
     """Settings of a boosted-tree model, under the names that tuning reports use."""

@@ -100,8 +100,8 @@ MASTER_SOURCES = (
 )
 
 # Inputs of a model fitted on one series; its own keys would be constant, so there are no flags.
-BASIC_FEATURES = FeatureSet(calendar=("year", "month"))
-ANNUAL_FEATURES = FeatureSet(calendar=("year",), lags=(1,))
+BASIC_FEATURES = SLAUGHTER.features
+ANNUAL_FEATURES = FeatureSet(calendar=("year",), lags=(1,), months_per_step=12)
 
 # Inputs of the models fitted on all series together.
 POINT_FEATURES = FeatureSet(

@@ -39,7 +39,7 @@ def starting_state(features: FeatureSet) -> Column:
     recent = last_values(features.memory)
     by_month = F.transform(F.sequence(F.lit(features.memory), F.lit(1)), value_months_back)
     return F.struct(
-        (F.element_at("months", -1) + 1).alias("next_month"),
+        F.element_at("months", -1).alias("last_month"),
         recent.alias("recent"),
         (by_month if features.forecast_by_calendar else recent).alias("lagged"),
         *features.statics,
@@ -67,14 +67,14 @@ def recurse(
         for name in ("recent", "lagged")
     )
     statics = {name: as_floats(state.field(name)) for name in features.statics}
-    next_month = state.field("next_month").to_numpy()
+    last_month = state.field("last_month").to_numpy()
     for step in range(horizon):
-        now = memory + step
+        now, month = memory + step, last_month + (step + 1) * features.months_per_step
         past = recent[:, :now]
         recent[:, now] = lagged[:, now] = predict(
             {
                 **statics,
-                **{part: _CALENDAR[part](next_month + step) for part in features.calendar},
+                **{part: _CALENDAR[part](month) for part in features.calendar},
                 **{f"lag_{k}": lagged[:, now - k] for k in features.lags},
                 **{f"mean_{k}": np.nanmean(past[:, -k:], axis=1) for k in features.means},
                 **{f"std_{k}": _deviation(past[:, -k:]) for k in features.deviations},
@@ -110,12 +110,15 @@ def with_paths(
     )
 
 
-def unroll(series: DataFrame, keep: Sequence[str], paths: Sequence[str]) -> DataFrame:
+def unroll(
+    series: DataFrame, keep: Sequence[str], paths: Sequence[str], months_per_step: int = 1
+) -> DataFrame:
     """One row per ``step`` of the array columns ``paths``, dated from the series' last period."""
     steps = F.posexplode(F.arrays_zip(*paths)).alias("offset", "point")
     step = F.col("offset") + 1
+    period = F.add_months("last_period", step * months_per_step)
     return series.select(*keep, "last_period", steps).select(
-        *keep, step.alias("step"), F.add_months("last_period", step).alias("period"), "point.*"
+        *keep, step.alias("step"), period.alias("period"), "point.*"
     )
 
 
@@ -127,4 +130,5 @@ def forecast_series(
     horizon: int,
 ) -> DataFrame:
     """Forecast collected series: one row per series and step, and a column per forest."""
-    return unroll(with_paths(series, forests, features, horizon), keep, list(forests))
+    paths = with_paths(series, forests, features, horizon)
+    return unroll(paths, keep, list(forests), features.months_per_step)

@@ -85,8 +85,9 @@ def scan_csv(
     records = spark.read.options(**options).schema(", ".join(slots)).csv(path)
     columns = [null_if_token(records[i]).alias(name) for i, name in enumerate(header)]
     surplus = rf"\A(?:{field_pattern(delimiter)}{re.escape(delimiter)}){{{len(header)}}}"
-    # A scan of that column alone is refused, so the first field stands in where it is null.
-    overlong = F.coalesce(F.col("_malformed").rlike(surplus), F.length("_0") < 0, F.lit(False))
+    # Spark refuses to scan that column alone, as a count would; this term adds a field to it.
+    never = F.length("_0") < 0
+    overlong = F.coalesce(F.col("_malformed").rlike(surplus), never, F.lit(False))
     if on_overlong == "flag":
         return records.select(*columns, overlong.alias(OVERLONG))
     if on_overlong == "fail":

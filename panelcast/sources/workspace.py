@@ -90,9 +90,9 @@ class Workspace:
             self.save_csv(name, df)
         return self.load_csv(name, df.schema)
 
-    def save_text(self, name: str, lines: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Store one text column as UTF-8 files with a line per row."""
-        _writer(lines).partitionBy(*partition_by).text(self.path(name))
+    def save_json(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        """Store ``df`` as UTF-8 files with a JSON document per line."""
+        _writer(df).partitionBy(*partition_by).json(self.path(name))
 
     def warn(self, name: str, cases: DataFrame, what: str) -> int:
         """Store cases that a job passed over as ``reports/<name>`` and log how many there are."""

@@ -49,6 +49,7 @@ def explain(spark, capsys):
         return capsys.readouterr().out
 
     as_if_large = {
+        "spark.sql.files.openCostInBytes": "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
