@@ -40,16 +40,36 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of ``size``; only the last may be shorter."""
-    rest = None
+def as_block(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Many rows as one binary value, which Spark stores and hands over without converting them."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+
+def to_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """Each partition's rows in blocks of at most ``size``, for work that reads them many times."""
+    ship_package(rows.sparkSession)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pa.concat_batches([rest, batch])
+            while len(rest) > size:
+                yield as_block(rest.slice(0, size))
+                rest = rest.slice(size)
+        if rest:
+            yield as_block(rest)
+
+    return rows.mapInArrow(cut, "block binary")
+
+
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block in a task's input."""
     for batch in batches:
-        rest = batch if rest is None else pa.concat_batches([rest, batch])
-        while len(rest) > size:
-            yield rest.slice(0, size)
-            rest = rest.slice(size)
-    if rest:
-        yield rest
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())
 
 
 def _keep_freed_memory() -> None:

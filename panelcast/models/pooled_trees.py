@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import SEED, FeatureSet, TreeParams
 from panelcast.errors import MissingInputError
-from panelcast.models.arrays import rebatched, sum_over_partitions
+from panelcast.models.arrays import as_block, read_blocks, sum_over_partitions, to_blocks
 from panelcast.models.binning import MAX_ROWS, BinnedRows, Binning, bin_edges, distributions
 from panelcast.models.forest import TREE_SCHEMA
 from panelcast.models.losses import MIN_GAIN, Loss, PinballLoss, SquaredLoss, node_score
@@ -125,7 +125,7 @@ def _replay(
     batches: Iterator[pa.RecordBatch], binning: Binning, waves: list[Wave]
 ) -> Iterator[tuple[pa.RecordBatch, BinnedRows, dict[str, np.ndarray]]]:
     """Blocks of rows with each model's residuals after those of ``waves`` that are finished."""
-    for block in rebatched(batches, MAX_ROWS):
+    for block in read_blocks(batches):
         rows = BinnedRows(binning, block)
         residuals = {wave.model: block[wave.model].to_numpy() for wave in waves}
         for wave in waves:
@@ -149,7 +149,8 @@ def _subtract_waves(
     batches: Iterator[pa.RecordBatch], binning: Binning, waves: list[Wave]
 ) -> Iterator[pa.RecordBatch]:
     for block, _, residuals in _replay(batches, binning, waves):
-        yield pa.record_batch({n: residuals.get(n, block[n]) for n in block.schema.names})
+        columns = {name: residuals.get(name, block[name]) for name in block.schema.names}
+        yield as_block(pa.record_batch(columns))
 
 
 def _boost(
@@ -167,7 +168,7 @@ def _boost(
     subtracted: list[Wave] = []
     finished: list[Wave] = []
     growing: list[Wave] = []
-    rows = materialize(binned).persist()
+    rows = materialize(to_blocks(binned, MAX_ROWS)).persist()
     try:
         while due or growing:
             if len(finished) * trees_per_wave >= _TREES_PER_CHECKPOINT * len(losses):
