@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
@@ -52,10 +52,14 @@ def _option(parameter: inspect.Parameter) -> dict | None:
 
 
 def _changes_to(settings: TreeParams | NetParams) -> Callable[[str], TreeParams | NetParams]:
-    def json_settings(text: str) -> TreeParams | NetParams:
-        return replace(settings, **json.loads(text))
-
-    return json_settings
+    def change(text: str) -> TreeParams | NetParams:
+        try:
+            return replace(settings, **json.loads(text))
+        except (TypeError, ValueError):
+            names = ", ".join(asdict(settings))
+            raise argparse.ArgumentTypeError(f"expected a JSON object of {names}") from None
+
+    return change
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -49,13 +49,15 @@ def bin_edges(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Lower edges of all bins but the first; there is always at least one.
 
     Half the resolution follows the number of rows and half the range of magnitudes, so that the few
-    largest series, which dominate the error, do not end up together in one bin.
+    largest series, which dominate the error, do not end up together in one bin. Edges lie between
+    the values, so that a forecast fed back as a lag need not be exact to land in the right bin.
     """
+    midpoints = values[:-1] / 2 + values[1:] / 2
     if len(values) <= MAX_BINS:
-        return values[1:] if len(values) > 1 else values
+        return midpoints if len(midpoints) else values
     weights = counts / counts.sum() + 1 / len(values)
     bins = ((np.cumsum(weights) - weights) / 2 * MAX_BINS).astype(int)
-    return values[1:][np.diff(bins) > 0]
+    return midpoints[np.diff(bins) > 0]
 
 
 class Binning:

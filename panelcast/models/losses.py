@@ -90,10 +90,12 @@ class PinballLoss:
         self._unit = _power_of_two_above(np.average(np.abs(values), weights=counts)) / 2**20
 
     def weights(self, residuals: np.ndarray) -> np.ndarray:
-        return residuals < 0
+        # A hit counts half. If it counted as below, a node whose highest rows tie would have one
+        # gradient throughout and could never split again.
+        return (residuals < -self._unit).astype(np.int8) + (residuals < self._unit)
 
     def gradient_sums(self, n_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return self._quantile * n_rows - weights
+        return self._quantile * n_rows - weights / 2
 
     def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
         position = np.arcsinh(residuals / self._unit) * self._BUCKETS_PER_UNIT + self._BUCKETS / 2

@@ -18,6 +18,7 @@ from panelcast.config import FeatureSet
 from panelcast.models.arrays import as_floats, as_lists, right_aligned
 from panelcast.models.forest import Forest, flag_columns
 from panelcast.operators.features import can_forecast, last_values, value_months_back
+from panelcast.operators.panel import check_horizon
 from panelcast.runtime import ship_package
 
 # Calendar features of a month index, as counted by functions.dates.month_index.
@@ -28,12 +29,6 @@ _CALENDAR = {
 }
 
 
-def check_horizon(horizon: int) -> None:
-    """Fail early on a horizon that would give no forecasts."""
-    if horizon < 1:
-        raise ValueError(f"The horizon must be at least 1 month, not {horizon}")
-
-
 def starting_state(features: FeatureSet) -> Column:
     """All that the recursion needs of a collected series, in a struct of fixed size."""
     recent = last_values(features.memory)

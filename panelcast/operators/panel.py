@@ -156,8 +156,15 @@ def history_before(series: DataFrame, first_month: Column) -> DataFrame:
     return counted.withColumns(parts).drop("_n_before", "last_period")
 
 
+def check_horizon(horizon: int) -> None:
+    """Fail early on a horizon that would give no forecasts."""
+    if horizon < 1:
+        raise ValueError(f"The horizon must be at least 1, not {horizon}")
+
+
 def months_ahead(panel: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """``step`` and ``period`` of the ``horizon`` months after each series' own last period."""
+    check_horizon(horizon)
     return (
         panel.groupBy(*keys)
         .agg(F.max("period").alias("last_period"))

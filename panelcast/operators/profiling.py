@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators.columns import verbatim
 from panelcast.operators.encoding import distinct_values
+from panelcast.operators.ordering import running_totals
 
 _TYPE_NAMES = (
     (T.IntegralType, "integer"),
@@ -49,14 +50,17 @@ def choices(df: DataFrame, preferred: Mapping[str, str]) -> DataFrame:
 
     The preferred value is the default of its list; if it does not occur, the first value is.
     """
-    dimension = Window.partitionBy("dimension")
     wanted = F.create_map(*(F.lit(text) for pair in preferred.items() for text in pair))
     is_preferred = F.col("choice") == wanted[F.col("dimension")]
-    is_fallback = (F.col("position") == 1) & ~F.max(is_preferred).over(dimension)
-    return (
-        distinct_values(df, list(preferred))
-        .withColumn("position", F.row_number().over(dimension.orderBy("choice")))
-        .withColumn("is_default", is_preferred | is_fallback)
+    counted = {"entries": F.lit(1), "preferred": is_preferred.cast("int")}
+    listed = distinct_values(df, list(preferred)).withColumns(counted)
+    position = F.col("running_entries")
+    is_fallback = (position == 1) & (F.col("total_preferred") == 0)
+    return running_totals(listed, ["dimension"], "choice", list(counted)).select(
+        "dimension",
+        "choice",
+        position.cast("int").alias("position"),
+        (is_preferred | is_fallback).alias("is_default"),
     )
 
 

@@ -13,7 +13,7 @@ from panelcast.models.arima import COEFFICIENTS
 from panelcast.models.recursion import unroll
 from panelcast.models.statistical import MIN_ROWS, MODELS, holdout_pairs, with_arima, with_trend
 from panelcast.operators.evaluation import BASIC_ERRORS, summarize_errors, with_series_errors
-from panelcast.operators.panel import collect_series
+from panelcast.operators.panel import check_horizon, collect_series
 from panelcast.operators.rows import union_batches
 from panelcast.operators.splits import split_last_n
 from panelcast.plans.cleaning import read_clean_file
@@ -46,6 +46,7 @@ def series_arima_forecast(
 
     Series that are too short, and fits that failed, are reported.
     """
+    check_horizon(horizon)
     store = Workspace(spark, workspace)
     fits = with_arima(_long_series(spark, data_dir, store), horizon)
     fits = materialize(fits.select(*PLANT_KEYS, "last_period", "arima.*"))
@@ -59,6 +60,7 @@ def series_trend_forecast(
     spark: SparkSession, data_dir: str, workspace: str | None = None, *, horizon: int = 12
 ) -> DataFrame:
     """Forecast every long plant series as a piecewise-linear trend times a yearly season."""
+    check_horizon(horizon)
     fits = with_trend(_long_series(spark, data_dir, Workspace(spark, workspace)), horizon)
     parts = fits.select(*PLANT_KEYS, "last_period", "trend.*")
     return unroll(parts, PLANT_KEYS, ["forecast", "trend", "seasonal"])

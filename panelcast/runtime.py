@@ -87,18 +87,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(head))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy.
+
+    A cluster may still be growing when a plan is made, so there ``spark.sql.shuffle.partitions``
+    sets a lower limit.
+    """
+    n_cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark.sparkContext):
+        return n_cores
+    return max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over all cores before a stage that is costly per row.
 
     Adaptive execution sizes partitions by bytes, so it would give a few megabytes of series, and
-    minutes of model fitting, to a single task. A cluster may still be growing when the plan is
-    made, so there ``spark.sql.shuffle.partitions`` sets a lower limit.
+    minutes of model fitting, to a single task.
     """
-    spark = df.sparkSession
-    n_partitions = spark.sparkContext.defaultParallelism
-    if not _is_single_machine(spark.sparkContext):
-        n_partitions = max(n_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n_partitions, *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def spread_if_narrow(scan: DataFrame, *keys: str) -> DataFrame:

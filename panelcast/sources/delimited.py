@@ -7,6 +7,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcast.errors import MissingInputError
 from panelcast.sources import filesystem
@@ -81,8 +82,9 @@ def scan_csv(
     header = spark.read.options(**options).csv(path).columns
     # Spark keeps the text of every record of the wrong length in a last column. Dropping all of
     # those would lose the short records too, so their fields are counted.
-    slots = [f"_{i} string" for i in range(len(header))] + ["_malformed string"]
-    records = spark.read.options(**options).schema(", ".join(slots)).csv(path)
+    schema = StructType([StructField(name, StringType()) for name in (*header, "_malformed")])
+    slots = [f"_{i}" for i in range(len(header))]
+    records = spark.read.options(**options).schema(schema).csv(path).toDF(*slots, "_malformed")
     columns = [null_if_token(records[i]).alias(name) for i, name in enumerate(header)]
     surplus = rf"\A(?:{field_pattern(delimiter)}{re.escape(delimiter)}){{{len(header)}}}"
     # Spark refuses to scan that column alone, as a count would; this term adds a field to it.

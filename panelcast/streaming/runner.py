@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.operators.rows import keep_greatest
+from panelcast.runtime import task_count
 from panelcast.sources.merged import MergedTable
 from panelcast.sources.workspace import Workspace
 
@@ -27,9 +28,10 @@ _STATE_DEFAULTS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query starts."""
-    open_settings = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in open_settings:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -66,12 +66,14 @@ def test_models_do_not_depend_on_tasks_merging_or_checkpoints(spark, examples, m
     assert fit(examples.repartition(3)) == in_one_task
 
 
-def test_a_quantile_is_learned_when_most_rows_tie_at_the_lowest_value(spark, examples):
+def test_quantiles_are_learned_from_tied_rows_and_tolerate_inexact_inputs(spark, examples):
     tied = examples.withColumn("quantity", (examples.x >= 8).cast("double") * 100)
     params = TreeParams(n_estimators=12, learning_rate=0.5, max_depth=1, colsample_bytree=1)
-    trees = pooled_trees.fit_pooled_trees(tied, FEATURES, {"m": 0.5}, params)
-    scored = frame(score(tied, load_forests(trees, ["m"]), FEATURES))
-    np.testing.assert_allclose(scored.m, scored.quantity, atol=10)
+    trees = pooled_trees.fit_pooled_trees(tied, FEATURES, QUANTILES, params)
+    nudged = tied.withColumn("x", tied.x - 1e-6)
+    scored = frame(score(nudged, load_forests(trees, list(QUANTILES)), FEATURES))
+    for name in QUANTILES:
+        np.testing.assert_allclose(scored[name], scored.quantity, atol=1)
 
 
 def test_training_needs_rows(spark, examples):
