@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +17,6 @@ _BUCKETS_PER_DOUBLING = 64
 # Doubles span about 2,100 doublings on either side of zero.
 _MAX_BUCKETS = 2 * 2_100 * _BUCKETS_PER_DOUBLING
 
-# A histogram cell holds its row count and its sum of weights in one double, which halves the work.
-# With these limits the two never overlap and every sum is exact.
-MAX_ROWS, MAX_WEIGHT, _ONE_ROW = 2**14, 2**22, 2.0**38
-
 Distribution = tuple[np.ndarray, np.ndarray]
 
 
@@ -98,83 +92,3 @@ class Binning:
             descending = sums[:, span][:, ::-1]
             np.cumsum(descending, axis=1, out=descending)
         return sums
-
-
-class _Bundle:
-    """Columns that share one histogram, which has a cell for each of their combinations."""
-
-    def __init__(self, codes: np.ndarray, slots: list[np.ndarray]):
-        self.codes, self.slots = (np.cumsum(np.bincount(codes) > 0) - 1).take(codes), slots
-        self.n_codes = self.codes.max() + 1
-
-    def joined(self, other: _Bundle) -> _Bundle | None:
-        """Both bundles as one, if that has few combinations, as a state and its counts do."""
-        if self.n_codes + other.n_codes > 2 * MAX_BINS:
-            return None
-        joint = _Bundle(self.codes * other.n_codes + other.codes, self.slots + other.slots)
-        return joint if joint.n_codes <= MAX_BINS else None
-
-    @cached_property
-    def layout(self) -> tuple[np.ndarray, np.ndarray | None]:
-        """The slots that occur and, for several columns, the matrix that sums cells into them."""
-        by_code = np.zeros((len(self.slots), self.n_codes), np.intp)
-        by_code[:, self.codes] = self.slots
-        filled = np.unique(by_code)
-        if len(self.slots) == 1:
-            return filled, None
-        return filled, (by_code[:, :, None] == filled).any(axis=0).astype(np.float64)
-
-
-class BinnedRows:
-    """At most ``MAX_ROWS`` encoded rows, arranged for routing and for histograms."""
-
-    def __init__(self, binning: Binning, batch: pa.RecordBatch):
-        self.n_rows, self._feature = len(batch), binning.feature
-        sets, self._bundles = [], []
-        for name, span in zip(binning.columns, binning.spans):
-            column = batch[name].to_numpy()
-            numbers = np.arange(span.stop - span.start, dtype=column.dtype)[:, None]
-            goes_right = column >= numbers if name in binning.edges else column == numbers
-            sets.append(np.packbits(goes_right, axis=1))
-            self._add(_Bundle(column, [column.astype(np.intp) + span.start]))
-        self._right_sets = np.concatenate(sets)
-
-    def _add(self, column: _Bundle) -> None:
-        for index, bundle in enumerate(self._bundles):
-            if joint := bundle.joined(column):
-                self._bundles[index] = joint
-                return
-        self._bundles.append(column)
-
-    def route(self, splits: Sequence[np.ndarray], n_trees: int) -> np.ndarray:
-        """The node that each row reaches in each tree, given each level's slots by tree and node.
-
-        Nodes are sets of rows with a bit per row, so a split is a single bitwise operation.
-        """
-        nodes = np.zeros((n_trees, self.n_rows), np.min_scalar_type(1 << len(splits)))
-        members = np.full((n_trees, 1, self._right_sets.shape[1]), 0xFF, np.uint8)
-        for slots in splits:
-            right = members & self._right_sets[slots]
-            members = np.stack([members ^ right, right], 2).reshape(n_trees, -1, right.shape[2])
-            nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right, 1), 1, self.n_rows)
-        return nodes
-
-    def histograms(
-        self, nodes: np.ndarray, n_nodes: int, weights: np.ndarray, features: np.ndarray
-    ) -> np.ndarray:
-        """Row counts and summed weights as ``[2, slot, tree, node]``, for nodes below ``n_nodes``.
-
-        A tree's slots are filled for its ``features``, and for the first one, which gives totals.
-        """
-        packed, sums = weights + _ONE_ROW, np.zeros((len(self._feature), len(nodes), n_nodes))
-        for bundle in self._bundles:
-            filled, spread = bundle.layout
-            cells = np.zeros((bundle.n_codes, len(nodes), n_nodes))
-            starts, size = bundle.codes * (n_nodes + 1), bundle.n_codes * (n_nodes + 1)
-            owners = np.unique(self._feature[filled])
-            for tree in np.flatnonzero(features[:, owners].any(axis=1) | (owners[0] == 0)):
-                histogram = np.bincount(starts + nodes[tree], packed, size)
-                cells[:, tree] = histogram.reshape(bundle.n_codes, -1)[:, :n_nodes]
-            sums[filled] = cells if spread is None else np.tensordot(spread, cells, (0, 0))
-        counts = np.rint(sums / _ONE_ROW)
-        return np.array([counts, sums - counts * _ONE_ROW], np.int64)

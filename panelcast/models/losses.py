@@ -6,7 +6,7 @@ from typing import Protocol
 
 import numpy as np
 
-from panelcast.models.binning import MAX_WEIGHT
+from panelcast.models.histograms import MAX_WEIGHT
 
 # The L2 penalty on leaf values and the least gain worth a split (Chen and Guestrin 2016).
 L2_PENALTY = 1.0

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from panelcast.config import SEED, FeatureSet, TreeParams
 from panelcast.errors import MissingInputError
 from panelcast.models.arrays import as_block, read_blocks, sum_over_partitions, to_blocks
-from panelcast.models.binning import MAX_ROWS, BinnedRows, Binning, bin_edges, distributions
+from panelcast.models.binning import Binning, bin_edges, distributions
 from panelcast.models.forest import TREE_SCHEMA
+from panelcast.models.histograms import MAX_ROWS, BinnedRows
 from panelcast.models.losses import MIN_GAIN, Loss, PinballLoss, SquaredLoss, node_score
 from panelcast.operators.encoding import learn_levels
 from panelcast.runtime import materialize, small_frame

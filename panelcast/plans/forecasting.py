@@ -1,4 +1,8 @@
-"""Jobs that apply the saved tree models of the model store."""
+"""Jobs that apply saved tree models.
+
+The models are those that ``pooled_tree_holdout`` and ``pooled_quantile_fit`` have trained in the
+workspace, or else those of the model store, the table ``stored_trees``.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,7 @@ from panelcast.models.recursion import forecast_series, with_paths
 from panelcast.operators.evaluation import summarize_errors
 from panelcast.operators.features import can_forecast, feature_table
 from panelcast.operators.panel import collect_series, history_before
-from panelcast.operators.rows import filter_equal
+from panelcast.operators.rows import filter_equal, union_batches
 from panelcast.operators.splits import parse_cutoff
 from panelcast.plans.panels import read_enriched_panel
 from panelcast.runtime import materialize, spread
@@ -27,9 +31,19 @@ from panelcast.sources.workspace import Workspace
 POINT_MODEL = "point"
 
 
-def read_forests(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Forest]:
-    """Load models from the model store, failing if one is absent."""
-    return load_forests(read_table(spark, data_dir, "stored_trees"), names)
+def read_trained(store: Workspace, *names: str) -> dict[str, Forest]:
+    """Load models that a job has trained in the workspace."""
+    return load_forests(union_batches(store.load(f"models/{name}") for name in names), names)
+
+
+def read_forests(
+    spark: SparkSession, data_dir: str, workspace: str | None, *names: str, required: bool = True
+) -> dict[str, Forest]:
+    """Load a set of models from the workspace if it has all of them, else from the model store."""
+    store = Workspace(spark, workspace) if workspace else None
+    if store and store.is_up_to_date(*(f"models/{name}" for name in names)):
+        return read_trained(store, *names)
+    return load_forests(read_table(spark, data_dir, "stored_trees"), names, required)
 
 
 def series_with_counts(panel: DataFrame, keys: Sequence[str] = PLANT_KEYS) -> DataFrame:
@@ -53,8 +67,7 @@ def sort_band(bands: DataFrame) -> DataFrame:
 @job
 def batch_predict(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Score every row of the point feature table with the saved point model."""
-    trees = read_table(spark, data_dir, "stored_trees")
-    forest = load_forests(trees, [POINT_MODEL], required=False)[POINT_MODEL]
+    forest = read_forests(spark, data_dir, workspace, POINT_MODEL, required=False)[POINT_MODEL]
     panel = spread(read_enriched_panel(spark, data_dir, workspace), *PLANT_KEYS)
     rows = feature_table(panel, PLANT_KEYS, POINT_FEATURES)
     scored = score(rows, {"prediction": forest}, POINT_FEATURES)
@@ -71,7 +84,7 @@ def stored_model_forecast(
     scenario: Scenario | None = None,
 ) -> DataFrame:
     """Forecast every plant series, or those of one scenario, with the saved point model."""
-    forest = read_forests(spark, data_dir, POINT_MODEL)[POINT_MODEL]
+    forest = read_forests(spark, data_dir, workspace, POINT_MODEL)[POINT_MODEL]
     panel = read_enriched_panel(spark, data_dir, workspace)
     series = series_with_counts(filter_equal(panel, asdict(scenario)) if scenario else panel)
     return forecast_series(series, PLANT_KEYS, {"forecast": forest}, POINT_FEATURES, horizon)
@@ -91,7 +104,7 @@ def stored_interval_forecast(
     Each model feeds on its own predictions, so the band is a spread of scenarios rather than a
     calibrated interval, and its lines can cross unless ``sort_quantiles`` is set.
     """
-    forests = read_forests(spark, data_dir, *QUANTILES)
+    forests = read_forests(spark, data_dir, workspace, *QUANTILES)
     series = materialize(series_with_counts(read_enriched_panel(spark, data_dir, workspace)))
     warn_of_short_series(Workspace(spark, workspace), series, PLANT_KEYS)
     bands = forecast_series(series, PLANT_KEYS, forests, INTERVAL_FEATURES, horizon)
@@ -111,7 +124,7 @@ def recursive_backtest(
 
     A series takes part if it has a row in the month before the cutoff.
     """
-    forest = read_forests(spark, data_dir, POINT_MODEL)[POINT_MODEL]
+    forest = read_forests(spark, data_dir, workspace, POINT_MODEL)[POINT_MODEL]
     dates = F.lit(sorted({parse_cutoff(cutoff) for cutoff in cutoffs}))
     first_month = month_index("cutoff")
     replays = (
@@ -131,6 +144,6 @@ def recursive_backtest(
 
 @job
 def top_features(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
-    """List the most important features of each saved model, by the mean gain of their splits."""
+    """List the most important features of each model in the store, by mean gain per split."""
     ranking = feature_importance(read_table(spark, data_dir, "stored_trees"))
     return ranking.where(F.col("place") <= n)

@@ -42,7 +42,7 @@ def stream_request_forecasts(
     ``short``. The reports are totalled once per run; a batch only looks its scenarios up.
     """
     store = Workspace(spark, workspace)
-    forests = read_forests(spark, data_dir, *QUANTILES)
+    forests = read_forests(spark, data_dir, workspace, *QUANTILES)
     series = collect_series(scenario_panel(read_facts(spark, data_dir)), SCENARIO_KEYS)
     series = materialize(with_registries(series, read_registries(spark, data_dir)))
     answers = BatchTable(store, "request_answers", _ANSWER_SCHEMA)

@@ -114,7 +114,7 @@ def stream_next_month_forecast(
 ) -> DataFrame:
     """Keep each plant series' forecast of its next month fresh as new and late reports arrive."""
     store, name = Workspace(spark, workspace), "next_month_forecasts"
-    model = {"forecast": read_forests(spark, data_dir, POINT_MODEL)[POINT_MODEL]}
+    model = {"forecast": read_forests(spark, data_dir, workspace, POINT_MODEL)[POINT_MODEL]}
     registries = read_registries(spark, data_dir)
     summary = {"n_months": F.size("values"), "last_quantity": F.element_at("values", -1)}
 

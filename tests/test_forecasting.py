@@ -91,7 +91,7 @@ def test_absent_models(spark, data_dir, tmp_path):
 def test_an_oversized_model_is_not_fetched(spark, data_dir, monkeypatch):
     monkeypatch.setattr(forest, "MAX_NODES", 10)
     with pytest.raises(SizeLimitError):
-        forecasting.read_forests(spark, data_dir, "point")
+        forecasting.read_forests(spark, data_dir, None, "point")
 
 
 def test_a_value_at_the_threshold_is_not_below_it(spark):

@@ -11,6 +11,7 @@ from panelcast.livestock import PLANT_KEYS, STATE_KEYS
 from panelcast.models import arrays, pooled_trees
 from panelcast.models.forest import load_forests, score
 from panelcast.plans import training
+from panelcast.plans.forecasting import batch_predict
 from panelcast.runtime import small_frame
 from panelcast.sources.workspace import Workspace
 from tests.support import assert_same_rows, frame, grouped, later, rows, sql_frame, sql_rows
@@ -55,11 +56,16 @@ def test_one_tree_equals_an_exhaustive_search(spark, examples):
     assert trees.first().feature_names == ["x", "z", "kind_a", "kind_b", "kind_c"]
 
 
-def test_models_do_not_depend_on_tasks_merging_or_checkpoints(spark, examples, monkeypatch):
+def test_models_do_not_depend_on_tasks_checkpoints_or_lost_caches(spark, examples, monkeypatch):
     def fit(df):
         return rows(pooled_trees.fit_pooled_trees(df, FEATURES, {"mean": None, "high": 0.9}, SMALL))
 
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return arrays.sum_over_partitions(*arguments)
+
     in_one_task = fit(examples)
+    monkeypatch.setattr(pooled_trees, "sum_over_partitions", after_losing_the_cache)
     monkeypatch.setattr(pooled_trees, "_MAX_ROWS_PER_TASK", 120)
     monkeypatch.setattr(pooled_trees, "_TREES_PER_CHECKPOINT", 1)
     monkeypatch.setattr(arrays, "FAN_IN", 2)
@@ -96,10 +102,12 @@ def test_point_model_holdout(spark, data_dir, workspace):
     predictions = training.pooled_tree_holdout(spark, data_dir, workspace)
     result = _assert_beats_the_mean_on_the_last_fifth(predictions, data_dir)
     store = Workspace(spark, workspace)
-    reported = store.load("reports/plant_point_errors").first()
+    reported = store.load("reports/point_errors").first()
     assert reported.rmse == pytest.approx(rmse(result.quantity - result.prediction))
-    assert store.load("models/plant_point").count() == 501
-    assert 0 < store.load("reports/plant_point_features").count() <= 20
+    assert store.load("models/point").count() == 501
+    assert 0 < store.load("reports/point_features").count() <= 20
+    rescored = batch_predict(spark, "gone", workspace).join(predictions, GRAIN, "left_semi")
+    assert rows(rescored) == rows(predictions)
 
 
 def test_held_out_rows_never_enter_the_fit(spark, data_dir, workspace):
@@ -111,7 +119,7 @@ def test_held_out_rows_never_enter_the_fit(spark, data_dir, workspace):
         bumped = panel.quantity + bump * (panel.period == last).cast("int")
         store.write("plant_panel", panel.withColumn("quantity", bumped))
         training.train_plant_model(spark, workspace, params=SMALL)
-        models.append(rows(store.load("models/plant_point")))
+        models.append(rows(store.load("models/point")))
     assert models[0] == models[1]
 
 

@@ -4,12 +4,13 @@ import gzip
 import json
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from panelcast.errors import MissingInputError
+from panelcast.errors import MissingInputError, PanelcastError
 from panelcast.runtime import shared_root, small_frame
 from panelcast.sources.delimited import OVERLONG, scan_csv
 from panelcast.sources.merged import MergedTable
@@ -74,6 +75,12 @@ def test_a_job_without_a_workspace_gets_a_new_shared_folder(spark):
     assert first != second and first.startswith(shared_root(spark))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(PanelcastError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.mark.parametrize("per_document, n_documents", [(100, 1), (10, 4)])
 def test_reports_are_nested_json_in_bounded_documents(spark, store, per_document, n_documents):
     scores = [(f"SUÍNOS_{i}", i / 4) for i in range(40)]
