@@ -25,9 +25,14 @@ from panelcast.sources.workspace import Workspace
 REPORTED_ERRORS = {"mae": "MAE", "rmse": "RMSE", "mape": "MAPE (%)"}
 
 
+def _actuals(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
+    """The panel from the first forecast month on. Earlier years are dropped before any shuffle."""
+    (first_period,) = read_issued_forecasts(spark, data_dir).agg(F.min("period")).first()
+    return read_panel(spark, data_dir, workspace).where(F.col("period") >= F.lit(first_period))
+
+
 def _current_pairs(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
-    forecasts = read_current_forecasts(spark, data_dir)
-    panel = read_panel(spark, data_dir, workspace)
+    forecasts, panel = read_current_forecasts(spark, data_dir), _actuals(spark, data_dir, workspace)
     return evaluation.pair_with_actuals(forecasts, panel, PLANT_KEYS)
 
 
@@ -52,7 +57,7 @@ def errors_by_horizon(
     issued = read_issued_forecasts(spark, data_dir).select(
         "model_name", *PLANT_KEYS, "period", "run_id", "step", F.col("q50").alias("forecast")
     )
-    panel = beside_hot_keys(read_panel(spark, data_dir, workspace))
+    panel = beside_hot_keys(_actuals(spark, data_dir, workspace))
     pairs = evaluation.pair_with_actuals(issued.distinct(), panel, PLANT_KEYS)
     measures = (*BASIC_ERRORS, "r2", "bias")
     return evaluation.summarize_errors(pairs, ["model_name", "category", "step"], measures)

@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from panelcast.errors import PanelcastError, SizeLimitError
 from panelcast.sources import filesystem
 
+_MAX_BROADCAST_ROWS = 100_000
+
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -79,12 +81,16 @@ def beside_hot_keys(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Evaluate a narrow join side and broadcast it if it is small; else leave it to a shuffle."""
+def fetch_if_small(df: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """A narrow table as local rows that are safe to broadcast, or None if it has too many."""
     head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return beside_hot_keys(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head))
+    return df.sparkSession.createDataFrame(head) if head.num_rows <= max_rows else None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
+    """Evaluate a narrow join side and broadcast it if it is small; else leave it to a shuffle."""
+    small = fetch_if_small(df, max_rows)
+    return beside_hot_keys(df) if small is None else F.broadcast(small)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -13,6 +13,7 @@ from panelcast.errors import MissingInputError
 from panelcast.livestock import MASTER_SOURCES
 from panelcast.operators.trials import TREE_PARAMS
 from panelcast.plans import annual, cleaning, features, master, monitoring, searches
+from panelcast.plans.scenarios import scenario_history
 from panelcast.sources.reports import read_report
 from panelcast.sources.workspace import Workspace
 from tests.support import (
@@ -86,6 +87,15 @@ def test_jobs_start_from_the_stored_panel(spark, data_dir, tmp_path, workspace):
     assert_matches_sql(table, data_dir, "point_features")
 
 
+def test_many_requests_get_the_same_history_without_a_broadcast(spark, odd_dir, store, monkeypatch):
+    monkeypatch.setattr("panelcast.operators.scenarios.fetch_if_small", lambda df: None)
+    history = scenario_history(spark, odd_dir, store.root)
+    assert_matches_sql(history, odd_dir, "scenario_history")
+    n_unanswered = store.load("reports/requests_without_data").count()
+    n_requests = len(read_input(odd_dir, "forecast_requests"))
+    assert n_unanswered == n_requests - len(set(rows(history, "request_id")))
+
+
 def test_exported_files_hold_the_rows_in_name_order(spark, data_dir, store, many_partitions):
     master.sorted_panel_export(spark, data_dir, store.root)
     parts = sorted(Path(store.path("sorted_panel")).glob("part-*"))
