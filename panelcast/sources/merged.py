@@ -54,7 +54,7 @@ class MergedTable:
 
     def upsert(self, load_id: str, rows: DataFrame) -> bool:
         """Apply a load unless it was applied before, and say whether it was new."""
-        if load_id in self._folders:
+        if not self._is_new(load_id):
             return False
         folder = self._next_position()
         self._store.write(f"loads/{folder}/load_id={load_id}", rows)
@@ -66,7 +66,7 @@ class MergedTable:
 
         Catching up on many loads reads the source once, not once per load.
         """
-        new_ids = [load_id for load_id in load_ids if load_id not in self._folders]
+        new_ids = list(filter(self._is_new, load_ids))
         if not new_ids:
             return
         folder = self._next_position()
@@ -96,6 +96,12 @@ class MergedTable:
             self._store.write(f"snapshots/{len(self._folders):08d}", self.read())
             self._n_folded = len(self._folders)
 
+    def _is_new(self, load_id: str) -> bool:
+        # The id becomes part of a path, so it is checked before anything is written.
+        if not load_id.replace("_", "").isalnum():
+            raise ValueError(f"Invalid load id {load_id!r}; use letters, digits and underscores")
+        return load_id not in self._folders
+
     def _load_folder(self, load_id: str) -> str:
         return f"loads/{self._folders[load_id]}/load_id={load_id}"
 
@@ -110,8 +116,6 @@ class MergedTable:
         return f"{len(self._folders) + 1:08d}"
 
     def _commit(self, load_id: str, folder: str) -> None:
-        if not load_id.replace("_", "").isalnum():
-            raise ValueError(f"Invalid load id {load_id!r}; use letters, digits and underscores")
         entry = self._store.path(f"applied/{self._next_position()}-{folder}-{load_id}")
         filesystem.write_bytes(self._spark, entry, b"")
         self._folders[load_id] = folder

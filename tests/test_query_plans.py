@@ -80,6 +80,12 @@ def test_scans_read_only_what_is_needed_and_parse_it_once(plan_of):
     assert plan.count("make_date(") == 1
 
 
+def test_years_without_forecasts_are_dropped_before_they_are_totalled(plan_of):
+    steps = plan_of("band_coverage").split("\n\n")
+    cut = next(i for i, step in enumerate(steps) if re.search(r"period#\d+ >= \d{4}-", step))
+    assert cut < next(i for i, step in enumerate(steps) if "partial_sum(rint(" in step)
+
+
 def test_the_dataset_filter_reaches_the_scan_and_files_are_unpacked_once(plan_of):
     plan = plan_of("union_file_batches")
     assert "EqualTo(dataset,fertilizer)" in plan and plan.count("_gunzip(") == 1

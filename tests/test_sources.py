@@ -120,3 +120,9 @@ def test_a_load_that_fails_leaves_no_trace(spark, store):
     assert _sums(store).applied == [] and rows(_sums(store).read()) == []
     assert _sums(store).upsert("x", load)
     assert rows(_sums(store).read()) == [("a", 6)]
+
+
+def test_a_load_id_cannot_name_a_path(spark, store):
+    with pytest.raises(ValueError, match="load id"):
+        _sums(store).upsert("x/../../elsewhere", small_frame(spark, [], "key string, n long"))
+    assert not Path(store.root).exists()
