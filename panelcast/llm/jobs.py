@@ -8,10 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.errors import MissingInputError
-from panelcast.llm import byte_bpe, language, substrings
-from panelcast.llm.columns import WHITESPACE, text_or_empty
+from panelcast.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    licenses,
+    lines,
+    quality,
+    substrings,
+    toxicity,
+)
+from panelcast.llm.columns import WHITESPACE, WORD, text_or_empty
+from panelcast.llm.near_duplicates import near_duplicate_classes
 from panelcast.llm.token_counts import count_tokens
-from panelcast.runtime import spread_if_narrow
+from panelcast.runtime import materialize, spread_if_narrow
 from panelcast.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
@@ -35,6 +45,38 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def read_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``benchmark`` table as completion tasks: the last quarter of the words is the answer."""
+    words = F.regexp_extract_all(text_or_empty("text"), F.lit(WORD), 0)
+    n_asked = F.size(words) - F.shiftright(F.size(words), 2)
+    return read_table(spark, data_dir, "benchmark").select(
+        "item_id",
+        F.array_join(F.slice(words, 1, n_asked), " ").alias("question"),
+        F.array_join(F.slice(words, n_asked + 1, F.size(words)), " ").alias("answer"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels that are not held out."""
+    docs = read_documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def license_scan(spark: SparkSession, data_dir: str, license_dir: str | None = None) -> DataFrame:
+    """The known licences that each document is, or declares in a paragraph or line of its own."""
+    known = licenses.known_licenses(spark, license_dir)
+    return licenses.scan_licenses(read_documents(spark, data_dir), known)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and the evidence if it does."""
+    docs = read_documents(spark, data_dir)
+    leaks = decontamination.find_leaks(docs, read_test_items(spark, data_dir))
+    return decontamination.flag_contaminated(docs.select("doc_id"), leaks)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier one has."""
     docs = read_documents(spark, data_dir)
@@ -55,6 +97,30 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Measures and verdict for each document, under cutoffs calibrated per language."""
+    texts = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("text_hash"))
+    measured = materialize(quality.measure_quality(texts).drop("text"))
+    labelled = measured.join(labels.select("doc_id", "quality").distinct(), "doc_id")
+    return quality.apply_cutoffs(measured, quality.calibrate_cutoffs(labelled))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind each verdict."""
+    labels = read_table(spark, data_dir, "labels")
+    return quality_verdicts(read_documents(spark, data_dir), labels).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "failed_rules",
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by profiles learned from those that are not held out."""
     docs = read_documents(spark, data_dir).withColumn("held_out", is_held_out())
@@ -63,6 +129,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that is kept."""
+    return near_duplicate_classes(read_documents(spark, data_dir), threshold=0.8, width=5)
+
+
 def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ids, their number, and digests of them and of what they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
@@ -80,3 +151,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and report digests by which both can be checked."""
     return encoding_digests(read_documents(spark, data_dir), tokenizer_dir).drop("packed_ids")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that resemble an earlier line."""
+    docs = read_documents(spark, data_dir)
+    cut = lines.remove_lines(docs, lines.duplicate_lines(docs))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cut.select("doc_id", n_removed, "removed_lines", "kept_text")

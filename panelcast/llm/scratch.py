@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.runtime import fresh_shared_path
 
+_MAX_BROADCAST_ROWS = 1_000_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,3 +42,8 @@ class Scratch:
         finally:
             self._spark.conf.set(_RELEASE_SHUFFLES, before)
         return self._spark.read.schema(df.schema).parquet(path)
+
+    def lookup(self, df: DataFrame) -> DataFrame:
+        """Save a join side of a few numbers per row; it is broadcast if it proves short enough."""
+        saved = self.save(df)
+        return F.broadcast(saved) if saved.count() <= _MAX_BROADCAST_ROWS else saved
