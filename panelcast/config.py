@@ -1,14 +1,14 @@
 """Settings that describe a forecasting task, its sources, its features and its models.
 
-Cleaning gives every source the same column names: ``period`` (first day of a month), ``geo``,
-``category`` and ``quantity``. A *panel* is a DataFrame with one row per series and ``period``,
+Cleaning gives every source the columns ``period`` (first day of a month) and ``quantity``, and the
+series keys of its task. A *panel* is a DataFrame with one row per series and ``period``,
 where a *series* is one value of the key columns that each operator takes as ``keys``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -64,23 +64,35 @@ class TaskConfig:
     Attributes:
         name: Key of the task in JSON reports.
         table: Input table that holds the raw reports.
+        aliases: Accepted headers, best first, for ``period``, ``quantity`` and whatever else the
+            hook or the keys need.
+        series_keys: The columns that tell series apart once the hook has run.
+        optional_keys: Those that a scenario may leave null, to total over all of their values.
+        required_keys: Those without which a report is no fact at all.
+        scenario_keys: The keys whose every combination is a scenario, if a job is given none. If
+            there are none, the scenarios are those in the table of requests.
         dataset: Name of the same reports among downloaded files.
-        aliases: Accepted headers, best first, for ``period``, ``geo``, ``label`` and ``quantity``.
         keywords: Categories in rule order, each with the substrings that select it.
-        hook: Cleaning step that derives ``category`` and tidies the keys.
+        hook: Cleaning step that derives and tidies the keys.
         date_format: Layout of the period text, made of ``yyyy``, ``M``, ``MM``, ``d`` and ``dd``.
+            A column of dates or timestamps needs none.
         id_columns: Integer columns that are kept beside the facts, null if a source lacks them.
             The first one identifies a report.
         validation_start: First day of the validation period, in ISO format.
-        features: Inputs of the models that are fitted to single series of this task.
+        features: Inputs of the models that are fitted to single scenarios of this task. With 12
+            months per step the task is yearly, and its facts are totalled by calendar year.
     """
 
     name: str
     table: str
-    dataset: str
     aliases: Mapping[str, tuple[str, ...]]
-    keywords: Keywords
-    hook: Callable[[DataFrame, TaskConfig], DataFrame]
+    series_keys: tuple[str, ...] = ("geo", "category")
+    optional_keys: tuple[str, ...] = ()
+    required_keys: tuple[str, ...] = ()
+    scenario_keys: tuple[str, ...] = ()
+    dataset: str | None = None
+    keywords: Keywords = field(default_factory=dict)
+    hook: Callable[[DataFrame, TaskConfig], DataFrame] | None = None
     date_format: str = "M/yyyy"
     id_columns: tuple[str, ...] = ()
     validation_start: str = "2023-01-01"
@@ -126,6 +138,22 @@ class TreeParams:
     min_child_weight: int = 1
 
 
+@dataclass(frozen=True)
+class PooledTreeParams(TreeParams):
+    """Further settings of a tree model that many tasks fit together.
+
+    Attributes:
+        max_bins: A feature with up to this many values can be split between any two of them.
+        overlap: Whether the next trees may choose splits while one is still growing. Residuals are
+            updated after every tree either way, and leaf values always follow from the current
+            ones. With overlap a tree costs one Spark job, and its splits rest on residuals that
+            lack at most ``max_depth`` trees. Without, it costs a job per level.
+    """
+
+    max_bins: int = 256
+    overlap: bool = True
+
+
 @dataclass(frozen=True)
 class NetParams:
     """Settings of the two-layer recurrent network."""

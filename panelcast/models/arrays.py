@@ -1,24 +1,9 @@
-"""Moving numeric arrays between Spark and numpy, and summing them over partitions."""
+"""Moving numeric arrays between Arrow and numpy."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from panelcast.runtime import ship_package
-
-Measure = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]]
-
-# No process adds up more than this many partial sums of one array.
-FAN_IN = 16
-_PARTIAL_SCHEMA = "key long, part long, shape array<long>, type string, mask binary, cells binary"
 
 
 def as_floats(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -38,112 +23,3 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def as_block(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Many rows as one binary value, which Spark stores and hands over without converting them."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
-        writer.write_batch(rows)
-    return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
-
-
-def to_blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Each partition's rows in blocks of at most ``size``, for work that reads them many times."""
-    ship_package(rows.sparkSession)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            rest = batch if rest is None else pa.concat_batches([rest, batch])
-            while len(rest) > size:
-                yield as_block(rest.slice(0, size))
-                rest = rest.slice(size)
-        if rest:
-            yield as_block(rest)
-
-    return rows.mapInArrow(cut, "block binary")
-
-
-def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each block in a task's input."""
-    for batch in batches:
-        for block in batch["block"]:
-            yield from pa.ipc.open_stream(block.as_buffer())
-
-
-def _keep_freed_memory() -> None:
-    """Stop the C allocator from handing numpy's temporaries back to the system after every step.
-
-    glibc keeps up to twice the largest block freed so far; page faults otherwise cost a fifth more.
-    """
-    np.empty(30 << 20, np.uint8)
-
-
-def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    totals: dict[int, np.ndarray] = {}
-    for key, array in parts:
-        if key in totals:
-            totals[key] += array
-        else:
-            totals[key] = array
-    return totals
-
-
-def _pack(key: int, part: int, array: np.ndarray) -> pa.RecordBatch:
-    """Histograms are mostly zeros and small counts, so only their filled cells travel."""
-    mask = array != 0
-    cells = array.take(np.flatnonzero(mask))
-    if cells.dtype.kind == "i":
-        cells = cells.astype(np.min_scalar_type(-1 - np.abs(cells).max(initial=0)))
-    row = {
-        "key": key,
-        "part": part,
-        "shape": list(array.shape),
-        "type": cells.dtype.name,
-        "mask": np.packbits(mask).tobytes(),
-        "cells": cells.tobytes(),
-    }
-    return pa.RecordBatch.from_pylist([row])
-
-
-def _unpack_and_add(partials: pa.Table) -> dict[int, np.ndarray]:
-    totals: dict[int, np.ndarray] = {}
-    for row in sorted(partials.to_pylist(), key=lambda row: row["part"]):
-        key, cells = row["key"], np.frombuffer(row["cells"], row["type"])
-        if key not in totals:
-            totals[key] = np.zeros(row["shape"], int if cells.dtype.kind == "i" else cells.dtype)
-        mask = np.unpackbits(np.frombuffer(row["mask"], np.uint8)).view(bool)
-        totals[key].reshape(-1)[np.flatnonzero(mask)] += cells
-    return totals
-
-
-def _merge(partials: pa.Table) -> pa.Table:
-    group, totals = partials["group"][0].as_py(), _unpack_and_add(partials)
-    return pa.Table.from_batches([_pack(key, group, array) for key, array in totals.items()])
-
-
-def sum_over_partitions(
-    rows: DataFrame, n_partitions: int, measures: Sequence[Measure]
-) -> dict[int, np.ndarray]:
-    """Run each measure on each partition, in a task of its own, and add up its arrays by key.
-
-    The arrays' sizes must not depend on the data. Sums are combined on the executors in a tree and
-    in a fixed order, so neither memory nor the result depends on how tasks were scheduled.
-    """
-    ship_package(rows.sparkSession)
-
-    def partial_sums(measure: Measure) -> DataFrame:
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _keep_freed_memory()
-            for key, array in _add_up(measure(batches)).items():
-                yield _pack(key, TaskContext.get().partitionId(), array)
-
-        return rows.mapInArrow(task, _PARTIAL_SCHEMA)
-
-    sums = reduce(DataFrame.union, map(partial_sums, measures))
-    while n_partitions > FAN_IN:
-        n_partitions = math.ceil(n_partitions / FAN_IN)
-        groups = sums.withColumn("group", F.col("part") % n_partitions).groupBy("key", "group")
-        sums = groups.applyInArrow(_merge, _PARTIAL_SCHEMA)
-    return _unpack_and_add(sums.toArrow())

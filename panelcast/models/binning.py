@@ -9,48 +9,57 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.encoding import Levels, flag_names
+from panelcast.operators.encoding import Levels, flag_names, with_level_numbers
 from panelcast.runtime import collect_bounded
 
-MAX_BINS = 128
 _BUCKETS_PER_DOUBLING = 64
 # Doubles span about 2,100 doublings on either side of zero.
-_MAX_BUCKETS = 2 * 2_100 * _BUCKETS_PER_DOUBLING
+_MAX_MAGNITUDES = 2 * 2_100 * _BUCKETS_PER_DOUBLING
+_STEPS_PER_BIN = 16
 
 Distribution = tuple[np.ndarray, np.ndarray]
 
 
-def distributions(rows: DataFrame, columns: Sequence[str]) -> dict[str, Distribution]:
-    """Each column's ascending values, thinned to steps of about 1%, and the rows at each step.
+def distributions(rows: DataFrame, columns: Sequence[str], max_bins: int) -> dict[str, Distribution]:
+    """Each column's ascending values and their numbers of rows.
 
-    Unlike a quantile sketch, this does not depend on the order or partitioning of the rows.
+    A column with far more values than bins is thinned: values merge if they are close both in ratio
+    and within the column's range. Unlike a quantile sketch, this does not depend on row order.
     """
-    value = F.col("value")
-    bucket = F.floor(F.log2(F.abs(value)) * _BUCKETS_PER_DOUBLING)
+    value, n_steps = F.col("value"), _STEPS_PER_BIN * max_bins
+    doubles = rows.select([F.col(name).cast("double") for name in columns])
+    values = doubles.unpivot([], list(columns), "name", "value")
+    step = F.when(F.approx_count_distinct(value) > n_steps, (F.max(value) - F.min(value)) / n_steps)
+    steps = values.groupBy("name").agg(step.alias("step"))
+    magnitude = F.floor(F.log2(F.abs(value)) * _BUCKETS_PER_DOUBLING)
     buckets = (
-        rows.select([F.col(name).cast("double") for name in columns])
-        .unpivot([], list(columns), "name", "value")
-        .groupBy("name", value < 0, bucket)
+        values.join(F.broadcast(steps), "name")
+        .groupBy("name", value < 0, magnitude, F.coalesce(F.rint(value / F.col("step")), value))
         .agg(F.min(value).alias("low"), F.count("*").alias("n_rows"))
         .select("name", "low", "n_rows")
     )
-    table = collect_bounded(buckets, len(columns) * _MAX_BUCKETS, "The histogram").sort_by("low")
+    most = len(columns) * (_MAX_MAGNITUDES + 2 * n_steps)
+    table = collect_bounded(buckets, most, "The histogram").sort_by("low")
     names, lows, counts = (column.to_numpy() for column in table.columns)
     return {name: (lows[names == name], counts[names == name]) for name in columns}
 
 
-def bin_edges(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
     """Lower edges of all bins but the first; there is always at least one.
 
-    Half the resolution follows the number of rows and half the range of magnitudes, so that the few
-    largest series, which dominate the error, do not end up together in one bin. Edges lie between
-    the values, so that a forecast fed back as a lag need not be exact to land in the right bin.
+    Half the resolution follows the number of rows and half the distances between values, so that
+    the few largest series, which dominate the error, do not end up together in one bin. Edges lie
+    between the values, so that a forecast fed back as a lag need not be exact to land in its bin.
     """
     midpoints = values[:-1] / 2 + values[1:] / 2
-    if len(values) <= MAX_BINS:
+    if len(values) <= max_bins:
         return midpoints if len(midpoints) else values
-    weights = counts / counts.sum() + 1 / len(values)
-    bins = ((np.cumsum(weights) - weights) / 2 * MAX_BINS).astype(int)
+    gaps = np.gradient(np.sign(values) * np.sqrt(np.abs(values)))
+    weights = counts / counts.sum() + gaps / gaps.sum()
+    # A single value can use only one bin; what it would claim beyond that goes to the others.
+    for _ in range(max_bins):
+        weights = np.minimum(weights, weights.sum() / max_bins)
+    bins = ((np.cumsum(weights) - weights / 2) / weights.sum() * max_bins).astype(int)
     return midpoints[np.diff(bins) > 0]
 
 
@@ -59,36 +68,36 @@ class Binning:
 
     A numeric slot sends right the rows in its bin or a higher one. A text column is binned by
     level, and its slot sends right the rows of that level; that is the split on the level's flag,
-    at the cost of one histogram for all of the column's flags. Slot 0 sends every row right, and so
-    stands for no split.
+    at the cost of one number per row for all of the column's flags. Slot 0 sends every row right,
+    and so stands for no split.
     """
 
     def __init__(self, edges: dict[str, np.ndarray], levels: Levels):
         self.edges, self.levels = edges, levels
-        self.columns = [*edges, *levels]
         self.feature_names = [*edges, *flag_names(levels)]
         n_bins, n_levels = [len(e) + 1 for e in edges.values()], list(map(len, levels.values()))
-        bounds = np.cumsum([0, *n_bins, *n_levels]).tolist()
-        self.spans = list(map(slice, bounds, bounds[1:]))
+        bounds = np.cumsum([0, *n_bins, *n_levels])
+        self.spans = list(map(slice, bounds.tolist(), bounds[1:].tolist()))
         self.feature = np.repeat(np.arange(len(self.feature_names)), n_bins + [1] * sum(n_levels))
+        self.column = np.repeat(np.arange(len(self.spans)), n_bins + n_levels)
+        is_numeric = self.column < len(edges)
+        self.last_right = np.where(is_numeric, bounds[self.column + 1] - 1, np.arange(bounds[-1]))
         lower_edges = [np.r_[-np.inf, each] for each in edges.values()]
         self.threshold = np.concatenate([*lower_edges, np.full(sum(n_levels), 0.5)])
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace each feature column by its bin number."""
-        binned = [f"_bin_{position}" for position in range(len(self.edges))]
+    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep``, then each row's slot in every feature column."""
+        binned = [f"_bin_{position}" for position in range(len(self.spans))]
+        numeric, flags = binned[: len(self.edges)], binned[len(self.edges) :]
         splits = [[-np.inf, *each.tolist(), np.inf] for each in self.edges.values()]
-        bucketizer = Bucketizer(inputCols=list(self.edges), outputCols=binned, splitsArray=splits)
-        bins = dict(zip(self.edges, map(F.col, binned)))
-        for name, levels in self.levels.items():
-            bins[name] = F.array_position(F.lit(list(levels)), F.col(name)) - 1
-        encoded = {name: number.cast("smallint") for name, number in bins.items()}
-        return bucketizer.transform(rows).withColumns(encoded).drop(*binned)
+        bucketizer = Bucketizer(inputCols=list(self.edges), outputCols=numeric, splitsArray=splits)
+        slots = [F.col(name).cast("int") + span.start for name, span in zip(binned, self.spans)]
+        numbered = with_level_numbers(bucketizer.transform(rows), self.levels, flags)
+        return numbered.select(*keep, *slots)
 
     def right_sums(self, histogram: np.ndarray) -> np.ndarray:
-        """Turn sums per bin, on axis 1, into sums over the rows that each slot sends right."""
-        sums = histogram.astype(np.float64)
+        """Turn sums per bin, on the last axis, into sums over the rows that each slot sends right."""
+        sums = histogram.copy()
         for span in self.spans[: len(self.edges)]:
-            descending = sums[:, span][:, ::-1]
-            np.cumsum(descending, axis=1, out=descending)
+            sums[..., span] = np.cumsum(histogram[..., span][..., ::-1], axis=-1)[..., ::-1]
         return sums

@@ -1,97 +1,120 @@
-"""What a task does with a block of binned rows: send them down trees and sum them by node."""
+"""What a task does with its binned rows: send them down trees and sum them by node.
+
+The bins of all columns are laid end to end as *slots*, each of which is also a candidate split.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import islice
 
 import numpy as np
-import pyarrow as pa
-
-from panelcast.models.binning import MAX_BINS, Binning
-
-# A histogram cell holds its row count and its sum of weights in one double, which halves the work.
-# With these limits the two never overlap and every sum is exact.
-MAX_ROWS = 2**14
-MAX_WEIGHT = 2**22
-_ONE_ROW = 2.0**38
-
 
-class _Bundle:
-    """Columns that share one histogram, which has a cell for each of their combinations."""
+from panelcast.models.losses import Loss
 
-    def __init__(self, codes: np.ndarray, slots: list[np.ndarray]):
-        self.codes, self.slots = (np.cumsum(np.bincount(codes) > 0) - 1).take(codes), slots
-        self.n_codes = self.codes.max() + 1
-
-    def joined(self, other: _Bundle) -> _Bundle | None:
-        """Both bundles as one, if that has few combinations, as a state and its counts do."""
-        if self.n_codes + other.n_codes > 2 * MAX_BINS:
-            return None
-        joint = _Bundle(self.codes * other.n_codes + other.codes, self.slots + other.slots)
-        return joint if joint.n_codes <= MAX_BINS else None
-
-    @cached_property
-    def layout(self) -> tuple[np.ndarray, np.ndarray | None]:
-        """The slots that occur and, for several columns, the matrix that sums cells into them."""
-        by_code = np.zeros((len(self.slots), self.n_codes), np.intp)
-        by_code[:, self.codes] = self.slots
-        filled = np.unique(by_code)
-        if len(self.slots) == 1:
-            return filled, None
-        return filled, (by_code[:, :, None] == filled).any(axis=0).astype(np.float64)
+_BLOCK_ROWS = 1 << 15
 
 
+@dataclass(frozen=True)
 class BinnedRows:
-    """At most ``MAX_ROWS`` encoded rows, arranged for routing and for histograms."""
-
-    def __init__(self, binning: Binning, batch: pa.RecordBatch):
-        self.n_rows, self._feature = len(batch), binning.feature
-        sets, self._bundles = [], []
-        for name, span in zip(binning.columns, binning.spans):
-            column = batch[name].to_numpy()
-            numbers = np.arange(span.stop - span.start, dtype=column.dtype)[:, None]
-            goes_right = column >= numbers if name in binning.edges else column == numbers
-            sets.append(np.packbits(goes_right, axis=1))
-            self._add(_Bundle(column, [column.astype(np.intp) + span.start]))
-        self._right_sets = np.concatenate(sets)
-
-    def _add(self, column: _Bundle) -> None:
-        for index, bundle in enumerate(self._bundles):
-            if joint := bundle.joined(column):
-                self._bundles[index] = joint
-                return
-        self._bundles.append(column)
-
-    def route(self, splits: Sequence[np.ndarray], n_trees: int) -> np.ndarray:
-        """The node that each row reaches in each tree, given each level's slots by tree and node.
-
-        Nodes are sets of rows with a bit per row, so a split is a single bitwise operation.
-        """
-        nodes = np.zeros((n_trees, self.n_rows), np.min_scalar_type(1 << len(splits)))
-        members = np.full((n_trees, 1, self._right_sets.shape[1]), 0xFF, np.uint8)
-        for slots in splits:
-            right = members & self._right_sets[slots]
-            members = np.stack([members ^ right, right], 2).reshape(n_trees, -1, right.shape[2])
-            nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right, 1), 1, self.n_rows)
+    """Some rows: a hash of each, their slots by column, and their residuals by model."""
+
+    keys: np.ndarray
+    slots: np.ndarray
+    residuals: np.ndarray
+
+    def after(self, trees: Sequence[Tree]) -> BinnedRows:
+        """The same rows with the residuals that finished ``trees`` leave."""
+        residuals = self.residuals.copy()
+        for tree in trees:
+            residuals[tree.model] -= tree.leaf_values.take(tree.nodes(self.slots))
+        return replace(self, residuals=residuals)
+
+
+@dataclass
+class Tree:
+    """A tree as far as it has grown; node ``n`` of a level has the children ``2n`` and ``2n + 1``.
+
+    Attributes:
+        model: The number of the model whose residuals it fits.
+        levels: For each level and node, the column that it splits and the first and last slot that
+            go right.
+    """
+
+    model: int
+    levels: list[np.ndarray] = field(default_factory=list)
+    leaf_values: np.ndarray | None = None
+
+    def nodes(self, slots: np.ndarray) -> np.ndarray:
+        """The node that each row has reached."""
+        n_rows = slots.shape[1]
+        nodes, rows = np.zeros(n_rows, np.intp), np.arange(n_rows)
+        for column, first, last in self.levels:
+            slot = slots.take((column * n_rows).take(nodes) + rows)
+            nodes += nodes + ((slot >= first.take(nodes)) & (slot <= last.take(nodes)))
         return nodes
 
-    def histograms(
-        self, nodes: np.ndarray, n_nodes: int, weights: np.ndarray, features: np.ndarray
-    ) -> np.ndarray:
-        """Row counts and summed weights as ``[2, slot, tree, node]``, for nodes below ``n_nodes``.
-
-        A tree's slots are filled for its ``features``, and for the first one, which gives totals.
-        """
-        packed, sums = weights + _ONE_ROW, np.zeros((len(self._feature), len(nodes), n_nodes))
-        for bundle in self._bundles:
-            filled, spread = bundle.layout
-            cells = np.zeros((bundle.n_codes, len(nodes), n_nodes))
-            starts, size = bundle.codes * (n_nodes + 1), bundle.n_codes * (n_nodes + 1)
-            owners = np.unique(self._feature[filled])
-            for tree in np.flatnonzero(features[:, owners].any(axis=1) | (owners[0] == 0)):
-                histogram = np.bincount(starts + nodes[tree], packed, size)
-                cells[:, tree] = histogram.reshape(bundle.n_codes, -1)[:, :n_nodes]
-            sums[filled] = cells if spread is None else np.tensordot(spread, cells, (0, 0))
-        counts = np.rint(sums / _ONE_ROW)
-        return np.array([counts, sums - counts * _ONE_ROW], np.int64)
+
+@dataclass(frozen=True)
+class Step:
+    """One boosting step: a growing tree for each loss, on one sample of rows and columns.
+
+    Attributes:
+        multiplier, limit: A row is sampled if its hash times the first is at most the second,
+            which is so under any partitioning or retry.
+    """
+
+    losses: Sequence[Loss]
+    trees: Sequence[Tree]
+    max_depth: int
+    n_slots: int
+    columns: np.ndarray
+    multiplier: int
+    limit: int
+
+    def statistics(self, rows: BinnedRows) -> Sequence[np.ndarray]:
+        """For each tree, what its next level needs to know of the rows, or at last its leaves."""
+        return self._leaf_tallies(rows) if self.is_full_grown else self._histograms(rows)
+
+    @property
+    def is_full_grown(self) -> bool:
+        return len(self.trees[0].levels) == self.max_depth
+
+    def _histograms(self, rows: BinnedRows) -> np.ndarray:
+        """Row counts and summed weights as ``[model, 2, node, slot]``."""
+        sampled, sums = self._sampled(rows), []
+        slots, size = rows.slots.take(sampled, axis=1), self._n_nodes * self.n_slots
+        for loss, tree, residuals in zip(self.losses, self.trees, rows.residuals):
+            cells = (slots[self.columns] + tree.nodes(slots) * self.n_slots).ravel()
+            weights = np.tile(loss.weights(residuals[sampled]), len(self.columns))
+            sums.append([np.bincount(cells, each, size) for each in (None, weights)])
+        return np.array(sums, np.float64).reshape(len(sums), 2, -1, self.n_slots)
+
+    def _leaf_tallies(self, rows: BinnedRows) -> list[np.ndarray]:
+        sampled = self._sampled(rows)
+        return [
+            loss.leaf_tallies(tree.nodes(rows.slots)[sampled], self._n_nodes, residuals[sampled])
+            for loss, tree, residuals in zip(self.losses, self.trees, rows.residuals)
+        ]
+
+    @property
+    def _n_nodes(self) -> int:
+        return 1 << len(self.trees[0].levels)
+
+    def _sampled(self, rows: BinnedRows) -> np.ndarray:
+        return np.flatnonzero(rows.keys * np.uint32(self.multiplier) <= self.limit)
+
+
+def statistics_of(steps: Sequence[Step], rows: BinnedRows) -> list[np.ndarray]:
+    """What each tree of each step needs next, in that order."""
+    return [array for step in steps for array in step.statistics(rows)]
+
+
+def as_binned_rows(records: Iterable[tuple], bases: Sequence[float]) -> Iterator[BinnedRows]:
+    """Records of a hash, the target and the slots as arrays, with each model's first residuals."""
+    records = iter(records)
+    while block := list(islice(records, _BLOCK_ROWS)):
+        keys, targets, *slots = zip(*block)
+        residuals = np.array(targets) - np.array(bases)[:, None]
+        yield BinnedRows(np.array(keys).astype(np.uint32), np.array(slots, np.int32), residuals)

@@ -6,8 +6,6 @@ from typing import Protocol
 
 import numpy as np
 
-from panelcast.models.histograms import MAX_WEIGHT
-
 # The L2 penalty on leaf values and the least gain worth a split (Chen and Guestrin 2016).
 L2_PENALTY = 1.0
 MIN_GAIN = 1e-6
@@ -27,11 +25,9 @@ class Loss(Protocol):
 
     Attributes:
         base: The constant that boosting starts from.
-        largest_step: The sum of learning rates that may be applied to one set of residuals.
     """
 
     base: float
-    largest_step: float
 
     def weights(self, residuals: np.ndarray) -> np.ndarray:
         """A whole number per row from whose sums :meth:`gradient_sums` can be had."""
@@ -40,7 +36,7 @@ class Loss(Protocol):
         """The summed negative gradients of rows, given their number and their summed weights."""
 
     def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
-        """What :meth:`leaf_values` needs to know of the first ``n_nodes`` nodes of each tree."""
+        """What :meth:`leaf_values` needs to know of the rows in each leaf."""
 
     def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
         """The step that minimizes the loss in each leaf."""
@@ -49,28 +45,21 @@ class Loss(Protocol):
 class SquaredLoss:
     """Estimates the mean. Residuals are rounded to a fine grid, on which sums are exact."""
 
-    largest_step = 1.0
-
     def __init__(self, values: np.ndarray, counts: np.ndarray):
         self.base = float(np.average(values, weights=counts))
-        self._split_grid = _power_of_two_above(np.abs(values).max()) / MAX_WEIGHT
-        self._leaf_grid = _power_of_two_above(np.average(np.abs(values), weights=counts)) / 2**24
+        self._grid = _power_of_two_above(np.average(np.abs(values), weights=counts)) / 2**24
 
     def weights(self, residuals: np.ndarray) -> np.ndarray:
-        return np.rint(residuals / self._split_grid).clip(-MAX_WEIGHT, MAX_WEIGHT)
+        return np.rint(residuals / self._grid)
 
     def gradient_sums(self, n_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return weights * self._split_grid
+        return weights * self._grid
 
     def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
-        rounded = np.rint(residuals / self._leaf_grid) * self._leaf_grid
-        counts = [np.bincount(tree, None, n_nodes)[:n_nodes] for tree in nodes]
-        sums = [np.bincount(tree, rounded, n_nodes)[:n_nodes] for tree in nodes]
-        return np.array([counts, sums])
+        return np.array([np.bincount(nodes, w, n_nodes) for w in (None, self.weights(residuals))])
 
     def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
-        counts, sums = tallies
-        return sums / (counts + L2_PENALTY)
+        return self.gradient_sums(*tallies) / (tallies[0] + L2_PENALTY)
 
 
 class PinballLoss:
@@ -80,7 +69,6 @@ class PinballLoss:
     residuals, read from counts in buckets that are narrow near zero and widen with distance.
     """
 
-    largest_step = 0.5
     _BUCKETS = 384
     _BUCKETS_PER_UNIT = 6
 
@@ -99,11 +87,8 @@ class PinballLoss:
 
     def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
         position = np.arcsinh(residuals / self._unit) * self._BUCKETS_PER_UNIT + self._BUCKETS / 2
-        buckets = position.clip(0, self._BUCKETS - 1).astype(np.intp)
-        cells = (tree.astype(np.intp) * self._BUCKETS + buckets for tree in nodes)
-        size = n_nodes * self._BUCKETS
-        tallies = [np.bincount(tree, None, size)[:size] for tree in cells]
-        return np.reshape(tallies, (len(nodes), n_nodes, self._BUCKETS))
+        cells = nodes * self._BUCKETS + position.clip(0, self._BUCKETS - 1).astype(np.intp)
+        return np.bincount(cells, None, n_nodes * self._BUCKETS).reshape(n_nodes, -1)
 
     def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
         reached = tallies.cumsum(axis=-1)

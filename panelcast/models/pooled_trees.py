@@ -1,201 +1,40 @@
-"""Gradient-boosted trees fitted on all rows of a feature table (Friedman 2001).
+"""Gradient-boosted trees fitted on all rows of a feature table.
 
-Every split and every leaf value comes from histograms summed over the whole table. Done one level
-of one tree at a time, as in MLlib, 500 trees would take 3,000 Spark jobs, and MLlib has no quantile
-loss. Here trees start in *waves* that overlap: each pass over the data starts a wave and deepens
-all unfinished ones by a level. A wave's last pass sets its leaf values, from the residuals that all
-earlier waves have left. A wave's learning rates add up to at most one full step, so it cannot
-overshoot. Models for several quantiles share the same passes.
+Every split and every leaf value comes from histograms summed over the whole table, and residuals
+are updated after every tree. MLlib has no quantile loss; here models for several quantiles share
+the same Spark jobs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from contextlib import closing
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.config import SEED, FeatureSet, TreeParams
+from panelcast.config import SEED, FeatureSet, PooledTreeParams
 from panelcast.errors import MissingInputError
-from panelcast.models.arrays import as_block, read_blocks, sum_over_partitions, to_blocks
 from panelcast.models.binning import Binning, bin_edges, distributions
+from panelcast.models.boosting import TrainingRows, boost
 from panelcast.models.forest import TREE_SCHEMA
-from panelcast.models.histograms import MAX_ROWS, BinnedRows
-from panelcast.models.losses import MIN_GAIN, Loss, PinballLoss, SquaredLoss, node_score
+from panelcast.models.histograms import as_binned_rows
+from panelcast.models.losses import PinballLoss, SquaredLoss
 from panelcast.operators.encoding import learn_levels
-from panelcast.runtime import materialize, small_frame
+from panelcast.runtime import shared_root, ship_package, small_frame
 
-_MIN_ROWS_PER_TASK = 2_500
+_MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
-# Tasks replay the finished trees that stored residuals do not include yet, at most about this many.
-_TREES_PER_CHECKPOINT = 170
-
-
-@dataclass
-class Wave:
-    """Trees that grow together; every array has a row per tree.
-
-    Attributes:
-        features: Whether a tree may split on each feature.
-        sample_keys: Multipliers of the rows' hashes, which draw each tree's rows.
-        splits: For each level so far, the slot that splits each node.
-        gains: For each level so far, the gain of each node's split.
-    """
-
-    model: str
-    loss: Loss
-    features: np.ndarray
-    sample_keys: np.ndarray
-    splits: list[np.ndarray]
-    gains: list[np.ndarray]
-    leaf_values: np.ndarray | None = None
-
-    def nodes(self, rows: BinnedRows) -> np.ndarray:
-        """The node that each row has reached in each tree."""
-        return rows.route(self.splits, len(self.sample_keys))
-
-    def tally(
-        self, rows: BinnedRows, keys: np.ndarray, residuals: np.ndarray, params: TreeParams
-    ) -> np.ndarray:
-        """The statistics of each tree's sampled rows that the wave needs for its next step."""
-        n_nodes, nodes = 1 << len(self.splits), self.nodes(rows)
-        # Hashing decides the sample, so it is the same under any partitioning or retry. Rows
-        # outside it go to one further node, which is left out of the result.
-        is_left_out = self.sample_keys[:, None] * keys > int(params.subsample * 0xFFFFFFFF)
-        nodes = np.maximum(nodes, is_left_out * nodes.dtype.type(n_nodes))
-        if len(self.splits) == params.max_depth:
-            return self.loss.leaf_tallies(nodes, n_nodes, residuals)
-        return rows.histograms(nodes, n_nodes, self.loss.weights(residuals), self.features)
-
-    def advance(self, tallies: np.ndarray, binning: Binning, params: TreeParams) -> None:
-        """Choose the next level's splits, or at full depth the leaf values."""
-        if len(self.splits) == params.max_depth:
-            self.leaf_values = params.learning_rate * self.loss.leaf_values(tallies)
-            return
-        n_right, weights = binning.right_sums(tallies)
-        right = self.loss.gradient_sums(n_right, weights)
-        # Slot 0 sends every row right, so it holds the node's totals.
-        n_rows, whole = n_right[0], right[0]
-        n_left = n_rows - n_right
-        scores = node_score(right, n_right) + node_score(whole - right, n_left)
-        is_large_enough = np.minimum(n_left, n_right) >= max(params.min_child_weight, 1)
-        scores *= is_large_enough & self.features.T[binning.feature, :, None]
-        gains = scores.max(axis=0) - node_score(whole, n_rows)
-        self.splits.append(scores.argmax(axis=0) * (gains > max(params.gamma, MIN_GAIN)))
-        self.gains.append(gains)
-
-    def stored_nodes(self, tree: int, binning: Binning) -> list[tuple]:
-        """One finished tree in the form of the model store."""
-        nodes: list[tuple] = []
-
-        def add(level: int, node: int) -> int:
-            while level < len(self.splits) and not self.splits[level][tree, node]:
-                level, node = level + 1, 2 * node + 1
-            position = len(nodes)
-            if level == len(self.splits):
-                nodes.append((None, None, None, None, None, self.leaf_values[tree, node]))
-                return position
-            nodes.append(())
-            slot, gain = self.splits[level][tree, node], self.gains[level][tree, node]
-            name = binning.feature_names[binning.feature[slot]]
-            yes, no = add(level + 1, 2 * node), add(level + 1, 2 * node + 1)
-            nodes[position] = (name, binning.threshold[slot], yes, no, gain, None)
-            return position
-
-        add(0, 0)
-        return nodes
-
-
-def _start_waves(
-    losses: Mapping[str, Loss], trees: range, binning: Binning, params: TreeParams, seed: int
-) -> list[Wave]:
-    random = np.random.default_rng([seed, trees.start])
-    n_features = len(binning.feature_names)
-    ranks = random.random((len(trees), n_features)).argsort(axis=1)
-    features = ranks < max(1, int(params.colsample_bytree * n_features))
-    sample_keys = random.integers(0, 1 << 32, len(trees), np.uint32) | 1
-    return [Wave(model, loss, features, sample_keys, [], []) for model, loss in losses.items()]
-
-
-def _replay(
-    batches: Iterator[pa.RecordBatch], binning: Binning, waves: list[Wave]
-) -> Iterator[tuple[pa.RecordBatch, BinnedRows, dict[str, np.ndarray]]]:
-    """Blocks of rows with each model's residuals after those of ``waves`` that are finished."""
-    for block in read_blocks(batches):
-        rows = BinnedRows(binning, block)
-        residuals = {wave.model: block[wave.model].to_numpy() for wave in waves}
-        for wave in waves:
-            if wave.leaf_values is not None:
-                steps = map(np.take, wave.leaf_values, wave.nodes(rows))
-                residuals[wave.model] = residuals[wave.model] - sum(steps)
-        yield block, rows, residuals
-
-
-def _tally_waves(
-    batches: Iterator[pa.RecordBatch], binning: Binning, params: TreeParams, waves: list[Wave]
-) -> Iterator[tuple[int, np.ndarray]]:
-    for block, rows, residuals in _replay(batches, binning, waves):
-        keys = block["_key"].to_numpy().view(np.uint32)
-        for index, wave in enumerate(waves):
-            if wave.leaf_values is None:
-                yield index, wave.tally(rows, keys, residuals[wave.model], params)
-
-
-def _subtract_waves(
-    batches: Iterator[pa.RecordBatch], binning: Binning, waves: list[Wave]
-) -> Iterator[pa.RecordBatch]:
-    for block, _, residuals in _replay(batches, binning, waves):
-        columns = {name: residuals.get(name, block[name]) for name in block.schema.names}
-        yield as_block(pa.record_batch(columns))
-
-
-def _boost(
-    binned: DataFrame,
-    n_tasks: int,
-    losses: Mapping[str, Loss],
-    binning: Binning,
-    params: TreeParams,
-    trees_per_wave: int,
-    seed: int,
-) -> list[Wave]:
-    """Run the passes over rows that hold, under each model's name, its starting residuals."""
-    trees = range(params.n_estimators)
-    due = [trees[first : first + trees_per_wave] for first in trees[::trees_per_wave]]
-    subtracted: list[Wave] = []
-    finished: list[Wave] = []
-    growing: list[Wave] = []
-    rows = materialize(to_blocks(binned, MAX_ROWS)).persist()
-    try:
-        while due or growing:
-            if len(finished) * trees_per_wave >= _TREES_PER_CHECKPOINT * len(losses):
-                subtract = partial(_subtract_waves, binning=binning, waves=finished)
-                stale, rows = rows, materialize(rows.mapInArrow(subtract, rows.schema)).persist()
-                stale.unpersist()
-                subtracted, finished = subtracted + finished, []
-            if due:
-                growing += _start_waves(losses, due.pop(0), binning, params, seed)
-            tally = partial(_tally_waves, binning=binning, params=params, waves=growing + finished)
-            for index, tallies in sum_over_partitions(rows, n_tasks, [tally]).items():
-                growing[index].advance(tallies, binning, params)
-            finished += [wave for wave in growing if wave.leaf_values is not None]
-            growing = [wave for wave in growing if wave.leaf_values is None]
-    finally:
-        rows.unpersist()
-    return subtracted + finished
 
 
 def fit_pooled_trees(
     rows: DataFrame,
     features: FeatureSet,
     targets: Mapping[str, float | None],
-    params: TreeParams = TreeParams(),
+    params: PooledTreeParams = PooledTreeParams(),
     *,
-    trees_per_wave: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit models of ``quantity`` and return them as rows of a model store.
@@ -206,41 +45,36 @@ def fit_pooled_trees(
         rows: A feature table without nulls, whose other columns identify a row. It is read a few
             times, so it should be stored.
         targets: Each model's name and the quantile that it estimates, or None for the mean.
-        trees_per_wave: Fewer fit a little better and take more passes. By default, as many as the
-            loss tolerates.
     """
-    summary = distributions(rows, [*features.numeric, "quantity"])
+    if (max_bins := params.max_bins) < 2:
+        raise ValueError(f"A feature needs at least two bins, not {max_bins}")
+    summary = distributions(rows, [*features.numeric, "quantity"], max_bins)
     values, counts = summary.pop("quantity")
     if not len(values):
         raise MissingInputError("There are no rows to train on")
-    edges = {name: bin_edges(*distribution) for name, distribution in summary.items()}
+    edges = {name: bin_edges(*distribution, max_bins) for name, distribution in summary.items()}
     binning = Binning(edges, learn_levels(rows, features.flags))
-    losses = {
-        name: SquaredLoss(values, counts) if level is None else PinballLoss(values, counts, level)
-        for name, level in targets.items()
-    }
-    largest_step = min(loss.largest_step for loss in losses.values())
-    trees_per_wave = trees_per_wave or max(1, int(largest_step / params.learning_rate))
+    losses = [
+        SquaredLoss(values, counts) if level is None else PinballLoss(values, counts, level)
+        for level in targets.values()
+    ]
 
     spark, n_rows = rows.sparkSession, counts.sum()
+    ship_package(spark)
+    shared_root(spark)
     n_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    n_tasks = max(n_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    identity = rows.drop(*features.numeric, "quantity").columns
-    residuals = [(F.col("quantity") - loss.base).alias(name) for name, loss in losses.items()]
-    binned = (
-        binning.encode(rows.withColumn("_key", F.hash(*identity)))
-        .select("_key", *binning.columns, *residuals)
-        .repartition(n_tasks, "_key")
-        .sortWithinPartitions("_key")
-    )
-    waves = _boost(binned, n_tasks, losses, binning, params, trees_per_wave, seed)
+    n_tasks = max(n_tasks, 2, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    keyed = rows.withColumn("_key", F.hash(*rows.drop(*features.numeric, "quantity").columns))
+    binned = binning.encode(keyed, ["_key", "quantity"]).repartition(n_tasks, "_key")
+    # These rows are read thousands of times. As arrays they need neither planning nor decoding.
+    arrays = binned.rdd.mapPartitions(partial(as_binned_rows, bases=[x.base for x in losses]))
 
     trees = [
         (name, [(None, None, None, None, None, loss.base)], binning.feature_names)
-        for name, loss in losses.items()
+        for name, loss in zip(targets, losses)
     ]
-    for wave in waves:
-        for tree in range(len(wave.leaf_values)):
-            trees.append((wave.model, wave.stored_nodes(tree, binning), None))
+    with closing(TrainingRows(arrays)) as training:
+        for grown in boost(training, losses, binning, params, seed):
+            trees += [(name, nodes, None) for name, nodes in zip(targets, grown)]
     numbered = [(tree_id, *tree) for tree_id, tree in enumerate(trees, 1)]
     return small_frame(spark, numbered, f"{TREE_SCHEMA}, feature_names array<string>")

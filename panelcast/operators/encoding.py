@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.columns import verbatim
-from panelcast.runtime import collect_bounded
+from panelcast.runtime import broadcast_if_small, collect_bounded, small_frame
 
 Levels = Mapping[str, Sequence[str]]
 
-# Every level widens every row, so a key with more levels than this should not be a flag.
-MAX_LEVELS = 10_000
+# The names of the levels are held in one process, as part of a model.
+MAX_LEVELS = 5_000_000
 _MAX_SCALED_COLUMNS = 10_000
 
 
@@ -38,6 +39,26 @@ def flag_names(levels: Levels) -> list[str]:
     return [f"{name}_{value}" for name, values in levels.items() for value in values]
 
 
+def with_level_numbers(df: DataFrame, levels: Levels, names: Sequence[str]) -> DataFrame:
+    """Add, under ``names``, the position from 0 of each column's value among its levels, or null."""
+    for (column, values), name in zip(levels.items(), names):
+        numbers = small_frame(df.sparkSession, enumerate(values), "number int, level string")
+        df = df.join(broadcast_if_small(numbers.toDF(name, column)), column, "left")
+    return df
+
+
+def with_flag_vector(df: DataFrame, levels: Levels, name: str) -> DataFrame:
+    """Add all flags as one array of doubles, whose plan does not grow with the levels."""
+    numbers = [f"_level_{position}" for position in range(len(levels))]
+
+    def flags(number: str, values: Sequence[str]) -> Column:
+        zeros = F.array_repeat(F.lit(0.0), len(values))
+        return F.transform(zeros, lambda zero, i: F.when(i == F.col(number), 1.0).otherwise(zero))
+
+    vector = F.concat(F.array().cast("array<double>"), *map(flags, numbers, levels.values()))
+    return with_level_numbers(df, levels, numbers).select(*df.columns, vector.alias(name))
+
+
 def one_hot(df: DataFrame, levels: Levels) -> DataFrame:
     """Add a 0/1 column per level. A value that is not among the levels sets none of them."""
     flags = [F.col(name).eqNullSafe(value) for name, values in levels.items() for value in values]
@@ -80,12 +101,12 @@ class MinMaxScaling:
         low, high = self.ranges[name]
         return low, (high - low) or 1.0
 
-    def scale(self, name: str) -> Column:
-        """The column ``name`` on the unit scale."""
+    def scale(self, name: str, values: np.ndarray | None = None) -> Column | np.ndarray:
+        """The column ``name``, or the given values of it, on the unit scale."""
         low, width = self._low_and_width(name)
-        return (F.col(name) - low) / width
+        return ((F.col(name) if values is None else values) - low) / width
 
-    def restore(self, name: str, scaled: Column) -> Column:
+    def restore(self, name: str, scaled: Column | np.ndarray) -> Column | np.ndarray:
         """A scaled value in the original units of the column ``name``."""
         low, width = self._low_and_width(name)
         return scaled * width + low

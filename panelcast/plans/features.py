@@ -166,8 +166,9 @@ def aligned_feature_matrix(
     names = [*BASIC_FEATURES.numeric, *encoding.flag_names(levels)]
     order = small_frame(spark, enumerate(names, 1), "position int, feature string")
     Workspace(spark, workspace).write("feature_names", order)
-    encoded = encoding.one_hot(rows, levels)
-    vector = encoding.feature_vector(names, encoded.columns).alias("features")
+    encoded = encoding.with_flag_vector(rows, levels, "flags")
+    numeric = encoding.feature_vector(BASIC_FEATURES.numeric, rows.columns)
+    vector = F.concat(numeric, "flags").alias("features")
     return encoded.select(*PLANT_KEYS, "period", "split", F.col("quantity").alias("label"), vector)
 
 

@@ -2,7 +2,7 @@
 
 from panelcast import cli
 from panelcast.catalog import all_jobs
-from panelcast.config import Scenario, TreeParams
+from panelcast.config import PooledTreeParams, Scenario
 from tests.support import rows
 
 
@@ -12,14 +12,14 @@ def test_every_job_is_listed_with_a_description():
 
 
 def test_options_become_keyword_arguments():
-    command = "scenario_intervals --data-dir in --scenarios MT/BOVINOS PR/AVES/417 --no-by-plant"
+    command = "scenario_intervals --data-dir in --scenarios MT/BOVINOS PR/AVES/417 --force-retrain"
     options = vars(cli.build_parser().parse_args([*command.split(), "--params", '{"gamma": 2}']))
     assert options == {
         "job": all_jobs()["scenario_intervals"],
         "data_dir": "in",
         "scenarios": [Scenario("MT", "BOVINOS"), Scenario("PR", "AVES", 417)],
-        "by_plant": False,
-        "params": TreeParams(gamma=2),
+        "force_retrain": True,
+        "params": PooledTreeParams(gamma=2),
         "output": None,
     }
 

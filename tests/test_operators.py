@@ -160,8 +160,13 @@ def test_flags_come_from_training_rows_only(spark):
     assert [row[0] for row in rows(encoded.select(vector))] == expected
 
 
-def test_too_many_levels_are_refused(spark):
-    ids = spark.range(encoding.MAX_LEVELS + 1).select(F.col("id").cast("string"))
+def test_flags_of_many_levels_are_set_by_index(spark, monkeypatch):
+    ids = spark.range(12_000).select(F.format_string("%05d", "id").alias("id"))
+    some = small_frame(spark, [("00007",), ("11999",), ("unseen",)], "id string")
+    encoded = encoding.with_flag_vector(some, encoding.learn_levels(ids, KEYS), "flags")
+    found = encoded.select("id", F.size("flags"), F.array_position("flags", 1.0))
+    assert rows(found) == [("00007", 12_000, 8), ("11999", 12_000, 12_000), ("unseen", 12_000, 0)]
+    monkeypatch.setattr(encoding, "MAX_LEVELS", 100)
     with pytest.raises(SizeLimitError):
         encoding.learn_levels(ids, KEYS)
 

@@ -4,11 +4,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.config import QUANTILES, FeatureSet, Scenario, TreeParams
+from panelcast.config import QUANTILES, FeatureSet, PooledTreeParams, Scenario
 from panelcast.errors import MissingInputError
 from panelcast.livestock import PLANT_KEYS, STATE_KEYS
-from panelcast.models import arrays, pooled_trees
+from panelcast.models import boosting, pooled_trees
 from panelcast.models.forest import load_forests, score
 from panelcast.plans import training
 from panelcast.plans.forecasting import batch_predict
@@ -18,7 +19,7 @@ from tests.support import assert_same_rows, frame, grouped, later, rows, sql_fra
 
 FEATURES = FeatureSet(statics=("x", "z"), lags=(), flags=("kind",))
 GRAIN = [*PLANT_KEYS, "period"]
-SMALL = TreeParams(n_estimators=4, learning_rate=0.25, max_depth=2)
+SMALL = PooledTreeParams(n_estimators=4, learning_rate=0.25, max_depth=2)
 
 
 def rmse(errors):
@@ -34,25 +35,29 @@ def examples(spark):
     return small_frame(spark, records, "id int, kind string, x int, z int, quantity double")
 
 
-def test_one_tree_equals_an_exhaustive_search(spark, examples):
-    params = TreeParams(1, learning_rate=1, max_depth=3, subsample=1, colsample_bytree=1)
+@pytest.mark.parametrize("overlap", [False, True])
+def test_boosting_equals_exhaustive_search_tree_after_tree(spark, examples, overlap):
+    params = PooledTreeParams(25, max_depth=3, subsample=1, colsample_bytree=1, overlap=overlap)
     trees = pooled_trees.fit_pooled_trees(examples, FEATURES, {"m": None}, params)
     scored = frame(score(examples, load_forests(trees, ["m"]), FEATURES))
-    base = trees.first().nodes[0].leaf_value
-    residuals = scored.quantity - base
+    history = [(scored.quantity - scored.quantity.mean()).to_numpy()] * 4
     candidates = [scored[c] >= v for c in "xz" for v in set(scored[c])]
-    candidates += [scored.kind == kind for kind in "abc"]
-
-    def quality(members):
-        return residuals[members].sum() ** 2 / (members.sum() + 1)
+    candidates = np.array(candidates + [scored.kind == kind for kind in "abc"])
 
     def fitted(members, depth):
-        right = max(candidates, key=lambda side: quality(members & side) + quality(members & ~side))
+        residuals = history[-1 - overlap * depth]
+
+        def quality(side):
+            return residuals[members & side].sum() ** 2 / ((members & side).sum() + 1)
+
         if not depth:
             return members * residuals[members].sum() / (members.sum() + 1)
+        right = max(candidates, key=lambda side: quality(side) + quality(~side))
         return fitted(members & right, depth - 1) + fitted(members & ~right, depth - 1)
 
-    np.testing.assert_allclose(scored.m, base + fitted(scored.x >= 0, 3), atol=1e-5)
+    for _ in range(params.n_estimators):
+        history.append(history[-1] - 0.05 * fitted(np.ones(len(scored), bool), 3))
+    np.testing.assert_allclose(scored.quantity - scored.m, history[-1], atol=1e-5)
     assert trees.first().feature_names == ["x", "z", "kind_a", "kind_b", "kind_c"]
 
 
@@ -61,20 +66,21 @@ def test_models_do_not_depend_on_tasks_checkpoints_or_lost_caches(spark, example
         return rows(pooled_trees.fit_pooled_trees(df, FEATURES, {"mean": None, "high": 0.9}, SMALL))
 
     def after_losing_the_cache(*arguments):
-        spark.catalog.clearCache()
-        return arrays.sum_over_partitions(*arguments)
-
-    in_one_task = fit(examples)
-    monkeypatch.setattr(pooled_trees, "sum_over_partitions", after_losing_the_cache)
-    monkeypatch.setattr(pooled_trees, "_MAX_ROWS_PER_TASK", 120)
-    monkeypatch.setattr(pooled_trees, "_TREES_PER_CHECKPOINT", 1)
-    monkeypatch.setattr(arrays, "FAN_IN", 2)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return total(*arguments)
+
+    in_one_task, total = fit(examples), boosting.TrainingRows.total
+    monkeypatch.setattr(boosting.TrainingRows, "total", after_losing_the_cache)
+    monkeypatch.setattr(pooled_trees, "_MAX_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "_STEPS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting, "_FAN_IN", 2)
     assert fit(examples.repartition(3)) == in_one_task
 
 
 def test_quantiles_are_learned_from_tied_rows_and_tolerate_inexact_inputs(spark, examples):
     tied = examples.withColumn("quantity", (examples.x >= 8).cast("double") * 100)
-    params = TreeParams(n_estimators=12, learning_rate=0.5, max_depth=1, colsample_bytree=1)
+    params = PooledTreeParams(n_estimators=12, learning_rate=0.5, max_depth=1, colsample_bytree=1)
     trees = pooled_trees.fit_pooled_trees(tied, FEATURES, QUANTILES, params)
     nudged = tied.withColumn("x", tied.x - 1e-6)
     scored = frame(score(nudged, load_forests(trees, list(QUANTILES)), FEATURES))
@@ -82,6 +88,25 @@ def test_quantiles_are_learned_from_tied_rows_and_tolerate_inexact_inputs(spark,
         np.testing.assert_allclose(scored[name], scored.quantity, atol=1)
 
 
+@pytest.mark.parametrize("max_bins, threshold", [(256, 2022.5), (2, 2019.5)])
+def test_close_values_can_be_split_if_there_are_enough_bins(spark, max_bins, threshold):
+    records = [(n, 2015 + n % 10, float(n % 10 >= 8)) for n in range(100)]
+    years = small_frame(spark, records, "id int, year int, quantity double")
+    features = FeatureSet(calendar=("year",), lags=())
+    stump = PooledTreeParams(1, max_depth=1, max_bins=max_bins)
+    trees = pooled_trees.fit_pooled_trees(years, features, {"m": None}, stump)
+    assert trees.where("tree_id = 2").first().nodes[0][:2] == ("year", threshold)
+
+
+def test_a_flag_is_found_among_twelve_thousand_levels(spark):
+    kind = F.when(F.col("id") < 12_000, F.col("id").cast("string")).otherwise("big").alias("kind")
+    many = spark.range(12_100).select("id", kind, F.lit(0).alias("x"), F.lit(0).alias("z"))
+    many = many.withColumn("quantity", (F.col("kind") == "big").cast("double"))
+    stump = PooledTreeParams(1, max_depth=1, colsample_bytree=1)
+    trees = pooled_trees.fit_pooled_trees(many, FEATURES, {"m": None}, stump)
+    assert trees.where("tree_id = 2").first().nodes[0].feature == "kind_big"
+
+
 def test_training_needs_rows(spark, examples):
     with pytest.raises(MissingInputError, match="no rows"):
         pooled_trees.fit_pooled_trees(examples.limit(0), FEATURES, {"m": None})
@@ -179,10 +204,20 @@ def test_quantile_models_cover_their_shares_and_are_reused(spark, data_dir, work
 def test_an_incomplete_set_of_state_models_is_trained_anew(spark, data_dir, workspace):
     store = Workspace(spark, f"{workspace}/states")
     store.write("models/q05", spark.range(1))
-    scenarios = [Scenario("MT", "BOVINOS"), Scenario("ZZ", "AVES")]
-    bands = training.scenario_intervals(
-        spark, data_dir, workspace, scenarios=scenarios, horizon=2, by_plant=False, params=SMALL
+    scenarios = [Scenario("MT", "BOVINOS", plant_id=-1), Scenario("ZZ", "AVES")]
+    params = PooledTreeParams(n_estimators=15, learning_rate=0.5, max_depth=3)
+    bands, again = (
+        training.state_scenario_intervals(
+            spark, folder, workspace, scenarios=scenarios, horizon=12, params=params
+        )
+        for folder in (data_dir, "gone")
     )
-    assert rows(bands, *STATE_KEYS, "step") == [("MT", "BOVINOS", 1), ("MT", "BOVINOS", 2)]
+    table = sql_frame(data_dir, "master_table").query("geo == 'MT' and category == 'BOVINOS'")
+    last_year = table.sort_values("period")[-12:]
+    end, result = next(last_year[-1:].itertuples()), frame(bands)
+    expected = [("MT", "BOVINOS", n, later(end.period, n), end.quantity) for n in range(1, 13)]
+    assert_same_rows(rows(bands.drop(*QUANTILES)), expected)
+    assert 0.5 <= result.q50.sum() / last_year.quantity.sum() <= 2
+    assert result.q05.mean() < result.q95.mean() and rows(again) == rows(bands)
     assert rows(store.load("reports/requests_without_data"), "geo") == [("ZZ",)]
     assert set(rows(store.load("interval_timeline"), "segment")) == {("train",), ("forecast",)}
