@@ -1,7 +1,7 @@
 """Hyperband search over network designs (Li et al. 2018).
 
 A *bracket* starts some random designs and, rung by rung, lets the better ones train on. All
-brackets advance through the epochs together, so each Spark pass serves every design still alive.
+brackets advance through the epochs together, so the designs still alive train side by side.
 """
 
 from __future__ import annotations
@@ -89,4 +89,6 @@ def search(
         for place, run in enumerate(ranked, 1):
             trials.append(Trial(rung, place, run.network.params, run.best_loss))
         alive[rung.bracket] = ranked[: sizes.get((rung.bracket, rung.number + 1), 0)]
+        for promoted in alive[rung.bracket]:
+            promoted.epochs_without_gain = 0
     return trials, min(all_runs, key=lambda run: run.best_loss)

@@ -22,7 +22,7 @@ from panelcast.operators.panel import check_horizon
 from panelcast.runtime import ship_package
 
 # Calendar features of a month index, as counted by functions.dates.month_index.
-_CALENDAR = {
+CALENDAR = {
     "year": lambda index: index // 12,
     "quarter": lambda index: index % 12 // 3 + 1,
     "month": lambda index: index % 12 + 1,
@@ -69,7 +69,7 @@ def recurse(
         recent[:, now] = lagged[:, now] = predict(
             {
                 **statics,
-                **{part: _CALENDAR[part](month) for part in features.calendar},
+                **{part: CALENDAR[part](month) for part in features.calendar},
                 **{f"lag_{k}": lagged[:, now - k] for k in features.lags},
                 **{f"mean_{k}": np.nanmean(past[:, -k:], axis=1) for k in features.means},
                 **{f"std_{k}": _deviation(past[:, -k:]) for k in features.deviations},

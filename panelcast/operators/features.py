@@ -73,12 +73,13 @@ def value_months_back(lag: int | Column) -> Column:
     return F.element_at("values", F.greatest(position, F.lit(1)).cast("int"))
 
 
-def _mean(values: Column) -> Column:
+def mean_of(values: Column) -> Column:
+    """The mean of an array."""
     return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.size(values)
 
 
 def _deviation(values: Column) -> Column:
-    squares = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + F.pow(x - _mean(values), 2))
+    squares = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + F.pow(x - mean_of(values), 2))
     deviation = F.sqrt(squares / (F.size(values) - 1))
     return F.when(F.array_min(values) < F.array_max(values), deviation).otherwise(0.0)
 
@@ -96,7 +97,7 @@ def next_step(features: FeatureSet) -> dict[str, Column]:
 
     columns = {
         **{f"lag_{lag}": lagged(lag) for lag in features.lags},
-        **{f"mean_{width}": _mean(last_values(width)) for width in features.means},
+        **{f"mean_{width}": mean_of(last_values(width)) for width in features.means},
         **{f"std_{width}": _deviation(last_values(width)) for width in features.deviations},
     }
     return {name: F.when(can_forecast(features), value) for name, value in columns.items()}

@@ -23,6 +23,7 @@ from panelcast.errors import PanelcastError, SizeLimitError
 from panelcast.sources import filesystem
 
 _MAX_BROADCAST_ROWS = 100_000
+_MAX_CONCURRENT_ACTIONS = 16
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -122,7 +123,7 @@ def spread_if_narrow(scan: DataFrame, *keys: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, under the caller's job group and pool."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -3,17 +3,17 @@
 import numpy as np
 import pytest
 
-from panelcast.config import NetParams, TreeParams
+from panelcast.config import NetParams, PooledTreeParams
 from panelcast.errors import MissingInputError
 from panelcast.livestock import PLANT_KEYS
 from panelcast.models import hyperband, sequence
 from panelcast.models.lstm import Network
 from panelcast.models.sequence import InputLayout, Trainer
 from panelcast.plans import networks
-from panelcast.plans.features import sequence_windows
+from panelcast.plans.features import SEQUENCE_COLUMNS, sequence_windows
 from panelcast.runtime import small_frame
 from panelcast.sources.workspace import Workspace
-from tests.support import assert_same_rows, frame, grouped, rows, sql_frame
+from tests.support import assert_same_rows, frame, grouped, later, rows, sql_frame, sql_rows
 
 LAYOUT = InputLayout(3, ("x",), {"kind": ["a", "b"]})
 TINY = NetParams(8, 0.1, 8, 0.1, 8, learning_rate=0.03)
@@ -47,7 +47,7 @@ def samples(spark):
 
 
 def test_averaged_shards_learn_and_do_not_depend_on_partitioning(samples, monkeypatch):
-    monkeypatch.setattr(sequence, "_SMALL_SHARD", 800)
+    monkeypatch.setattr(sequence, "LOCAL_STEPS", 15)
 
     def train(df, n_runs):
         with Trainer(df, ["id"], LAYOUT) as trainer:
@@ -60,6 +60,32 @@ def test_averaged_shards_learn_and_do_not_depend_on_partitioning(samples, monkey
     assert train(samples.repartition(5), 2).best_weights.tolist() == run.best_weights.tolist()
 
 
+@pytest.mark.parametrize("n_samples, turns", [(200, [1]), (1_800, [3, 3, 2])])
+def test_replicas_are_averaged_after_the_same_steps_at_any_size(
+    samples, monkeypatch, n_samples, turns
+):
+    take_turn, seen = Trainer._take_turn, []
+
+    def watched(trainer, run, shards):
+        seen.append((run.n_steps, len(shards), run.state[1:].any()))
+        take_turn(trainer, run, shards)
+
+    monkeypatch.setattr(sequence, "LOCAL_STEPS", 4)
+    monkeypatch.setattr(Trainer, "_take_turn", watched)
+    with Trainer(samples.where(f"id >= {1_800 - n_samples}"), ["id"], LAYOUT, 3) as trainer:
+        trainer.train([trainer.start(TINY)], 2)
+    assert seen == [(4 * turn, width, turn > 0) for turn, width in enumerate(turns * 2)]
+
+
+def test_adam_goes_on_where_it_stopped():
+    random = np.random.default_rng(0)
+    network = Network(NetParams(4, 0.0, 3, 0.0, 5), n_inputs=5)
+    start = network.initial_weights(random) * np.array([[1], [0], [0]])
+    batches = [[random.normal(size=shape) for shape in [(6, 2, 7), (3, 7), 7]] for _ in range(5)]
+    resumed = network.train(network.train(start, 0, batches[:2], random), 2, batches[2:], random)
+    np.testing.assert_array_equal(resumed, network.train(start, 0, batches, random))
+
+
 def test_training_stops_when_the_loss_no_longer_falls(samples):
     with Trainer(samples, ["id"], LAYOUT) as trainer:
         run = trainer.start(NetParams(2, 0, 2, 0, 2, learning_rate=0))
@@ -82,6 +108,29 @@ def test_the_standard_schedule_has_ninety_trials():
     }
 
 
+def test_all_ninety_trials_follow_the_schedule_and_train_on(samples, monkeypatch):
+    # At a rate of 0 no epoch brings a gain, so a run trains on only if promotion renews its patience.
+    sizes = dict.fromkeys(("lstm_1_units", "lstm_2_units", "dense_units"), (1, 2, 3, 4))
+    space = {**hyperband.SEARCH_SPACE, **sizes, "learning_rate": (0.0,)}
+    monkeypatch.setattr(hyperband, "SEARCH_SPACE", space)
+    monkeypatch.setattr(sequence, "PATIENCE", 1)
+    monkeypatch.setattr(sequence, "LOCAL_STEPS", 2)
+    with Trainer(samples.where("id BETWEEN 1700 AND 1850"), ["id"], LAYOUT) as trainer:
+        start, runs = trainer.start, []
+        monkeypatch.setattr(trainer, "start", lambda params: runs.append(start(params)) or runs[-1])
+        trials, best = hyperband.search(trainer, 30, 3)
+    assert len(trials) == 90 and best.best_loss == min(trial.val_loss for trial in trials)
+    rungs = {rung: [t for t in trials if t.rung == rung] for rung in hyperband.schedule(30, 3)}
+    ranking = {(r.bracket, r.number): [t.params for t in members] for r, members in rungs.items()}
+    for rung, members in rungs.items():
+        assert [trial.place for trial in members] == list(range(1, rung.n_designs + 1))
+        assert members == sorted(members, key=lambda trial: trial.val_loss)
+        earlier = ranking[rung.bracket, max(rung.number - 1, 0)]
+        assert {trial.params for trial in members} == set(earlier[: rung.n_designs])
+    for run in runs:
+        assert run.epoch == 1 + sum(trial.params == run.network.params for trial in trials)
+
+
 def test_the_search_promotes_the_best_and_stores_the_winner(spark, data_dir, workspace):
     trials = networks.sequence_model_search(spark, data_dir, workspace, max_epochs=4)
     rungs = grouped(rows(trials), 2)
@@ -113,8 +162,36 @@ def test_the_plant_network_beats_the_mean_and_reloads(spark, data_dir, workspace
     assert rows(again, *grain, "prediction") == rows(predictions, *grain, "prediction")
 
 
+def test_the_stored_network_forecasts_every_long_enough_series(spark, data_dir, workspace):
+    forecasts = networks.sequence_model_forecast(spark, data_dir, workspace)
+    panels = grouped(sql_rows(data_dir, "plant_panel"), 3)
+    expected = [
+        (*key, n, later(panel[-1][0], n), float(np.mean([row[2] for row in panel[-12:]])))
+        for key, panel in panels.items()
+        for n in range(1, 37)
+        if len(panel) >= 24
+    ]
+    assert_same_rows(rows(forecasts.drop("forecast")), expected)
+    means = frame(forecasts).query("step <= 12").groupby(list(PLANT_KEYS)).mean(numeric_only=True)
+    assert np.mean((means.forecast - means.recent_mean) ** 2) <= 0.49 * means.recent_mean.var(ddof=0)
+    shorter = networks.forecast_with_network(spark, workspace, horizon=2)
+    assert rows(shorter) == rows(forecasts.where("step <= 2"))
+
+    store = Workspace(spark, workspace)
+    n_short = store.load("reports/series_shorter_than_window").count()
+    assert n_short == len(panels) - len(expected) // 36
+    network, key = networks.load_network(store, networks.PLANT_NETWORK), expected[0][:3]
+    path = [(row[1], row[-1]) for row in grouped(rows(shorter), 3)[key]]
+    history = [(row[0], row[2]) for row in panels[key][-23:]] + path[:1]
+    raw = [(x, *panels[key][-1][3:], day.month, (day.month + 2) // 3) for day, x in history]
+    window = [list(map(network.scaling.scale, SEQUENCE_COLUMNS, row)) for row in raw]
+    schema = "geo string, category string, inputs array<array<double>>"
+    by_hand = network.predict(small_frame(spark, [(key[0], key[2], window)], schema))
+    assert by_hand.first().prediction == pytest.approx(path[1][1], rel=1e-5)
+
+
 def test_trees_and_network_are_compared_on_the_same_rows(spark, data_dir):
-    quick = TreeParams(n_estimators=20, max_depth=3)
+    quick = PooledTreeParams(n_estimators=20, max_depth=3)
     report = networks.pooled_holdout_report(spark, data_dir, tree_params=quick, epochs=4)
     network, trees = rows(report, "model_name", "n_pairs", "r2")
     assert (network[0], trees[0]) == ("sequence", "trees")
