@@ -3,9 +3,8 @@
     (1 - ar B)(1 - seasonal_ar B^12)(1 - B)(1 - B^12) y = (1 + ma B)(1 + seasonal_ma B^12) e
 
 Arrays have a row per series, padded on the left with NaN. Differences and errors before a series
-starts are taken as zero. The model need be neither stationary nor invertible. A moving-average
-coefficient and its reciprocal describe the same process, but only the one within [-1, 1] lets the
-errors be computed from the past, so that is the one searched for and reported.
+starts are taken as zero. No coefficient is bounded: the model need be neither stationary nor
+invertible. A step whose errors explode raises the loss, and is rejected like any other that does.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import numpy as np
 
 COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 SEASON = 12
-_MOVING_AVERAGES = [COEFFICIENTS.index("ma"), COEFFICIENTS.index("seasonal_ma")]
 _ITERATIONS = 40
 
 
@@ -71,9 +69,9 @@ def fit(values: np.ndarray) -> np.ndarray:
         ridge = damping * (np.trace(curvature, axis1=1, axis2=2) + 1e-12)
         curvature += ridge[:, None, None] * np.eye(len(COEFFICIENTS))
         proposal = coefficients + np.linalg.solve(curvature, slopes @ errors[:, :, None])[:, :, 0]
-        proposal[:, _MOVING_AVERAGES] = proposal[:, _MOVING_AVERAGES].clip(-1, 1)
-        new_errors, new_slopes = _errors(changes, proposal)
-        new_loss = (new_errors * new_errors).sum(axis=1)
+        with np.errstate(over="ignore", invalid="ignore"):
+            new_errors, new_slopes = _errors(changes, proposal)
+            new_loss = (new_errors * new_errors).sum(axis=1)
         better = new_loss < loss
         coefficients[better], loss[better] = proposal[better], new_loss[better]
         errors[better], slopes[better] = new_errors[better], new_slopes[better]

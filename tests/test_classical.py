@@ -33,6 +33,13 @@ def test_arima_recovers_known_coefficients_and_continues_the_process():
     np.testing.assert_allclose(arima.forecast(values[:, :-30], truth, 30), values[:, -30:], 1e-7)
 
 
+def test_moving_averages_are_not_held_within_the_unit_circle():
+    # Differencing pure noise leaves moving averages at -1, so estimates fall on both sides of it.
+    estimates = arima.fit(np.random.default_rng(0).normal(size=(300, 48)))[:, [1, 3]]
+    assert np.isfinite(estimates).all()
+    assert (np.abs(estimates) > 1).any() and not (np.abs(estimates) == 1).any()
+
+
 def test_the_trend_model_recovers_a_bend_and_a_season_across_gaps():
     months = np.arange(24_000.0, 24_132)
     line = 100 + 2 * (months - 24_000) - 3 * np.maximum(months - 24_060, 0)
