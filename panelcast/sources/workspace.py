@@ -64,9 +64,9 @@ class Workspace:
         """Store ``df`` as the Parquet table ``name``, in place of an earlier result."""
         _writer(df).partitionBy(*partition_by).parquet(self.path(name))
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
+    def save(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Store ``df`` as the Parquet table ``name`` and return the stored rows."""
-        self.write(name, df)
+        self.write(name, df, partition_by)
         return self.spark.read.schema(df.schema).parquet(self.require(name))
 
     def load(self, name: str) -> DataFrame:
@@ -91,8 +91,8 @@ class Workspace:
         return self.load_csv(name, df.schema)
 
     def save_json(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Store ``df`` as UTF-8 files with a JSON document per line."""
-        _writer(df).partitionBy(*partition_by).json(self.path(name))
+        """Store ``df`` as UTF-8 files that each hold one row as a JSON document."""
+        _writer(df).option("maxRecordsPerFile", 1).partitionBy(*partition_by).json(self.path(name))
 
     def warn(self, name: str, cases: DataFrame, what: str) -> int:
         """Store cases that a job passed over as ``reports/<name>`` and log how many there are."""
