@@ -40,19 +40,23 @@ FERTILIZER_HEADERS = {
 ACTIVE_STATUS = "ATIVO"
 PRESELECTED = {"geo": "MT", "category": "BOVINOS"}
 
+STATE_KEYS = ("geo", "category")
+PLANT_KEYS = ("geo", "plant_id", "category")
+
 SLAUGHTER = TaskConfig(
     name="abate_animais",
     table="slaughter_reports",
     dataset="slaughter",
     aliases=SLAUGHTER_HEADERS,
+    series_keys=PLANT_KEYS,
+    optional_keys=("plant_id",),
+    required_keys=("category",),
     keywords=SPECIES_KEYWORDS,
     hook=classify_and_normalize,
     id_columns=("report_id", "plant_id"),
 )
 
 FACT_COLUMNS = ("report_id", "period", "geo", "plant_id", "category", "quantity")
-STATE_KEYS = ("geo", "category")
-PLANT_KEYS = ("geo", "plant_id", "category")
 SITE_COUNTS = ("n_sites", "n_active_sites")
 INDICATOR_TABLES = ("economic_indicators", "commodity_prices")
 

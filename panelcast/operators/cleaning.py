@@ -12,8 +12,10 @@ from panelcast.functions.text import classify, normalize_key
 from panelcast.operators.columns import match_aliases, require_aliases, require_columns
 from panelcast.operators.rows import compute_once, drop_incomplete
 
-# A report is a fact only if these are valid; it may lack its place.
-REQUIRED_VALUES = ("period", "category", "quantity")
+
+def required_values(task: TaskConfig) -> tuple[str, ...]:
+    """The columns that must be valid for a report to be a fact."""
+    return "period", *task.required_keys, "quantity"
 
 
 def classify_and_normalize(reports: DataFrame, task: TaskConfig) -> DataFrame:
@@ -24,19 +26,22 @@ def classify_and_normalize(reports: DataFrame, task: TaskConfig) -> DataFrame:
 
 def type_columns(named: DataFrame, task: TaskConfig) -> DataFrame:
     """Run the task's hook and parse ``period`` and ``quantity``; invalid values become null."""
-    hooked = require_columns(task.hook(named, task), ("geo", *REQUIRED_VALUES), "The hook's result")
-    return hooked.withColumns(
-        {
-            "period": parse_period(F.col("period").cast("string"), task.date_format),
-            "quantity": parse_number(F.col("quantity").cast("string")),
-        }
-    )
+    keys = [key for key in task.series_keys if key not in (*task.id_columns, *task.optional_keys)]
+    hooked = task.hook(named, task) if task.hook else named
+    require_columns(hooked, ("period", *keys, "quantity"), task.table)
+    if dict(hooked.dtypes)["period"].startswith(("date", "timestamp")):
+        period = F.trunc("period", "month")
+    else:
+        period = parse_period(F.col("period").cast("string"), task.date_format)
+    quantity = parse_number(F.col("quantity").cast("string"))
+    return hooked.withColumns({"period": period, "quantity": quantity})
 
 
 def _name_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
     named = require_aliases(raw, task.aliases, task.table)
     present = {name.lower() for name in named.columns}
     ids = {name: F.col(name) if name in present else F.lit(None) for name in task.id_columns}
+    ids |= {name: F.lit(None) for name in task.optional_keys if name.lower() not in present}
     return named.withColumns({name: value.try_cast("bigint") for name, value in ids.items()})
 
 
@@ -48,8 +53,8 @@ def type_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
 def clean_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
     """The facts among raw reports, with the task's id columns. Repeats stay."""
     typed = type_reports(raw, task)
-    facts = typed.select(*task.id_columns, "period", "geo", "category", "quantity")
-    return drop_incomplete(facts, REQUIRED_VALUES)
+    facts = typed.select(*dict.fromkeys([*task.id_columns, "period", *task.series_keys, "quantity"]))
+    return drop_incomplete(facts, required_values(task))
 
 
 def reject_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
@@ -57,7 +62,7 @@ def reject_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
     headers = match_aliases(raw.columns, task.aliases)
     checked = [F.col(name).alias(headers[name]) for name in ("period", "label", "quantity")]
     named = _name_reports(raw, task).withColumn("report", F.struct(*task.id_columns[:1], *checked))
-    faults = {f"bad_{name}": F.col(name).isNull() for name in REQUIRED_VALUES}
+    faults = {f"bad_{name}": F.col(name).isNull() for name in required_values(task)}
     flagged = type_columns(named, task).withColumns(faults).select("report", *faults)
     rejected = compute_once(flagged, list(faults)).where(F.greatest(*faults))
     return rejected.select("report.*", *faults)

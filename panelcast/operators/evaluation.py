@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import QUANTILES
 from panelcast.functions import metrics
 
 BASIC_ERRORS = ("mae", "rmse", "mape")
+# Names of the error measures in an evaluation report.
+_REPORTED_ERRORS = {"mae": "MAE", "rmse": "RMSE", "mape": "MAPE (%)"}
+
+
+def evaluation_entry() -> Column:
+    """The entry of a series in an evaluation report."""
+    return F.struct(*(F.round(name, 4).alias(title) for name, title in _REPORTED_ERRORS.items()))
 
 
 def pair_with_actuals(forecasts: DataFrame, panel: DataFrame, keys: Sequence[str]) -> DataFrame:

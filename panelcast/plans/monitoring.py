@@ -21,9 +21,6 @@ from panelcast.runtime import beside_hot_keys
 from panelcast.sources.reports import write_report
 from panelcast.sources.workspace import Workspace
 
-# Names of the error measures in an evaluation report.
-REPORTED_ERRORS = {"mae": "MAE", "rmse": "RMSE", "mape": "MAPE (%)"}
-
 
 def _actuals(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
     """The panel from the first forecast month on. Earlier years are dropped before any shuffle."""
@@ -43,8 +40,8 @@ def forecast_errors(spark: SparkSession, data_dir: str, workspace: str | None =
     pairs = _current_pairs(spark, data_dir, workspace)
     errors = evaluation.summarize_errors(pairs, ["model_name", *PLANT_KEYS], (*BASIC_ERRORS, "r2"))
     errors = store.save("forecast_errors", errors)
-    entry = F.struct(*(F.round(name, 4).alias(title) for name, title in REPORTED_ERRORS.items()))
     keyed = errors.withColumn("series_key", series_key(*PLANT_KEYS))
+    entry = evaluation.evaluation_entry()
     write_report(store, "reports/evaluation", keyed, SLAUGHTER.name, entry, per=("model_name",))
     return errors
 
