@@ -14,7 +14,7 @@ class MissingColumnsError(PanelcastError):
 
 
 class BadRecordError(PanelcastError):
-    """A strict load met a CSV record with more fields than its header."""
+    """A load met a broken CSV file, or in strict mode a record with too many fields."""
 
 
 class SizeLimitError(PanelcastError):

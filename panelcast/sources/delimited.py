@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import re
+from functools import reduce
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from panelcast.errors import MissingInputError
+from panelcast.errors import BadRecordError, MissingInputError
+from panelcast.runtime import collect_bounded
 from panelcast.sources import filesystem
+from panelcast.sources.dialects import dialect_of, list_files
 
 # Field values that mean "no value", as spreadsheets and pandas write them.
 NULL_TOKENS = (
@@ -37,6 +43,9 @@ NULL_TOKENS = (
 
 OVERLONG = "_overlong"
 
+# Spark plans a scan from the names of all its files, so there is a limit to their number anyway.
+_MAX_FILES = 2_000_000
+
 
 def field_pattern(delimiter: str) -> str:
     """Matches one field: an optional quoted part, then anything up to a delimiter or line end.
@@ -58,18 +67,19 @@ def scan_csv(
     delimiter: str = ";",
     encoding: str = "ISO-8859-1",
     on_overlong: Literal["skip", "flag", "fail"] = "skip",
-    quoted_line_breaks: bool = False,
 ) -> DataFrame:
-    """Read plain or gzip CSV files that share a header into text columns.
+    """Read a plain or gzip CSV file, or a folder of them, into text columns.
+
+    Files are first streamed once, and then scanned in groups that share a header. The groups are
+    appended by trimmed column name; a column that a file lacks is null there. Plain files are read
+    in splits unless they prove to have quoted line breaks. A broken archive or a quote that is
+    never closed fails the read.
 
     Short records are padded with nulls. Records with too many fields are skipped, marked in an
-    ``_overlong`` column, or fail the job. Files with ``quoted_line_breaks`` cannot be split, so
-    each is then streamed by one task.
+    ``_overlong`` column, or fail the job.
     """
     if on_overlong not in ("skip", "flag", "fail"):
         raise ValueError(f"on_overlong must be 'skip', 'flag' or 'fail', not {on_overlong!r}")
-    if not filesystem.exists(spark, path):
-        raise MissingInputError(f"CSV input {path} does not exist")
     options = {
         "header": True,
         "sep": delimiter,
@@ -77,14 +87,43 @@ def scan_csv(
         "escape": '"',
         "columnNameOfCorruptRecord": "_malformed",
         "columnPruning": False,
-        "multiLine": quoted_line_breaks,
     }
-    header = spark.read.options(**options).csv(path).columns
+    described = list_files(spark, path).withColumn("dialect", dialect_of(spark, "path", delimiter))
+    traits = described.select("path", "dialect.*").where(F.col("status") != "empty").drop("pieces")
+    groups: dict[tuple[bytes, bool], list[str]] = {}
+    for file in collect_bounded(traits, _MAX_FILES, path).sort_by("path").to_pylist():
+        if file["status"] != "ok" or file["has_open_quote"]:
+            raise BadRecordError(f"{file['path']} is a broken archive or has an unclosed quote")
+        kind = file["header_line"], file["has_quoted_breaks"]
+        groups.setdefault(kind, []).append(filesystem.without_globs(unquote(file["path"])))
+    if not groups:
+        raise MissingInputError(f"CSV input {path} has no header")
+    scans = (
+        _scan_group(spark, paths, header_line, {**options, "multiLine": has_breaks}, on_overlong)
+        for (header_line, has_breaks), paths in groups.items()
+    )
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+
+
+def _column_names(header_line: str, delimiter: str) -> list[str]:
+    """The trimmed names of a header; an empty or repeated one gets its position appended."""
+    names: list[str] = []
+    for name in map(str.strip, next(csv.reader(io.StringIO(header_line, ""), delimiter=delimiter))):
+        is_taken = name.lower() in ("", *map(str.lower, names))
+        names.append(f"{name}_{len(names) + 1}" if is_taken else name)
+    return names
+
+
+def _scan_group(
+    spark: SparkSession, paths: list[str], header_line: bytes, options: dict, on_overlong: str
+) -> DataFrame:
+    delimiter = options["sep"]
+    header = _column_names(header_line.decode(options["encoding"]), delimiter)
     # Spark keeps the text of every record of the wrong length in a last column. Dropping all of
     # those would lose the short records too, so their fields are counted.
     schema = StructType([StructField(name, StringType()) for name in (*header, "_malformed")])
     slots = [f"_{i}" for i in range(len(header))]
-    records = spark.read.options(**options).schema(schema).csv(path).toDF(*slots, "_malformed")
+    records = spark.read.options(**options).schema(schema).csv(paths).toDF(*slots, "_malformed")
     columns = [null_if_token(records[i]).alias(name) for i, name in enumerate(header)]
     surplus = rf"\A(?:{field_pattern(delimiter)}{re.escape(delimiter)}){{{len(header)}}}"
     # Spark refuses to scan that column alone, as a count would; this term adds a field to it.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -18,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which must exist, is a folder."""
+    system, hadoop_path = _locate(spark, path)
+    return system.getFileStatus(hadoop_path).isDirectory()
+
+
 def completed_at(spark: SparkSession, folder: str) -> int | None:
     """When a Spark write to ``folder`` ran to its end, in epoch milliseconds; None if none did."""
     system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
@@ -37,6 +45,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(hadoop_path).toString()
 
 
+def without_globs(path: str) -> str:
+    """Escape the characters of ``path`` that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; fails if it exists."""
     system, hadoop_path = _locate(spark, path)

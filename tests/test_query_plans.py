@@ -88,7 +88,7 @@ def test_years_without_forecasts_are_dropped_before_they_are_totalled(plan_of):
 
 def test_the_dataset_filter_reaches_the_scan_and_files_are_unpacked_once(plan_of):
     plan = plan_of("union_file_batches")
-    assert "EqualTo(dataset,fertilizer)" in plan and plan.count("_gunzip(") == 1
+    assert "EqualTo(dataset,fertilizer)" in plan and plan.count("find_dialects(") == 1
 
 
 @pytest.mark.parametrize("max_rows, is_broadcast", [(10, True), (9, False)])

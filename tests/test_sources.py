@@ -10,14 +10,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from panelcast.errors import MissingInputError, PanelcastError
+from panelcast.errors import BadRecordError, MissingInputError, PanelcastError
 from panelcast.runtime import shared_root, small_frame
 from panelcast.sources.delimited import OVERLONG, scan_csv
 from panelcast.sources.merged import MergedTable
 from panelcast.sources.reports import read_report, write_report
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, configured, rows
 
 # Made up for the test: a full record, two that are too long, a short one and a quoted one.
 DIRTY_CSV = 'MÊS;NR.UF;QTD\n1;é;NA\n2;b;c;d\n3;b;c;\n4\n\n5;"x;""y""";\n'.encode("latin-1")
@@ -47,6 +47,29 @@ def test_long_records_can_be_flagged_or_fail(spark, tmp_path):
         scan_csv(spark, str(path), on_overlong="fail").count()
 
 
+def test_a_folder_is_read_by_column_name_with_quoted_line_breaks(spark, tmp_path):
+    folder = tmp_path / "t.csv"
+    folder.mkdir()
+    (folder / "a [1].csv").write_bytes(b'UF;OBS;QTD\r\nMT;"two\nlines; ""x""";5\r\nPR;6" wide;7\r\n')
+    (folder / "b.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfQTD; UF ;NEW\n10;GO;y\n"))
+    (folder / "c.csv").write_bytes(b"")
+    assert_same_rows(
+        rows(read_table(spark, str(tmp_path), "t"), "UF", "OBS", "QTD", "NEW"),
+        [("MT", 'two\nlines; "x"', "5", None), ("PR", '6" wide', "7", None), ("GO", None, "10", "y")],
+    )
+    (folder / "d.csv").write_bytes(b'UF;OBS\nMT;"never closed\nPR;lost\n')
+    with pytest.raises(BadRecordError, match="d.csv"):
+        read_table(spark, str(tmp_path), "t")
+
+
+def test_a_large_plain_file_is_read_in_splits(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("N;X\n" + "".join(f'{n};"a;b"\n' for n in range(5_000)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        table = read_table(spark, str(tmp_path), "t")
+        read = rows(table.select(F.col("N").cast("int"), F.spark_partition_id()))
+    assert [n for n, _ in read] == list(range(5_000)) and len({task for _, task in read}) > 3
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nothing"):
         read_table(spark, str(tmp_path), "nothing")
@@ -81,15 +104,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("per_document, n_documents", [(100, 1), (10, 4)])
-def test_reports_are_nested_json_in_bounded_documents(spark, store, per_document, n_documents):
-    scores = [(f"SUÍNOS_{i}", i / 4) for i in range(40)]
+@pytest.mark.parametrize("n_series, n_documents", [(0, 1), (1, 1), (5_001, 2), (50_000, 10)])
+def test_every_part_of_a_report_is_one_bounded_document(spark, store, n_series, n_documents):
+    scores = [(f"SUÍNOS_{i}", i / 4) for i in range(n_series)]
     df = small_frame(spark, scores, "series_key string, score double")
-    write_report(store, "r", df, "task", F.struct("score"), series_per_document=per_document)
-    parts = Path(store.path("r")).glob("part-*")
-    lines = [line for part in parts for line in part.read_text("utf-8").splitlines()]
-    assert len(lines) == n_documents and "SUÍNOS" in lines[0]
-    entries = {key: entry for line in lines for key, entry in json.loads(line)["task"].items()}
+    write_report(store, "r", df, "task", F.struct("score"))
+    texts = [part.read_text("utf-8") for part in Path(store.path("r")).glob("part-*")]
+    assert len(texts) == n_documents and "\\u" not in texts[0]
+    entries = {key: entry for text in texts for key, entry in json.loads(text)["task"].items()}
     assert entries == {key: {"score": score} for key, score in scores}
     read_back = read_report(store, "r", "struct<score: double>")
     assert_same_rows(rows(read_back), [("task", *score) for score in scores])
@@ -109,7 +131,7 @@ def test_loads_apply_once_across_restarts_and_snapshots(spark, store):
     assert outcomes == [True, False, True, True, False]
     assert _sums(store).applied == ["x", "y", "z"]
     assert rows(_sums(store).read()) == [("a", 6), ("b", 15)]
-    assert rows(store.load("sums/snapshots/00000002")) == [("a", 4), ("b", 10)]
+    assert rows(store.load("sums/snapshots/00000002"), "key", "n") == [("a", 4), ("b", 10)]
 
 
 def test_a_load_that_fails_leaves_no_trace(spark, store):
