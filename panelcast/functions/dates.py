@@ -47,6 +47,11 @@ def year_start(year: Column) -> Column:
     return F.make_date(year, F.lit(1), F.lit(1))
 
 
+def quarter_number(moment: str | Column) -> Column:
+    """A calendar quarter as a number such as 20243."""
+    return F.year(moment) * 10 + F.quarter(moment)
+
+
 def month_index(period: str | Column) -> Column:
     """Months since January of year 0, so that consecutive months are consecutive integers."""
     return F.year(period) * 12 + F.month(period) - 1

@@ -1,70 +1,48 @@
 """Jobs that keep stored tables current by merging in loads instead of rebuilding them.
 
-Run again on the same workspace, a job takes up only what has arrived since, so it can simply be
-restarted after a stop. With ``compact`` it ends by writing the table as one plain Parquet snapshot;
-frequent runs can leave that to the table, which compacts itself when loads pile up.
+New rows arrive as new Parquet files of the input table. Run again on the same workspace, a job
+reads only the files that it has not applied yet, whatever times their rows carry, so it can simply
+be restarted after a stop. A run writes only its own loads. The table folds them into the partitions
+that they touch when they pile up, or at once with ``compact``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job
+from panelcast.functions.dates import quarter_number
 from panelcast.functions.numbers import total
 from panelcast.livestock import PLANT_KEYS, SLAUGHTER
 from panelcast.operators.cleaning import type_reports
 from panelcast.operators.panel import monthly_totals
 from panelcast.operators.rows import keep_greatest
 from panelcast.operators.splits import parse_cutoff
-from panelcast.plans.inputs import latest_forecasts, read_issued_forecasts
-from panelcast.runtime import collect_bounded, small_frame
+from panelcast.plans.inputs import as_issued_forecasts, latest_forecasts
+from panelcast.sources.arrivals import Arrivals
 from panelcast.sources.merged import MergedTable
-from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
 
 PANEL_SCHEMA = (
     "geo string, plant_id bigint, category string, period date, quantity double, n_reports bigint,"
-    " initial_quantity double, n_deliveries int"
+    " initial_quantity double, deliveries array<int>"
 )
 
 # The columns that make a version of a report, in the order in which they break ties.
 _REPORT_CONTENT = ("mes_ano", "uf_procedencia", "plant_id", "categoria", "qtd")
 _FIRST_DELIVERY = 0
-_MAX_DELIVERIES = 40_000
-_LOAD_SCHEMA = "delivery int, _after bigint, _until bigint, load_id string"
 
 
-def new_deliveries(
-    rows: DataFrame, arrival: str, first_load_before: str, table: MergedTable
-) -> tuple[list[str], DataFrame]:
-    """Cut the rows that ``table`` has not seen into loads, and give the loads' ids in order.
+def _delivery(arrival: str, first_load_before: str) -> Column:
+    """0 for rows that arrived before ``first_load_before``, and else their calendar quarter."""
+    is_later = F.to_date(arrival) >= F.lit(parse_cutoff(first_load_before))
+    return F.when(is_later, quarter_number(arrival)).otherwise(_FIRST_DELIVERY)
 
-    Rows get ``load_id`` and ``delivery``: 0 before ``first_load_before``, then a number such as
-    20243 for each calendar quarter. A load id is the delivery and its last arrival time, so if a
-    quarter was still open when it was applied, its remaining rows become a further load.
-    """
-    quarter = F.year(arrival) * 10 + F.quarter(arrival)
-    is_first = F.to_date(arrival) < F.lit(parse_cutoff(first_load_before))
-    epoch = F.lit("0001-01-01").cast(rows.schema[arrival].dataType)
-    dated = rows.withColumns(
-        {
-            "delivery": F.when(is_first, _FIRST_DELIVERY).otherwise(quarter),
-            "_arrival": F.timestamp_diff("MICROSECOND", epoch, arrival),
-        }
-    )
-    ends = dated.groupBy("delivery").agg(F.max("_arrival").alias("until"))
-    deliveries = collect_bounded(ends, _MAX_DELIVERIES, "The list of deliveries")
-    applied_until = dict(map(int, load_id.split("_")) for load_id in table.applied)
-    loads = [
-        (delivery, after, until, f"{delivery}_{until}")
-        for delivery, until in sorted(zip(*deliveries.to_pydict().values()))
-        if until > (after := applied_until.get(delivery, -1))
-    ]
-    due = small_frame(rows.sparkSession, loads, _LOAD_SCHEMA)
-    is_due = (F.col("_arrival") > F.col("_after")) & (F.col("_arrival") <= F.col("_until"))
-    pending = dated.join(F.broadcast(due), "delivery").where(is_due)
-    return [load[-1] for load in loads], pending.select(*rows.columns, "delivery", "load_id")
+
+def _as_loads(rows: DataFrame, batch: str, delivery: Column) -> DataFrame:
+    """A batch of files makes one load for each delivery that it has rows of."""
+    return rows.withColumn("load_id", F.format_string(f"{batch}_%05d", delivery))
 
 
 def fold_panel(parts: DataFrame) -> DataFrame:
@@ -73,7 +51,7 @@ def fold_panel(parts: DataFrame) -> DataFrame:
         total(F.col("quantity")).alias("quantity"),
         F.sum("n_reports").alias("n_reports"),
         F.sum("initial_quantity").alias("initial_quantity"),
-        F.sum("n_deliveries").cast("int").alias("n_deliveries"),
+        F.array_distinct(F.flatten(F.collect_list("deliveries"))).alias("deliveries"),
     )
 
 
@@ -84,26 +62,28 @@ def incremental_panel_refresh(
     workspace: str | None = None,
     *,
     first_load_before: str = "2024-01-01",
-    compact: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Refresh the stored plant panel from quarterly deliveries of reports.
 
     A late report adds to its own month, however old. ``initial_quantity`` is a month's total after
-    the first load, and ``n_deliveries`` counts the later loads that touched it.
+    the first load, and ``n_deliveries`` counts the later quarters that brought reports for it.
+    Repeated reports count each time, so a file that has changed since it was applied is refused.
     """
-    panel = MergedTable(Workspace(spark, workspace), "refreshed_panel", PANEL_SCHEMA, fold_panel)
-    raw = read_table(spark, data_dir, SLAUGHTER.table)
-    load_ids, reports = new_deliveries(raw, "received_at", first_load_before, panel)
-    totals = monthly_totals(type_reports(reports, SLAUGHTER), ["load_id", "delivery", *PLANT_KEYS])
-    is_first = F.col("delivery") == _FIRST_DELIVERY
+    store, delivery = Workspace(spark, workspace), _delivery("received_at", first_load_before)
+    arrivals = Arrivals(store, "refreshed_panel", data_dir, SLAUGHTER.table, reread_changed=False)
+    panel = MergedTable(store, "refreshed_panel", PANEL_SCHEMA, fold_panel, part=F.year("period"))
     provenance = {
-        "initial_quantity": F.when(is_first, F.col("quantity")),
-        "n_deliveries": (~is_first).cast("int"),
+        "initial_quantity": F.when(F.col("delivery") == _FIRST_DELIVERY, F.col("quantity")),
+        "deliveries": F.array_remove(F.array("delivery"), _FIRST_DELIVERY),
     }
-    panel.upsert_each(load_ids, totals.withColumns(provenance).drop("delivery"))
+    for batch, raw in arrivals:
+        reports = type_reports(raw, SLAUGHTER).withColumn("delivery", delivery)
+        totals = monthly_totals(reports, ["delivery", *PLANT_KEYS]).withColumns(provenance)
+        panel.upsert_each(_as_loads(totals, batch, F.col("delivery")).drop("delivery"))
     if compact:
         panel.compact()
-    return panel.read()
+    return panel.read().withColumn("n_deliveries", F.size("deliveries")).drop("deliveries")
 
 
 def fold_versions(reports: DataFrame) -> DataFrame:
@@ -123,21 +103,23 @@ def upsert_report_corrections(
     workspace: str | None = None,
     *,
     first_load_before: str = "2024-01-01",
-    compact: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep the latest version of every report as quarterly loads bring copies and corrections.
 
     Loads go into a table with a row per version, which tells a late copy from a new version
-    without a per-report list that could grow without bound. The snapshot is ``latest_reports``.
+    without a per-report list that could grow without bound.
     """
-    raw = read_table(spark, data_dir, SLAUGHTER.table)
-    reports = raw.select("report_id", *_REPORT_CONTENT, "received_at")
-    store = Workspace(spark, workspace)
-    versions = MergedTable(store, "report_versions", reports.schema, fold_versions)
-    load_ids, arrivals = new_deliveries(reports, "received_at", first_load_before, versions)
-    versions.upsert_each(load_ids, arrivals.drop("delivery"))
-    latest = latest_versions(versions.read())
-    return store.save("latest_reports", latest) if compact else latest
+    store, delivery = Workspace(spark, workspace), _delivery("received_at", first_load_before)
+    arrivals = Arrivals(store, "report_versions", data_dir, SLAUGHTER.table, reread_changed=True)
+    columns = ["report_id", *_REPORT_CONTENT, "received_at"]
+    schema, year = arrivals.source.select(columns).schema, F.year("received_at")
+    versions = MergedTable(store, "report_versions", schema, fold_versions, part=year)
+    for batch, raw in arrivals:
+        versions.upsert_each(_as_loads(raw.select(columns), batch, delivery))
+    if compact:
+        versions.compact()
+    return latest_versions(versions.read())
 
 
 @job
@@ -147,17 +129,18 @@ def current_forecasts(
     workspace: str | None = None,
     *,
     first_load_before: str = "2024-01-01",
-    compact: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep the forecast in force for each model, series and month, as runs are issued.
 
     A newer run replaces an older one month by month, in whatever order they are loaded.
     """
-    issued = read_issued_forecasts(spark, data_dir)
-    store = Workspace(spark, workspace)
-    current = MergedTable(store, "current_forecasts", issued.schema, latest_forecasts)
-    load_ids, runs = new_deliveries(issued, "issued_at", first_load_before, current)
-    current.upsert_each(load_ids, runs.drop("delivery"))
+    store, delivery = Workspace(spark, workspace), _delivery("issued_at", first_load_before)
+    arrivals = Arrivals(store, "current_forecasts", data_dir, "issued_forecasts", reread_changed=True)
+    schema, year = as_issued_forecasts(arrivals.source).schema, F.year("period")
+    current = MergedTable(store, "current_forecasts", schema, latest_forecasts, part=year)
+    for batch, raw in arrivals:
+        current.upsert_each(_as_loads(as_issued_forecasts(raw), batch, delivery))
     if compact:
         current.compact()
     return current.read().drop("issued_at")

@@ -54,27 +54,28 @@ def read_requests(
     return as_requests(read_table(spark, data_dir, "forecast_requests"))
 
 
-def read_issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every published forecast that is finite; a bound that is not finite becomes null."""
-    return (
-        read_table(spark, data_dir, "issued_forecasts")
-        .where(is_finite(F.col("q50")))
-        .select(
-            "model_name",
-            F.col("uf").alias("geo"),
-            "plant_id",
-            F.col("especie").alias("category"),
-            F.col("target_month").alias("period"),
-            "run_id",
-            months_apart("origin_month", "target_month").alias("step"),
-            finite(F.col("q05")).alias("q05"),
-            "q50",
-            finite(F.col("q95")).alias("q95"),
-            "issued_at",
-        )
+def as_issued_forecasts(raw: DataFrame) -> DataFrame:
+    """The finite forecasts among rows of the archive; a bound that is not finite becomes null."""
+    return raw.where(is_finite(F.col("q50"))).select(
+        "model_name",
+        F.col("uf").alias("geo"),
+        "plant_id",
+        F.col("especie").alias("category"),
+        F.col("target_month").alias("period"),
+        "run_id",
+        months_apart("origin_month", "target_month").alias("step"),
+        finite(F.col("q05")).alias("q05"),
+        "q50",
+        finite(F.col("q95")).alias("q95"),
+        "issued_at",
     )
 
 
+def read_issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published forecast that is finite."""
+    return as_issued_forecasts(read_table(spark, data_dir, "issued_forecasts"))
+
+
 def latest_forecasts(issued: DataFrame) -> DataFrame:
     """The newest run's forecast for each model, series and month."""
     return keep_greatest(issued, ["model_name", *PLANT_KEYS, "period"], ["issued_at", "run_id"])

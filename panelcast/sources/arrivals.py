@@ -1,0 +1,78 @@
+"""The files of an input table that a job has not taken up yet."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.errors import MissingInputError, PanelcastError
+from panelcast.runtime import small_frame
+from panelcast.sources import filesystem
+from panelcast.sources.workspace import Workspace
+
+FILES_PER_BATCH = 50_000
+
+_FILE_SCHEMA = "path string, length bigint, modified bigint"
+
+
+class Arrivals:
+    """Iterates over batches of new Parquet files, as pairs of a batch id and the batch's rows.
+
+    A batch's files are recorded before it is handed out, and it is marked done when the next one is
+    asked for. After a stop it therefore comes again with the same id and the same rows. A file is
+    known by its path, size and time of change, and may be archived once its batch is done.
+
+    Args:
+        reread_changed: Whether a file that was rewritten is new again. Otherwise it is an error,
+            which suits jobs that would count its old rows twice.
+    """
+
+    def __init__(
+        self, workspace: Workspace, name: str, data_dir: str, table: str, *, reread_changed: bool
+    ):
+        self._spark, self._reread_changed = workspace.spark, reread_changed
+        self._ledger = Workspace(self._spark, workspace.path(f"{name}/arrivals"))
+        self._path = f"{data_dir}/{table}.parquet"
+        if not filesystem.exists(self._spark, self._path):
+            raise MissingInputError(f"Parquet table {table} is missing from {data_dir}")
+        self.source = self._spark.read.parquet(self._path)
+
+    def __iter__(self) -> Iterator[tuple[str, DataFrame]]:
+        done = filesystem.children(self._spark, self._ledger.path("done"))
+        may_be_more = True
+        while may_be_more:
+            batch = f"{len(done) + 1:08d}"
+            is_resumed = self._ledger.has(f"files/{batch}")
+            paths = self._recorded_paths(batch) if is_resumed else self._record_new(batch, done)
+            if not paths:
+                return
+            reader = self._spark.read.schema(self.source.schema)
+            if filesystem.is_folder(self._spark, self._path):
+                reader = reader.option("basePath", self._path)
+            yield batch, reader.parquet(*map(filesystem.without_globs, paths))
+            filesystem.write_bytes(self._spark, self._ledger.path(f"done/{batch}"), b"")
+            done.append(batch)
+            may_be_more = is_resumed or len(paths) == FILES_PER_BATCH
+
+    def _recorded_paths(self, batch: str) -> list[str]:
+        return self._ledger.load(f"files/{batch}").toArrow()["path"].to_pylist()
+
+    def _record_new(self, batch: str, done: list[str]) -> list[str]:
+        listing = self._spark.read.format("binaryFile").load(self._path)
+        files = listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+        if done:
+            known = self._spark.read.schema(_FILE_SCHEMA).parquet(
+                *(self._ledger.path(f"files/{each}") for each in done)
+            )
+            files = files.join(known, files.columns, "left_anti")
+            if not self._reread_changed and (changed := files.join(known, "path", "semi").first()):
+                raise PanelcastError(
+                    f"{changed.path} has changed since it was applied; deliver new rows as new"
+                    " files, or start from a new workspace"
+                )
+        new = files.orderBy("modified", "path").take(FILES_PER_BATCH)
+        if new:
+            self._ledger.write(f"files/{batch}", small_frame(self._spark, new, _FILE_SCHEMA))
+        return [file.path for file in new]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,14 +18,16 @@ class MergedTable:
 
     A load writes only its own rows, so its cost does not grow with the table. It takes effect when
     its entry in ``applied/`` is created: a repeated load is skipped, and one that stopped halfway
-    is invisible and can be run again. Readers fold the newest snapshot with the loads after it.
-    One process writes to a table at a time, and load ids consist of letters, digits and ``_``.
+    is invisible and can be run again. Readers fold each partition's newest snapshot with the later
+    loads. One process writes at a time, and load ids consist of letters, digits and ``_``.
 
     Args:
         fold: Reduces rows of ``schema`` to one per key. It must give the same result when applied
             to its own output and further rows, as a sum or a maximum does. Without it, loads are
             simply appended.
         max_pending: How many loads may pile up before they are folded into a new snapshot.
+        part: An integer that follows from a row's key and has a bounded number of values. Reads can
+            skip such partitions, and a snapshot holds only those that have changed.
     """
 
     def __init__(
@@ -35,17 +37,19 @@ class MergedTable:
         schema: str | StructType,
         fold: Callable[[DataFrame], DataFrame] | None,
         max_pending: int = 32,
+        part: Column | None = None,
     ):
         self._spark = workspace.spark
         self._store = Workspace(self._spark, workspace.path(name))
         self._schema = schema
         self._fold = fold
         self._max_pending = max_pending
+        self._part = part
         # An entry is named <position>-<folder that holds the rows>-<load id>.
         entries = filesystem.children(self._spark, self._store.path("applied"))
         self._folders = {load_id: folder for _, folder, load_id in (e.split("-") for e in entries)}
-        snapshots = reversed(filesystem.children(self._spark, self._store.path("snapshots")))
-        self._n_folded = next((int(n) for n in snapshots if self._store.has(f"snapshots/{n}")), 0)
+        snapshots = filesystem.children(self._spark, self._store.path("snapshots"))
+        self._snapshots = [int(n) for n in snapshots if self._store.has(f"snapshots/{n}")]
 
     @property
     def applied(self) -> list[str]:
@@ -57,44 +61,66 @@ class MergedTable:
         if not self._is_new(load_id):
             return False
         folder = self._next_position()
-        self._store.write(f"loads/{folder}/load_id={load_id}", rows)
+        self._write(f"loads/{folder}/load_id={load_id}", rows)
         self._commit(load_id, folder)
         return True
 
-    def upsert_each(self, load_ids: Sequence[str], rows: DataFrame) -> None:
-        """Apply loads one after another, from rows that name theirs in a ``load_id`` column.
+    def upsert_each(self, rows: DataFrame) -> None:
+        """Apply in order the new loads among rows that name theirs in a ``load_id`` column.
 
         Catching up on many loads reads the source once, not once per load.
         """
-        new_ids = list(filter(self._is_new, load_ids))
-        if not new_ids:
-            return
         folder = self._next_position()
-        new_rows = rows.where(F.col("load_id").isin(new_ids))
-        self._store.write(f"loads/{folder}", new_rows, partition_by=("load_id",))
-        for load_id in new_ids:
+        self._write(f"loads/{folder}", rows.where(~F.col("load_id").isin(self.applied)), "load_id")
+        for load_id in filter(self._is_new, self._partitions(f"loads/{folder}")):
             self._commit(load_id, folder)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or those that agree with a row of ``matching`` on its columns.
+    def read(
+        self, parts: Collection[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or those in ``parts`` that agree with a row of ``matching``.
 
-        Those must be key columns; they are matched first, so that only the wanted rows are folded.
+        Its columns must be keys; they are matched first, so that only the wanted rows are folded.
         """
-        pending = [self._load_folder(load_id) for load_id in self.applied[self._n_folded :]]
-        rows = self._scan([f"snapshots/{self._n_folded:08d}", *pending])
+        newest = {}
+        for number in self._snapshots:
+            newest |= self._partitions(f"snapshots/{number:08d}")
+        layers = [newest, *(self._partitions(self._load_folder(each)) for each in self._pending())]
+        wanted = [path for x in layers for part, path in x.items() if parts is None or part in parts]
+        rows = self._scan(wanted)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return self._fold(rows) if pending and self._fold else rows
+        return self._fold(rows) if self._pending() and self._fold else rows
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one applied load brought."""
-        return self._scan([self._load_folder(load_id)])
+        return self._scan(self._partitions(self._load_folder(load_id)).values())
+
+    def parts_of(self, *load_ids: str) -> set[str]:
+        """The partitions that some applied loads brought rows for."""
+        return {part for each in load_ids for part in self._partitions(self._load_folder(each))}
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, a plain Parquet table that any tool can read."""
-        if len(self._folders) > self._n_folded:
-            self._store.write(f"snapshots/{len(self._folders):08d}", self.read())
-            self._n_folded = len(self._folders)
+        """Fold the pending loads into a snapshot of the partitions that they touch."""
+        if pending := self._pending():
+            self._write(f"snapshots/{len(self._folders):08d}", self.read(self.parts_of(*pending)))
+            self._snapshots.append(len(self._folders))
+
+    def _pending(self) -> list[str]:
+        return self.applied[max(self._snapshots, default=0) :]
+
+    def _write(self, name: str, rows: DataFrame, *outer: str) -> None:
+        if self._part is None:
+            rows = rows.withColumn("part", F.lit(0))
+        else:
+            rows = rows.withColumn("part", self._part).hint("rebalance", "part")
+        self._store.write(name, rows, partition_by=(*outer, "part"))
+
+    def _partitions(self, name: str) -> dict[str, str]:
+        """The paths of a folder's partitions by their value; one without rows has none."""
+        folder = self._store.path(name)
+        entries = filesystem.children(self._spark, folder)
+        return {entry.partition("=")[2]: f"{folder}/{entry}" for entry in entries if "=" in entry}
 
     def _is_new(self, load_id: str) -> bool:
         # The id becomes part of a path, so it is checked before anything is written.
@@ -105,9 +131,7 @@ class MergedTable:
     def _load_folder(self, load_id: str) -> str:
         return f"loads/{self._folders[load_id]}/load_id={load_id}"
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        # A load without rows has no folder, and neither has the snapshot of no loads.
-        paths = [p for p in map(self._store.path, folders) if filesystem.exists(self._spark, p)]
+    def _scan(self, paths: Collection[str]) -> DataFrame:
         if not paths:
             return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
@@ -119,5 +143,5 @@ class MergedTable:
         entry = self._store.path(f"applied/{self._next_position()}-{folder}-{load_id}")
         filesystem.write_bytes(self._spark, entry, b"")
         self._folders[load_id] = folder
-        if self._fold and len(self._folders) - self._n_folded >= self._max_pending:
+        if self._fold and len(self._pending()) >= self._max_pending:
             self.compact()

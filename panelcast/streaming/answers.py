@@ -44,7 +44,7 @@ def stream_request_forecasts(
     store = Workspace(spark, workspace)
     forests = read_forests(spark, data_dir, workspace, *QUANTILES)
     series = collect_series(scenario_panel(read_facts(spark, data_dir)), SCENARIO_KEYS)
-    series = materialize(with_registries(series, read_registries(spark, data_dir)))
+    series = materialize(with_registries(series, read_registries(store, data_dir)))
     answers = BatchTable(store, "request_answers", _ANSWER_SCHEMA)
 
     def answer(requests: DataFrame, batch_id: int) -> None:

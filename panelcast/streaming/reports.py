@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job
+from panelcast.functions.dates import quarter_number
 from panelcast.livestock import FACT_COLUMNS, PLANT_KEYS, POINT_FEATURES, SLAUGHTER, STATE_KEYS
 from panelcast.models.recursion import forecast_series
 from panelcast.operators.cleaning import clean_reports, type_reports
@@ -16,7 +17,7 @@ from panelcast.operators.panel import monthly_totals
 from panelcast.plans.forecasting import POINT_MODEL, read_forests, series_with_counts
 from panelcast.plans.inputs import read_current_forecasts
 from panelcast.plans.panels import read_registries, with_registries
-from panelcast.runtime import materialize
+from panelcast.sources.merged import MergedTable
 from panelcast.sources.tables import stream_table
 from panelcast.sources.workspace import Workspace
 from panelcast.streaming.runner import BatchTable, drain, first_occurrences
@@ -25,6 +26,9 @@ REPORT_SCHEMA = (
     "report_id bigint, mes_ano string, uf_procedencia string, plant_id bigint, categoria string,"
     " qtd string"
 )
+# The stored panel of the next-month forecasts has this many partitions, by a hash of the series.
+_SERIES_BUCKETS = 32
+_PANEL_SCHEMA = "geo string, plant_id bigint, category string, period date, quantity double"
 _MASTER_SCHEMA = (
     "period date, year int, geo string, category string, quantity double, n_sites bigint,"
     " n_active_sites bigint, n_reports bigint"
@@ -70,7 +74,7 @@ def stream_master_table(
     """Keep the master table up to date, upserting the months that each batch of reports changes."""
     store = Workspace(spark, workspace)
     reports = type_reports(_reports(spark, data_dir, files_per_batch), SLAUGHTER)
-    registries = read_registries(spark, data_dir)
+    registries = read_registries(store, data_dir)
     table = BatchTable(store, "live_master_table", _MASTER_SCHEMA, [*STATE_KEYS, "period"])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -86,21 +90,29 @@ def _follow_panel(
     name: str,
     reports: DataFrame,
     unit: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
+    part: Column,
+    derive: Callable[[DataFrame, set[str]], DataFrame],
     table: BatchTable,
 ) -> DataFrame:
-    """Keep the plant panel, and after each batch derive ``table``'s rows anew where it changed.
+    """Add each batch to the stored plant panel, and derive ``table``'s rows anew where it changed.
 
-    ``derive`` gets all panel rows of every ``unit`` that the batch touched.
+    The panel is partitioned by ``part``, which must follow from the columns ``unit``. ``derive``
+    gets the panel rows of the units that the batch touched, and the partitions that were read for
+    them. The stream itself keeps no state.
     """
-    totals = monthly_totals(type_reports(reports, SLAUGHTER), PLANT_KEYS)
-    panel = BatchTable(store, f"{name}_panel", totals.schema, [*PLANT_KEYS, "period"])
 
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        panel.write(changed, batch_id)
-        table.write(derive(panel.read_touched(batch_id, unit)), batch_id)
+    def totals(rows: DataFrame) -> DataFrame:
+        return monthly_totals(rows, PLANT_KEYS).drop("n_reports")
 
-    drain(totals, store, name, refresh)
+    panel = MergedTable(store, f"{name}_panel", _PANEL_SCHEMA, totals, part=part)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"batch_{batch_id}"
+        panel.upsert(load_id, totals(type_reports(batch, SLAUGHTER)))
+        parts, touched = panel.parts_of(load_id), panel.read_load(load_id).select(*unit).distinct()
+        table.write(derive(panel.read(parts, touched), parts), batch_id)
+
+    drain(reports, store, name, refresh)
     return table.read()
 
 
@@ -115,16 +127,17 @@ def stream_next_month_forecast(
     """Keep each plant series' forecast of its next month fresh as new and late reports arrive."""
     store, name = Workspace(spark, workspace), "next_month_forecasts"
     model = {"forecast": read_forests(spark, data_dir, workspace, POINT_MODEL)[POINT_MODEL]}
-    registries = read_registries(spark, data_dir)
+    registries = read_registries(store, data_dir)
     summary = {"n_months": F.size("values"), "last_quantity": F.element_at("values", -1)}
 
-    def forecast(histories: DataFrame) -> DataFrame:
+    def forecast(histories: DataFrame, _: set[str]) -> DataFrame:
         series = series_with_counts(with_registries(histories, registries)).withColumns(summary)
         return forecast_series(series, [*PLANT_KEYS, *summary], model, POINT_FEATURES, horizon=1)
 
+    bucket = F.pmod(F.xxhash64(*PLANT_KEYS), F.lit(_SERIES_BUCKETS))
     table = BatchTable(store, name, _NEXT_MONTH_SCHEMA, PLANT_KEYS)
     reports = _reports(spark, data_dir, files_per_batch)
-    return _follow_panel(store, name, reports, PLANT_KEYS, forecast, table)
+    return _follow_panel(store, name, reports, PLANT_KEYS, bucket, forecast, table)
 
 
 @job
@@ -137,16 +150,19 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Score the published forecasts per model, species and month as the actuals come in.
 
-    A further report revises its month's total, and with it that month's errors.
+    A further report revises its month's total, and with it that month's errors. A batch reads
+    only the quarters that it touches, of both the panel and the forecasts.
     """
     store, name = Workspace(spark, workspace), "monthly_forecast_errors"
-    forecasts = read_current_forecasts(spark, data_dir)
-    forecasts = materialize(forecasts.select("model_name", *PLANT_KEYS, "period", "forecast"))
-    groups = ["model_name", "category", "period"]
+    groups, quarter = ["model_name", "category", "period"], quarter_number("period")
+    current = read_current_forecasts(spark, data_dir).withColumn("quarter", quarter)
+    current = current.select("model_name", *PLANT_KEYS, "period", "forecast", "quarter")
+    forecasts = store.save("monitored_forecasts", current.hint("rebalance", "quarter"), ("quarter",))
 
-    def rescore(actuals: DataFrame) -> DataFrame:
-        return summarize_errors(pair_with_actuals(forecasts, actuals, PLANT_KEYS), groups)
+    def rescore(actuals: DataFrame, quarters: set[str]) -> DataFrame:
+        concerned = forecasts.where(F.col("quarter").isin(list(map(int, quarters))))
+        return summarize_errors(pair_with_actuals(concerned, actuals, PLANT_KEYS), groups)
 
     table = BatchTable(store, name, _MONTHLY_ERRORS_SCHEMA, groups)
     reports = _reports(spark, data_dir, files_per_batch)
-    return _follow_panel(store, name, reports, ["category", "period"], rescore, table)
+    return _follow_panel(store, name, reports, ["category", "period"], quarter, rescore, table)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,11 +72,16 @@ class BatchTable:
     """A stored table that a stream writes to, taking each batch at most once.
 
     With ``keys``, a row replaces that of an earlier batch with the same key; without, rows are
-    only appended.
+    only appended. ``part`` partitions the table, as in :class:`MergedTable`.
     """
 
     def __init__(
-        self, store: Workspace, name: str, schema: str | StructType, keys: Sequence[str] = ()
+        self,
+        store: Workspace,
+        name: str,
+        schema: str | StructType,
+        keys: Sequence[str] = (),
+        part: Column | None = None,
     ):
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._columns = struct.names
@@ -85,7 +90,7 @@ class BatchTable:
             return keep_greatest(rows, keys, ["batch_id"])
 
         stored = StructType(list(struct)).add("batch_id", "long")
-        self._table = MergedTable(store, name, stored, fold if keys else None)
+        self._table = MergedTable(store, name, stored, fold if keys else None, part=part)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows. A replayed batch is only run through, so that its state commits."""
@@ -96,8 +101,3 @@ class BatchTable:
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self._table.read().drop("batch_id")
-
-    def read_touched(self, batch_id: int, columns: Sequence[str]) -> DataFrame:
-        """The current rows that share some key ``columns`` with a row of the given batch."""
-        touched = self._table.read_load(f"batch_{batch_id}").select(*columns).distinct()
-        return self._table.read(touched).drop("batch_id")

@@ -1,57 +1,97 @@
 """Merged tables end up the same however their input is cut into runs."""
 
 from datetime import datetime
+from pathlib import Path
 
+import numpy as np
 import pyarrow.compute as pc
 import pytest
 
+from panelcast.errors import PanelcastError
 from panelcast.plans import incremental
+from panelcast.sources import arrivals
 from panelcast.sources.merged import MergedTable
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    read_input,
-    rows,
-    sql_rows,
-    write_inputs,
-)
+from tests.support import assert_matches_sql, read_input, write_inputs
+
+SOURCES = {
+    "incremental_panel_refresh": "slaughter_reports",
+    "upsert_report_corrections": "slaughter_reports",
+    "current_forecasts": "issued_forecasts",
+}
+
+
+def _random_cuts(table, n_cuts):
+    return list(map(table.take, np.array_split(np.random.default_rng(0).permutation(len(table)), n_cuts)))
+
+
+def _stored_files(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_random_cuts_give_the_result_of_one_load(spark, odd_dir, tmp_path, workspace, name):
+    job, inputs = getattr(incremental, name), tmp_path / "in"
+    for number, cut in enumerate(_random_cuts(read_input(odd_dir, SOURCES[name]), 3)):
+        write_inputs(inputs / f"{SOURCES[name]}.parquet", **{f"cut [{-number}]": cut})
+        result = job(spark, str(inputs), workspace, compact=number == 1)
+    assert_matches_sql(result, odd_dir, name)
+    stored = _stored_files(workspace)
+    assert_matches_sql(job(spark, str(inputs), workspace), odd_dir, name)
+    assert _stored_files(workspace) == stored
 
 
 @pytest.mark.parametrize(
-    "name, table, arrival",
-    [
-        ("upsert_report_corrections", "slaughter_reports", "received_at"),
-        ("current_forecasts", "issued_forecasts", "issued_at"),
-    ],
+    "name, arrival", [("upsert_report_corrections", "received_at"), ("current_forecasts", "issued_at")]
 )
-def test_older_loads_never_replace_newer_rows(spark, odd_dir, tmp_path, name, table, arrival):
+def test_older_and_repeated_rows_never_replace_newer_ones(spark, odd_dir, tmp_path, name, arrival):
     job, workspace = getattr(incremental, name), str(tmp_path / "workspace")
-    newest = read_input(odd_dir, table).filter(pc.field(arrival) >= datetime(2024, 4, 1))
-    job(spark, write_inputs(tmp_path / "newest", **{table: newest}), workspace)
-    assert_matches_sql(job(spark, odd_dir, workspace, compact=False), odd_dir, name)
-    assert_matches_sql(job(spark, odd_dir, workspace), odd_dir, name)
+    table = read_input(odd_dir, SOURCES[name])
+    for content in (table.filter(pc.field(arrival) >= datetime(2024, 4, 10)), table):
+        result = job(spark, write_inputs(tmp_path / "in", **{SOURCES[name]: content}), workspace)
+    assert_matches_sql(result, odd_dir, name)
 
 
-def test_a_stopped_refresh_neither_loses_nor_doubles(spark, odd_dir, workspace, monkeypatch):
-    commit = MergedTable._commit
+def test_a_stopped_refresh_neither_loses_nor_doubles(spark, odd_dir, tmp_path, monkeypatch):
+    commit, landing = MergedTable._commit, tmp_path / "slaughter_reports.parquet"
+    folders = str(tmp_path), str(tmp_path / "workspace")
 
     def stop_after_two(table, *load):
         if len(table.applied) == 2:
             raise InterruptedError
         commit(table, *load)
 
+    first, second, third = _random_cuts(read_input(odd_dir, "slaughter_reports"), 3)
+    write_inputs(landing, first=first)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(MergedTable, "_commit", stop_after_two)
-        incremental.incremental_panel_refresh(spark, odd_dir, workspace)
-    for _ in range(2):
-        panel = incremental.incremental_panel_refresh(spark, odd_dir, workspace)
-        assert_matches_sql(panel, odd_dir, "incremental_panel_refresh")
+        incremental.incremental_panel_refresh(spark, *folders)
+    write_inputs(landing, second=second, third=third)
+    monkeypatch.setattr(arrivals, "FILES_PER_BATCH", 1)
+    panel = incremental.incremental_panel_refresh(spark, *folders)
+    assert_matches_sql(panel, odd_dir, "incremental_panel_refresh")
 
 
-def test_the_rest_of_an_open_quarter_is_taken_up_later(spark, odd_dir, tmp_path, workspace):
+def test_a_refresh_reads_and_rewrites_only_what_is_new(spark, odd_dir, tmp_path, monkeypatch):
+    landing, workspace = tmp_path / "slaughter_reports.parquet", str(tmp_path / "workspace")
     reports = read_input(odd_dir, "slaughter_reports")
-    so_far = reports.filter(pc.field("received_at") < datetime(2024, 5, 10))
-    early = write_inputs(tmp_path / "early", slaughter_reports=so_far)
-    incremental.incremental_panel_refresh(spark, early, workspace)
-    panel = incremental.incremental_panel_refresh(spark, odd_dir, workspace).drop("n_deliveries")
-    assert_same_rows(rows(panel), [r[:-1] for r in sql_rows(odd_dir, "incremental_panel_refresh")])
+    is_late = pc.equal(reports["mes_ano"], "03/2019").fill_null(False)
+    type_reports, scanned = incremental.type_reports, []
+
+    def watched(raw, task):
+        scanned.append([Path(path).stem for path in raw.inputFiles()])
+        return type_reports(raw, task)
+
+    def refresh(**files):
+        write_inputs(landing, **files)
+        return incremental.incremental_panel_refresh(spark, str(tmp_path), workspace, compact=True)
+
+    monkeypatch.setattr(incremental, "type_reports", watched)
+    refresh(early=reports.filter(pc.invert(is_late)))
+    before = _stored_files(workspace)
+    assert_matches_sql(refresh(late=reports.filter(is_late)), odd_dir, "incremental_panel_refresh")
+    after = _stored_files(workspace)
+    assert scanned == [["early"], ["late"]] and before.items() <= after.items()
+    written = {path.parent.name for path in after.keys() - before.keys()}
+    assert {name for name in written if name.startswith("part=")} == {"part=2019"}
+    with pytest.raises(PanelcastError, match="late.parquet has changed"):
+        refresh(late=reports)
