@@ -44,8 +44,7 @@ def clean_facts(
     A report needs a valid period, label and quantity. Repeats stay, as do reports without a place.
     """
     facts = _in_file_order(read_facts(spark, data_dir, task))
-    Workspace(spark, workspace).save_csv(CLEAN_FILE, facts)
-    return facts
+    return Workspace(spark, workspace).reuse_csv(CLEAN_FILE, facts, force=True)
 
 
 @job

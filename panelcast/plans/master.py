@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,12 @@ def master_table(
 ) -> DataFrame:
     """Build and store monthly head counts per state and species, with the registries' counts.
 
-    Nothing is stored if the primary source is missing. A registry that is missing or fails is
-    skipped with a warning, and its counts are 0.
+    Nothing is stored if the primary source is missing. A registry that is missing or has bad
+    data is listed in ``reports/skipped_registries``, and its counts are 0.
     """
-    table = build_panel(spark, data_dir, keys, sources)
-    return Workspace(spark, workspace).save(MASTER_TABLE, _period_first(table))
+    store = Workspace(spark, workspace)
+    table = build_panel(spark, data_dir, keys, sources, store)
+    return store.save(MASTER_TABLE, _period_first(table))
 
 
 @job
@@ -57,8 +59,8 @@ def plant_panel(
     sources: Sequence[SourceSpec] = MASTER_SOURCES,
 ) -> DataFrame:
     """Build and store the master table per plant, the panel that model jobs read."""
-    panel = build_panel(spark, data_dir, PLANT_KEYS, sources)
-    return Workspace(spark, workspace).save(PLANT_PANEL, panel)
+    store = Workspace(spark, workspace)
+    return store.save(PLANT_PANEL, build_panel(spark, data_dir, PLANT_KEYS, sources, store))
 
 
 @job
@@ -100,16 +102,17 @@ def master_table_from_files(
     workspace: str | None = None,
     *,
     sources: Sequence[SourceSpec] = MASTER_SOURCES,
+    folder: str | None = None,
 ) -> DataFrame:
     """Build and store the master table straight from the downloaded CSV files.
 
+    The files lie under ``folder``, in a subfolder for each dataset, or in the table of downloads.
     Headers must match exactly, apart from outer white space. Files that cannot be used are listed
     in ``reports/skipped_files``; if no file of the primary source is left, the job fails.
     """
     store = Workspace(spark, workspace)
-    opened = open_downloads(spark, data_dir, *(source.dataset for source in sources))
-    records = Workspace(spark).save("records", _source_records(opened, sources))
-    store.warn("skipped_files", files.skipped_files(records), "files could not be used")
+    opened = open_downloads(spark, data_dir, *(each.dataset for each in sources), folder=folder)
+    records = _source_records(opened, sources).persist(StorageLevel.DISK_ONLY)
 
     def read(source: SourceSpec) -> DataFrame:
         usable = filter_equal(records, {"dataset": source.dataset, "outcome": "loaded"})
@@ -117,7 +120,12 @@ def master_table_from_files(
             raise MissingInputError(f"No file of dataset {source.dataset} is usable")
         return usable.where(F.col("kind") == "data").select(*source.renames.values())
 
-    return store.save(MASTER_TABLE, _period_first(assemble_panel(spark, read, sources, STATE_KEYS)))
+    try:
+        store.warn("skipped_files", files.skipped_files(records), "files could not be used")
+        table = assemble_panel(spark, read, sources, STATE_KEYS, store)
+        return store.save(MASTER_TABLE, _period_first(table))
+    finally:
+        records.unpersist()
 
 
 @job

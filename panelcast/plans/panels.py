@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -16,13 +17,21 @@ from panelcast.errors import MissingInputError, PanelcastError
 from panelcast.livestock import MASTER_SOURCES, PLANT_KEYS
 from panelcast.operators.columns import require_aliases, require_columns
 from panelcast.operators.panel import enrich, monthly_totals
-from panelcast.runtime import broadcast_if_small, concurrently
+from panelcast.runtime import broadcast_if_small, concurrently, small_frame
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 PLANT_PANEL = "plant_panel"
+SKIPPED_REGISTRIES = "reports/skipped_registries"
+
+# Spark's names for failures that lie in a table itself, and the SQL states of bad values, of errors
+# that a hook raises, and of columns that are absent or of the wrong type.
+_BAD_DATA = re.compile(
+    r"UNABLE_TO_INFER_SCHEMA|CANNOT_READ_FILE_FOOTER|PARQUET_COLUMN_DATA_TYPE_MISMATCH"
+    r"|SQLSTATE: (22...|P0001|42703|42K09)"
+)
 
 SourceReader = Callable[[SourceSpec], DataFrame]
 Registries = list[tuple[SourceSpec, DataFrame | None]]
@@ -41,21 +50,35 @@ def _primary(sources: Sequence[SourceSpec]) -> SourceSpec:
     return primaries[0]
 
 
+def _is_bad_data(error: Exception) -> bool:
+    """Whether running again would fail again, unlike after a fault of the cluster or its storage."""
+    return isinstance(error, PanelcastError) or _BAD_DATA.search(str(error)) is not None
+
+
 def _reduce_registries(
-    spark: SparkSession, read: SourceReader, sources: Sequence[SourceSpec]
+    spark: SparkSession, read: SourceReader, sources: Sequence[SourceSpec], store: Workspace | None
 ) -> Registries:
-    """Run each registry's hook now, so that one that is missing or fails can be skipped."""
+    """Run each registry's hook now, so that one whose data is missing or bad can be skipped.
+
+    ``store`` gets the skipped ones as ``reports/skipped_registries``.
+    """
+    skipped: list[tuple[str, str]] = []
 
     def reduce_registry(source: SourceSpec) -> DataFrame | None:
         try:
             counts = source.hook(read(source))
             return broadcast_if_small(counts.select(*source.join_keys, *source.counts))
         except (PanelcastError, PySparkException, Py4JJavaError) as error:
+            if not _is_bad_data(error):
+                raise
             log.warning("Skipping registry %s: %s", source.table, error)
+            skipped.append((source.table, str(error)))
             return None
 
     registries = [source for source in sources if not source.is_primary]
     reduced = concurrently(spark, *(partial(reduce_registry, source) for source in registries))
+    if store and (skipped or store.has(SKIPPED_REGISTRIES)):
+        store.write(SKIPPED_REGISTRIES, small_frame(spark, skipped, "source string, reason string"))
     return list(zip(registries, reduced))
 
 
@@ -66,20 +89,26 @@ def with_registries(panel: DataFrame, registries: Registries) -> DataFrame:
     return panel
 
 
-def read_registries(spark: SparkSession, data_dir: str) -> Registries:
+def read_registries(store: Workspace, data_dir: str) -> Registries:
     """The standard registries, reduced to their counts per state."""
-    return _reduce_registries(spark, partial(read_source, spark, data_dir), MASTER_SOURCES)
+    read = partial(read_source, store.spark, data_dir)
+    return _reduce_registries(store.spark, read, MASTER_SOURCES, store)
 
 
 def assemble_panel(
-    spark: SparkSession, read: SourceReader, sources: Sequence[SourceSpec], keys: Sequence[str]
+    spark: SparkSession,
+    read: SourceReader,
+    sources: Sequence[SourceSpec],
+    keys: Sequence[str],
+    store: Workspace | None = None,
 ) -> DataFrame:
+    """Monthly totals of the primary source, with the counts of the registries."""
     primary = _primary(sources)
     facts = require_columns(primary.hook(read(primary)), keys, primary.table)
     panel = monthly_totals(facts, keys).select(
         *keys, "period", F.year("period").alias("year"), "quantity"
     )
-    return with_registries(panel, _reduce_registries(spark, read, sources))
+    return with_registries(panel, _reduce_registries(spark, read, sources, store))
 
 
 def build_panel(
@@ -87,9 +116,10 @@ def build_panel(
     data_dir: str,
     keys: Sequence[str],
     sources: Sequence[SourceSpec] = MASTER_SOURCES,
+    store: Workspace | None = None,
 ) -> DataFrame:
-    """The master table for any series keys, without storing it."""
-    return assemble_panel(spark, partial(read_source, spark, data_dir), sources, keys)
+    """The master table for any series keys. ``store`` gets only the report of skipped sources."""
+    return assemble_panel(spark, partial(read_source, spark, data_dir), sources, keys, store)
 
 
 def _plant_panel(

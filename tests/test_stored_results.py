@@ -1,18 +1,21 @@
 """What the preparation and monitoring jobs store, reuse and refuse."""
 
 import json
+import os
 from bisect import bisect_left, bisect_right
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from panelcast.errors import MissingInputError
 from panelcast.livestock import MASTER_SOURCES
 from panelcast.operators.trials import TREE_PARAMS
 from panelcast.plans import annual, cleaning, features, master, monitoring, searches
+from panelcast.plans.panels import SKIPPED_REGISTRIES
 from panelcast.plans.scenarios import scenario_history
 from panelcast.sources.reports import read_report
 from panelcast.sources.workspace import Workspace
@@ -53,7 +56,7 @@ def test_the_master_table_needs_its_primary_source(spark, data_dir, tmp_path, st
     assert not store.has(master.MASTER_TABLE)
 
 
-def test_missing_and_failing_registries_are_skipped(spark, data_dir, tmp_path, caplog):
+def test_missing_and_failing_registries_are_skipped(spark, data_dir, tmp_path, store):
     reports, plants, sites = MASTER_SOURCES
 
     def fail_when_run(df):
@@ -62,8 +65,26 @@ def test_missing_and_failing_registries_are_skipped(spark, data_dir, tmp_path, c
     inputs = write_inputs(tmp_path, data_dir, inspected_plants=None)
     sources = [reports, plants, replace(sites, hook=fail_when_run)]
     expected = [(*row[:5], 0, 0) for row in sql_rows(data_dir, "master_table")]
-    assert_same_rows(rows(master.master_table(spark, inputs, sources=sources)), expected)
-    assert "inspected_plants" in caplog.text and "fertilizer_sites" in caplog.text
+    assert_same_rows(rows(master.master_table(spark, inputs, store.root, sources=sources)), expected)
+    skipped = rows(store.load(SKIPPED_REGISTRIES), "source")
+    assert skipped == [("fertilizer_sites",), ("inspected_plants",)]
+
+    (tmp_path / "inspected_plants.parquet").write_text("made-up bytes that are no Parquet file")
+    master.master_table(spark, inputs, store.root)
+    assert rows(store.load(SKIPPED_REGISTRIES), "source") == [("inspected_plants",)]
+
+
+def test_a_fault_of_the_cluster_is_not_taken_for_an_empty_registry(spark, data_dir, store):
+    reports, plants, _ = MASTER_SOURCES
+
+    def lose_the_worker(df):
+        counts = plants.hook(df)
+        return counts.mapInArrow(lambda batches: os._exit(1), counts.schema)
+
+    sources = [reports, replace(plants, hook=lose_the_worker)]
+    with pytest.raises(Py4JJavaError):
+        master.plant_panel(spark, data_dir, store.root, sources=sources)
+    assert not store.has("plant_panel")
 
 
 def test_published_csv_files_can_stand_in_for_tables(spark, tmp_path):
