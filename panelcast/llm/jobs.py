@@ -83,7 +83,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substrings.remove_spans(docs, substrings.repeated_spans(docs, width=13))
     kept_words = F.trim(F.regexp_replace(text_or_empty("kept_text"), f"[{WHITESPACE}]+", " "))
     digest = F.sha2(kept_words, 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "spans")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
