@@ -41,7 +41,6 @@ def _name_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
     named = require_aliases(raw, task.aliases, task.table)
     present = {name.lower() for name in named.columns}
     ids = {name: F.col(name) if name in present else F.lit(None) for name in task.id_columns}
-    ids |= {name: F.lit(None) for name in task.optional_keys if name.lower() not in present}
     return named.withColumns({name: value.try_cast("bigint") for name, value in ids.items()})
 
 
@@ -53,7 +52,8 @@ def type_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
 def clean_reports(raw: DataFrame, task: TaskConfig) -> DataFrame:
     """The facts among raw reports, with the task's id columns. Repeats stay."""
     typed = type_reports(raw, task)
-    facts = typed.select(*dict.fromkeys([*task.id_columns, "period", *task.series_keys, "quantity"]))
+    keys = [key for key in task.series_keys if key in typed.columns and key not in task.id_columns]
+    facts = typed.select(*task.id_columns, "period", *keys, "quantity")
     return drop_incomplete(facts, required_values(task))
 
 
