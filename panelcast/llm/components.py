@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.scratch import Scratch
-from panelcast.runtime import beside_hot_keys
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: Scratch, bound: DataFrame | None = None
+) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is connected to, for all but the roots.
 
-    ``links`` has two columns of nodes. Their order, repeats, loops and nulls do not matter.
+    ``links`` has two columns of nodes. Their order, repeats, loops and nulls do not matter. They
+    are saved first, unless they are simply some of the rows of the saved table ``bound``.
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    if bound is None:
+        edges = bound = scratch.save(edges)
     while True:
-        edges = scratch.save(_compress(_unite(edges)))
+        united = _unite(edges, scratch.lookup(_smallest_parents(edges), bound))
+        grandparents = scratch.lookup(_smallest_parents(united), bound)
+        moved = with_root(united.toDF("node", "parent"), grandparents, "parent")
+        edges = bound = scratch.save(moved.select("node", "root").distinct())
         if _is_flat(edges):
             return edges
 
@@ -32,20 +39,15 @@ def with_root(df: DataFrame, roots: DataFrame, node: str = "node", root: str = "
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return beside_hot_keys(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
-def _unite(edges: DataFrame) -> DataFrame:
+def _unite(edges: DataFrame, smallest_parents: DataFrame) -> DataFrame:
     child = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    united = edges.join(_smallest_parents(edges), "node")
+    united = edges.join(smallest_parents, "node")
     return united.select(child.alias("node"), F.col("smallest").alias("root"))
 
 
-def _compress(edges: DataFrame) -> DataFrame:
-    moved = with_root(edges.toDF("node", "parent"), _smallest_parents(edges), "parent")
-    return moved.select("node", "root").distinct()
-
-
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every child has one parent and no children."""
     roles = edges.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)))

@@ -11,14 +11,14 @@ from panelcast.llm.columns import bind, text_or_empty, with_looked_up
 from panelcast.llm.components import with_root
 from panelcast.llm.linking import hub_pairs, paired_nodes, similar_classes
 from panelcast.llm.scratch import Scratch
-from panelcast.llm.text_arrays import GOLDEN
 from panelcast.runtime import materialize
 
-_PADDING = " \t\r\x0b\x0c"
+_PADDING = " \t\r"
 _CHARACTER_BYTES = 4
-_SHINGLES_PER_BIN = 3
+_RANKS_PER_COORDINATE = 3
 _REPEAT_PROBES = 4
-_LOW_HALF = 2**32 - 1
+# A shingle's key holds, from the top, its row, its round and its rank within the round.
+_RANK_BITS, _ROW_SHIFT = 24, 40
 
 
 def duplicate_lines(
@@ -26,7 +26,7 @@ def duplicate_lines(
     threshold: float = 0.8,
     width: int = 10,
     bands: int = 8,
-    rows: int = 3,
+    rows: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -34,8 +34,9 @@ def duplicate_lines(
 
     Two lines are linked if they agree in one of the ``bands`` of ``rows`` MinHash values and their
     shingles of ``width`` characters have a Jaccard similarity of ``threshold`` or more. By default
-    99.7% of the pairs at 0.8 meet in a band. Of all connected lines, the first in the document with
-    the smallest id stays. Lines are compared as written, without outer white space.
+    about 98% of the pairs at 0.8 meet in a band, and 99.9% of those at 0.9; more ``bands`` raise
+    that. Of all connected lines, the first in the document with the smallest id stays. Lines are
+    compared as written, without outer spaces, tabs and carriage returns.
 
     Blank lines always stay, and a line shorter than a shingle matches only its copies. A null text
     has no lines, and rows without an id are ignored. Rows that share an id are one document, so
@@ -47,8 +48,8 @@ def duplicate_lines(
         docs.select(F.col(id_col), F.posexplode(F.split(text_or_empty(text_col), "\n")))
         .toDF("doc_id", "number", "line")
         .dropna(subset="doc_id")
-        .withColumn("line", F.btrim("line", F.lit(_PADDING)))
-        .where(F.col("line") != "")
+        .withColumn("line", _stripped(F.col("line")))
+        .where(F.octet_length("line") > 0)
         .withColumn("node", F.xxhash64("line"))
     )
     with Scratch(docs.sparkSession) as scratch:
@@ -65,9 +66,10 @@ def duplicate_lines(
 
         classed = with_root(places.drop("content"), scratch.lookup(roots))
         recurring = classed.groupBy("root").count().where(F.col("count") > 1).select("root")
+        recurring = scratch.save(recurring)
         rivals = classed.join(scratch.lookup(recurring), "root")
         place = F.struct("doc_id", "number")
-        firsts = scratch.lookup(rivals.groupBy("root").agg(F.min(place).alias("first")))
+        firsts = scratch.lookup(rivals.groupBy("root").agg(F.min(place).alias("first")), recurring)
         removed = classed.join(firsts, "root").where(place != F.col("first"))
         numbers = F.sort_array(F.collect_set("number")).alias("removed_lines")
         return materialize(removed.groupBy("doc_id").agg(numbers))
@@ -97,68 +99,72 @@ def remove_lines(
 
 
 def band_buckets(lines: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """One row per ``node`` of ``lines``, with the ``buckets`` of its MinHash signature.
+    """``node`` and ``bucket`` for each band of the MinHash signature of each distinct line.
 
-    One hash gives a shingle a bin and a rank, and a coordinate is the lowest rank in its bin. An
-    empty bin falls back on a permutation of its own over all shingles (Dahlgaard, Knudsen and
-    Thorup, 2017). The shingles exist only inside one generated loop, and only minima leave it.
+    This is fast similarity sketching (Dahlgaard, Knudsen and Thorup, 2017). Round after round, a
+    hash gives each shingle a band, a row and a rank, and a coordinate is the lowest rank in its
+    band and row. A few ranks each decide nearly all coordinates, so a short line takes several
+    rounds and a long one only the start of the first. An empty row borrows from its neighbour.
 
-    In a long line the high ranks hardly ever win, so they skip the aggregation. A line that repeats
-    itself has fewer shingles than its length suggests, and all of its ranks take part.
+    Shingles exist only inside one generated loop. It uses bit operations, which unlike checked
+    arithmetic cost next to nothing. Lines of a single shingle can only equal each other: no rows.
     """
-    n_bins = bands * rows
-    line, characters = F.col("line"), F.col("characters")
-    n_shingles = _last_start(characters, width) / _CHARACTER_BYTES
-    likely = (_SHINGLES_PER_BIN * n_bins * _LOW_HALF / n_shingles).cast("long")
-    highest_rank = F.when(_repeats_itself(line, 2 * width), _LOW_HALF).otherwise(likely)
-    rank, own_bin = F.col("rank"), F.col("own_bin")
-    shingles = (
-        lines.withColumn("characters", F.encode(line, "UTF-32"))
-        .select("node", "characters", highest_rank.alias("highest_rank"))
+    row_bits = (rows - 1).bit_length()
+    characters, round_number = F.col("characters"), F.col("round")
+    n_shingles = F.length(characters) / _CHARACTER_BYTES - (width - 1)
+    n_rounds = (_RANKS_PER_COORDINATE * bands << row_bits) / F.greatest(n_shingles, F.lit(1))
+    # A line that repeats itself has fewer distinct shingles than its length suggests.
+    n_rounds = F.greatest(n_rounds, _repeats_itself(F.col("line"), 2 * width).cast("int"))
+    rank_limit = F.when(n_shingles > 1, n_rounds * (1 << _RANK_BITS)).cast("long")
+    rank = F.shiftleft(round_number, _RANK_BITS).bitwiseOR(
+        F.col("hash").bitwiseAND((1 << _RANK_BITS) - 1)
+    )
+    row = F.col("hash").bitwiseAND((1 << row_bits) - 1 << _ROW_SHIFT)
+    band = F.shiftrightunsigned("hash", _ROW_SHIFT + row_bits) % bands
+    keys = (
+        lines.withColumn("characters", F.encode("line", "UTF-32"))
+        .select("node", "characters", F.explode(F.array(rank_limit)).alias("rank_limit"))
+        .withColumn("round", F.explode(F.sequence(F.lit(0), F.shiftright("rank_limit", _RANK_BITS))))
         .withColumn("start", F.explode(_starts(characters, width)))
-        .withColumn("hash", _shingle(characters, F.col("start"), width))
-        .withColumn("rank", F.col("hash").bitwiseAND(_LOW_HALF))
-        .where(rank <= F.col("highest_rank"))
-        .withColumn("own_bin", F.shiftright(F.shiftrightunsigned("hash", 32) * n_bins, 32))
+        .withColumn("hash", F.xxhash64(_shingle(characters, F.col("start"), width), round_number))
+        .where(rank <= F.col("rank_limit"))
+        .select("node", band.alias("band"), row.bitwiseOR(rank).alias("key"))
     )
+    minima = [F.min(F.col("key").bitwiseXOR(number << _ROW_SHIFT)) for number in range(rows)]
+    return keys.groupBy("node", "band").agg(F.xxhash64("band", *minima).alias("bucket")).drop("band")
 
-    def coordinate(number: int) -> Column:
-        multiplier = pow(GOLDEN, number + 1, 2**64) >> 33 | 1
-        fallback = (rank * multiplier).bitwiseAND(_LOW_HALF).bitwiseOR(_LOW_HALF + 1)
-        return F.min(F.when(own_bin == number, rank).otherwise(fallback))
 
-    keys = [
-        F.xxhash64(F.lit(band), *map(coordinate, range(band * rows, (band + 1) * rows)))
-        for band in range(bands)
-    ]
-    return shingles.groupBy("node").agg(F.array(*keys).alias("buckets"))
+def _stripped(line: Column) -> Column:
+    # Trimming by a set of characters walks the whole line, and few lines need it.
+    ends = [test(character) for character in _PADDING for test in (line.startswith, line.endswith)]
+    return F.when(F.greatest(*ends), F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
 def _repeats_itself(line: Column, length: int) -> Column:
-    """Whether the text at one of a few evenly spaced places has occurred earlier in the line."""
-
-    def is_repeat(probe: Column) -> Column:
-        start = F.greatest((F.length(line) - length) * probe / _REPEAT_PROBES, F.lit(1)).cast("int")
-        return F.instr(line, F.substring(line, start, length)) < start
-
-    return F.exists(F.lit(list(range(1, _REPEAT_PROBES + 1))), is_repeat)
+    """Whether the bytes at one of a few evenly spaced places have occurred earlier in the line."""
+    data = line.cast("binary")
 
+    def is_repeat(probe: int) -> Column:
+        start = ((F.length(data) - length) * (probe / _REPEAT_PROBES)).cast("int")
+        earlier = F.substring(data, 1, start + length - 1)
+        return F.contains(earlier, F.substring(data, start + 1, length))
 
-def _last_start(characters: Column, width: int) -> Column:
-    return F.greatest(F.length(characters) - _CHARACTER_BYTES * width + 1, F.lit(1))
+    return F.greatest(*map(is_repeat, range(1, _REPEAT_PROBES + 1)))
 
 
 def _starts(characters: Column, width: int) -> Column:
     # In a fixed-width encoding a shingle is found at once; in a string, by counting from the start.
-    return F.sequence(F.lit(1), _last_start(characters, width), F.lit(_CHARACTER_BYTES))
+    last = F.greatest(F.length(characters) - _CHARACTER_BYTES * width + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
 
 
 def _shingle(characters: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(characters, start, _CHARACTER_BYTES * width))
+    return F.substring(characters, start, _CHARACTER_BYTES * width)
 
 
 def _shingle_set(line: Column, width: int) -> Column:
     def hashes(characters: Column) -> Column:
-        return F.transform(_starts(characters, width), lambda at: _shingle(characters, at, width))
+        starts = _starts(characters, width)
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(characters, start, width)))
 
     return F.array_distinct(bind(F.encode(line, "UTF-32"), hashes))

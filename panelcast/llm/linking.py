@@ -13,25 +13,27 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components, with_root
 from panelcast.llm.scratch import Scratch
-from panelcast.runtime import beside_hot_keys
 
 # Stands for all the elements that a set shares with its hub.
 _HUB_ELEMENTS = 0
 _ROUNDING = 1e-9
 
 
-def hub_pairs(bands: DataFrame, scratch: Scratch) -> DataFrame:
+def hub_pairs(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """Distinct ``hub`` and ``node`` for the buckets of several nodes; at most a row per membership.
 
-    ``bands`` has one row per ``node``, with its ``buckets``. A hub is the member whose buckets are
+    ``entries`` has ``node`` and ``bucket``, and may repeat. A hub is the member whose buckets are
     fullest. Among near copies that is the one closest to their original, which most will match.
     """
-    entries = bands.select("node", F.explode("buckets").alias("bucket"))
-    shared = scratch.lookup(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
-    members = scratch.save(entries.join(shared, "bucket").select("bucket", "node", company))
+    is_shared = (F.min("node") != F.max("node")).alias("is_shared")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), is_shared)
+    shared = scratch.lookup(sizes.where("is_shared").drop("is_shared"))
+    own = F.collect_set(F.struct("bucket", "size")).alias("own")
+    company = F.aggregate("own.size", F.lit(0).cast("long"), lambda a, b: a + b).alias("company")
+    by_node = entries.join(shared, "bucket").groupBy("node").agg(own)
+    members = scratch.save(by_node.select("node", company, F.explode("own.bucket").alias("bucket")))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
-    pairs = members.join(beside_hot_keys(hubs), "bucket").select("hub", "node")
+    pairs = members.join(scratch.lookup(hubs, members), "bucket").select("hub", "node")
     return scratch.save(pairs.where(F.col("hub") != F.col("node")).distinct())
 
 
@@ -60,8 +62,8 @@ def similar_classes(
     is_link = F.col("n_shared") / union >= threshold
 
     compared = scratch.save(_compare(pairs, contents, elements))
-    roots = connected_components(compared.where(is_link).select("hub", "node"), scratch)
-    remaining = _remaining_pairs(compared, roots, threshold, scratch)
+    roots = connected_components(compared.where(is_link).select("hub", "node"), scratch, compared)
+    remaining = _remaining_pairs(compared, scratch.lookup(roots), threshold, scratch)
     further = scratch.save(_compare(remaining, contents, elements).drop("extra")).where(is_link)
     if further.isEmpty():
         return roots
@@ -103,7 +105,7 @@ def _remaining_pairs(
     placed = placed.withColumn("is_outside", F.col("root") != F.col("hub_root"))
     is_open = F.bool_or("is_outside") & (F.min("root") != F.max("root"))
     open_hubs = placed.groupBy("hub").agg(is_open.alias("is_open")).where("is_open")
-    members = scratch.save(placed.join(beside_hot_keys(open_hubs), "hub", "left_semi"))
+    members = placed.join(scratch.lookup(open_hubs), "hub", "left_semi")
     element = F.explode(F.array_append("extra", F.lit(_HUB_ELEMENTS).cast("long")))
     entries = members.withColumn("element", element).drop("extra")
 

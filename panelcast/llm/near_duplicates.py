@@ -28,7 +28,7 @@ from panelcast.llm.text_arrays import (
     run_bounds,
     salted,
 )
-from panelcast.runtime import beside_hot_keys, materialize
+from panelcast.runtime import materialize
 
 # A cell has as many darts as its hash exceeds of these limits: a Poisson number with mean 1.
 _POISSON_LIMITS = (
@@ -124,14 +124,14 @@ def near_duplicate_classes(
     )
     with Scratch(spark) as scratch:
         signed = scratch.save(texts.select("doc_id", "node", buckets.alias("buckets")))
-        pairs = hub_pairs(signed.dropDuplicates(["node"]), scratch)
+        pairs = hub_pairs(signed.select("node", F.explode("buckets").alias("bucket")), scratch)
         paired = texts.join(paired_nodes(pairs, scratch), "node").dropDuplicates(["node"])
         contents = scratch.save(paired.select("node", content.alias("content")))
         roots = similar_classes(pairs, contents, lambda units: units, threshold, scratch)
 
-        classed = with_root(signed.where(F.size("buckets") > 0), roots)
+        classed = with_root(signed.where(F.size("buckets") > 0), scratch.lookup(roots))
         firsts = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-        linked = classed.join(beside_hot_keys(firsts), "root").select("doc_id", "class_id")
+        linked = classed.join(scratch.lookup(firsts, signed), "root").select("doc_id", "class_id")
         classes = linked.union(signed.select("doc_id", "doc_id")).groupBy("doc_id")
         smallest = classes.agg(F.min("class_id").alias("class_id"))
         return materialize(smallest.withColumn("kept", F.col("doc_id") == F.col("class_id")))

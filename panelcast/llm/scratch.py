@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.runtime import fresh_shared_path
+from panelcast.runtime import beside_hot_keys, fresh_shared_path
 
 _MAX_BROADCAST_ROWS = 1_000_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,7 +22,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = fresh_shared_path(spark)
-        self._n_tables = 0
+        self._n_rows: dict[DataFrame, int] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -33,17 +33,28 @@ class Scratch:
 
     def save(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return the stored rows."""
-        self._n_tables += 1
-        path = f"{self._folder}/{self._n_tables}"
+        path, written = f"{self._folder}/{len(self._n_rows) + 1}", Observation()
         before = self._spark.conf.get(_RELEASE_SHUFFLES)
         self._spark.conf.set(_RELEASE_SHUFFLES, "true")
         try:
-            df.write.parquet(path)
+            df.observe(written, F.count(F.lit(1)).alias("n_rows")).write.parquet(path)
         finally:
             self._spark.conf.set(_RELEASE_SHUFFLES, before)
-        return self._spark.read.schema(df.schema).parquet(path)
-
-    def lookup(self, df: DataFrame) -> DataFrame:
-        """Save a join side of a few numbers per row; it is broadcast if it proves short enough."""
-        saved = self.save(df)
-        return F.broadcast(saved) if saved.count() <= _MAX_BROADCAST_ROWS else saved
+        saved = self._spark.read.schema(df.schema).parquet(path)
+        self._n_rows[saved] = written.get["n_rows"]
+        return saved
+
+    def n_rows(self, saved: DataFrame) -> int:
+        """How many rows a result of :meth:`save` has."""
+        return self._n_rows[saved]
+
+    def lookup(self, df: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+        """Prepare a join side of a few numbers per row; it is broadcast if it is short enough.
+
+        It is saved to learn its length, unless it is no longer than the saved table ``bound``.
+        """
+        if bound is None:
+            df = bound = df if df in self._n_rows else self.save(df)
+        if self._n_rows[bound] <= _MAX_BROADCAST_ROWS:
+            return F.broadcast(df)
+        return df if df is bound else beside_hot_keys(df)
