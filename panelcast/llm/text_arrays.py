@@ -122,6 +122,7 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each span, read eight at a time."""
+    data, starts, ends = data.view(np.uint8), starts * data.itemsize, ends * data.itemsize
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     lengths = ends - starts
@@ -163,15 +164,18 @@ def folded_characters(texts: pa.Array, categories: str) -> Ragged:
     return Ragged(points, bounds_of(pc.utf8_length(texts).to_numpy()))
 
 
-def folded_words(texts: pa.Array, max_letters: int | None = None) -> Ragged:
-    """Hashes of the runs of letters and digits, ignoring case; of their stems, given a length."""
+def folded_spans(texts: pa.Array) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """Lower-case code points, and the starts and ends there of the runs of letters and digits."""
     points, bounds = folded_characters(texts, "LMN")
     unspaced = np.flatnonzero((points >= _UNSPACED.start) & (points < _UNSPACED.stop))
     starts, ends = _spans(points != 0, np.concatenate([bounds, unspaced, unspaced + 1]))
-    if max_letters:
-        ends = np.minimum(ends, starts + max_letters)
-    hashes = span_hashes(points.view(np.uint8), 4 * starts, 4 * ends)
-    return Ragged(hashes, np.searchsorted(starts, bounds))
+    return points, Ragged(starts, np.searchsorted(starts, bounds)), ends
+
+
+def folded_words(texts: pa.Array) -> Ragged:
+    """Hashes of the runs of letters and digits, ignoring case."""
+    points, starts, ends = folded_spans(texts)
+    return Ragged(span_hashes(points, starts.values, ends), starts.bounds)
 
 
 def rolling_hashes(

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.columns import text_function, text_or_empty, with_fields
 from panelcast.llm.scratch import Scratch
-from panelcast.llm.text_arrays import Ragged, bounds_of, expand, factorize, folded_words, salted
+from panelcast.llm.text_arrays import Ragged, expand, factorize, folded_spans, salted, span_hashes
 from panelcast.runtime import spread_if_narrow
 
-_STEM_LETTERS = 4
-# A term is an input of value 1 from this G statistic on, and of proportionally less below it.
+_STEM_LETTERS = range(4, 8)
+# A term is an input of value 1 from this G statistic on, and falls off with its square below.
 _DECISIVE_G = 30.0
 # The commonest terms are inputs of at least this value, as they may matter only in pairs.
 _N_COMMON, _COMMON_VALUE = 32, 0.2
@@ -36,6 +36,8 @@ class ToxicityParams:
             id. Together with ``max_terms`` it bounds what the submitting machine holds.
         max_terms: How many terms get weights: those most associated with the label.
         l1, l2: Penalties on the weights and on the vectors, against the summed log loss.
+        dropout: The share of training steps in which half of the terms are hidden. Toxic texts tend
+            to have many signs, and without it no single one would learn to be enough.
     """
 
     max_examples: int = 50_000
@@ -44,8 +46,9 @@ class ToxicityParams:
     steps: int = 1000
     batch_size: int = 256
     learning_rate: float = 0.5
-    l1: float = 0.5
+    l1: float = 0.1
     l2: float = 2.0
+    dropout: float = 0.5
     seed: int = 42
 
 
@@ -74,9 +77,13 @@ class FactorizationMachine:
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash of every word, and of its stem, which its other forms share."""
-    words, stems = folded_words(texts), folded_words(texts, _STEM_LETTERS)
-    return np.repeat(words.owners(), 2), np.stack([words.values, stems.values], axis=1).ravel()
+    """The text number and hash of every word, and of the stems that it shares with its kin."""
+    points, starts, ends = folded_spans(texts)
+    n_stems = (ends - starts.values - _STEM_LETTERS.start).clip(0, len(_STEM_LETTERS))
+    words, stems = expand(n_stems + 1)
+    firsts = starts.values[words]
+    lasts = np.where(stems < n_stems[words], firsts + _STEM_LETTERS.start + stems, ends[words])
+    return starts.owners()[words], span_hashes(points, firsts, lasts)
 
 
 def present_terms(texts: pa.Array, terms: np.ndarray) -> Ragged:
@@ -109,13 +116,14 @@ def train_toxicity(
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(params.max_examples)
     distinct = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
     with Scratch(spark) as scratch:
-        examples = spread_if_narrow(scratch.save(distinct.agg(F.max("label").alias("label"))))
+        keyed = distinct.agg(F.max("label").alias("label"), F.xxhash64("text").alias("key"))
+        examples = spread_if_narrow(scratch.save(keyed), "key")
         terms, values = _choose_terms(examples, params.max_terms, scratch)
         reduce = text_function(
             spark, lambda part: (present_terms(part, terms).to_lists(),), "terms array<int>"
         )
-        matrix = examples.select(F.xxhash64("text"), "label", reduce("text")["terms"])
-        table = matrix.toDF("order", "label", "terms").toArrow().sort_by("order")
+        matrix = examples.select("key", "label", reduce("text")["terms"].alias("terms"))
+        table = matrix.toArrow().sort_by("key")
     return _fit(terms, values, Ragged.from_lists(table["terms"]), table["label"].to_numpy(), params)
 
 
@@ -144,6 +152,7 @@ def _choose_terms(
     """The hashes of the terms that get weights, and their input values.
 
     A smaller value makes a weight dearer, so a term that is tied to the label by chance stays weak.
+    Of terms that occur in the very same texts, such as the stems of one word, one is enough.
     """
 
     def distinct_terms(texts: pa.Array) -> tuple:
@@ -158,13 +167,16 @@ def _choose_terms(
     n_toxic, n = F.sum("label"), F.count("*")
     split = log_likelihood(n_toxic, n) + log_likelihood(all_toxic - n_toxic, n_all - n)
     terms_of = text_function(examples.sparkSession, distinct_terms, "terms array<long>")
+    g = 2 * (split - log_likelihood(all_toxic, n_all))
     counted = scratch.save(
-        examples.select("label", F.explode(terms_of("text")["terms"]).alias("term"))
+        examples.select("label", "key", F.explode(terms_of("text")["terms"]).alias("term"))
         .groupBy("term")
-        .agg(n.alias("n"), (2 * (split - log_likelihood(all_toxic, n_all))).alias("g"))
+        .agg(n.alias("n"), g.alias("g"), F.bit_xor("key").alias("texts"))
         .where(F.col("n") > 1)
+        .groupBy("texts", "n", "g")
+        .agg(F.min("term").alias("term"))
     )
-    value = F.least(F.col("g") / _DECISIVE_G, F.lit(1.0))
+    value = F.least(F.col("g") / _DECISIVE_G, F.lit(1.0)) ** 2
     telling = counted.orderBy(F.desc("g"), "term").limit(max_terms).select("term", value)
     common = counted.orderBy(F.desc("n"), "term").limit(_N_COMMON)
     both = telling.union(common.select("term", F.lit(_COMMON_VALUE))).toDF("term", "value")
@@ -187,7 +199,10 @@ def _fit(
         counts = np.diff(rows.bounds)[picked]
         owners, offsets = expand(counts)
         present = rows.values[rows.bounds[picked][owners] + offsets]
-        logits, sums = model.logits(Ragged(present, bounds_of(counts)))
+        if random.random() < params.dropout:
+            is_shown = random.random(len(present)) < 0.5
+            owners, present = owners[is_shown], present[is_shown]
+        logits, sums = model.logits(Ragged.from_owners(present, owners, len(picked)))
         errors = _sigmoid(logits) - labels[picked]
 
         by_term = np.bincount(present, errors[owners], len(terms)) * values
