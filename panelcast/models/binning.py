@@ -53,14 +53,14 @@ def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarr
     """
     midpoints = values[:-1] / 2 + values[1:] / 2
     if len(values) <= max_bins:
-        return midpoints if len(midpoints) else values
+        return np.unique(midpoints) if len(midpoints) else values
     gaps = np.gradient(np.sign(values) * np.sqrt(np.abs(values)))
     weights = counts / counts.sum() + gaps / gaps.sum()
     # A single value can use only one bin; what it would claim beyond that goes to the others.
     for _ in range(max_bins):
         weights = np.minimum(weights, weights.sum() / max_bins)
     bins = ((np.cumsum(weights) - weights / 2) / weights.sum() * max_bins).astype(int)
-    return midpoints[np.diff(bins) > 0]
+    return np.unique(midpoints[np.diff(bins) > 0])
 
 
 class Binning:
