@@ -14,6 +14,18 @@ from panelcast.runtime import ship_package
 WHITESPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{WHITESPACE}]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have texts sent in small batches unless the session says otherwise.
+
+    Spark's default batch holds up to 64 MB of text, of which each task keeps several copies.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def text_or_empty(name: str) -> Column:
     """A text column with null read as the empty text."""
@@ -65,7 +77,7 @@ def text_function(
     ``kernel`` sees whole texts, about ``slice_bytes`` at a time, so its working memory does not
     depend on the session's batch size.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     spark_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(spark_type))
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.llm.bm25 import Bm25Index
-from panelcast.llm.columns import text_or_empty, unused_name, with_looked_up
+from panelcast.llm.columns import prepare_workers, text_or_empty, unused_name, with_looked_up
 from panelcast.llm.text_arrays import (
     Ragged,
     bounds_of,
@@ -31,7 +31,7 @@ from panelcast.llm.text_arrays import (
     text_slices,
     windows,
 )
-from panelcast.runtime import collect_bounded, materialize, ship_package
+from panelcast.runtime import collect_bounded, materialize
 
 _TERM_WORDS = 2
 # A part has up to this many terms. Passages have twice as many, and start this far apart.
@@ -140,7 +140,7 @@ def find_leaks(
     fewer than ``gram_words`` words proves nothing and is left out. Null and empty texts retrieve
     nothing, rows without an id are ignored, and repeated rows on either side count once.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields = [text_or_empty(name).alias(name) for name in ("question", "answer")]
     items = materialize(items.select("item_id", *fields).distinct())
     n_bytes = F.sum(F.octet_length("question") + F.octet_length("answer") + 1)

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import text_function, text_or_empty, with_fields
+from panelcast.llm.columns import prepare_workers, text_function, text_or_empty, with_fields
 from panelcast.llm.text_arrays import Ragged, factorize, folded_characters, mix, salted, text_slices
-from panelcast.runtime import collect_bounded, ship_package
+from panelcast.runtime import collect_bounded
 
 UNDETERMINED = "und"
 
@@ -96,7 +96,7 @@ def learn_languages(
     """
     if dimensions < 192 or dimensions % 64:
         raise ValueError("dimensions must be a multiple of 64, and 192 at least")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

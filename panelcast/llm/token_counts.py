@@ -18,7 +18,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
-from panelcast.llm.columns import text_function, text_or_empty, with_fields
+from panelcast.llm.columns import prepare_workers, text_function, text_or_empty, with_fields
 from panelcast.llm.text_arrays import (
     Ragged,
     binaries,
@@ -29,7 +29,6 @@ from panelcast.llm.text_arrays import (
     text_bytes,
     text_slices,
 )
-from panelcast.runtime import ship_package
 
 _CACHE_SLOTS = 1 << 22
 _TALLY_BYTES = 1 << 21
@@ -63,7 +62,7 @@ class LengthTable:
 
 
 class TokenCounter:
-    """A tokenizer file and its two tiers. The library and the cache are made anew in each worker."""
+    """A tokenizer file and its two tiers. Each worker loads the library and fills its cache."""
 
     def __init__(self, path: str, frequent: LengthTable | None = None):
         if Path(path).suffix not in (".model", ".json"):
@@ -136,7 +135,7 @@ def frequent_lengths(
 
     Each task keeps a tally of that size, of hashes only, and the tallies are merged in a tree.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer_path))
 
     def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -163,7 +163,8 @@ def _choose_terms(
     def log_likelihood(n_toxic: Column, n: Column) -> Column:
         return sum(F.when(k > 0, k * F.log(k / n)).otherwise(0) for k in (n_toxic, n - n_toxic))
 
-    all_toxic, n_all = map(F.lit, examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first())
+    totals = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    all_toxic, n_all = map(F.lit, totals)
     n_toxic, n = F.sum("label"), F.count("*")
     split = log_likelihood(n_toxic, n) + log_likelihood(all_toxic - n_toxic, n_all - n)
     terms_of = text_function(examples.sparkSession, distinct_terms, "terms array<long>")

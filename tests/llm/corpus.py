@@ -30,7 +30,8 @@ ODD_TEXTS = [
 def prose(seed, n_words: int) -> list[str]:
     """Random words, of which no run recurs by chance."""
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklmnop", k=chance.randint(3, 8))) for _ in range(n_words)]
+    letters = "abcdefghijklmnop"
+    return ["".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(n_words)]
 
 
 def edited(words: list[str], seed, n_edits: int) -> list[str]:

@@ -83,7 +83,8 @@ def test_leaks_are_found_and_clean_documents_are_left(spark, shard_bytes):
         (None, " ".join(QUESTION)),
         *enumerate(ODD_TEXTS),
     ]
-    docs, items = with_clashes(table(spark, leaking + clean)), small_frame(spark, ITEMS, ITEM_SCHEMA)
+    docs = with_clashes(table(spark, leaking + clean))
+    items = small_frame(spark, ITEMS, ITEM_SCHEMA)
     leaks = decontamination.find_leaks(docs, items, shard_bytes=shard_bytes)
     assert rows(leaks, "doc_id", "item_id", "shares_run", "contaminated") == [
         (100, 1, True, True),

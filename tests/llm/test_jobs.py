@@ -1,4 +1,4 @@
-"""The jobs on the sample tables, against the tokenizers' libraries, SQL, labels and plain Python."""
+"""The jobs on the sample tables, against tokenizer libraries, SQL, labels and plain Python."""
 
 import hashlib
 import zlib

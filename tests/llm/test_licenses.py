@@ -52,4 +52,5 @@ def test_odd_rows_match_nothing_and_repeats_count_once(spark, known):
     expected = [(number, ["MIT"] if text == MIT else []) for number, text in records]
     assert_same_rows(rows(scanned, "doc_id", "licenses"), expected)
     assert rows(licenses.scan_licenses(documents(spark, []), known)) == []
-    assert rows(licenses.scan_licenses(documents(spark, [MIT]), known.limit(0)), "licenses") == [([],)]
+    without_catalog = licenses.scan_licenses(documents(spark, [MIT]), known.limit(0))
+    assert rows(without_catalog, "licenses") == [([],)]

@@ -25,8 +25,9 @@ def test_the_first_line_of_each_class_stays(spark):
     places = {(n, at): line for n, text in enumerate(texts) for at, line in enumerate(text)}
     sets = {place: _shingles(line) for place, line in places.items() if line.strip()}
     firsts = corpus.classes_by_all_pairs(sets, 0.8)
+    removed = {place for place, first in firsts.items() if place != first}
     expected = [
-        (n, "\n".join(line for at, line in enumerate(text) if firsts.get((n, at), (n, at)) == (n, at)))
+        (n, "\n".join(line for at, line in enumerate(text) if (n, at) not in removed))
         for n, text in enumerate(texts)
     ]
     docs = documents(spark, map("\n".join, texts))

@@ -55,7 +55,8 @@ def test_classes_equal_those_of_all_pairs(spark):
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     kept = [(1, "same"), (None, "same"), (None, "same"), (3, None), (4, None), (5, ""), (6, " ")]
     docs = with_clashes(table(spark, [*kept, (1, "same"), (2, "same"), (2, "other")]))
-    distinct = near_duplicates.drop_near_duplicates(docs, near_duplicates.near_duplicate_classes(docs))
+    classes = near_duplicates.near_duplicate_classes(docs)
+    distinct = near_duplicates.drop_near_duplicates(docs, classes)
     assert_same_rows(rows(distinct, "doc_id", "text"), kept)
     assert distinct.columns == docs.columns
     corpus.assert_clashes_survive(distinct)

@@ -48,7 +48,8 @@ def test_measures_equal_plain_python(spark):
 def test_binomial_tails_are_exact_also_where_single_terms_underflow(spark):
     cases = [(0, 0), (0, 59), (1, 93), (7, 100), (30, 30)]
     tail = quality.binomial_cdf(F.col("k"), F.col("n"), 0.05)
-    result = rows(small_frame(spark, [*cases, (5_000, 100_000)], "k long, n long").select("*", tail))
+    counts = small_frame(spark, [*cases, (5_000, 100_000)], "k long, n long")
+    result = rows(counts.select("*", tail))
     assert_same_rows(result[:-1], [(k, n, _binomial_cdf(k, n, 0.05)) for k, n in cases])
     assert result[-1][-1] == pytest.approx(0.5038, abs=1e-4)
 
