@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import decontamination, jobs, lines, near_duplicates
 from panelcast.llm.columns import WORD, unused_name
+from panelcast.operators.rows import compute_once
 from panelcast.runtime import spread_if_narrow
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
 
+_EDITED = ("doc_id", "text", "n_chars")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality rules reject, which include null and empty texts.
@@ -31,13 +34,13 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``n_chars`` follows a shortened text. Other rows stay as they are, null texts and ids included.
     """
-    row = F.struct("*").alias("row")
-    cut = lines.remove_lines(docs.select("doc_id", "text", row), lines.duplicate_lines(docs))
+    # Columns that the stage does not use go by their position, so that no result can replace one.
+    names = [name if name in _EDITED else f"_{n}" for n, name in enumerate(docs.columns)]
+    cut = lines.remove_lines(docs.toDF(*names), lines.duplicate_lines(docs))
     is_intact, text = F.size("removed_lines") == 0, F.col("kept_text")
-    shortened = F.col("row").withField("text", text)
-    shortened = shortened.withField("n_chars", F.length(text).cast("long"))
-    kept = cut.where(is_intact | text.rlike(WORD))
-    return kept.select(F.when(is_intact, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
+    n_chars = F.when(is_intact, F.col("n_chars")).otherwise(F.length(text))
+    kept = compute_once(cut, ["kept_text"]).where(is_intact | text.rlike(WORD))
+    return kept.withColumns({"text": text, "n_chars": n_chars}).select(names).toDF(*docs.columns)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
