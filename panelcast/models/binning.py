@@ -20,7 +20,9 @@ _STEPS_PER_BIN = 16
 Distribution = tuple[np.ndarray, np.ndarray]
 
 
-def distributions(rows: DataFrame, columns: Sequence[str], max_bins: int) -> dict[str, Distribution]:
+def distributions(
+    rows: DataFrame, columns: Sequence[str], max_bins: int
+) -> dict[str, Distribution]:
     """Each column's ascending values and their numbers of rows.
 
     A column with far more values than bins is thinned: values merge if they are close both in ratio
@@ -96,7 +98,7 @@ class Binning:
         return numbered.select(*keep, *slots)
 
     def right_sums(self, histogram: np.ndarray) -> np.ndarray:
-        """Turn sums per bin, on the last axis, into sums over the rows that each slot sends right."""
+        """Turn sums per bin, on the last axis, into sums over what each slot sends right."""
         sums = histogram.copy()
         for span in self.spans[: len(self.edges)]:
             sums[..., span] = np.cumsum(histogram[..., span][..., ::-1], axis=-1)[..., ::-1]

@@ -40,7 +40,7 @@ def flag_names(levels: Levels) -> list[str]:
 
 
 def with_level_numbers(df: DataFrame, levels: Levels, names: Sequence[str]) -> DataFrame:
-    """Add, under ``names``, the position from 0 of each column's value among its levels, or null."""
+    """Add, under ``names``, the index of each column's value among its levels, or null."""
     for (column, values), name in zip(levels.items(), names):
         numbers = small_frame(df.sparkSession, enumerate(values), "number int, level string")
         df = df.join(broadcast_if_small(numbers.toDF(name, column)), column, "left")

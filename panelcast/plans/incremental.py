@@ -136,9 +136,10 @@ def current_forecasts(
     A newer run replaces an older one month by month, in whatever order they are loaded.
     """
     store, delivery = Workspace(spark, workspace), _delivery("issued_at", first_load_before)
-    arrivals = Arrivals(store, "current_forecasts", data_dir, "issued_forecasts", reread_changed=True)
+    name = "current_forecasts"
+    arrivals = Arrivals(store, name, data_dir, "issued_forecasts", reread_changed=True)
     schema, year = as_issued_forecasts(arrivals.source).schema, F.year("period")
-    current = MergedTable(store, "current_forecasts", schema, latest_forecasts, part=year)
+    current = MergedTable(store, name, schema, latest_forecasts, part=year)
     for batch, raw in arrivals:
         current.upsert_each(_as_loads(as_issued_forecasts(raw), batch, delivery))
     if compact:

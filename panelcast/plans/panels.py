@@ -51,7 +51,7 @@ def _primary(sources: Sequence[SourceSpec]) -> SourceSpec:
 
 
 def _is_bad_data(error: Exception) -> bool:
-    """Whether running again would fail again, unlike after a fault of the cluster or its storage."""
+    """Whether running again would fail again, unlike after a fault of the cluster or storage."""
     return isinstance(error, PanelcastError) or _BAD_DATA.search(str(error)) is not None
 
 

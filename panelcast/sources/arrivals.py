@@ -61,7 +61,8 @@ class Arrivals:
 
     def _record_new(self, batch: str, done: list[str]) -> list[str]:
         listing = self._spark.read.format("binaryFile").load(self._path)
-        files = listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+        modified = F.unix_millis("modificationTime").alias("modified")
+        files = listing.select("path", "length", modified)
         if done:
             known = self._spark.read.schema(_FILE_SCHEMA).parquet(
                 *(self._ledger.path(f"files/{each}") for each in done)

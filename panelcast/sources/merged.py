@@ -86,8 +86,8 @@ class MergedTable:
         for number in self._snapshots:
             newest |= self._partitions(f"snapshots/{number:08d}")
         layers = [newest, *(self._partitions(self._load_folder(each)) for each in self._pending())]
-        wanted = [path for x in layers for part, path in x.items() if parts is None or part in parts]
-        rows = self._scan(wanted)
+        stored = [entry for layer in layers for entry in layer.items()]
+        rows = self._scan([path for part, path in stored if parts is None or part in parts])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
         return self._fold(rows) if self._pending() and self._fold else rows

@@ -157,7 +157,8 @@ def stream_forecast_errors(
     groups, quarter = ["model_name", "category", "period"], quarter_number("period")
     current = read_current_forecasts(spark, data_dir).withColumn("quarter", quarter)
     current = current.select("model_name", *PLANT_KEYS, "period", "forecast", "quarter")
-    forecasts = store.save("monitored_forecasts", current.hint("rebalance", "quarter"), ("quarter",))
+    by_quarter = current.hint("rebalance", "quarter")
+    forecasts = store.save("monitored_forecasts", by_quarter, partition_by=("quarter",))
 
     def rescore(actuals: DataFrame, quarters: set[str]) -> DataFrame:
         concerned = forecasts.where(F.col("quarter").isin(list(map(int, quarters))))

@@ -21,7 +21,8 @@ SOURCES = {
 
 
 def _random_cuts(table, n_cuts):
-    return list(map(table.take, np.array_split(np.random.default_rng(0).permutation(len(table)), n_cuts)))
+    shuffled = np.random.default_rng(0).permutation(len(table))
+    return list(map(table.take, np.array_split(shuffled, n_cuts)))
 
 
 def _stored_files(folder):
@@ -41,7 +42,8 @@ def test_random_cuts_give_the_result_of_one_load(spark, odd_dir, tmp_path, works
 
 
 @pytest.mark.parametrize(
-    "name, arrival", [("upsert_report_corrections", "received_at"), ("current_forecasts", "issued_at")]
+    "name, arrival",
+    [("upsert_report_corrections", "received_at"), ("current_forecasts", "issued_at")],
 )
 def test_older_and_repeated_rows_never_replace_newer_ones(spark, odd_dir, tmp_path, name, arrival):
     job, workspace = getattr(incremental, name), str(tmp_path / "workspace")

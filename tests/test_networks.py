@@ -109,7 +109,7 @@ def test_the_standard_schedule_has_ninety_trials():
 
 
 def test_all_ninety_trials_follow_the_schedule_and_train_on(samples, monkeypatch):
-    # At a rate of 0 no epoch brings a gain, so a run trains on only if promotion renews its patience.
+    # At a rate of 0 no epoch brings a gain, so only renewed patience lets a run train on.
     sizes = dict.fromkeys(("lstm_1_units", "lstm_2_units", "dense_units"), (1, 2, 3, 4))
     space = {**hyperband.SEARCH_SPACE, **sizes, "learning_rate": (0.0,)}
     monkeypatch.setattr(hyperband, "SEARCH_SPACE", space)
@@ -173,7 +173,8 @@ def test_the_stored_network_forecasts_every_long_enough_series(spark, data_dir,
     ]
     assert_same_rows(rows(forecasts.drop("forecast")), expected)
     means = frame(forecasts).query("step <= 12").groupby(list(PLANT_KEYS)).mean(numeric_only=True)
-    assert np.mean((means.forecast - means.recent_mean) ** 2) <= 0.49 * means.recent_mean.var(ddof=0)
+    errors = means.forecast - means.recent_mean
+    assert np.sqrt(np.mean(errors**2)) <= 0.7 * means.recent_mean.std(ddof=0)
     shorter = networks.forecast_with_network(spark, workspace, horizon=2)
     assert rows(shorter) == rows(forecasts.where("step <= 2"))
 

@@ -112,6 +112,22 @@ def test_training_needs_rows(spark, examples):
         pooled_trees.fit_pooled_trees(examples.limit(0), FEATURES, {"m": None})
 
 
+@pytest.fixture(scope="module")
+def full_runs(spark, data_dir, tmp_path_factory, background):
+    """Result and workspace of each job with its 500 trees. They mostly wait, so they overlap."""
+
+    def run(job, workspace):
+        return job(spark, data_dir, workspace), workspace
+
+    jobs = (
+        training.pooled_tree_holdout,
+        training.indicator_model_holdout,
+        training.raw_to_state_forecast,
+        training.pooled_quantile_fit,
+    )
+    return {job: background.submit(run, job, str(tmp_path_factory.mktemp("run"))) for job in jobs}
+
+
 def _assert_beats_the_mean_on_the_last_fifth(predictions, data_dir):
     ordered = sql_frame(data_dir, "point_features").sort_values(["period", *PLANT_KEYS])
     n_test = len(ordered) // 5
@@ -123,8 +139,8 @@ def _assert_beats_the_mean_on_the_last_fifth(predictions, data_dir):
     return result
 
 
-def test_point_model_holdout(spark, data_dir, workspace):
-    predictions = training.pooled_tree_holdout(spark, data_dir, workspace)
+def test_point_model_holdout(spark, data_dir, full_runs):
+    predictions, workspace = full_runs[training.pooled_tree_holdout].result()
     result = _assert_beats_the_mean_on_the_last_fifth(predictions, data_dir)
     store = Workspace(spark, workspace)
     reported = store.load("reports/point_errors").first()
@@ -148,19 +164,19 @@ def test_held_out_rows_never_enter_the_fit(spark, data_dir, workspace):
     assert models[0] == models[1]
 
 
-def test_indicator_model_holdout(spark, data_dir):
-    predictions = training.indicator_model_holdout(spark, data_dir)
+def test_indicator_model_holdout(data_dir, full_runs):
+    predictions, _ = full_runs[training.indicator_model_holdout].result()
     result = _assert_beats_the_mean_on_the_last_fifth(predictions, data_dir)
     for (name,), values in grouped(sql_rows(data_dir, "indicator_values"), 1).items():
         for period, lagged in set(zip(result.period, result[f"{name}_lag_1m"])):
             assert lagged == [value for day, value in values if day <= later(period, -1)][-1]
 
 
-def test_the_chain_forecasts_every_state_and_resumes(spark, data_dir, workspace):
+def test_the_chain_forecasts_every_state_and_resumes(spark, data_dir, workspace, full_runs):
     for stage in (training.train_state_model, training.forecast_states):
         with pytest.raises(MissingInputError, match="master_table"):
             stage(spark, workspace)
-    forecasts = training.raw_to_state_forecast(spark, data_dir, workspace)
+    forecasts, workspace = full_runs[training.raw_to_state_forecast].result()
     result, table = frame(forecasts), sql_frame(data_dir, "master_table").sort_values("period")
     ends = table.groupby(list(STATE_KEYS)).tail(1)
     expected = [
@@ -175,8 +191,9 @@ def test_the_chain_forecasts_every_state_and_resumes(spark, data_dir, workspace)
     assert rows(training.raw_to_state_forecast(spark, "gone", workspace)) == rows(forecasts)
 
 
-def test_quantile_models_cover_their_shares_and_are_reused(spark, data_dir, workspace):
-    fitted = frame(training.pooled_quantile_fit(spark, data_dir, workspace))
+def test_quantile_models_cover_their_shares_and_are_reused(spark, data_dir, full_runs):
+    scored, workspace = full_runs[training.pooled_quantile_fit].result()
+    fitted = frame(scored)
     assert len(fitted) == len(sql_rows(data_dir, "interval_features"))
     for name, level in QUANTILES.items():
         errors = fitted.quantity - fitted[name]

@@ -50,12 +50,12 @@ def test_long_records_can_be_flagged_or_fail(spark, tmp_path):
 def test_a_folder_is_read_by_column_name_with_quoted_line_breaks(spark, tmp_path):
     folder = tmp_path / "t.csv"
     folder.mkdir()
-    (folder / "a [1].csv").write_bytes(b'UF;OBS;QTD\r\nMT;"two\nlines; ""x""";5\r\nPR;6" wide;7\r\n')
+    (folder / "a [1].csv").write_bytes(b'UF;OBS;QTD\r\nMT;"two\nlines; ""x""";5\r\nPR;6";7\r\n')
     (folder / "b.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfQTD; UF ;NEW\n10;GO;y\n"))
     (folder / "c.csv").write_bytes(b"")
     assert_same_rows(
         rows(read_table(spark, str(tmp_path), "t"), "UF", "OBS", "QTD", "NEW"),
-        [("MT", 'two\nlines; "x"', "5", None), ("PR", '6" wide', "7", None), ("GO", None, "10", "y")],
+        [("MT", 'two\nlines; "x"', "5", None), ("PR", '6"', "7", None), ("GO", None, "10", "y")],
     )
     (folder / "d.csv").write_bytes(b'UF;OBS\nMT;"never closed\nPR;lost\n')
     with pytest.raises(BadRecordError, match="d.csv"):

@@ -65,7 +65,8 @@ def test_missing_and_failing_registries_are_skipped(spark, data_dir, tmp_path, s
     inputs = write_inputs(tmp_path, data_dir, inspected_plants=None)
     sources = [reports, plants, replace(sites, hook=fail_when_run)]
     expected = [(*row[:5], 0, 0) for row in sql_rows(data_dir, "master_table")]
-    assert_same_rows(rows(master.master_table(spark, inputs, store.root, sources=sources)), expected)
+    table = master.master_table(spark, inputs, store.root, sources=sources)
+    assert_same_rows(rows(table), expected)
     skipped = rows(store.load(SKIPPED_REGISTRIES), "source")
     assert skipped == [("fertilizer_sites",), ("inspected_plants",)]
 

@@ -112,7 +112,8 @@ def test_outliers_lie_strictly_beyond_the_fences(run):
 def test_unit_root_statistics(run):
     # Here the next value is unrelated to the last: slope -1 and residuals of 1, so the slope's
     # variance is (12 / 10) / 12. The second series fits perfectly, and the last has one gap.
-    series = reports([0, 0, 2, 2] * 3 + [0], [1, 3] * 7, [5] * 13, [1, 2, 4] * 3 + [None, 1, 3, 2, 9])
+    with_gap = [1, 2, 4] * 3 + [None, 1, 3, 2, 9]
+    series = reports([0, 0, 2, 2] * 3 + [0], [1, 3] * 7, [5] * 13, with_gap)
     expected = [(1, 12, -1.0, -(10**0.5)), (2, 13, -2.0, None), (3, 12, None, None)]
     tested = run(diagnostics.stationarity_test, slaughter_reports=series)
     assert_per_plant(tested, [*expected, (4, 11, None, None)])
@@ -121,7 +122,8 @@ def test_unit_root_statistics(run):
 def test_drift_moves_tied_values_together(run):
     # Two rows train, with the quantities 5 and 5. Four validate, with 5, 9, 9 and 9.
     series = reports([None] * 10 + [5] * 15 + [9] * 3, year=2021)
-    distances = {"quantity": 0.75, "lag_1": 0.5, "lag_3": 0, "lag_12": 0, "mean_3": 0.5, "std_3": 0.5}
+    distances = {"quantity": 0.75, "lag_1": 0.5, "lag_3": 0, "lag_12": 0}
+    distances |= {"mean_3": 0.5, "std_3": 0.5}
     expected = [("BOVINOS", name, 2, 4, float(value)) for name, value in distances.items()]
     assert_same_rows(rows(run(diagnostics.feature_drift, slaughter_reports=series)), expected)
 
