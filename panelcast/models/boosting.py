@@ -27,6 +27,13 @@ def _add(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.nda
     return list(map(np.add, left, right))
 
 
+def _release(rows: RDD) -> None:
+    """Drop the cache and the checkpoint that this fit made of ``rows``."""
+    if folder := rows.unpersist().getCheckpointFile():
+        path = rows.context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(rows.context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class TrainingRows:
     """Cached rows, with checkpoints of their residuals that outlive any executor."""
 
@@ -48,14 +55,14 @@ class TrainingRows:
 
     def close(self) -> None:
         for rows in self._cached:
-            rows.unpersist()
+            _release(rows)
 
     def _store(self, rows: RDD[BinnedRows]) -> None:
         # The next job computes these rows from the last ones, which must stay until then.
         rows.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         self._cached, self._pending = [*self._cached, rows], []
         if len(self._cached) > 2:
-            self._cached.pop(0).unpersist()
+            _release(self._cached.pop(0))
 
 
 class _Grower:
