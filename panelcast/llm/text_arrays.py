@@ -101,8 +101,9 @@ def salted(hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Cut a batch between texts into parts of about ``max_bytes``, each with its range of rows."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    starts = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
-    cuts = run_bounds(starts // max_bytes).tolist()
+    sizes = pc.binary_length(texts).to_numpy() + _ROW_BYTES
+    # A text that is longer than a part gets one to itself.
+    cuts = run_bounds(bounds_of(sizes)[:-1] // max_bytes + np.cumsum(sizes > max_bytes)).tolist()
     for first, end in zip(cuts, cuts[1:]):
         yield slice(first, end), texts[first:end]
 
