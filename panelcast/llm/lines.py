@@ -61,7 +61,7 @@ def duplicate_lines(
         )
         contents = scratch.save(places.select("node", "content").dropna().distinct())
         roots = similar_classes(
-            pairs, contents, lambda line: _shingle_set(line, width), threshold, scratch
+            pairs, contents, lambda line: _shingle_hashes(line, width), threshold, scratch
         )
 
         classed = with_root(places.drop("content"), scratch.lookup(roots))
@@ -121,17 +121,19 @@ def band_buckets(lines: DataFrame, width: int, bands: int, rows: int) -> DataFra
     )
     row = F.col("hash").bitwiseAND((1 << row_bits) - 1 << _ROW_SHIFT)
     band = F.shiftrightunsigned("hash", _ROW_SHIFT + row_bits) % bands
+    last_round = F.shiftright("rank_limit", _RANK_BITS)
     keys = (
         lines.withColumn("characters", F.encode("line", "UTF-32"))
         .select("node", "characters", F.explode(F.array(rank_limit)).alias("rank_limit"))
-        .withColumn("round", F.explode(F.sequence(F.lit(0), F.shiftright("rank_limit", _RANK_BITS))))
+        .withColumn("round", F.explode(F.sequence(F.lit(0), last_round)))
         .withColumn("start", F.explode(_starts(characters, width)))
         .withColumn("hash", F.xxhash64(_shingle(characters, F.col("start"), width), round_number))
         .where(rank <= F.col("rank_limit"))
         .select("node", band.alias("band"), row.bitwiseOR(rank).alias("key"))
     )
     minima = [F.min(F.col("key").bitwiseXOR(number << _ROW_SHIFT)) for number in range(rows)]
-    return keys.groupBy("node", "band").agg(F.xxhash64("band", *minima).alias("bucket")).drop("band")
+    bucket = F.xxhash64("band", *minima).alias("bucket")
+    return keys.groupBy("node", "band").agg(bucket).drop("band")
 
 
 def _stripped(line: Column) -> Column:
@@ -162,9 +164,9 @@ def _shingle(characters: Column, start: Column, width: int) -> Column:
     return F.substring(characters, start, _CHARACTER_BYTES * width)
 
 
-def _shingle_set(line: Column, width: int) -> Column:
+def _shingle_hashes(line: Column, width: int) -> Column:
     def hashes(characters: Column) -> Column:
         starts = _starts(characters, width)
         return F.transform(starts, lambda start: F.xxhash64(_shingle(characters, start, width)))
 
-    return F.array_distinct(bind(F.encode(line, "UTF-32"), hashes))
+    return bind(F.encode(line, "UTF-32"), hashes)

@@ -2,8 +2,9 @@
 
 The members of a bucket are compared with one of them, its *hub*. That joins a group of near copies,
 however large, with one comparison each. Those left outside their hub's class may still resemble
-another member, and a prefix filter (Bayardo, Ma and Srikant, 2007) finds every such pair. The
-classes are thus exactly those that verifying all pairs of all buckets would give.
+another member, but only one that differs from the hub in the same way, and a prefix filter
+(Bayardo, Ma and Srikant, 2007) on those differences finds every such pair. The classes are thus
+exactly those that verifying all pairs of all buckets would give.
 """
 
 from collections.abc import Callable
@@ -14,9 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.components import connected_components, with_root
 from panelcast.llm.scratch import Scratch
 
-# Stands for all the elements that a set shares with its hub.
-_HUB_ELEMENTS = 0
-_ROUNDING = 1e-9
+_ROUNDING = 1e-6
 
 
 def hub_pairs(entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -54,92 +53,110 @@ def similar_classes(
     Args:
         pairs: The result of :func:`hub_pairs`.
         contents: One row for each of its nodes, with ``node`` and ``content``.
-        elements: Turns a content into its set, an array of distinct 64-bit hashes.
+        elements: Turns a content into its set, an array of 64-bit hashes that may repeat.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    union = F.col("size") + F.col("hub_size") - F.col("n_shared")
-    is_link = F.col("n_shared") / union >= threshold
+
+    def is_link(n_shared: Column, other_size: str) -> Column:
+        return n_shared / (F.col("size") + F.col(other_size) - n_shared) >= threshold
 
     compared = scratch.save(_compare(pairs, contents, elements))
-    roots = connected_components(compared.where(is_link).select("hub", "node"), scratch, compared)
+    links = compared.where(is_link(F.col("n_shared"), "hub_size")).select("hub", "node")
+    roots = connected_components(links, scratch, compared)
+
     remaining = _remaining_pairs(compared, scratch.lookup(roots), threshold, scratch)
-    further = scratch.save(_compare(remaining, contents, elements).drop("extra")).where(is_link)
-    if further.isEmpty():
-        return roots
-    return connected_components(roots.union(further.select("hub", "node")), scratch)
+    others = compared.select("hub", *_as_other("node", "size", "n_shared", "differences"))
+    both = remaining.join(compared, ["hub", "node"]).join(others, ["hub", "other_node"])
+    n_alike = F.size(F.array_intersect("differences", "other_differences"))
+    linked = both.where(is_link(_overlap(n_alike), "other_size"))
+    further = scratch.save(linked.select("node", "other_node"))
+    return connected_components(roots.union(further), scratch) if scratch.n_rows(further) else roots
 
 
 def _compare(
     pairs: DataFrame, contents: DataFrame, elements: Callable[[Column], Column]
 ) -> DataFrame:
-    """Both sizes, ``n_shared`` and the ``extra`` elements that the node has and the hub lacks."""
+    """Both sizes, ``n_shared``, and ``differences``: the node's own elements, then the hub's."""
     both = pairs.join(contents, "node").join(contents.toDF("hub", "hub_content"), "hub")
-    sets = both.select(
-        "hub",
-        "node",
-        elements(F.col("content")).alias("own"),
-        elements(F.col("hub_content")).alias("hubs"),
-    )
-    sized = sets.select(
-        "hub",
-        "node",
-        F.size("own").alias("size"),
-        F.size("hubs").alias("hub_size"),
-        F.array_except("own", "hubs").alias("extra"),
+    own, hubs = F.array_distinct(elements(F.col("content"))), elements(F.col("hub_content"))
+    n_shared = F.size("own") - F.size("added")
+    return (
+        both.withColumns({"own": own, "hubs": hubs})
+        .withColumn("added", F.array_except("own", "hubs"))
+        .withColumn("lost", F.array_except("hubs", "own"))
+        .select(
+            "hub",
+            "node",
+            F.size("own").alias("size"),
+            (n_shared + F.size("lost")).alias("hub_size"),
+            n_shared.alias("n_shared"),
+            F.concat("added", "lost").alias("differences"),
+        )
     )
-    return sized.withColumn("n_shared", F.col("size") - F.size("extra"))
+
+
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
+
+
+def _overlap(n_alike: Column) -> Column:
+    """How many elements two members of a hub share, if so many of their differences are alike."""
+    return F.col("n_shared") + F.col("other_n_shared") - F.col("hub_size") + n_alike
 
 
 def _remaining_pairs(
     compared: DataFrame, roots: DataFrame, threshold: float, scratch: Scratch
 ) -> DataFrame:
-    """Nodes of one hub and different classes whose overlap could still be large enough.
+    """``hub``, ``node`` and ``other_node`` of different classes whose overlap may be large enough.
 
-    One of the two is outside the hub's class. It orders its extra elements from common to rare. If
-    the k-th is the rarest that a partner has too, they share at most k elements beyond the hub's,
-    so it need only look for partners under the elements for which that is enough. A text with a
-    common passage and enough words of its own has none, and so meets nobody.
+    The node is outside the hub's class, and orders its differences from common to rare. If the k-th
+    is the rarest that a partner has too, at most k are alike, so it need only look for partners
+    under the differences for which that is enough. A text with a common passage and enough words of
+    its own has none, and so meets nobody.
     """
     placed = with_root(with_root(compared, roots), roots, "hub", "hub_root")
-    placed = placed.withColumn("is_outside", F.col("root") != F.col("hub_root"))
-    is_open = F.bool_or("is_outside") & (F.min("root") != F.max("root"))
-    open_hubs = placed.groupBy("hub").agg(is_open.alias("is_open")).where("is_open")
-    members = placed.join(scratch.lookup(open_hubs), "hub", "left_semi")
-    element = F.explode(F.array_append("extra", F.lit(_HUB_ELEMENTS).cast("long")))
-    entries = members.withColumn("element", element).drop("extra")
+    is_open = (F.min("root") != F.max("root")).alias("is_open")
+    open_hubs = scratch.lookup(placed.groupBy("hub").agg(is_open).where("is_open"))
+    entries = placed.join(open_hubs, "hub", "left_semi").select(
+        *placed.drop("differences").columns, F.posexplode("differences").alias("place", "element")
+    )
 
+    # Two sets are linked if they share this part of their summed sizes.
+    part, size, n_shared = threshold / (1 + threshold), F.col("size"), F.col("n_shared")
     bridges = (
         entries.groupBy("hub", "element")
         .agg(
             F.count("*").alias("n_holders"),
-            F.min("size").alias("smallest"),
-            (F.min("root") != F.max("root")).alias("is_bridge"),
+            F.bit_xor(F.xxhash64("node")).alias("holders"),
+            F.max(n_shared - part * size).alias("best_offer"),
+            is_open,
         )
-        .where("is_bridge")
+        .where("is_open")
     )
-    common_first = Window.partitionBy("hub", "node").orderBy(
-        F.col("element") != _HUB_ELEMENTS, F.desc("n_holders"), "element"
-    )
-
-    def is_enough(overlap: Column, other_size: Column) -> Column:
-        return overlap + _ROUNDING >= threshold / (1 + threshold) * (F.col("size") + other_size)
-
-    smallest_partner = F.greatest("smallest", threshold * F.col("size"))
+    own = Window.partitionBy("hub", "node")
+    common_first = own.orderBy(F.desc("n_holders"), "holders", "element")
+    standing = {
+        "k": F.row_number().over(common_first),
+        "n_added": F.count_if(F.col("place") < size - n_shared).over(own),
+        # Differences that the same members hold lead to the same partners, so one will do.
+        "is_last": ~F.lead("holders").over(common_first).eqNullSafe(F.col("holders")),
+    }
+    lacking = part * size + F.col("hub_size") - n_shared - F.col("k")
     probes = (
-        entries.where("is_outside")
-        .join(scratch.lookup(bridges.drop("is_bridge")), ["hub", "element"])
-        .withColumn("k", F.row_number().over(common_first) - 1)
-        .where(is_enough(F.col("n_shared") + F.col("k"), smallest_partner))
-        .select("hub", "element", "node", "root", "size", "n_shared", "k")
+        entries.where(F.col("root") != F.col("hub_root"))
+        .join(scratch.lookup(bridges), ["hub", "element"])
+        .withColumns(standing)
+        .where(F.col("is_last") & (lacking <= F.col("best_offer") + _ROUNDING))
+        .select("hub", "element", "node", "root", "size", "hub_size", "n_shared", "k", "n_added")
     )
-    renamed = [F.col(name).alias(f"other_{name}") for name in ("node", "root", "size", "n_shared")]
-    most_shared = F.least(F.least("n_shared", "other_n_shared") + F.col("k"), "other_size")
+    within_hub = F.least(n_shared, "other_n_shared")
+    most_shared = F.least(_overlap(F.col("k")), within_hub + F.col("n_added"))
     return (
-        entries.select("hub", "element", *renamed)
+        entries.select("hub", "element", *_as_other("node", "root", "size", "n_shared"))
         .join(scratch.lookup(probes), ["hub", "element"])
-        .where((F.col("root") != F.col("other_root")) & is_enough(most_shared, F.col("other_size")))
-        .select(F.least("node", "other_node"), F.greatest("node", "other_node"))
-        .toDF("hub", "node")
+        .where(F.col("root") != F.col("other_root"))
+        .where(most_shared + _ROUNDING >= part * (size + F.col("other_size")))
+        .select("hub", "node", "other_node")
         .distinct()
     )

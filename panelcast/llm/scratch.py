@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.runtime import beside_hot_keys, fresh_shared_path
 
-_MAX_BROADCAST_ROWS = 1_000_000
+_MAX_BROADCAST_VALUES = 2_000_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -55,6 +55,6 @@ class Scratch:
         """
         if bound is None:
             df = bound = df if df in self._n_rows else self.save(df)
-        if self._n_rows[bound] <= _MAX_BROADCAST_ROWS:
+        if self._n_rows[bound] * len(df.columns) <= _MAX_BROADCAST_VALUES:
             return F.broadcast(df)
         return df if df is bound else beside_hot_keys(df)

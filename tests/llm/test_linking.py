@@ -31,15 +31,16 @@ def test_chains_stars_and_cycles_are_connected(spark):
 
 @pytest.fixture
 def classes_of_one_bucket(spark, monkeypatch):
-    """The classes of sets that all share a bucket, and how many pairs were compared for them."""
-    compare, n_pairs = linking._compare, []
+    """The classes of sets that share a bucket, and how many pairs without the hub were compared."""
+    remaining_pairs, n_pairs = linking._remaining_pairs, []
 
-    def counted(pairs, *others):
+    def counted(*arguments):
+        pairs = remaining_pairs(*arguments)
         n_pairs.append(pairs.count())
-        return compare(pairs, *others)
+        return pairs
 
     def run(sets):
-        monkeypatch.setattr(linking, "_compare", counted)
+        monkeypatch.setattr(linking, "_remaining_pairs", counted)
         contents = small_frame(spark, enumerate(map(list, sets)), "node long, content array<long>")
         with Scratch(spark) as scratch:
             pairs = linking.hub_pairs(contents.select("node", F.lit(1).alias("bucket")), scratch)
@@ -52,7 +53,7 @@ def classes_of_one_bucket(spark, monkeypatch):
 
 
 def test_no_link_is_lost_however_unlike_the_hub_is(classes_of_one_bucket, monkeypatch):
-    monkeypatch.setattr("panelcast.llm.scratch._MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("panelcast.llm.scratch._MAX_BROADCAST_VALUES", 0)
     chance = random.Random(1)
     sets = [chance.sample(range(1, 15), chance.randint(4, 11)) for _ in range(70)]
     roots, _ = classes_of_one_bucket([range(21, 25), range(21, 26), *sets])
@@ -64,4 +65,4 @@ def test_near_copies_and_a_common_passage_cost_a_comparison_each(classes_of_one_
     quoting = [[*passage, *range(1_000 * n, 1_000 * n + 30)] for n in range(1, 101)]
     copies = [[*passage, -n] for n in range(1, 101)]
     roots, n_pairs = classes_of_one_bucket([*quoting, quoting[7][1:], *copies])
-    assert roots[100] == 7 and n_pairs == 201
+    assert roots[100] == 7 and n_pairs == 2
