@@ -9,8 +9,8 @@ a time and never changes, so it can be continued after an append or cut back to
 from __future__ import annotations
 
 import base64
+from functools import cached_property
 from itertools import pairwise
-from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -20,16 +20,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.columns import text_function, text_or_empty, with_fields
-from panelcast.llm.text_arrays import Ragged, binaries, pre_token_bounds, text_bytes
+from panelcast.llm.text_arrays import (
+    Ragged,
+    binaries,
+    expand,
+    pre_token_bounds,
+    span_hashes,
+    text_bytes,
+)
 from panelcast.runtime import ship_package
 
-# The GPT-2 pattern for the pieces that are encoded separately.
+# The GPT-2 pattern for the pieces that are encoded separately. What counts as a letter follows the
+# Unicode version of the regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _split = regex.compile(SPLIT_PATTERN).findall
+_ID_LISTS = pa.list_(pa.int32())
 _SLICE_BYTES = 1 << 21
-_CACHE_ENTRIES = 400_000
-_CACHED_CHARACTERS = 32
+_MAX_PAIRS = 400_000
+# A worker remembers short encodings in a table of 64 MB, by a 64-bit hash of their pre-token.
+_CACHE_SLOTS, _CACHED_IDS = 1 << 21, 6
 
 
 class Vocabulary:
@@ -48,7 +58,14 @@ class Vocabulary:
         self._endings |= {t: rank for t, rank in ranks.items() if rank < 256 or self._halves[rank]}
         self._token_array = pa.array(self._tokens, pa.large_binary())
         self._pairs: dict[int, bool] = {}
-        self._packed: dict[str, bytes] = {}
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_cache"}
+
+    @cached_property
+    def _cache(self) -> np.ndarray:
+        """Each slot has a hash and its ids plus one, so that 0 is no id."""
+        return np.zeros(_CACHE_SLOTS, [("key", "u8"), ("ids", "i4", _CACHED_IDS)])
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -90,7 +107,7 @@ class Vocabulary:
                     key = last[start - 1] << 32 | token
                     is_valid = pairs.get(key)
                     if is_valid is None:
-                        is_valid = _remember(pairs, key, self._can_follow(last[start - 1], token))
+                        is_valid = pairs[key] = self._can_follow(last[start - 1], token)
                     if is_valid:
                         break
             last.append(token)
@@ -104,37 +121,52 @@ class Vocabulary:
             end -= len(self._tokens[ids[-1]])
         return ids[::-1]
 
-    def _encode_unseen(self, pre_tokens: list[str]) -> list[bytes]:
-        """Packed ids of each. In sorted order, a piece continues the table of the one before."""
+    def _encode_unseen(self, pre_tokens: list[str]) -> pa.Array:
+        """The ids of each. In sorted order, a piece continues the table of the one before."""
         splits = [_split(text) for text in pre_tokens]
-        packed = {piece: self._packed.get(piece) for pieces in splits for piece in pieces}
-        previous, last = b"", []
-        for piece in sorted(piece for piece, ids in packed.items() if ids is None):
+        encoded, previous, last = {}, b"", []
+        for piece in sorted({piece for pieces in splits for piece in pieces}):
             data = piece.encode()
             if data in self._ranks:
-                ids = [self._ranks[data]]
-            else:
-                del last[len(commonprefix((previous, data))) :]
-                previous, ids = data, self.tokens_of(self.extend(last, data))
-            packed[piece] = np.array(ids, "<u4").tobytes()
-        encoded = [b"".join(map(packed.get, pieces)) for pieces in splits]
-        for text, ids in zip(pre_tokens, encoded):
-            if len(text) <= _CACHED_CHARACTERS:
-                _remember(self._packed, text, ids)
-        return encoded
+                encoded[piece] = [self._ranks[data]]
+                continue
+            while not data.startswith(previous):
+                previous = previous[: len(previous) * 7 // 8]
+            del last[len(previous) :]
+            previous, encoded[piece] = data, self.tokens_of(self.extend(last, data))
+            if len(self._pairs) > _MAX_PAIRS:
+                self._pairs.clear()
+        ids = [[token for piece in pieces for token in encoded[piece]] for pieces in splits]
+        return pa.array(ids, _ID_LISTS)
+
+    def _encode_distinct(self, pre_tokens: pa.Array) -> pa.Array:
+        data, bounds = text_bytes(pre_tokens)
+        keys = span_hashes(data, bounds[:-1], bounds[1:])
+        slots = keys % len(self._cache)
+        held = self._cache.take(slots)
+        missed = np.flatnonzero(held["key"] != keys)
+        unseen = self._encode_unseen(pre_tokens.take(missed).cast(pa.large_string()).to_pylist())
+
+        lengths = unseen.value_lengths().to_numpy()
+        short = np.flatnonzero(lengths <= _CACHED_IDS)
+        entries = np.zeros(len(short), self._cache.dtype)
+        entries["key"] = keys[missed[short]]
+        entries["ids"][expand(lengths[short])] = unseen.take(short).flatten().to_numpy() + 1
+        self._cache[slots[missed[short]]] = entries
+
+        owners, places = held["ids"].nonzero()
+        cached = Ragged.from_owners(held["ids"][owners, places] - 1, owners, len(keys)).to_lists()
+        rows = np.arange(len(keys))
+        rows[missed] = len(keys) + np.arange(len(missed))
+        return pa.concat_arrays([cached, unseen]).take(rows)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A pre-token is looked up once, however often the batch has it."""
         text = text_bytes(texts)
         cuts = pre_token_bounds(text)
         coded = binaries(text.values, cuts).dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_string()).to_pylist()
-        packed = list(map(self._packed.get, distinct))
-        unseen = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(unseen, self._encode_unseen([distinct[at] for at in unseen])):
-            packed[at] = ids
-        data, bounds = text_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
-        return Ragged(data.view("<i4"), bounds[np.searchsorted(cuts, text.bounds)] // 4)
+        ids, bounds = Ragged.from_lists(self._encode_distinct(coded.dictionary).take(coded.indices))
+        return Ragged(ids, bounds[np.searchsorted(cuts, text.bounds)])
 
     def spell(self, ids: np.ndarray) -> Ragged:
         """The bytes of each id."""
@@ -160,15 +192,6 @@ class Vocabulary:
         return np.concatenate([ids[:first], middle.values, ids[last:]])
 
 
-def _remember(cache: dict, key, value):
-    """Store a value. A full cache drops its newer half, since frequent keys were met first."""
-    if len(cache) >= _CACHE_ENTRIES:
-        for _ in range(_CACHE_ENTRIES // 2):
-            cache.popitem()
-    cache[key] = value
-    return value
-
-
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text without special tokens.
 
@@ -205,7 +228,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
 
     def kernel(texts: pa.Array) -> tuple:
         ids = shared.value.encode(texts)
-        return binaries(ids.values.view(np.uint8), 4 * ids.bounds), shared.value.decode(ids)
+        packed = ids.values.astype("<u4").view(np.uint8)
+        return binaries(packed, 4 * ids.bounds), shared.value.decode(ids)
 
     schema = "packed_ids binary, decoded binary"
     both = text_function(docs.sparkSession, kernel, schema, _SLICE_BYTES)
@@ -234,7 +258,7 @@ def apply_edits(
         old = Ragged.from_lists(ids)
         edits = zip(starts.to_pylist(), ends.to_pylist(), inserts.to_pylist())
         new = [shared.value.edit(old.row(row), *edit) for row, edit in enumerate(edits)]
-        return pa.array(new, pa.list_(pa.int32()))
+        return pa.array(new, _ID_LISTS)
 
     start = F.coalesce(F.lit(start), F.lit(2**62))
     edit = start, F.coalesce(F.lit(end), start), F.coalesce(insert, F.lit(""))

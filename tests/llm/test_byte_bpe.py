@@ -62,7 +62,8 @@ def test_an_edit_equals_encoding_anew(head, old, tail, new):
 
 
 def test_a_full_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_CACHE_ENTRIES", 4)
+    monkeypatch.setattr(byte_bpe, "_MAX_PAIRS", 4)
+    monkeypatch.setattr(_vocabulary(), "_cache", _vocabulary()._cache[:4])
     text = " ".join(f"w{number}rd," for number in range(50)) * 2
     for _ in range(2):
         ids = _vocabulary().encode(pa.array([text], pa.large_string()))
