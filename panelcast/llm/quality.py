@@ -142,7 +142,7 @@ def calibrate_cutoffs(
 
     # Easing lowers the level of every rule. A document is rejected up to the easing ``excess``.
     excess = F.array_max(F.zip_with("levels", "failing", lambda level, failing: level - failing))
-    holdout = rows.where("is_holdout AND is_good").join(proposals, "stratum")
+    holdout = rows.where("is_holdout AND is_good").join(broadcast_if_small(proposals), "stratum")
     easing, n_rejected = F.col("easing"), F.col("n_rejected")
     sequence = Window.partitionBy("stratum").orderBy(easing.desc())
     passed = (
