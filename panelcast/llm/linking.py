@@ -16,6 +16,8 @@ from panelcast.llm.components import connected_components, with_root
 from panelcast.llm.scratch import Scratch
 
 _ROUNDING = 1e-6
+# The 64-bit words of a sketch of a member's differences from its hub.
+_SKETCH = tuple(f"sketch_{number}" for number in range(16))
 
 
 def hub_pairs(entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -65,13 +67,30 @@ def similar_classes(
     links = compared.where(is_link(F.col("n_shared"), "hub_size")).select("hub", "node")
     roots = connected_components(links, scratch, compared)
 
-    remaining = _remaining_pairs(compared, scratch.lookup(roots), threshold, scratch)
-    others = compared.select("hub", *_as_other("node", "size", "n_shared", "differences"))
-    both = remaining.join(compared, ["hub", "node"]).join(others, ["hub", "other_node"])
-    n_alike = F.size(F.array_intersect("differences", "other_differences"))
-    linked = both.where(is_link(_overlap(n_alike), "other_size"))
-    further = scratch.save(linked.select("node", "other_node"))
-    return connected_components(roots.union(further), scratch) if scratch.n_rows(further) else roots
+    def united(roots: DataFrame, candidates: DataFrame, members: DataFrame) -> DataFrame:
+        others = members.select("hub", *_as_other("node", "size", "n_shared", "differences"))
+        both = candidates.join(members, ["hub", "node"]).join(others, ["hub", "other_node"])
+        n_alike = F.size(F.array_intersect("differences", "other_differences"))
+        further = both.where(is_link(_overlap(n_alike), "other_size")).select("node", "other_node")
+        known = scratch.save(roots.union(further))
+        has_grown = scratch.n_rows(known) > scratch.n_rows(roots)
+        return connected_components(known, scratch, known) if has_grown else roots
+
+    # Two sets are linked if they share this part of their summed sizes.
+    part = threshold / (1 + threshold)
+    probes = scratch.save(_probes(compared, scratch.lookup(roots), part, scratch))
+    if not scratch.n_rows(probes):
+        return roots
+    # One link into a class is enough, so each probe first tries only its likeliest partner.
+    likeliest = probes.select("hub", "node", F.col("likeliest").alias("other_node")).distinct()
+    roots = united(roots, likeliest, compared)
+
+    lookup = scratch.lookup(roots)
+    probes = with_root(with_root(probes, lookup), lookup, "main", "main_root")
+    probes = probes.where(F.col("root") != F.col("main_root"))
+    unsettled = compared.join(scratch.lookup(probes.select("hub").distinct(), compared), "hub")
+    members = scratch.save(with_root(unsettled, lookup).withColumns(_sketch()))
+    return united(roots, _remaining_pairs(members, probes, part, scratch), members)
 
 
 def _compare(
@@ -105,34 +124,34 @@ def _overlap(n_alike: Column) -> Column:
     return F.col("n_shared") + F.col("other_n_shared") - F.col("hub_size") + n_alike
 
 
-def _remaining_pairs(
-    compared: DataFrame, roots: DataFrame, threshold: float, scratch: Scratch
-) -> DataFrame:
-    """``hub``, ``node`` and ``other_node`` of different classes whose overlap may be large enough.
+def _entries(members: DataFrame) -> DataFrame:
+    exploded = members.select("*", F.posexplode("differences").alias("place", "element"))
+    return exploded.drop("differences")
+
 
-    The node is outside the hub's class, and orders its differences from common to rare. If the k-th
-    is the rarest that a partner has too, at most k are alike, so it need only look for partners
-    under the differences for which that is enough. A text with a common passage and enough words of
-    its own has none, and so meets nobody.
+def _probes(compared: DataFrame, roots: DataFrame, part: float, scratch: Scratch) -> DataFrame:
+    """The differences under which members outside their hub's ``main`` class must seek partners.
+
+    Such a member orders its differences from common to rare. If the ``k``-th is the rarest that a
+    partner has too, at most k are alike, so only those matter for which that is enough. A text with
+    a common passage and enough words of its own has none, and so meets nobody.
     """
-    placed = with_root(with_root(compared, roots), roots, "hub", "hub_root")
-    is_open = (F.min("root") != F.max("root")).alias("is_open")
-    open_hubs = scratch.lookup(placed.groupBy("hub").agg(is_open).where("is_open"))
-    entries = placed.join(open_hubs, "hub", "left_semi").select(
-        *placed.drop("differences").columns, F.posexplode("differences").alias("place", "element")
-    )
+    placed = with_root(compared, roots)
+    largest = F.when(F.count("*") > 1, F.max(F.struct("count", "root"))["root"]).alias("main")
+    mixed = placed.groupBy("hub", "root").count().groupBy("hub").agg(largest).dropna()
+    entries = _entries(placed.join(scratch.lookup(mixed), "hub"))
 
-    # Two sets are linked if they share this part of their summed sizes.
-    part, size, n_shared = threshold / (1 + threshold), F.col("size"), F.col("n_shared")
+    size, n_shared = F.col("size"), F.col("n_shared")
+    offer = n_shared - part * size
     bridges = (
         entries.groupBy("hub", "element")
         .agg(
             F.count("*").alias("n_holders"),
-            F.bit_xor(F.xxhash64("node")).alias("holders"),
-            F.max(n_shared - part * size).alias("best_offer"),
-            is_open,
+            F.when(F.min("root") != F.max("root"), F.bit_xor(F.xxhash64("node"))).alias("holders"),
+            F.max(offer).alias("best_offer"),
+            F.max_by("node", offer).alias("likeliest"),
         )
-        .where("is_open")
+        .dropna(subset="holders")
     )
     own = Window.partitionBy("hub", "node")
     common_first = own.orderBy(F.desc("n_holders"), "holders", "element")
@@ -143,20 +162,47 @@ def _remaining_pairs(
         "is_last": ~F.lead("holders").over(common_first).eqNullSafe(F.col("holders")),
     }
     lacking = part * size + F.col("hub_size") - n_shared - F.col("k")
-    probes = (
-        entries.where(F.col("root") != F.col("hub_root"))
+    return (
+        entries.where(F.col("root") != F.col("main"))
         .join(scratch.lookup(bridges), ["hub", "element"])
         .withColumns(standing)
         .where(F.col("is_last") & (lacking <= F.col("best_offer") + _ROUNDING))
-        .select("hub", "element", "node", "root", "size", "hub_size", "n_shared", "k", "n_added")
+        .select("hub", "node", "element", "k", "n_added", "main", "likeliest")
+    )
+
+
+def _sketch() -> dict[str, Column]:
+    """Each difference flips a bit, so sketches differ in no more bits than sets do in elements."""
+
+    def word(number: int) -> Column:
+        own = F.filter("differences", lambda x: F.shiftrightunsigned(x, 6) % len(_SKETCH) == number)
+        bits = F.lit([1 << place for place in range(63)] + [-1 << 63])
+        zero = F.lit(0).cast("long")
+        return F.aggregate(own, zero, lambda total, x: total.bitwiseXOR(bits[x.bitwiseAND(63)]))
+
+    return {name: word(number) for number, name in enumerate(_SKETCH)}
+
+
+def _remaining_pairs(
+    members: DataFrame, probes: DataFrame, part: float, scratch: Scratch
+) -> DataFrame:
+    """``hub``, ``node`` and every ``other_node`` of another class that no bound rules out."""
+    traits = ("size", "n_shared", *_SKETCH)
+    seekers = probes.drop("main", "likeliest").join(
+        members.select("hub", "node", "hub_size", *traits), ["hub", "node"]
     )
-    within_hub = F.least(n_shared, "other_n_shared")
-    most_shared = F.least(_overlap(F.col("k")), within_hub + F.col("n_added"))
+    sizes = F.col("size") + F.col("other_size")
+    n_unlike = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in _SKETCH)
+    within_hub = F.least("n_shared", "other_n_shared")
+    bounds = _overlap(F.col("k")), within_hub + F.col("n_added"), (sizes - n_unlike) / 2
+    # Two members outside the main class both seek, so one of them may leave it to the other.
+    other_root = F.col("other_root")
+    is_own_turn = (other_root == F.col("main_root")) | (other_root > F.col("root"))
     return (
-        entries.select("hub", "element", *_as_other("node", "root", "size", "n_shared"))
-        .join(scratch.lookup(probes), ["hub", "element"])
-        .where(F.col("root") != F.col("other_root"))
-        .where(most_shared + _ROUNDING >= part * (size + F.col("other_size")))
+        _entries(members)
+        .select("hub", "element", *_as_other("node", "root", *traits))
+        .join(scratch.lookup(seekers), ["hub", "element"])
+        .where(is_own_turn & (F.least(*bounds) + _ROUNDING >= part * sizes))
         .select("hub", "node", "other_node")
         .distinct()
     )

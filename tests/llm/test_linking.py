@@ -31,7 +31,7 @@ def test_chains_stars_and_cycles_are_connected(spark):
 
 @pytest.fixture
 def classes_of_one_bucket(spark, monkeypatch):
-    """The classes of sets that share a bucket, and how many pairs without the hub were compared."""
+    """The classes of sets that share a bucket, and how many pairs the last search listed."""
     remaining_pairs, n_pairs = linking._remaining_pairs, []
 
     def counted(*arguments):
@@ -65,4 +65,4 @@ def test_near_copies_and_a_common_passage_cost_a_comparison_each(classes_of_one_
     quoting = [[*passage, *range(1_000 * n, 1_000 * n + 30)] for n in range(1, 101)]
     copies = [[*passage, -n] for n in range(1, 101)]
     roots, n_pairs = classes_of_one_bucket([*quoting, quoting[7][1:], *copies])
-    assert roots[100] == 7 and n_pairs == 2
+    assert roots[100] == 7 and n_pairs == 0
