@@ -13,6 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,9 +71,11 @@ def repeated_spans(
             scratch.save(_repeated_windows(texts, width, passes * per_pass, wanted))
             for wanted in (range(n * per_pass, (n + 1) * per_pass) for n in range(passes))
         ]
-        starts = F.sort_array(F.flatten(F.collect_list("starts")))
+        starts = F.sort_array(F.collect_list("start"))
         spans = bind(starts, lambda ordered: _merge(ordered, width)).alias("spans")
-        return materialize(reduce(DataFrame.union, found).groupBy("doc_id").agg(spans))
+        # A document's windows are scattered over all buckets, so there is nothing to combine early.
+        by_document = reduce(DataFrame.union, found).repartition("doc_id").groupBy("doc_id")
+        return materialize(by_document.agg(spans))
 
 
 def remove_spans(
@@ -108,7 +111,7 @@ def remove_spans(
 
 
 def _repeated_windows(texts: DataFrame, width: int, n_buckets: int, wanted: range) -> DataFrame:
-    """Rows of ``doc_id`` and ``starts``: the windows of some buckets that a smaller id has too.
+    """``doc_id`` and ``start`` of each window in the wanted buckets that a smaller id has too.
 
     A batch sends a window to its bucket for its first document only, so a passage in a third of
     the corpus does not crowd one bucket. The other occurrences are settled already; they travel
@@ -133,10 +136,10 @@ def _repeated_windows(texts: DataFrame, width: int, n_buckets: int, wanted: rang
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seen in _gathered(hashed(batches)):
             firsts, repeats = _settle(seen)
-            yield _grouped(firsts, "bucket", "doc_id", "start", "fingerprint")
+            yield _parcelled(firsts, "doc_id", "start", "fingerprint")
             spread = mix(repeats["doc_id"].view(np.uint64)) % len(wanted)
             repeats["bucket"] = wanted.start + spread.view(np.int64)
-            settled = _grouped(repeats, "bucket", "doc_id", "start")
+            settled = _parcelled(repeats, "doc_id", "start")
             yield settled.append_column("fingerprint", pa.nulls(len(settled), pa.list_(pa.int64())))
 
     def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +149,10 @@ def _repeated_windows(texts: DataFrame, width: int, n_buckets: int, wanted: rang
             arrived = _flattened(batch.drop_null(), "doc_id", "start", "fingerprint")
             firsts, repeats = _settle(_joined([arrived, *held]))
             held = [firsts]
-            found = _grouped(_joined([settled, repeats]), "doc_id", "start")
-            yield found.rename_columns(["doc_id", "starts"])
+            yield pa.record_batch(_joined([settled, repeats]))
 
     parcels = texts.mapInArrow(send, _PARCELS)
-    return parcels.groupBy("bucket").applyInArrow(count, "doc_id long, starts array<int>")
+    return parcels.groupBy("bucket").applyInArrow(count, "doc_id long, start int")
 
 
 def _settle(seen: Windows) -> tuple[Windows, Windows]:
@@ -178,12 +180,12 @@ def _gathered(parts: Iterable[Windows]) -> Iterator[Windows]:
         yield _joined(held)
 
 
-def _grouped(seen: Windows, key: str, *fields: str) -> pa.RecordBatch:
-    """One row per value of ``key``, with arrays of the ``fields``."""
-    order = np.argsort(seen[key], kind="stable")
-    bounds = run_bounds(seen[key][order])
+def _parcelled(seen: Windows, *fields: str) -> pa.RecordBatch:
+    """One row per bucket, with arrays of the ``fields``."""
+    order = pc.sort_indices(pa.array(seen["bucket"])).to_numpy().view(np.int64)
+    bounds = run_bounds(seen["bucket"][order])
     lists = {name: Ragged(seen[name][order], bounds).to_lists() for name in fields}
-    return pa.record_batch({key: seen[key][order[bounds[:-1]]], **lists})
+    return pa.record_batch({"bucket": seen["bucket"][order[bounds[:-1]]], **lists})
 
 
 def _flattened(parcels: pa.RecordBatch, *fields: str) -> Windows:
