@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components, with_root
 from panelcast.llm.scratch import Scratch
+from panelcast.runtime import spread
 
 _ROUNDING = 1e-6
 # The 64-bit words of a sketch of a member's differences from its hub.
@@ -198,8 +199,9 @@ def _remaining_pairs(
     # Two members outside the main class both seek, so one of them may leave it to the other.
     other_root = F.col("other_root")
     is_own_turn = (other_root == F.col("main_root")) | (other_root > F.col("root"))
+    # Members are stored by hub, so one task would make all the comparisons of a large hub.
     return (
-        _entries(members)
+        _entries(spread(members, "node"))
         .select("hub", "element", *_as_other("node", "root", *traits))
         .join(scratch.lookup(seekers), ["hub", "element"])
         .where(is_own_turn & (F.least(*bounds) + _ROUNDING >= part * sizes))
