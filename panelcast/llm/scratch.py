@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from panelcast.runtime import beside_hot_keys, fresh_shared_path
 
 _MAX_BROADCAST_VALUES = 2_000_000
+_NARROW_ROWS_PER_FILE = 250_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,10 +36,11 @@ class Scratch:
     def save(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return the stored rows."""
         path, written = f"{self._folder}/{len(self._n_rows) + 1}", Observation()
+        counted = self._in_few_files(df).observe(written, F.count(F.lit(1)).alias("n_rows"))
         before = self._spark.conf.get(_RELEASE_SHUFFLES)
         self._spark.conf.set(_RELEASE_SHUFFLES, "true")
         try:
-            df.observe(written, F.count(F.lit(1)).alias("n_rows")).write.parquet(path)
+            counted.write.parquet(path)
         finally:
             self._spark.conf.set(_RELEASE_SHUFFLES, before)
         saved = self._spark.read.schema(df.schema).parquet(path)
@@ -58,3 +61,14 @@ class Scratch:
         if self._n_rows[bound] * len(df.columns) <= _MAX_BROADCAST_VALUES:
             return F.broadcast(df)
         return df if df is bound else beside_hot_keys(df)
+
+    def _in_few_files(self, df: DataFrame) -> DataFrame:
+        """While all saved tables are short, keep one of numbers from scattering over many files.
+
+        A file costs more to commit and to open than thousands of such rows do to shuffle. The steps
+        before the write keep their partitions, and a large run gets no further shuffle.
+        """
+        n_files = 1 + max(self._n_rows.values(), default=0) // _NARROW_ROWS_PER_FILE
+        is_short = self._n_rows and n_files < self._spark.sparkContext.defaultParallelism
+        is_narrow = all(isinstance(field.dataType, NumericType) for field in df.schema)
+        return df.repartition(n_files) if is_short and is_narrow else df
