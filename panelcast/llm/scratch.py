@@ -10,6 +10,7 @@ from panelcast.runtime import beside_hot_keys, fresh_shared_path
 
 _MAX_BROADCAST_VALUES = 2_000_000
 _NARROW_ROWS_PER_FILE = 250_000
+_MAX_GATHERED_FILES = 5
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -69,6 +70,6 @@ class Scratch:
         before the write keep their partitions, and a large run gets no further shuffle.
         """
         n_files = 1 + max(self._n_rows.values(), default=0) // _NARROW_ROWS_PER_FILE
-        is_short = self._n_rows and n_files < self._spark.sparkContext.defaultParallelism
+        is_short = self._n_rows and n_files <= _MAX_GATHERED_FILES
         is_narrow = all(isinstance(field.dataType, NumericType) for field in df.schema)
         return df.repartition(n_files) if is_short and is_narrow else df
