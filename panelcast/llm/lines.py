@@ -13,6 +13,9 @@ from panelcast.llm.linking import hub_pairs, paired_nodes, similar_classes
 from panelcast.llm.scratch import Scratch
 from panelcast.runtime import materialize
 
+# A pair at similarity s shares no band with a chance of about (1 - s ** ROWS) ** BANDS.
+BANDS, ROWS = 20, 4
+
 _PADDING = " \t\r"
 _CHARACTER_BYTES = 4
 _RANKS_PER_COORDINATE = 3
@@ -25,8 +28,8 @@ def duplicate_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     width: int = 10,
-    bands: int = 8,
-    rows: int = 4,
+    bands: int = BANDS,
+    rows: int = ROWS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -34,7 +37,7 @@ def duplicate_lines(
 
     Two lines are linked if they agree in one of the ``bands`` of ``rows`` MinHash values and their
     shingles of ``width`` characters have a Jaccard similarity of ``threshold`` or more. By default
-    about 98% of the pairs at 0.8 meet in a band, and 99.9% of those at 0.9; more ``bands`` raise
+    over 99.99% of the pairs at 0.8 meet in a band; a lower ``threshold`` needs more ``bands`` for
     that. Of all connected lines, the first in the document with the smallest id stays. Lines are
     compared as written, without outer spaces, tabs and carriage returns.
 

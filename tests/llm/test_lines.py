@@ -35,13 +35,24 @@ def test_the_first_line_of_each_class_stays(spark):
     assert rows(cut, "doc_id", "kept_text") == expected
 
 
+def _pairs_at_the_threshold(n_pairs):
+    """Lines of many lengths, followed by each one cut to four fifths of its shingles."""
+    whole = [" ".join(prose(n, 200))[: 9 + 5 * (1 + n % 150)] for n in range(n_pairs)]
+    return whole + [line[: 9 + (len(line) - 9) * 4 // 5] for line in whole]
+
+
 def test_nearly_all_pairs_at_the_threshold_meet_in_a_band(spark):
-    whole = [" ".join(prose(n, 200))[: 9 + 5 * (1 + n % 150)] for n in range(600)]
-    shortened = [line[: 9 + (len(line) - 9) * 4 // 5] for line in whole]
-    nodes = documents(spark, whole + shortened).toDF("node", "line")
-    entries = lines.band_buckets(nodes, width=10, bands=8, rows=4)
+    nodes = documents(spark, _pairs_at_the_threshold(600)).toDF("node", "line")
+    entries = lines.band_buckets(nodes, width=10, bands=lines.BANDS, rows=lines.ROWS)
     meetings = entries.groupBy("bucket", (F.col("node") % 600).alias("pair")).count()
-    assert meetings.where("count = 2").select("pair").distinct().count() >= 0.96 * 600
+    assert meetings.where("count = 2").select("pair").distinct().count() >= 0.999 * 600
+
+
+def test_lines_at_the_threshold_are_removed_by_default(spark):
+    # A space at the end would be stripped, and take its pair below the threshold.
+    texts = [line.replace(" ", "_") for line in _pairs_at_the_threshold(600)]
+    duplicates = lines.duplicate_lines(documents(spark, texts))
+    assert rows(duplicates, "doc_id", "removed_lines") == [(n, [0]) for n in range(600, 1200)]
 
 
 def test_odd_rows_and_other_columns(spark):
