@@ -35,6 +35,8 @@ _SUBJECTS = ("", "This work is", "This software is", "This project is", "Text is
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
 _ARTICLES = ("", "the", "a")
 _ENDINGS = ("", "License", "International License")
+# What follows this line only tells how to apply a licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def catalog() -> Iterator[tuple[str, str]]:
@@ -45,6 +47,11 @@ def catalog() -> Iterator[tuple[str, str]]:
         title, _, body = text.partition("\n")
         for heading in ("", title, f"The {title} ({license_id})"):
             yield license_id, f"{heading}\n{body}"
+    for path in (files(__package__) / "long_license_texts").iterdir():
+        license_id, text = path.name.removesuffix(".txt"), path.read_text("utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for form in dict.fromkeys([text, terms + end, terms]):
+            yield license_id, form
     for license_id, names in _all_names().items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for words in product(_SUBJECTS, _VERBS, _ARTICLES, names, _ENDINGS):

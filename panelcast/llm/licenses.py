@@ -59,7 +59,7 @@ def canonical_lines(text: Column) -> Column:
     def respell(letters: Column, spelling: tuple[str, str]) -> Column:
         return F.replace(letters, *map(F.lit, spelling))
 
-    wrapped = {"copyright\nowner": "copyright\nholder"}
+    wrapped = {"copyright\nowner": "copyright\nholder", "program\nme": "program\n"}
     letters = F.regexp_replace(lines, _IMMATERIAL, "")
     return reduce(respell, (_EQUIVALENTS | wrapped).items(), letters)
 

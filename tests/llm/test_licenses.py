@@ -46,6 +46,20 @@ def test_entire_texts_paragraphs_and_lines_are_matched(spark, known):
     assert [row[1:] for row in rows(scanned, "doc_id", "license_id", "licenses")] == expected
 
 
+def test_whole_long_licenses_are_matched(spark, known):
+    cases = []
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "GFDL-1.3", "CC0-1.0"):
+        text = (files("panelcast.llm") / "long_license_texts" / f"{name}.txt").read_text()
+        assert len(text.split()) > 1_000
+        without_appendix = text.partition("END OF TERMS AND CONDITIONS")[0]
+        # The holder and the changed wording are made up for the test.
+        signed = text.replace("[yyyy] [name of copyright owner]", "2031 A. Person")
+        cases += [(form, name) for form in (text, without_appendix, textwrap.indent(signed, "# "))]
+        cases += [(text.replace("\nmeans", " means"), name), (text.replace(" not ", " ", 1), None)]
+    scanned = licenses.scan_licenses(documents(spark, [text for text, _ in cases]), known)
+    assert rows(scanned, "doc_id", "license_id") == list(enumerate(name for _, name in cases))
+
+
 def test_odd_rows_match_nothing_and_repeats_count_once(spark, known):
     records = [*enumerate(ODD_TEXTS), (None, MIT), (None, "other")]
     scanned = licenses.scan_licenses(with_clashes(table(spark, records * 2)), known)
