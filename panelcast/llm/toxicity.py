@@ -3,10 +3,14 @@
 Besides a weight, each term has a short vector, and every two terms of a text add the product of
 their vectors to its score. An insult and the name of a group can thus be harmless apart and toxic
 together, even if no training text had that very pair.
+
+Every term is an input. The most telling and the commonest have a weight and a vector to themselves,
+and all others are hashed into buckets that have one each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +29,9 @@ _STEM_LETTERS = range(4, 8)
 _DECISIVE_G = 30.0
 # The commonest terms are inputs of at least this value, as they may matter only in pairs.
 _N_COMMON, _COMMON_VALUE = 32, 0.2
+# So is any term in a text of up to this many. In a longer one they share the same sum of squares,
+# or their mere number would drown the telling terms.
+_N_UNDAMPED = 32
 
 
 @dataclass(frozen=True)
@@ -33,11 +40,12 @@ class ToxicityParams:
 
     Attributes:
         max_examples: The most labelled documents that are learned from, chosen by a hash of their
-            id. Together with ``max_terms`` it bounds what the submitting machine holds.
-        max_terms: How many terms get weights: those most associated with the label.
+            id. The submitting machine holds a number for each distinct input of each of them.
+        max_terms: How many terms get weights of their own: those most associated with the label.
         l1, l2: Penalties on the weights and on the vectors, against the summed log loss.
         dropout: The share of training steps in which half of the terms are hidden. Toxic texts tend
             to have many signs, and without it no single one would learn to be enough.
+        buckets: How many further inputs all other terms are hashed into.
     """
 
     max_examples: int = 50_000
@@ -50,29 +58,41 @@ class ToxicityParams:
     l2: float = 2.0
     dropout: float = 0.5
     seed: int = 42
+    buckets: int = 16_384
 
 
 @dataclass
 class FactorizationMachine:
-    """For each of the hashed ``terms``: its input value when present, its weight and its vector."""
+    """An input value, a weight and a vector for each of the hashed ``terms``, then for each bucket.
+
+    Values are raised to ``floor``, which is damped in a text with many terms.
+    """
 
     terms: np.ndarray
     values: np.ndarray
     weights: np.ndarray
     vectors: np.ndarray
     bias: float
+    floor: float = 0.0
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid(self.logits(present_terms(texts, self.terms))[0])
+        present = present_terms(texts, self.terms, len(self.values) - len(self.terms))
+        return _sigmoid(self.logits(present)[0])
+
+    def inputs(self, present: Ragged) -> np.ndarray:
+        """The value of each term in each text. With a floor, any two terms can interact."""
+        n_terms = np.diff(present.bounds)
+        least = self.floor * np.sqrt(_N_UNDAMPED / n_terms.clip(min=_N_UNDAMPED))
+        return np.maximum(self.values[present.values], least.repeat(n_terms))
 
     def logits(self, present: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each text's logit and summed vector. All pairs cost only as much as all terms."""
         owners, terms, n_texts = present.owners(), present.values, len(present.bounds) - 1
-        scaled = self.vectors * self.values
-        alone = self.weights * self.values - 0.5 * np.square(scaled).sum(axis=0)
-        sums = _sums(owners, scaled[:, terms], n_texts)
-        linear = self.bias + np.bincount(owners, alone[terms], n_texts)
+        inputs, squares = self.inputs(present), np.square(self.vectors).sum(axis=0)
+        alone = inputs * (self.weights[terms] - 0.5 * inputs * squares[terms])
+        sums = _sums(owners, (factor.take(terms) * inputs for factor in self.vectors), n_texts)
+        linear = self.bias + np.bincount(owners, alone, n_texts)
         return linear + 0.5 * np.square(sums).sum(axis=0), sums
 
 
@@ -86,11 +106,13 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return starts.owners()[words], span_hashes(points, firsts, lasts)
 
 
-def present_terms(texts: pa.Array, terms: np.ndarray) -> Ragged:
-    """For each text, the positions in ``terms`` of those that it has."""
+def present_terms(texts: pa.Array, terms: np.ndarray, buckets: int) -> Ragged:
+    """For each text, its distinct inputs: positions in ``terms``, and after those its buckets."""
     owners, hashes = hashed_terms(texts)
     numbers = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-    pairs = np.unique((owners << 32 | numbers)[numbers >= 0])
+    hashed = len(terms) + ((hashes >> 32) % buckets).astype(np.int64)
+    pairs = np.sort(owners << 32 | np.where(numbers >= 0, numbers, hashed))
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return Ragged.from_owners(pairs.astype(np.int32), pairs >> 32, len(texts))
 
 
@@ -104,7 +126,7 @@ def train_toxicity(
 ) -> FactorizationMachine:
     """Learn from the whole texts of the documents that ``labels`` marks with 1 (toxic) or 0.
 
-    Spark counts the terms and reduces each text to the chosen ones; only that small matrix is
+    Spark counts the terms and reduces each text to its distinct inputs; only that matrix is
     fetched. Null labels and ids are ignored, and an id or text with both labels is toxic. Copies of
     a text count once. With no examples, or only one label, all texts get the same score.
     """
@@ -120,7 +142,9 @@ def train_toxicity(
         examples = spread_if_narrow(scratch.save(keyed), "key")
         terms, values = _choose_terms(examples, params.max_terms, scratch)
         reduce = text_function(
-            spark, lambda part: (present_terms(part, terms).to_lists(),), "terms array<int>"
+            spark,
+            lambda part: (present_terms(part, terms, params.buckets).to_lists(),),
+            "terms array<int>",
         )
         matrix = examples.select("key", "label", reduce("text")["terms"].alias("terms"))
         table = matrix.toArrow().sort_by("key")
@@ -149,7 +173,7 @@ def score_toxicity(
 def _choose_terms(
     examples: DataFrame, max_terms: int, scratch: Scratch
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the terms that get weights, and their input values.
+    """The hashes of the terms that get weights of their own, and their least input values.
 
     A smaller value makes a weight dearer, so a term that is tied to the label by chance stays weak.
     Of terms that occur in the very same texts, such as the stems of one word, one is enough.
@@ -192,23 +216,29 @@ def _fit(
     random = np.random.default_rng(params.seed)
     n_rows, n_toxic = len(labels), labels.sum()
     bias = float(np.log((n_toxic + 0.5) / (n_rows - n_toxic + 1)))
-    vectors = random.normal(0, 0.1, (params.factors, len(terms))) * (0 < n_toxic < n_rows)
-    model = FactorizationMachine(terms, values, np.zeros(len(terms)), vectors, bias)
-    squares = [0.1, np.full(len(terms), 0.1), np.full(vectors.shape, 0.1)]
+    values = np.pad(values, (0, params.buckets))
+    # An input that nothing is learned about must not keep a random vector.
+    is_learned = np.zeros(len(values), bool)
+    is_learned[rows.values] = 0 < n_toxic < n_rows
+    vectors = random.normal(0, 0.1, (params.factors, len(values))) * is_learned
+    model = FactorizationMachine(terms, values, np.zeros(len(values)), vectors, bias, _COMMON_VALUE)
+    squares = [0.1, np.full(len(values), 0.1), np.full(vectors.shape, 0.1)]
     for _ in range(params.steps if 0 < n_toxic < n_rows else 0):
         picked = random.choice(n_rows, min(params.batch_size, n_rows), replace=False)
         counts = np.diff(rows.bounds)[picked]
         owners, offsets = expand(counts)
-        present = rows.values[rows.bounds[picked][owners] + offsets]
+        present = rows.values[rows.bounds[picked][owners] + offsets].astype(np.intp)
         if random.random() < params.dropout:
             is_shown = random.random(len(present)) < 0.5
             owners, present = owners[is_shown], present[is_shown]
-        logits, sums = model.logits(Ragged.from_owners(present, owners, len(picked)))
-        errors = _sigmoid(logits) - labels[picked]
-
-        by_term = np.bincount(present, errors[owners], len(terms)) * values
-        by_factor = _sums(present, (sums * errors)[:, owners], len(terms))
-        gradients = errors.sum(), by_term, (by_factor - model.vectors * by_term) * values
+        batch = Ragged.from_owners(present, owners, len(picked))
+        logits, sums = model.logits(batch)
+        errors, inputs = _sigmoid(logits) - labels[picked], model.inputs(batch)
+
+        pulls, n_shown = errors[owners] * inputs, np.diff(batch.bounds)
+        by_term, by_square = _sums(present, (pulls, pulls * inputs), len(values))
+        by_factor = _sums(present, (factor.repeat(n_shown) * pulls for factor in sums), len(values))
+        gradients = errors.sum(), by_term, by_factor - model.vectors * by_square
         squares = [total + gradient**2 for total, gradient in zip(squares, gradients)]
         rates = [params.learning_rate / np.sqrt(total) for total in squares]
         share = len(picked) / n_rows
@@ -220,10 +250,10 @@ def _fit(
     return model
 
 
-def _sums(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+def _sums(groups: np.ndarray, rows: Iterable[np.ndarray], n_groups: int) -> np.ndarray:
     """Each row's sum within each group."""
     sums = [np.bincount(groups, row, n_groups) for row in rows]
-    return np.reshape(sums, (len(rows), n_groups))
+    return np.reshape(sums, (len(sums), n_groups))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

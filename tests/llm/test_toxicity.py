@@ -46,6 +46,19 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark, model):
     assert dict(rows(scored, "text", "predicted")) == expected
 
 
+@pytest.mark.parametrize("n_words", [300, 4_000], ids=["own_weights", "hashed"])
+def test_pairs_of_rare_and_neutral_words_are_learned(spark, n_words):
+    # Each word of a pair is in a twentieth of the texts, half of them toxic; forty are commoner.
+    chance, common, filler = random.Random(0), prose("common", 40), prose(0, n_words)
+    expected = {f"{INSULTS[i]} {GROUPS[g]}": int(i == g) for i, g in product(range(2), repeat=2)}
+    cases = list(expected.items()) * 100 + [("vile", 1), ("kind", 0)] * 1_800
+    texts = [" ".join([x, *chance.sample(common, 4), *chance.sample(filler, 4)]) for x, _ in cases]
+    labels = small_frame(spark, enumerate(label for _, label in cases), LABELS)
+    model = toxicity.train_toxicity(documents(spark, texts), labels)
+    scored = toxicity.score_toxicity(documents(spark, expected), model)
+    assert dict(rows(scored, "text", "score")) == pytest.approx(expected, abs=0.25)
+
+
 def test_texts_without_known_terms_share_one_score(spark, model):
     docs = with_clashes(table(spark, [(None, None), (1, ""), (1, ""), (2, "?! zzzz")]))
     scored = toxicity.score_toxicity(docs, model)
