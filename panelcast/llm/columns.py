@@ -32,6 +32,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Division of whole numbers without the remainder, exact at any size."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where a lambda uses it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

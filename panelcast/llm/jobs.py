@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from panelcast.errors import MissingInputError
 from panelcast.llm import (
     byte_bpe,
+    conversations,
     decontamination,
     language,
     licenses,
     lines,
+    manifest,
+    mixing,
     quality,
     substrings,
     toxicity,
@@ -25,6 +28,7 @@ from panelcast.runtime import materialize, spread_if_narrow
 from panelcast.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +163,21 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = lines.remove_lines(docs, lines.duplicate_lines(docs))
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
     return cut.select("doc_id", n_removed, "removed_lines", "kept_text")
+
+
+def verify_copy(docs: DataFrame, copy: DataFrame, folder: str | None = None) -> DataFrame:
+    """Make the manifest of ``docs``, and check each row of ``copy`` against it by its proof."""
+    checked = manifest.build_manifest(docs, folder).verify(copy)
+    digest = manifest.proof_digest(F.col("proof")).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of 1.5 times the corpus, in at most 2 epochs."""
+    docs, weights = read_documents(spark, data_dir), mixing.repeating_weights(SOURCE_WEIGHTS)
+    return mixing.plan_mixture(docs, weights, share=1.5, max_epochs=2).drop("source")
+
+
+def conversation_audits(rows: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """The faults of each conversation, its cheapest repair, and a digest of the repaired rows."""
+    return conversations.audits(conversations.repair_conversations(rows), expected)
