@@ -156,7 +156,7 @@ def joined_routes(stretches: Sequence[Routes]) -> Routes:
 def boundary_states(
     stretches: Sequence[Routes], first: int, last: int | None
 ) -> Iterator[tuple[int, int | None]]:
-    """The ``first`` and ``last`` with which each stretch's edits are part of the cheapest of all."""
+    """The ``first`` and ``last`` with which each stretch's edits are part of the cheapest."""
     exit_costs = _exit_costs(last)
     *_, earlier = min(_extend(stretches, first), key=lambda route: route[1] + exit_costs[route[0]])
     states = [last]

@@ -9,6 +9,7 @@ from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,7 +40,10 @@ def map_groups(
         while chunk := list(islice(results, _RESULTS_PER_BATCH)):
             yield pa.record_batch(list(map(pa.array, zip(*chunk), result.types)), result)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+    # After a join on the same keys, Spark would skip a shuffle by the keys themselves, and might
+    # then turn that join into a broadcast that leaves a group in several partitions.
+    dealt = df.repartition(F.xxhash64(*keys))
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
 
 def _values(column: pa.Array) -> list:
