@@ -43,7 +43,8 @@ def duplicate_lines(
 
     Blank lines always stay, and a line shorter than a shingle matches only its copies. A null text
     has no lines, and rows without an id are ignored. Rows that share an id are one document, so
-    repeating a row removes nothing.
+    repeating a row removes nothing. Lines of any length are compared whole, other columns are
+    ignored whatever their names, and an empty table gives an empty one.
     """
     if min(width, bands, rows) < 1:
         raise ValueError("width, bands and rows must be positive")
@@ -56,7 +57,8 @@ def duplicate_lines(
         .withColumn("node", F.xxhash64("line"))
     )
     with Scratch(docs.sparkSession) as scratch:
-        pairs = hub_pairs(scratch.save(band_buckets(lines, width, bands, rows)), scratch)
+        signed = scratch.save(_signatures(lines, width, bands, rows))
+        pairs = hub_pairs(_by_band(signed), scratch)
         paired = paired_nodes(pairs, scratch).withColumn("is_paired", F.lit(True))
         content = F.when(F.col("is_paired"), F.col("line")).alias("content")
         places = scratch.save(
@@ -102,7 +104,17 @@ def remove_lines(
 
 
 def band_buckets(lines: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """``node`` and ``bucket`` for each band of the MinHash signature of each distinct line.
+    """``node`` and ``bucket`` for each band of the MinHash signature of each distinct line."""
+    return _by_band(_signatures(lines, width, bands, rows))
+
+
+def _by_band(signatures: DataFrame) -> DataFrame:
+    buckets = F.explode(F.array(*signatures.drop("node").columns)).alias("bucket")
+    return signatures.select("node", buckets).dropna(subset="bucket")
+
+
+def _signatures(lines: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
+    """``node`` and a column of buckets for each band, with one row for all copies of a line.
 
     This is fast similarity sketching (Dahlgaard, Knudsen and Thorup, 2017). Round after round, a
     hash gives each shingle a band, a row and a rank, and a coordinate is the lowest rank in its
@@ -111,6 +123,7 @@ def band_buckets(lines: DataFrame, width: int, bands: int, rows: int) -> DataFra
 
     Shingles exist only inside one generated loop. It uses bit operations, which unlike checked
     arithmetic cost next to nothing. Lines of a single shingle can only equal each other: no rows.
+    Merging the copies leaves the lines partitioned by node, so no later step shuffles.
     """
     row_bits = (rows - 1).bit_length()
     characters, round_number = F.col("characters"), F.col("round")
@@ -126,7 +139,9 @@ def band_buckets(lines: DataFrame, width: int, bands: int, rows: int) -> DataFra
     band = F.shiftrightunsigned("hash", _ROW_SHIFT + row_bits) % bands
     last_round = F.shiftright("rank_limit", _RANK_BITS)
     keys = (
-        lines.withColumn("characters", F.encode("line", "UTF-32"))
+        lines.groupBy("node")
+        .agg(F.first("line").alias("line"))
+        .withColumn("characters", F.encode("line", "UTF-32"))
         .select("node", "characters", F.explode(F.array(rank_limit)).alias("rank_limit"))
         .withColumn("round", F.explode(F.sequence(F.lit(0), last_round)))
         .withColumn("start", F.explode(_starts(characters, width)))
@@ -136,7 +151,9 @@ def band_buckets(lines: DataFrame, width: int, bands: int, rows: int) -> DataFra
     )
     minima = [F.min(F.col("key").bitwiseXOR(number << _ROW_SHIFT)) for number in range(rows)]
     bucket = F.xxhash64("band", *minima).alias("bucket")
-    return keys.groupBy("node", "band").agg(bucket).drop("band")
+    of_band = [F.when(F.col("band") == number, F.col("bucket")) for number in range(bands)]
+    columns = [F.max(value).alias(f"band_{number}") for number, value in enumerate(of_band)]
+    return keys.groupBy("node", "band").agg(bucket).groupBy("node").agg(*columns)
 
 
 def _stripped(line: Column) -> Column:

@@ -24,12 +24,11 @@ _SKETCH = tuple(f"sketch_{number}" for number in range(16))
 def hub_pairs(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """Distinct ``hub`` and ``node`` for the buckets of several nodes; at most a row per membership.
 
-    ``entries`` has ``node`` and ``bucket``, and may repeat. A hub is the member whose buckets are
+    ``entries`` has distinct rows of ``node`` and ``bucket``. A hub is the member whose buckets are
     fullest. Among near copies that is the one closest to their original, which most will match.
     """
-    is_shared = (F.min("node") != F.max("node")).alias("is_shared")
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), is_shared)
-    shared = scratch.lookup(sizes.where("is_shared").drop("is_shared"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = scratch.lookup(sizes.where(F.col("size") > 1))
     own = F.collect_set(F.struct("bucket", "size")).alias("own")
     company = F.aggregate("own.size", F.lit(0).cast("long"), lambda a, b: a + b).alias("company")
     by_node = entries.join(shared, "bucket").groupBy("node").agg(own)

@@ -124,7 +124,8 @@ def near_duplicate_classes(
     )
     with Scratch(spark) as scratch:
         signed = scratch.save(texts.select("doc_id", "node", buckets.alias("buckets")))
-        pairs = hub_pairs(signed.select("node", F.explode("buckets").alias("bucket")), scratch)
+        distinct = signed.dropDuplicates(["node"])
+        pairs = hub_pairs(distinct.select("node", F.explode("buckets").alias("bucket")), scratch)
         paired = texts.join(paired_nodes(pairs, scratch), "node").dropDuplicates(["node"])
         contents = scratch.save(paired.select("node", content.alias("content")))
         roots = similar_classes(pairs, contents, lambda units: units, threshold, scratch)
