@@ -23,13 +23,14 @@ from panelcast.errors import PanelcastError, SizeLimitError
 from panelcast.sources import filesystem
 
 _MAX_BROADCAST_ROWS = 100_000
+_MAX_BROADCAST_BYTES = 256 << 20
 _MAX_CONCURRENT_ACTIONS = 16
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def _is_single_machine(context: SparkContext) -> bool:
-    return context.master.startswith("local")
+    return context.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -94,6 +95,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> Da
     return beside_hot_keys(df) if small is None else F.broadcast(small)
 
 
+def broadcast_if_light(df: DataFrame) -> DataFrame:
+    """Store a join side whose rows may be wide, and broadcast it if its measured bytes allow."""
+    stored = materialize(df)
+    (n_bytes,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(stored) if (n_bytes or 0) <= _MAX_BROADCAST_BYTES else stored
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep all cores busy.
 

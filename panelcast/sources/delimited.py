@@ -1,63 +1,27 @@
-"""Large CSV files of one known dialect, read in splits by Spark's own CSV source."""
+"""Large CSV files of one known dialect, read in splits by Spark's own CSV parser."""
 
 from __future__ import annotations
 
 import csv
 import io
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import chain
 from typing import Literal
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcast.errors import BadRecordError, MissingInputError
-from panelcast.runtime import collect_bounded
-from panelcast.sources import filesystem
-from panelcast.sources.dialects import dialect_of, list_files
-
-# Field values that mean "no value", as spreadsheets and pandas write them.
-NULL_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
+from panelcast.runtime import collect_bounded, ship_package
+from panelcast.sources import splits
+from panelcast.sources.fields import field_pattern, null_if_token
 
 OVERLONG = "_overlong"
 
-# Spark plans a scan from the names of all its files, so there is a limit to their number anyway.
-_MAX_FILES = 2_000_000
-
-
-def field_pattern(delimiter: str) -> str:
-    """Matches one field: an optional quoted part, then anything up to a delimiter or line end.
-
-    Possessive quantifiers never backtrack, so matching is linear and long fields use no stack.
-    """
-    return rf'(?:"[^"]*+")*+(?:[^{re.escape(delimiter)}\r\n]++|\r(?!\n))*+'
-
-
-def null_if_token(text: Column) -> Column:
-    """Turn empty text and tokens such as ``NA`` into null."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+Header = tuple[str, ...]
 
 
 def scan_csv(
@@ -68,63 +32,106 @@ def scan_csv(
     encoding: str = "ISO-8859-1",
     on_overlong: Literal["skip", "flag", "fail"] = "skip",
 ) -> DataFrame:
-    """Read a plain or gzip CSV file, or a folder of them, into text columns.
+    """Read a plain or gzip CSV file, or a folder of them, on any store that Spark can read.
 
-    Files are first streamed once, and then scanned in groups that share a header. The groups are
-    appended by trimmed column name; a column that a file lacks is null there. Plain files are read
-    in splits unless they prove to have quoted line breaks. A broken archive or a quote that is
-    never closed fails the read.
+    Files that share a header are scanned together into text columns, and those groups are appended
+    by trimmed column name; a column that a file lacks is null there. Many tasks first probe a plain
+    file for quoted line breaks, and it is read in splits with or without them. An archive is
+    inflated once, by one task, after a look at its first record.
 
     Short records are padded with nulls. Records with too many fields are skipped, marked in an
-    ``_overlong`` column, or fail the job.
+    ``_overlong`` column, or fail the job. A broken archive fails the read, and so does a quote that
+    is never closed. In an archive that is told by a last value that ends in a whole further record.
     """
     if on_overlong not in ("skip", "flag", "fail"):
         raise ValueError(f"on_overlong must be 'skip', 'flag' or 'fail', not {on_overlong!r}")
-    options = {
-        "header": True,
-        "sep": delimiter,
-        "encoding": encoding,
-        "escape": '"',
-        "columnNameOfCorruptRecord": "_malformed",
-        "columnPruning": False,
-    }
-    described = list_files(spark, path).withColumn("dialect", dialect_of(spark, "path", delimiter))
-    traits = described.select("path", "dialect.*").where(F.col("status") != "empty").drop("pieces")
-    groups: dict[tuple[bytes, bool], list[str]] = {}
-    for file in collect_bounded(traits, _MAX_FILES, path).sort_by("path").to_pylist():
-        if file["status"] != "ok" or file["has_open_quote"]:
-            raise BadRecordError(f"{file['path']} is a broken archive or has an unclosed quote")
-        kind = file["header_line"], file["has_quoted_breaks"]
-        groups.setdefault(kind, []).append(filesystem.without_globs(unquote(file["path"])))
+    options = {"sep": delimiter, "encoding": encoding, "escape": '"'}
+    options |= {"columnNameOfCorruptRecord": "_malformed", "columnPruning": "false"}
+    uris = splits.list_files(spark, path)
+    groups = [
+        *_scan_plain(spark, [uri for uri in uris if not uri.endswith(".gz")], options),
+        *_scan_archives(spark, [uri for uri in uris if uri.endswith(".gz")], options),
+    ]
     if not groups:
         raise MissingInputError(f"CSV input {path} has no header")
-    scans = (
-        _scan_group(spark, paths, header_line, {**options, "multiLine": has_breaks}, on_overlong)
-        for (header_line, has_breaks), paths in groups.items()
-    )
+    scans = (_named(records, header, delimiter, on_overlong) for header, records in groups)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
-def _column_names(header_line: str, delimiter: str) -> list[str]:
+def _first_record(lines: Iterable[str], delimiter: str) -> Header:
     """The trimmed names of a header; an empty or repeated one gets its position appended."""
     names: list[str] = []
-    for name in map(str.strip, next(csv.reader(io.StringIO(header_line, ""), delimiter=delimiter))):
+    for name in map(str.strip, next(filter(None, csv.reader(lines, delimiter=delimiter)), [])):
         is_taken = name.lower() in ("", *map(str.lower, names))
         names.append(f"{name}_{len(names) + 1}" if is_taken else name)
-    return names
-
-
-def _scan_group(
-    spark: SparkSession, paths: list[str], header_line: bytes, options: dict, on_overlong: str
-) -> DataFrame:
-    delimiter = options["sep"]
-    header = _column_names(header_line.decode(options["encoding"]), delimiter)
-    # Spark keeps the text of every record of the wrong length in a last column. Dropping all of
-    # those would lose the short records too, so their fields are counted.
-    schema = StructType([StructField(name, StringType()) for name in (*header, "_malformed")])
-    slots = [f"_{i}" for i in range(len(header))]
-    records = spark.read.options(**options).schema(schema).csv(paths).toDF(*slots, "_malformed")
+    return tuple(names)
+
+
+def _schema(header: Header) -> str:
+    """A column for each field, and one in which Spark keeps any record of the wrong length."""
+    return "".join(f"_{number} string, " for number in range(len(header))) + "_malformed string"
+
+
+def _read(spark: SparkSession, uris: Sequence[str], header: Header, options: dict) -> DataFrame:
+    reader = spark.read.options(**options, header=True).schema(_schema(header))
+    return reader.csv(splits.as_paths(uris)).withColumn("path", F.col("_metadata.file_path"))
+
+
+def _scan_plain(
+    spark: SparkSession, uris: Sequence[str], options: dict
+) -> Iterator[tuple[Header, DataFrame]]:
+    if not uris:
+        return
+    files, groups = splits.describe_files(spark, uris, [options["sep"]]), defaultdict(list)
+    traits = files.select("path", "header_line", "has_quoted_breaks", "has_open_quote")
+    listed = collect_bounded(traits, splits.MAX_FILES, "The list of files")
+    for file in listed.sort_by("path").to_pylist():
+        if file["has_open_quote"]:
+            raise BadRecordError(f"{file['path']} has a quote that is never closed")
+        groups[file["header_line"], file["has_quoted_breaks"]].append(file["path"])
+    for (line, has_quoted_breaks), paths in groups.items():
+        header = _first_record(io.StringIO(line.decode(options["encoding"]), ""), options["sep"])
+        if not has_quoted_breaks:
+            yield header, _read(spark, paths, header, options)
+            continue
+        alike = files.where(F.col("has_quoted_breaks") & (F.col("header_line") == line))
+        records = splits.read_records(alike).where(F.col("record_no") > 1)
+        fields = F.from_csv(F.decode("record", options["encoding"]), _schema(header), options)
+        yield header, records.select(F.inline(F.array(fields)), "path")
+
+
+def _scan_archives(
+    spark: SparkSession, uris: Sequence[str], options: dict
+) -> Iterator[tuple[Header, DataFrame]]:
+    def peek(rows: Iterator[Row]) -> Iterator[tuple[str, Header]]:
+        if first := next(rows, None):
+            lines = (row.line + "\n" for row in chain([first], rows))
+            yield first.path, _first_record(lines, options["sep"])
+
+    if not uris:
+        return
+    ship_package(spark)
+    line, groups = F.decode(F.col("line").cast("binary"), options["encoding"]), defaultdict(list)
+    lines = splits.read_lines(spark, uris).select("path", line.alias("line"))
+    for path, header in sorted(lines.rdd.mapPartitions(peek).collect()):
+        groups[header].append(path)
+    groups.pop((), None)
+    for header, paths in groups.items():
+        records = _read(spark, paths, header, {**options, "multiLine": True})
+        last_value = F.coalesce(*(f"_{number}" for number in reversed(range(len(header)))))
+        mark = re.escape(options["sep"])
+        swallowed = rf"\n(?:[^{mark}\n]*+{mark}){{{len(header) - 1}}}[^\n]*+\n\z"
+        is_unclosed = last_value.endswith("\n") & last_value.rlike(swallowed)
+        yield header, records.where(~_failing(is_unclosed, "A quote is never closed in "))
+
+
+def _failing(condition: Column, problem: str) -> Column:
+    return F.when(condition, F.raise_error(F.concat(F.lit(problem), "path"))).otherwise(False)
+
+
+def _named(records: DataFrame, header: Header, delimiter: str, on_overlong: str) -> DataFrame:
     columns = [null_if_token(records[i]).alias(name) for i, name in enumerate(header)]
+    # Dropping all records of the wrong length would lose the short ones, so fields are counted.
     surplus = rf"\A(?:{field_pattern(delimiter)}{re.escape(delimiter)}){{{len(header)}}}"
     # Spark refuses to scan that column alone, as a count would; this term adds a field to it.
     never = F.length("_0") < 0
@@ -132,6 +139,5 @@ def _scan_group(
     if on_overlong == "flag":
         return records.select(*columns, overlong.alias(OVERLONG))
     if on_overlong == "fail":
-        message = F.concat(F.lit("Too many fields in a record of "), F.col("_metadata.file_path"))
-        overlong = F.when(overlong, F.raise_error(message)).otherwise(False)
+        overlong = _failing(overlong, "Too many fields in a record of ")
     return records.where(~overlong).select(columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -49,6 +50,14 @@ def workspace(tmp_path) -> str:
     return str(tmp_path / "workspace")
 
 
+@pytest.fixture
+def remote(spark, tmp_path):
+    """``tmp_path`` under a name that only Hadoop's file systems can open."""
+    table = uuid.uuid4().hex
+    with configured(spark, {f"fs.viewfs.mounttable.{table}.link./in": tmp_path.as_uri()}):
+        yield f"viewfs://{table}/in"
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles in many partitions, as large ones would be."""

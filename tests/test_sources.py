@@ -47,14 +47,14 @@ def test_long_records_can_be_flagged_or_fail(spark, tmp_path):
         scan_csv(spark, str(path), on_overlong="fail").count()
 
 
-def test_a_folder_is_read_by_column_name_with_quoted_line_breaks(spark, tmp_path):
+def test_a_folder_is_read_by_column_name_with_quoted_line_breaks(spark, tmp_path, remote):
     folder = tmp_path / "t.csv"
     folder.mkdir()
     (folder / "a [1].csv").write_bytes(b'UF;OBS;QTD\r\nMT;"two\nlines; ""x""";5\r\nPR;6";7\r\n')
     (folder / "b.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfQTD; UF ;NEW\n10;GO;y\n"))
     (folder / "c.csv").write_bytes(b"")
     assert_same_rows(
-        rows(read_table(spark, str(tmp_path), "t"), "UF", "OBS", "QTD", "NEW"),
+        rows(read_table(spark, remote, "t"), "UF", "OBS", "QTD", "NEW"),
         [("MT", 'two\nlines; "x"', "5", None), ("PR", '6"', "7", None), ("GO", None, "10", "y")],
     )
     (folder / "d.csv").write_bytes(b'UF;OBS\nMT;"never closed\nPR;lost\n')
@@ -62,12 +62,31 @@ def test_a_folder_is_read_by_column_name_with_quoted_line_breaks(spark, tmp_path
         read_table(spark, str(tmp_path), "t")
 
 
-def test_a_large_plain_file_is_read_in_splits(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("N;X\n" + "".join(f'{n};"a;b"\n' for n in range(5_000)))
+@pytest.mark.parametrize("value", ["a;b", "é;\r\n\nb"])
+def test_a_large_plain_file_is_probed_and_read_in_splits(
+    spark, tmp_path, many_partitions, monkeypatch, value
+):
+    lines = ["N;X\n", "1;2;3\n", *(f'{n};"{value}"\n' for n in range(5_000))]
+    (tmp_path / "t.csv").write_bytes("".join(lines).encode("latin-1"))
+    # Any Python worker would now fail to start.
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         table = read_table(spark, str(tmp_path), "t")
-        read = rows(table.select(F.col("N").cast("int"), F.spark_partition_id()))
-    assert [n for n, _ in read] == list(range(5_000)) and len({task for _, task in read}) > 3
+        read = rows(table.select(F.col("N").cast("int"), "X", F.spark_partition_id()))
+    assert [row[:2] for row in read] == [(n, value) for n in range(5_000)]
+    assert len({task for *_, task in read}) > 3 and table.sparkSession is spark
+
+
+def test_an_archive_is_not_inflated_before_its_scan(spark, tmp_path):
+    # Made up for the test: an archive whose end is cut off, and one with an unclosed quote.
+    content = b"N;X\n" + b"".join(b"%d;%d\n" % (n, n * n) for n in range(2_000_000))
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(content, 1)[:-100])
+    (tmp_path / "open.csv.gz").write_bytes(gzip.compress(b'N;X\n1;"never closed\n2;lost\n'))
+    for name in ("cut", "open"):
+        table = read_table(spark, str(tmp_path), name)
+        assert table.columns == ["N", "X"]
+        with pytest.raises(Exception, match=f"{name}.csv.gz"):
+            table.count()
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
