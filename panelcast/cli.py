@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
@@ -87,7 +88,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     function, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"panelcast {function.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"panelcast {function.__name__}")
+    # Boosting runs thousands of short Python tasks, and each takes far longer over TCP.
+    builder.config("spark.python.unix.domain.socket.enabled", os.name == "posix")
+    spark = builder.getOrCreate()
     try:
         result = function(spark, **options)
     except (PanelcastError, ValueError) as error:

@@ -81,6 +81,8 @@ class TaskConfig:
         validation_start: First day of the validation period, in ISO format.
         features: Inputs of the models that are fitted to single scenarios of this task. With 12
             months per step the task is yearly, and its facts are totalled by calendar year.
+        counts_invalid_as_zero: Whether, in a scenario's history, a period whose reports all lack a
+            valid quantity has a total of 0, as in the master table. Otherwise it is absent.
     """
 
     name: str
@@ -97,6 +99,7 @@ class TaskConfig:
     id_columns: tuple[str, ...] = ()
     validation_start: str = "2023-01-01"
     features: FeatureSet = FeatureSet(calendar=("year", "month"))
+    counts_invalid_as_zero: bool = False
 
 
 @dataclass(frozen=True)
@@ -143,15 +146,11 @@ class PooledTreeParams(TreeParams):
     """Further settings of a tree model that many tasks fit together.
 
     Attributes:
-        max_bins: A feature with up to this many values can be split between any two of them.
-        overlap: Whether the next trees may choose splits while one is still growing. Residuals are
-            updated after every tree either way, and leaf values always follow from the current
-            ones. With overlap a tree costs one Spark job, and its splits rest on residuals that
-            lack at most ``max_depth`` trees. Without, it costs a job per level.
+        max_bins: A feature with up to this many values can be split between any two of them that
+            are not almost equal.
     """
 
     max_bins: int = 256
-    overlap: bool = True
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.models.boosting import Slots
 from panelcast.operators.encoding import Levels, flag_names, with_level_numbers
 from panelcast.runtime import collect_bounded
 
@@ -25,13 +26,13 @@ def distributions(
 ) -> dict[str, Distribution]:
     """Each column's ascending values and their numbers of rows.
 
-    A column with far more values than bins is thinned: values merge if they are close both in ratio
-    and within the column's range. Unlike a quantile sketch, this does not depend on row order.
+    Values merge if they are close both in ratio and within the column's range, which bounds their
+    number. Unlike a quantile sketch, this does not depend on row order.
     """
     value, n_steps = F.col("value"), _STEPS_PER_BIN * max_bins
     doubles = rows.select([F.col(name).cast("double") for name in columns])
     values = doubles.unpivot([], list(columns), "name", "value")
-    step = F.when(F.approx_count_distinct(value) > n_steps, (F.max(value) - F.min(value)) / n_steps)
+    step = F.nullif((F.max(value) - F.min(value)) / n_steps, F.lit(0.0))
     steps = values.groupBy("name").agg(step.alias("step"))
     magnitude = F.floor(F.log2(F.abs(value)) * _BUCKETS_PER_DOUBLING)
     buckets = (
@@ -46,6 +47,17 @@ def distributions(
     return {name: (lows[names == name], counts[names == name]) for name in columns}
 
 
+def distribution_of(values: np.ndarray, max_bins: int) -> Distribution:
+    """What :func:`distributions` gives for a column, from values that a task holds."""
+    distinct, counts = np.unique(values, return_counts=True)
+    step = (distinct[-1] - distinct[0]) / (_STEPS_PER_BIN * max_bins) or 1.0
+    with np.errstate(divide="ignore"):
+        magnitude = np.floor(np.log(np.abs(distinct)) / np.log(2) * _BUCKETS_PER_DOUBLING)
+    buckets = np.array([distinct < 0, magnitude, np.rint(distinct / step)])
+    starts = np.flatnonzero(np.append(True, (buckets[:, 1:] != buckets[:, :-1]).any(axis=0)))
+    return distinct[starts], np.add.reduceat(counts, starts)
+
+
 def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
     """Lower edges of all bins but the first; there is always at least one.
 
@@ -66,40 +78,23 @@ def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarr
 
 
 class Binning:
-    """The bins of all columns laid end to end as *slots*, each of which is also a candidate split.
-
-    A numeric slot sends right the rows in its bin or a higher one. A text column is binned by
-    level, and its slot sends right the rows of that level; that is the split on the level's flag,
-    at the cost of one number per row for all of the column's flags. Slot 0 sends every row right,
-    and so stands for no split.
-    """
+    """The ``slots`` of a table's features, and the ``threshold`` of a split that starts at each."""
 
     def __init__(self, edges: dict[str, np.ndarray], levels: Levels):
         self.edges, self.levels = edges, levels
         self.feature_names = [*edges, *flag_names(levels)]
-        n_bins, n_levels = [len(e) + 1 for e in edges.values()], list(map(len, levels.values()))
-        bounds = np.cumsum([0, *n_bins, *n_levels])
-        self.spans = list(map(slice, bounds.tolist(), bounds[1:].tolist()))
-        self.feature = np.repeat(np.arange(len(self.feature_names)), n_bins + [1] * sum(n_levels))
-        self.column = np.repeat(np.arange(len(self.spans)), n_bins + n_levels)
-        is_numeric = self.column < len(edges)
-        self.last_right = np.where(is_numeric, bounds[self.column + 1] - 1, np.arange(bounds[-1]))
+        n_levels = list(map(len, levels.values()))
+        self.slots = Slots([len(each) + 1 for each in edges.values()], n_levels)
         lower_edges = [np.r_[-np.inf, each] for each in edges.values()]
         self.threshold = np.concatenate([*lower_edges, np.full(sum(n_levels), 0.5)])
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, then each row's slot in every feature column."""
-        binned = [f"_bin_{position}" for position in range(len(self.spans))]
+        starts = self.slots.starts.tolist()
+        binned = [f"_bin_{position}" for position in range(len(starts))]
         numeric, flags = binned[: len(self.edges)], binned[len(self.edges) :]
         splits = [[-np.inf, *each.tolist(), np.inf] for each in self.edges.values()]
         bucketizer = Bucketizer(inputCols=list(self.edges), outputCols=numeric, splitsArray=splits)
-        slots = [F.col(name).cast("int") + span.start for name, span in zip(binned, self.spans)]
+        slots = [F.col(name).cast("int") + start for name, start in zip(binned, starts)]
         numbered = with_level_numbers(bucketizer.transform(rows), self.levels, flags)
         return numbered.select(*keep, *slots)
-
-    def right_sums(self, histogram: np.ndarray) -> np.ndarray:
-        """Turn sums per bin, on the last axis, into sums over what each slot sends right."""
-        sums = histogram.copy()
-        for span in self.spans[: len(self.edges)]:
-            sums[..., span] = np.cumsum(histogram[..., span][..., ::-1], axis=-1)[..., ::-1]
-        return sums

@@ -1,147 +1,279 @@
-"""Growing boosted trees from histograms that Spark sums over all rows (Friedman 2001)."""
+"""Gradient boosting from merged summaries of the rows (Friedman 2001; Ke and others, 2017).
+
+Each tree is fitted to the errors that all earlier trees left. The booster never sees a row, so the
+same code fits a batch of small scenarios inside one task, and a table spread over a cluster.
+Gradients are whole numbers and samples are drawn by hashing, so a fit's trees depend neither on how
+its rows are cut into blocks nor on which other fits are grown with it.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from typing import Protocol
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 
-from panelcast.config import PooledTreeParams, TreeParams
-from panelcast.models.binning import Binning
-from panelcast.models.histograms import BinnedRows, Step, Tree, statistics_of
-from panelcast.models.losses import MIN_GAIN, Loss, node_score
+from panelcast.models.histograms import BinnedRows, Descent, Sample, Trees
+from panelcast.models.losses import L2_PENALTY, MIN_GAIN, Losses, node_score
+from panelcast.models.summaries import Histogram, Summary, runs
+
+# A search stops a fit after this many trees without a lower validation error.
+PATIENCE = 50
+# A leaf's quantile is exact up to this many rows; see ``Ranks`` for the bound beyond.
+RANK_POINTS = 256
+
+_ALL_KEYS = 1 << 32
+_NO_SLOT = np.iinfo(np.int32).max
+# In smaller fits, counting a node's rows is quicker than subtracting its sibling's histogram.
+_MIN_ROWS_TO_SUBTRACT = 5_000
+
+
+class Slots:
+    """The slots of numeric columns with ``n_bins``, and then of text columns with ``n_levels``.
+
+    A numeric column is one feature, and each level is one: its flag. A row needs only one slot for
+    all flags of a column.
+    """
+
+    def __init__(self, n_bins: list[int], n_levels: list[int]):
+        sizes = [*n_bins, *n_levels]
+        self.starts = np.cumsum([0, *sizes])[:-1]
+        self.n_features = len(n_bins) + sum(n_levels)
+        self.column = np.repeat(np.arange(len(sizes)), sizes)
+        self.feature = np.repeat(np.arange(self.n_features), [*n_bins, *[1] * sum(n_levels)])
+        self.is_flag = self.column >= len(n_bins)
+        self.dtype = np.min_scalar_type(len(self.column))
+        self.bits = len(self.column).bit_length()
+
 
-# No process adds up many more partial histograms than this.
-_FAN_IN = 32
-# Jobs replay the trees that the stored residuals lack, of at most this many steps.
-_STEPS_PER_CHECKPOINT = 10
+class TrainingRows(Protocol):
+    """The rows of some fits, wherever they are."""
 
-# Gives some arrays for a block of rows. The arrays of all rows are to be added up.
-Measure = Callable[[BinnedRows], Sequence[np.ndarray]]
+    def draw(self, sample: Sample) -> None:
+        """Begin the next trees."""
 
+    def total(self, measure: Callable[..., Summary], *arguments) -> Summary:
+        """What a method of ``Descent`` gives for all rows together."""
 
-def _add(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.ndarray]:
-    return list(map(np.add, left, right))
+    def subtract(self, trees: Trees) -> None:
+        """Take the finished trees off the residuals."""
 
 
-def _release(rows: RDD) -> None:
-    """Drop the cache and the checkpoint that this fit made of ``rows``."""
-    if folder := rows.unpersist().getCheckpointFile():
-        path = rows.context._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(rows.context._jsc.hadoopConfiguration()).delete(path, True)
+class LocalRows:
+    """The rows of one block, for fits inside the task that holds it."""
 
+    def __init__(self, block: BinnedRows):
+        self.block = block
 
-class TrainingRows:
-    """Cached rows, with checkpoints of their residuals that outlive any executor."""
+    def draw(self, sample: Sample) -> None:
+        self._descent = Descent(self.block, sample)
 
-    def __init__(self, rows: RDD[BinnedRows]):
-        self._cached: list[RDD[BinnedRows]] = []
-        self._store(rows)
+    def total(self, measure: Callable[..., Summary], *arguments) -> Summary:
+        return measure(self._descent, *arguments)
 
-    def total(self, measure: Measure) -> Sequence[np.ndarray]:
-        """The sums of ``measure`` over all rows, by one Spark job."""
-        rows, pending = self._cached[-1], self._pending
-        depth = math.ceil(math.log(rows.getNumPartitions() + 1, _FAN_IN))
-        return rows.map(lambda block: measure(block.after(pending))).treeReduce(_add, depth)
+    def subtract(self, trees: Trees) -> None:
+        self.block = self._descent.after(trees)
 
-    def subtract(self, trees: Sequence[Tree]) -> None:
-        """Take the finished trees of one step off the residuals."""
-        self._pending += trees
-        if len(self._pending) >= _STEPS_PER_CHECKPOINT * len(trees):
-            self._store(self._cached[-1].map(partial(BinnedRows.after, trees=self._pending)))
 
-    def close(self) -> None:
-        for rows in self._cached:
-            _release(rows)
+@dataclass
+class _Nodes:
+    """Growing trees, with each node's fit, its sampled rows, their weights and its split's gain."""
 
-    def _store(self, rows: RDD[BinnedRows]) -> None:
-        # The next job computes these rows from the last ones, which must stay until then.
-        rows.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        self._cached, self._pending = [*self._cached, rows], []
-        if len(self._cached) > 2:
-            _release(self._cached.pop(0))
+    trees: Trees
+    fits: np.ndarray
+    counts: np.ndarray
+    sums: np.ndarray
+    gains: np.ndarray
 
+    @classmethod
+    def roots(cls, n_fits: int) -> _Nodes:
+        counts, sums = np.zeros((2, n_fits), np.int64)
+        return cls(Trees(_leaves(0, n_fits)), np.arange(n_fits), counts, sums, np.zeros(n_fits))
 
-class _Grower:
-    """Chooses the splits and leaf values of one tree from the sums over all rows."""
+    def split(
+        self, parents: np.ndarray, rules: tuple, gains: np.ndarray, right: tuple[np.ndarray, ...]
+    ) -> None:
+        """Add a level, given the splits' rules and the count and sum that each sends right."""
+        n_nodes = len(self.fits)
+        splits = np.hstack([self.trees.splits, _leaves(n_nodes, 2 * len(parents))])
+        splits[:, parents] = [*rules, n_nodes + 2 * np.arange(len(parents))]
+        self.trees = Trees(splits, self.trees.depth + 1)
+        self.fits = np.concatenate([self.fits, self.fits[parents].repeat(2)])
+        self.counts, self.sums = (
+            np.concatenate([whole, np.array([whole[parents] - part, part]).T.ravel()])
+            for whole, part in zip((self.counts, self.sums), right)
+        )
+        self.gains = np.concatenate([self.gains, np.zeros(2 * len(parents))])
+        self.gains[parents] = gains
+
+
+def _leaves(first: int, n_nodes: int) -> np.ndarray:
+    splits = np.zeros((4, n_nodes), np.int32)
+    splits[1], splits[3] = _NO_SLOT, np.arange(first, first + n_nodes)
+    return splits
+
+
+class Booster:
+    """Independent fits that grow their trees in step, so that they share every pass over the rows.
+
+    Args:
+        rows: Rows whose residuals are still their targets.
+        params: For each field of ``TreeParams``, each fit's value.
+        quantiles: The quantile that each fit estimates, or NaN for the mean.
+
+    Attributes:
+        base: For each fit a tree of one leaf, the constant that it starts from.
+    """
 
     def __init__(
-        self, tree: Tree, loss: Loss, binning: Binning, params: TreeParams, is_allowed: np.ndarray
+        self,
+        rows: TrainingRows,
+        slots: Slots,
+        params: Mapping[str, np.ndarray],
+        quantiles: np.ndarray,
+        seed: int,
     ):
-        self._tree, self._loss, self._binning, self._params = tree, loss, binning, params
-        self._is_allowed = is_allowed
-        self._gains: list[np.ndarray] = []
-
-    def split(self, histogram: np.ndarray) -> None:
-        """Add a level, given the histograms of the deepest nodes."""
-        sums = self._binning.right_sums(histogram)
-        n_right, right = sums[0], self._loss.gradient_sums(*sums)
-        # Slot 0 sends every row right, so it holds the node's totals.
-        n_rows, whole = n_right[:, :1], right[:, :1]
-        n_left = n_rows - n_right
-        scores = node_score(right, n_right) + node_score(whole - right, n_left)
-        is_large_enough = np.minimum(n_left, n_right) >= max(self._params.min_child_weight, 1)
-        scores *= self._is_allowed & is_large_enough
-        gains = scores.max(axis=1) - node_score(whole, n_rows)[:, 0]
-        slots = scores.argmax(axis=1) * (gains > max(self._params.gamma, MIN_GAIN))
-        level = self._binning.column[slots], slots, self._binning.last_right[slots]
-        self._tree.levels.append(np.array(level, np.int32))
-        self._gains.append(gains)
-
-    def finish(self, tallies: np.ndarray) -> list[tuple]:
-        """Set the leaf values, and return the tree in the form of the model store."""
-        tree, binning = self._tree, self._binning
-        tree.leaf_values = self._params.learning_rate * self._loss.leaf_values(tallies)
-        splits, nodes = [slots for _, slots, _ in tree.levels], []
-
-        def add(level: int, node: int) -> int:
-            while level < len(splits) and not splits[level][node]:
-                level, node = level + 1, 2 * node + 1
-            position = len(nodes)
-            if level == len(splits):
-                nodes.append((None, None, None, None, None, tree.leaf_values[node]))
-                return position
-            nodes.append(())
-            slot, gain = splits[level][node], self._gains[level][node]
-            name = binning.feature_names[binning.feature[slot]]
-            yes, no = add(level + 1, 2 * node), add(level + 1, 2 * node + 1)
-            nodes[position] = (name, binning.threshold[slot], yes, no, gain, None)
-            return position
-
-        add(0, 0)
-        return nodes
-
-
-def boost(
-    rows: TrainingRows,
-    losses: Sequence[Loss],
-    binning: Binning,
-    params: PooledTreeParams,
-    seed: int,
-) -> Iterator[list[list[tuple]]]:
-    """Step by step, the stored nodes of a tree per loss, fitted to what all earlier ones left."""
-    random, n_features = np.random.default_rng(seed), len(binning.feature_names)
-    n_used = max(1, int(params.colsample_bytree * n_features))
-
-    def start() -> tuple[Step, list[_Grower]]:
-        is_allowed = (random.permutation(n_features) < n_used)[binning.feature]
-        trees = list(map(Tree, range(len(losses))))
-        columns = np.union1d(0, binning.column[is_allowed])
-        sample = int(random.integers(2**32)) | 1, int(params.subsample * 2**32) - 1
-        step = Step(losses, trees, params.max_depth, len(is_allowed), columns, *sample)
-        return step, [_Grower(*each, binning, params, is_allowed) for each in zip(trees, losses)]
-
-    n_due, growing = params.n_estimators, []
-    while n_due or growing:
-        if n_due and (params.overlap or not growing):
-            n_due, growing = n_due - 1, [*growing, start()]
-        sums = iter(rows.total(partial(statistics_of, [step for step, _ in growing])))
-        if growing[0][0].is_full_grown:
-            (step, growers), *growing = growing
-            yield [grower.finish(next(sums)) for grower in growers]
-            rows.subtract(step.trees)
-        for grower in (grower for _, growers in growing for grower in growers):
-            grower.split(next(sums))
+        self._rows, self._slots, self._params = rows, slots, params
+        self._n_fits, self._random = len(quantiles), np.random.default_rng(seed)
+        self._least_rows = np.maximum(params["min_child_weight"], 1).astype(np.int64)
+        rows.draw(Sample(1, np.full(self._n_fits, _ALL_KEYS)))
+        totals = rows.total(Descent.magnitudes, self._n_fits)
+        self._losses = Losses.scaled(quantiles, *totals)
+        self._subtracts = totals.n_rows.mean() >= _MIN_ROWS_TO_SUBTRACT
+        roots = _Nodes.roots(self._n_fits)
+        self._count_roots(roots, np.array([0]))
+        self.base = replace(roots.trees, values=self._leaf_values(roots, penalty=0))
+        rows.subtract(self.base)
+
+    def grow(self, is_live: np.ndarray) -> tuple[Trees, np.ndarray]:
+        """Add a tree to each live fit. Returns the trees, and the gain of each node's split."""
+        slots, params = self._slots, self._params
+        limits = (params["subsample"] * _ALL_KEYS).astype(np.int64) * is_live
+        self._rows.draw(Sample(int(self._random.integers(_ALL_KEYS)) | 1, limits))
+        # A fit may split on the features that come first in this tree's order.
+        places = self._random.permutation(slots.n_features).take(slots.feature)
+        n_used = np.maximum((params["colsample_bytree"] * slots.n_features).astype(np.intp), 1)
+        columns = np.flatnonzero(np.bincount(slots.column[places < n_used[is_live].max()]))
+
+        nodes = _Nodes.roots(self._n_fits)
+        histogram = self._count_roots(nodes, columns)
+        while len(histogram.cells):
+            parents = self._split(nodes, histogram, places, n_used)
+            histogram = self._below(nodes, parents, histogram, columns)
+        values = self._leaf_values(nodes, L2_PENALTY) * params["learning_rate"].take(nodes.fits)
+        self._rows.subtract(trees := replace(nodes.trees, values=values))
+        return trees, nodes.gains
+
+    def fit_all(self) -> Iterator[tuple[Trees, np.ndarray]]:
+        """Grow every fit's full number of trees; one that is done gets empty ones."""
+        for n_grown in range(int(self._params["n_estimators"].max())):
+            yield self.grow(n_grown < self._params["n_estimators"])
+
+    def validate(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Boost with early stopping: validation RMSE at first and at best, and the trees then."""
+
+        def rmse() -> np.ndarray:
+            self._rows.draw(Sample(1, is_live.astype(np.int64)))
+            n_rows, squares = self._rows.total(Descent.squared_errors, self._n_fits)
+            return np.sqrt(squares / np.maximum(n_rows, 1))
+
+        is_live, n_trees = np.ones(self._n_fits, bool), 0
+        best, best_size = np.full(self._n_fits, np.inf), np.ones(self._n_fits, np.int32)
+        baseline = rmse()
+        while is_live.any():
+            self.grow(is_live)
+            n_trees += 1
+            has_gained = is_live & ((current := rmse()) < best)
+            best[has_gained], best_size[has_gained] = current[has_gained], n_trees
+            is_live &= (n_trees < self._params["n_estimators"]) & (n_trees - best_size < PATIENCE)
+        return baseline, best, best_size
+
+    def _histogram(self, nodes: _Nodes, wanted: np.ndarray, columns: np.ndarray) -> Histogram:
+        is_wanted = np.zeros(len(nodes.fits), bool)
+        is_wanted[wanted] = True
+        layout = columns, 1 << self._slots.bits
+        return self._rows.total(Descent.histogram, nodes.trees, is_wanted, *layout, self._losses)
+
+    def _count_roots(self, nodes: _Nodes, columns: np.ndarray) -> Histogram:
+        cells, counts, sums = histogram = self._histogram(nodes, nodes.fits, columns)
+        owners, slots = self._apart(cells)
+        once = self._slots.column.take(slots) == columns[0]
+        np.add.at(nodes.counts, owners[once], counts[once])
+        np.add.at(nodes.sums, owners[once], sums[once])
+        return histogram
+
+    def _apart(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return cells >> self._slots.bits, cells & (1 << self._slots.bits) - 1
+
+    def _split(
+        self, nodes: _Nodes, histogram: Histogram, places: np.ndarray, n_used: np.ndarray
+    ) -> np.ndarray:
+        """Give the histogram's nodes their best splits, and return those that were worth one."""
+        owners, slots = self._apart(histogram.cells)
+        starts, lengths = runs(owners)
+        candidates = owners.take(starts)
+        fits = nodes.fits.take(candidates)
+        # A cell parts itself and the lower cells of its feature from the rest; a flag has none.
+        firsts, n_cells = runs(owners * self._slots.n_features + self._slots.feature.take(slots))
+        n_parted, parted = (
+            (running := values.cumsum()) - (running - values).take(firsts).repeat(n_cells)
+            for values in histogram[1:]
+        )
+        n_rows, whole = nodes.counts.take(candidates), nodes.sums.take(candidates)
+        n_others = n_rows.repeat(lengths) - n_parted
+        scores = node_score(parted, n_parted) + node_score(whole.repeat(lengths) - parted, n_others)
+        is_allowed = np.minimum(n_parted, n_others) >= self._least_rows.take(fits).repeat(lengths)
+        scores *= is_allowed & (places.take(slots) < n_used.take(fits).repeat(lengths))
+
+        best = np.maximum.reduceat(scores, starts)
+        gains = (best - node_score(whole, n_rows)) * self._losses.units.take(fits) ** 2
+        is_worthwhile = gains > np.maximum(self._params["gamma"].take(fits), MIN_GAIN)
+        is_worthwhile &= nodes.trees.depth < self._params["max_depth"].take(fits)
+        ties = (scores == best.repeat(lengths)).nonzero()[0]
+        cuts, parents = ties[ties.searchsorted(starts[is_worthwhile])], candidates[is_worthwhile]
+        if len(parents):
+            own, is_flag = slots[cuts], self._slots.is_flag[slots[cuts]]
+            # A number is cut midway between the bins that have rows; a flag sends its rows right.
+            first = np.where(is_flag, own, (own + slots.take(cuts + 1, mode="clip") + 1) // 2)
+            rules = self._slots.column[own], first, np.where(is_flag, own, _NO_SLOT)
+            sides = (n_parted[cuts], nodes.counts[parents]), (parted[cuts], nodes.sums[parents])
+            right = tuple(np.where(is_flag, part, both - part) for part, both in sides)
+            nodes.split(parents, rules, gains[is_worthwhile], right)
+        return parents
+
+    def _below(
+        self, nodes: _Nodes, parents: np.ndarray, above: Histogram, columns: np.ndarray
+    ) -> Histogram:
+        """The histogram of those children of ``parents`` that may be split in turn."""
+        fits, left = nodes.fits[parents], nodes.trees.splits[3, parents]
+        is_left_larger = nodes.counts[left] > nodes.counts[left + 1]
+        smaller, larger = children = np.array([left + is_left_larger, left + ~is_left_larger])
+        is_open = nodes.counts[children] >= 2 * self._least_rows[fits]
+        is_open &= nodes.trees.depth < self._params["max_depth"][fits]
+        if not is_open.any():
+            return Histogram(*(values[:0] for values in above))
+        if not self._subtracts:
+            return self._histogram(nodes, children[is_open], columns)
+        # Only the smaller child's rows are counted. The larger has its parent's, less those.
+        parents, smaller, larger = (each[is_open[1]] for each in (parents, smaller, larger))
+        counted = self._histogram(nodes, smaller, columns)
+        heirs = np.zeros(len(nodes.fits), np.int64)
+        heirs[parents] = heirs[smaller] = larger
+
+        def passed_on(histogram: Histogram, sign: int) -> Histogram:
+            owners, slots = self._apart(histogram.cells)
+            kept = heirs.take(owners).nonzero()[0]
+            cells = heirs.take(owners.take(kept)) << self._slots.bits | slots.take(kept)
+            return Histogram(cells, *(sign * values.take(kept) for values in histogram[1:]))
+
+        return Histogram.merged([counted, passed_on(above, 1), passed_on(counted, -1)])
+
+    def _leaf_values(self, nodes: _Nodes, penalty: float) -> np.ndarray:
+        """The step that minimizes the loss in each leaf: a shrunk mean, or a quantile."""
+        losses = self._losses
+        means = nodes.sums * losses.units.take(nodes.fits) / np.maximum(nodes.counts + penalty, 1)
+        if not (is_pinball := losses.is_pinball.take(nodes.fits)).any():
+            return means
+        ranks = self._rows.total(Descent.ranks, nodes.trees, is_pinball, RANK_POINTS)
+        return np.where(is_pinball, ranks.quantiles(losses.quantiles.take(nodes.fits)), means)

@@ -1,120 +1,149 @@
-"""What a task does with its binned rows: send them down trees and sum them by node.
+"""What a task does with a block of binned rows: send them down trees and summarize them by node.
 
-The bins of all columns are laid end to end as *slots*, each of which is also a candidate split.
+The bins of all columns are laid end to end as *slots*. A *fit* is one model in training, and
+several may share the same rows, as the trials of a search and the quantiles of a band do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
-from itertools import islice
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from panelcast.models.losses import Loss
+from panelcast.models.losses import Losses
+from panelcast.models.summaries import Histogram, Ranks, Totals
 
-_BLOCK_ROWS = 1 << 15
+# Rows are scored in slices of about this many pairs of a row and a tree, which fit a core's cache.
+_PAIRS_PER_SLICE = 16_000
 
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """Some rows: a hash of each, their slots by column, and their residuals by model."""
+    """A block of rows.
+
+    Attributes:
+        keys: A 32-bit hash of each row, which decides the trees that it is sampled for.
+        slots: Each row's slots, as ``[column, row]``.
+        residuals: As ``[layer, row]``, with a layer for each fit that a row takes part in.
+        first_fits: The fit of each row's first layer, or that of all rows.
+    """
 
     keys: np.ndarray
+    is_training: np.ndarray
     slots: np.ndarray
     residuals: np.ndarray
+    first_fits: np.ndarray | int = 0
 
-    def after(self, trees: Sequence[Tree]) -> BinnedRows:
-        """The same rows with the residuals that finished ``trees`` leave."""
-        residuals = self.residuals.copy()
-        for tree in trees:
-            residuals[tree.model] -= tree.leaf_values.take(tree.nodes(self.slots))
-        return replace(self, residuals=residuals)
 
-
-@dataclass
-class Tree:
-    """A tree as far as it has grown; node ``n`` of a level has the children ``2n`` and ``2n + 1``.
+@dataclass(frozen=True)
+class Trees:
+    """Trees over slots, in one list of nodes.
 
     Attributes:
-        model: The number of the model whose residuals it fits.
-        levels: For each level and node, the column that it splits and the first and last slot that
-            go right.
+        splits: For each node its column, the first and last slot that go right, and its left child.
+            The right child follows the left one. A leaf sends nothing right and is its own child.
     """
 
-    model: int
-    levels: list[np.ndarray] = field(default_factory=list)
-    leaf_values: np.ndarray | None = None
-
-    def nodes(self, slots: np.ndarray) -> np.ndarray:
-        """The node that each row has reached."""
-        n_rows = slots.shape[1]
-        nodes, rows = np.zeros(n_rows, np.intp), np.arange(n_rows)
-        for column, first, last in self.levels:
-            slot = slots.take((column * n_rows).take(nodes) + rows)
-            nodes += nodes + ((slot >= first.take(nodes)) & (slot <= last.take(nodes)))
-        return nodes
+    splits: np.ndarray
+    depth: int = 0
+    values: np.ndarray | None = None
+
+    @classmethod
+    def joined(cls, parts: Sequence[Trees]) -> tuple[Trees, np.ndarray]:
+        """Finished trees in one list, and where each part's nodes start in it."""
+        starts = np.cumsum([0, *(len(part.values) for part in parts[:-1])], dtype=np.int32)
+        splits = [np.vstack([x.splits[:3], x.splits[3] + start]) for x, start in zip(parts, starts)]
+        values = np.concatenate([part.values for part in parts])
+        return cls(np.hstack(splits), max(part.depth for part in parts), values), starts
+
+    def children(self, nodes: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The nodes that ``rows`` of ``slots`` move on to."""
+        columns, first, last, left = self.splits
+        slot = slots.take(columns.take(nodes) * np.intp(slots.shape[1]) + rows)
+        goes_right = (slot >= first.take(nodes)) & (slot <= last.take(nodes))
+        return np.add(left.take(nodes), goes_right, dtype=np.intp)
+
+    def predict(self, roots: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the leaves that it reaches from its own line of ``roots``."""
+        scores, n_rows = [], max(1, _PAIRS_PER_SLICE // roots.shape[1])
+        for rows in np.split(np.arange(len(roots)), range(n_rows, len(roots), n_rows)):
+            nodes = roots[rows]
+            for _ in range(self.depth):
+                nodes = self.children(nodes, slots, rows[:, None])
+            # A running sum adds in tree order, so padding with empty trees changes no digit.
+            scores.append(self.values.take(nodes).cumsum(axis=1)[:, -1])
+        return np.concatenate(scores)
 
 
 @dataclass(frozen=True)
-class Step:
-    """One boosting step: a growing tree for each loss, on one sample of rows and columns.
+class Sample:
+    """The rows on which each fit grows its next tree.
 
-    Attributes:
-        multiplier, limit: A row is sampled if its hash times the first is at most the second,
-            which is so under any partitioning or retry.
+    A training row is among them if its key times ``multiplier`` is below the fit's limit, which is
+    so under any partitioning or retry. A fit that has stopped has the limit 0.
     """
 
-    losses: Sequence[Loss]
-    trees: Sequence[Tree]
-    max_depth: int
-    n_slots: int
-    columns: np.ndarray
     multiplier: int
-    limit: int
-
-    def statistics(self, rows: BinnedRows) -> Sequence[np.ndarray]:
-        """For each tree, what its next level needs to know of the rows, or at last its leaves."""
-        return self._leaf_tallies(rows) if self.is_full_grown else self._histograms(rows)
-
-    @property
-    def is_full_grown(self) -> bool:
-        return len(self.trees[0].levels) == self.max_depth
-
-    def _histograms(self, rows: BinnedRows) -> np.ndarray:
-        """Row counts and summed weights as ``[model, 2, node, slot]``."""
-        sampled, sums = self._sampled(rows), []
-        slots, size = rows.slots.take(sampled, axis=1), self._n_nodes * self.n_slots
-        for loss, tree, residuals in zip(self.losses, self.trees, rows.residuals):
-            cells = (slots[self.columns] + tree.nodes(slots) * self.n_slots).ravel()
-            weights = np.tile(loss.weights(residuals[sampled]), len(self.columns))
-            sums.append([np.bincount(cells, each, size) for each in (None, weights)])
-        return np.array(sums, np.float64).reshape(len(sums), 2, -1, self.n_slots)
-
-    def _leaf_tallies(self, rows: BinnedRows) -> list[np.ndarray]:
-        sampled = self._sampled(rows)
-        return [
-            loss.leaf_tallies(tree.nodes(rows.slots)[sampled], self._n_nodes, residuals[sampled])
-            for loss, tree, residuals in zip(self.losses, self.trees, rows.residuals)
-        ]
-
-    @property
-    def _n_nodes(self) -> int:
-        return 1 << len(self.trees[0].levels)
-
-    def _sampled(self, rows: BinnedRows) -> np.ndarray:
-        return np.flatnonzero(rows.keys * np.uint32(self.multiplier) <= self.limit)
-
-
-def statistics_of(steps: Sequence[Step], rows: BinnedRows) -> list[np.ndarray]:
-    """What each tree of each step needs next, in that order."""
-    return [array for step in steps for array in step.statistics(rows)]
-
-
-def as_binned_rows(records: Iterable[tuple], bases: Sequence[float]) -> Iterator[BinnedRows]:
-    """Records of a hash, the target and the slots as arrays, with each model's first residuals."""
-    records = iter(records)
-    while block := list(islice(records, _BLOCK_ROWS)):
-        keys, targets, *slots = zip(*block)
-        residuals = np.array(targets) - np.array(bases)[:, None]
-        yield BinnedRows(np.array(keys).astype(np.uint32), np.array(slots, np.int32), residuals)
+    limits: np.ndarray
+
+
+class Descent:
+    """A block's rows on their way down a tree for each live fit, whose root has the fit's number.
+
+    Rows keep their nodes from one call to the next, and move only through the levels that are new.
+    """
+
+    def __init__(self, block: BinnedRows, sample: Sample):
+        n_layers, n_rows = block.residuals.shape
+        fits = np.broadcast_to(block.first_fits, n_rows) + np.arange(n_layers)[:, None]
+        limits = sample.limits.take(fits)
+        is_sampled = block.is_training & (block.keys * np.uint32(sample.multiplier) < limits)
+        self._block, self._depth = block, 0
+        self._pairs = pairs = slice(None) if sample.limits.all() else np.flatnonzero(limits)
+        self._rows = np.tile(np.arange(n_rows), n_layers)[pairs]
+        self._nodes = self._fits = fits.ravel()[pairs]
+        self._residuals = block.residuals.ravel()[pairs]
+        self._is_sampled = is_sampled.ravel()[pairs]
+
+    def magnitudes(self, n_fits: int) -> Totals:
+        """The summed absolute residuals of the sampled rows."""
+        return self._totals(self._is_sampled, np.abs(self._residuals), n_fits)
+
+    def squared_errors(self, n_fits: int) -> Totals:
+        """The summed squared residuals of the validation rows."""
+        is_held_out = ~self._block.is_training.take(self._rows)
+        return self._totals(is_held_out, np.square(self._residuals), n_fits)
+
+    def histogram(
+        self, trees: Trees, is_wanted: np.ndarray, columns: np.ndarray, stride: int, losses: Losses
+    ) -> Histogram:
+        """The gradients of the sampled rows in the wanted nodes, by ``node * stride + slot``."""
+        chosen = self._sampled_in(trees, is_wanted)
+        slots = self._block.slots[columns].take(self._rows.take(chosen), axis=1)
+        weights = losses.weights(self._fits.take(chosen), self._residuals.take(chosen))
+        return Histogram.of(self._nodes.take(chosen) * stride + slots, weights)
+
+    def ranks(self, trees: Trees, is_wanted: np.ndarray, n_points: int) -> Ranks:
+        """The residuals of the sampled rows in the wanted nodes, by node."""
+        chosen = self._sampled_in(trees, is_wanted)
+        return Ranks.of(self._nodes.take(chosen), self._residuals.take(chosen), n_points)
+
+    def after(self, trees: Trees) -> BinnedRows:
+        """The block with the residuals that the finished trees leave."""
+        residuals = self._block.residuals.copy()
+        residuals.ravel()[self._pairs] = self._residuals - trees.values.take(self._reach(trees))
+        return replace(self._block, residuals=residuals)
+
+    def _reach(self, trees: Trees) -> np.ndarray:
+        while self._depth < trees.depth:
+            self._nodes = trees.children(self._nodes, self._block.slots, self._rows)
+            self._depth += 1
+        return self._nodes
+
+    def _sampled_in(self, trees: Trees, is_wanted: np.ndarray) -> np.ndarray:
+        return (is_wanted.take(self._reach(trees)) & self._is_sampled).nonzero()[0]
+
+    def _totals(self, is_counted: np.ndarray, values: np.ndarray, n_fits: int) -> Totals:
+        fits = self._fits[is_counted]
+        return Totals(*(np.bincount(fits, each, n_fits) for each in (None, values[is_counted])))

@@ -1,8 +1,12 @@
-"""The two losses of pooled trees, as statistics that add up exactly across partitions."""
+"""The two losses of boosted trees, as whole numbers that add up exactly in any order.
+
+A fit estimates a quantile by pinball loss (Koenker and Bassett 1978), or by squared error the mean,
+for which its quantile is NaN.
+"""
 
 from __future__ import annotations
 
-from typing import Protocol
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -10,91 +14,44 @@ import numpy as np
 L2_PENALTY = 1.0
 MIN_GAIN = 1e-6
 
+_PINBALL_UNIT = 2.0**-24
+
 
 def node_score(gradient_sum: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
     """How much a leaf over these rows lowers the loss; a split gains its children's excess."""
-    return gradient_sum * gradient_sum / (n_rows + L2_PENALTY)
-
-
-def _power_of_two_above(value: float) -> float:
-    return 2.0 ** np.frexp(value)[1]
+    return np.square(gradient_sum, dtype=np.float64) / (n_rows + L2_PENALTY)
 
 
-class Loss(Protocol):
-    """A loss, set up from the target's ascending values and their counts.
+@dataclass(frozen=True)
+class Losses:
+    """The loss of each of several fits.
 
     Attributes:
-        base: The constant that boosting starts from.
+        units: The gradient that a weight of 1 stands for.
+        tolerances: How close to zero a residual counts as a hit of the quantile.
     """
 
-    base: float
-
-    def weights(self, residuals: np.ndarray) -> np.ndarray:
-        """A whole number per row from whose sums :meth:`gradient_sums` can be had."""
-
-    def gradient_sums(self, n_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The summed negative gradients of rows, given their number and their summed weights."""
-
-    def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
-        """What :meth:`leaf_values` needs to know of the rows in each leaf."""
-
-    def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
-        """The step that minimizes the loss in each leaf."""
-
-
-class SquaredLoss:
-    """Estimates the mean. Residuals are rounded to a fine grid, on which sums are exact."""
-
-    def __init__(self, values: np.ndarray, counts: np.ndarray):
-        self.base = float(np.average(values, weights=counts))
-        self._grid = _power_of_two_above(np.average(np.abs(values), weights=counts)) / 2**24
-
-    def weights(self, residuals: np.ndarray) -> np.ndarray:
-        return np.rint(residuals / self._grid)
-
-    def gradient_sums(self, n_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return weights * self._grid
-
-    def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(nodes, w, n_nodes) for w in (None, self.weights(residuals))])
-
-    def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
-        return self.gradient_sums(*tallies) / (tallies[0] + L2_PENALTY)
-
-
-class PinballLoss:
-    """Estimates a quantile (Koenker and Bassett 1978).
-
-    Splits need only how many residuals lie below zero. A leaf's value is the quantile of its
-    residuals, read from counts in buckets that are narrow near zero and widen with distance.
-    """
-
-    _BUCKETS = 384
-    _BUCKETS_PER_UNIT = 6
-
-    def __init__(self, values: np.ndarray, counts: np.ndarray, quantile: float):
-        self.base = float(values[np.searchsorted(np.cumsum(counts), quantile * counts.sum())])
-        self._quantile = quantile
-        self._unit = _power_of_two_above(np.average(np.abs(values), weights=counts)) / 2**20
-
-    def weights(self, residuals: np.ndarray) -> np.ndarray:
-        # A hit counts half. If it counted as below, a node whose highest rows tie would have one
-        # gradient throughout and could never split again.
-        return (residuals < -self._unit).astype(np.int8) + (residuals < self._unit)
-
-    def gradient_sums(self, n_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return self._quantile * n_rows - weights / 2
-
-    def leaf_tallies(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
-        position = np.arcsinh(residuals / self._unit) * self._BUCKETS_PER_UNIT + self._BUCKETS / 2
-        cells = nodes * self._BUCKETS + position.clip(0, self._BUCKETS - 1).astype(np.intp)
-        return np.bincount(cells, None, n_nodes * self._BUCKETS).reshape(n_nodes, -1)
-
-    def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
-        reached = tallies.cumsum(axis=-1)
-        rank = self._quantile * reached[..., -1:]
-        bucket = (reached >= rank).argmax(axis=-1, keepdims=True)
-        through, inside = (np.take_along_axis(each, bucket, -1) for each in (reached, tallies))
-        position = bucket + 1 - (through - rank) / np.maximum(inside, 1)
-        values = np.sinh((position - self._BUCKETS / 2) / self._BUCKETS_PER_UNIT) * self._unit
-        return np.where(inside > 0, values, 0.0)[..., 0]
+    quantiles: np.ndarray
+    units: np.ndarray
+    tolerances: np.ndarray
+
+    @classmethod
+    def scaled(cls, quantiles: np.ndarray, n_rows: np.ndarray, magnitudes: np.ndarray) -> Losses:
+        """The finest losses whose sums stay exact, given each fit's sum of absolute targets."""
+        above = 2.0 ** np.frexp(magnitudes)[1]
+        units = np.where(np.isnan(quantiles), above / 2**50, _PINBALL_UNIT)
+        return cls(quantiles, units, above / np.maximum(n_rows, 1) / 2**20)
+
+    @property
+    def is_pinball(self) -> np.ndarray:
+        return ~np.isnan(self.quantiles)
+
+    def weights(self, fits: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """The negative gradients at some residuals of the given fits, in whole units."""
+        gradients = residuals
+        if self.is_pinball.any():
+            # Hits pull neither way, or a series that mostly sits at its lowest would never split.
+            is_miss = np.abs(residuals) > self.tolerances.take(fits)
+            pulls = (self.quantiles.take(fits) - (residuals < 0)) * is_miss
+            gradients = np.where(np.isnan(pulls), residuals, pulls)
+        return np.rint(gradients / self.units.take(fits))

@@ -1,32 +1,55 @@
 """Gradient-boosted trees fitted on all rows of a feature table.
 
-Every split and every leaf value comes from histograms summed over the whole table, and residuals
-are updated after every tree. MLlib has no quantile loss; here models for several quantiles share
-the same Spark jobs.
+Every split and every leaf value comes from summaries of the whole table, a Spark job for each level
+of a tree. MLlib has no quantile loss; here models for several quantiles share the same jobs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
-from contextlib import closing
-from functools import partial
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import SEED, FeatureSet, PooledTreeParams
 from panelcast.errors import MissingInputError
 from panelcast.models.binning import Binning, bin_edges, distributions
-from panelcast.models.boosting import TrainingRows, boost
+from panelcast.models.boosting import Booster
 from panelcast.models.forest import TREE_SCHEMA
-from panelcast.models.histograms import as_binned_rows
-from panelcast.models.losses import PinballLoss, SquaredLoss
+from panelcast.models.histograms import Trees
+from panelcast.models.spread_rows import SpreadRows
 from panelcast.operators.encoding import learn_levels
-from panelcast.runtime import shared_root, ship_package, small_frame
+from panelcast.runtime import concurrently, shared_root, ship_package, small_frame
 
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 2_000_000
+
+def bin_and_spread(
+    rows: DataFrame,
+    features: FeatureSet,
+    key: Column,
+    is_training: Column,
+    n_fits: int,
+    max_bins: int,
+) -> tuple[Binning, SpreadRows]:
+    """Cut a feature table into the bins of its training rows, ready for ``n_fits`` fits."""
+    if max_bins < 2:
+        raise ValueError(f"A feature needs at least two bins, not {max_bins}")
+    spark = rows.sparkSession
+    n_rows, levels, summary = concurrently(
+        spark,
+        rows.count,
+        lambda: learn_levels(rows, features.flags),
+        lambda: distributions(rows.where(is_training), features.numeric, max_bins),
+    )
+    if not n_rows:
+        raise MissingInputError("There are no rows to train on")
+    binning = Binning({name: bin_edges(*x, max_bins) for name, x in summary.items()}, levels)
+    ship_package(spark)
+    shared_root(spark)
+    marked = rows.withColumns({"_key": key, "_is_training": is_training})
+    binned = binning.encode(marked, ["_key", "_is_training", "quantity"])
+    return binning, SpreadRows(binned, n_rows, n_fits, binning.slots.dtype)
 
 
 def fit_pooled_trees(
@@ -46,35 +69,32 @@ def fit_pooled_trees(
             times, so it should be stored.
         targets: Each model's name and the quantile that it estimates, or None for the mean.
     """
-    if (max_bins := params.max_bins) < 2:
-        raise ValueError(f"A feature needs at least two bins, not {max_bins}")
-    summary = distributions(rows, [*features.numeric, "quantity"], max_bins)
-    values, counts = summary.pop("quantity")
-    if not len(values):
-        raise MissingInputError("There are no rows to train on")
-    edges = {name: bin_edges(*distribution, max_bins) for name, distribution in summary.items()}
-    binning = Binning(edges, learn_levels(rows, features.flags))
-    losses = [
-        SquaredLoss(values, counts) if level is None else PinballLoss(values, counts, level)
-        for level in targets.values()
+    key, n_fits = F.hash(*rows.drop(*features.numeric, "quantity").columns), len(targets)
+    binning, training = bin_and_spread(rows, features, key, F.lit(True), n_fits, params.max_bins)
+    settings = {name: np.full(n_fits, float(value)) for name, value in asdict(params).items()}
+    quantiles = np.array(list(targets.values()), np.float64)
+    with training:
+        booster = Booster(training, binning.slots, settings, quantiles, seed)
+        grown = [(booster.base, None), *booster.fit_all()]
+    stored = [
+        (name, _stored_nodes(trees, gains, fit, binning), None if number else binning.feature_names)
+        for number, (trees, gains) in enumerate(grown)
+        for fit, name in enumerate(targets)
     ]
+    numbered = [(tree_id, *tree) for tree_id, tree in enumerate(stored, 1)]
+    return small_frame(rows.sparkSession, numbered, f"{TREE_SCHEMA}, feature_names array<string>")
 
-    spark, n_rows = rows.sparkSession, counts.sum()
-    ship_package(spark)
-    shared_root(spark)
-    n_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    n_tasks = max(n_tasks, 2, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    keyed = rows.withColumn("_key", F.hash(*rows.drop(*features.numeric, "quantity").columns))
-    binned = binning.encode(keyed, ["_key", "quantity"]).repartition(n_tasks, "_key")
-    # These rows are read thousands of times. As arrays they need neither planning nor decoding.
-    arrays = binned.rdd.mapPartitions(partial(as_binned_rows, bases=[x.base for x in losses]))
 
-    trees = [
-        (name, [(None, None, None, None, None, loss.base)], binning.feature_names)
-        for name, loss in zip(targets, losses)
-    ]
-    with closing(TrainingRows(arrays)) as training:
-        for grown in boost(training, losses, binning, params, seed):
-            trees += [(name, nodes, None) for name, nodes in zip(targets, grown)]
-    numbered = [(tree_id, *tree) for tree_id, tree in enumerate(trees, 1)]
-    return small_frame(spark, numbered, f"{TREE_SCHEMA}, feature_names array<string>")
+def _stored_nodes(trees: Trees, gains: np.ndarray | None, root: int, binning: Binning) -> list:
+    """One tree in the form of the model store, level by level."""
+    order, nodes = [root], []
+    for node in order:
+        _, slot, _, left = trees.splits[:, node].tolist()
+        if left == node:
+            nodes.append((None, None, None, None, None, trees.values[node]))
+        else:
+            name = binning.feature_names[binning.slots.feature[slot]]
+            children = len(order), len(order) + 1
+            nodes.append((name, binning.threshold[slot], *children, gains[node], None))
+            order += [left, left + 1]
+    return nodes

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from panelcast.config import QUANTILES, FeatureSet, PooledTreeParams, Scenario
 from panelcast.errors import MissingInputError
 from panelcast.livestock import PLANT_KEYS, STATE_KEYS
-from panelcast.models import boosting, pooled_trees
+from panelcast.models import boosting, pooled_trees, spread_rows
 from panelcast.models.forest import load_forests, score
+from panelcast.models.summaries import Ranks, merge
 from panelcast.plans import training
 from panelcast.plans.forecasting import batch_predict
 from panelcast.runtime import small_frame
@@ -35,17 +36,18 @@ def examples(spark):
     return small_frame(spark, records, "id int, kind string, x int, z int, quantity double")
 
 
-@pytest.mark.parametrize("overlap", [False, True])
-def test_boosting_equals_exhaustive_search_tree_after_tree(spark, examples, overlap):
-    params = PooledTreeParams(25, max_depth=3, subsample=1, colsample_bytree=1, overlap=overlap)
+@pytest.mark.parametrize("subtract_from", [0, 1_000])
+def test_boosting_equals_exhaustive_search_tree_after_tree(examples, monkeypatch, subtract_from):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_TO_SUBTRACT", subtract_from)
+    params = PooledTreeParams(25, max_depth=3, subsample=1, colsample_bytree=1)
     trees = pooled_trees.fit_pooled_trees(examples, FEATURES, {"m": None}, params)
     scored = frame(score(examples, load_forests(trees, ["m"]), FEATURES))
-    history = [(scored.quantity - scored.quantity.mean()).to_numpy()] * 4
+    history = [(scored.quantity - scored.quantity.mean()).to_numpy()]
     candidates = [scored[c] >= v for c in "xz" for v in set(scored[c])]
     candidates = np.array(candidates + [scored.kind == kind for kind in "abc"])
 
     def fitted(members, depth):
-        residuals = history[-1 - overlap * depth]
+        residuals = history[-1]
 
         def quality(side):
             return residuals[members & side].sum() ** 2 / ((members & side).sum() + 1)
@@ -70,12 +72,46 @@ def test_models_do_not_depend_on_tasks_checkpoints_or_lost_caches(spark, example
             cached.unpersist(True)
         return total(*arguments)
 
-    in_one_task, total = fit(examples), boosting.TrainingRows.total
-    monkeypatch.setattr(boosting.TrainingRows, "total", after_losing_the_cache)
-    monkeypatch.setattr(pooled_trees, "_MAX_ROWS_PER_TASK", 100)
-    monkeypatch.setattr(boosting, "_STEPS_PER_CHECKPOINT", 1)
-    monkeypatch.setattr(boosting, "_FAN_IN", 2)
-    assert fit(examples.repartition(3)) == in_one_task
+    monkeypatch.setattr(boosting, "RANK_POINTS", examples.count())
+    in_two_tasks, total = fit(examples), spread_rows.SpreadRows.total
+    monkeypatch.setattr(spread_rows.SpreadRows, "total", after_losing_the_cache)
+    monkeypatch.setattr(spread_rows, "_MAX_PAIRS_PER_TASK", 100)
+    monkeypatch.setattr(spread_rows, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(spread_rows, "_FAN_IN", 3)
+    assert fit(examples.repartition(3)) == in_two_tasks
+
+
+def test_large_leaves_are_within_the_bound_of_their_exact_quantiles(spark):
+    # Each leaf's values lie within a millionth of each other, far from those of the others.
+    random = np.random.default_rng(1)
+    x = random.integers(0, 4, 20_000)
+    y = 1e6 * (1 + x) + random.lognormal(-3, 1, len(x))
+    records = zip(range(len(x)), x.tolist(), y.tolist())
+    table = small_frame(spark, records, "id int, x int, quantity double")
+    features = FeatureSet(statics=("x",), lags=())
+    params = PooledTreeParams(1, learning_rate=1, max_depth=2, subsample=1)
+    trees = pooled_trees.fit_pooled_trees(table, features, QUANTILES, params)
+    scored = frame(score(table, load_forests(trees, list(QUANTILES)), features))
+    for name, level in QUANTILES.items():
+        assert scored[name].nunique() > 1
+        for value, leaf in scored.groupby(name).quantity:
+            assert (leaf < value).mean() == pytest.approx(level, abs=1 / boosting.RANK_POINTS)
+
+
+@pytest.mark.parametrize("n_values", [1, 40, 64, 50_000])
+def test_merged_ranks_are_exact_or_bounded(n_values):
+    random = np.random.default_rng(n_values)
+    values = random.standard_cauchy((3, n_values)) ** np.array([[1], [3], [5]])
+    groups, levels = np.repeat([0, 1, 3], n_values), np.array([0.05, 0.5, 0.3, 0.95])
+    blocks = np.array_split(random.permutation(values.size), 9)
+    parts = [Ranks.of(groups[block], values.ravel()[block], 64) for block in blocks]
+    found = merge([merge(parts[at : at + 3]) for at in (0, 3, 6)]).quantiles(levels)
+    assert found[2] == 0
+    for own, level, value in zip(values, levels[[0, 1, 3]], found[[0, 1, 3]]):
+        if n_values <= 64:
+            assert value == pytest.approx(np.quantile(own, level))
+        else:
+            assert np.mean(own < value) == pytest.approx(level, abs=3 / 128)
 
 
 def test_quantiles_are_learned_from_tied_rows_and_tolerate_inexact_inputs(spark, examples):
@@ -219,6 +255,8 @@ def test_quantile_models_cover_their_shares_and_are_reused(spark, data_dir, full
 
 
 def test_an_incomplete_set_of_state_models_is_trained_anew(spark, data_dir, workspace):
+    with pytest.raises(MissingInputError, match="master_table"):
+        training.forecast_state_bands(spark, data_dir, workspace)
     store = Workspace(spark, f"{workspace}/states")
     store.write("models/q05", spark.range(1))
     scenarios = [Scenario("MT", "BOVINOS", plant_id=-1), Scenario("ZZ", "AVES")]
