@@ -1,7 +1,7 @@
 """Hyperband search over network designs (Li et al. 2018).
 
 A *bracket* starts some random designs and, rung by rung, lets the better ones train on. All
-brackets advance through the epochs together, so the designs still alive train side by side.
+brackets advance through the epochs together, so the designs still alive share every Spark job.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ class Rung:
 
 @dataclass(frozen=True)
 class Trial:
-    """A design's result on a rung; ``place`` counts from 1 by rising loss."""
+    """A design's lowest loss in the epochs that a rung added; ``place`` counts from 1 by it."""
 
     rung: Rung
     place: int
@@ -85,10 +85,10 @@ def search(
     trials = []
     for rung in rungs:
         trainer.train([run for runs in alive.values() for run in runs], rung.epochs)
-        ranked = sorted(alive[rung.bracket], key=lambda run: run.best_loss)
+        ranked = sorted(alive[rung.bracket], key=lambda run: run.recent_loss)
         for place, run in enumerate(ranked, 1):
-            trials.append(Trial(rung, place, run.network.params, run.best_loss))
+            trials.append(Trial(rung, place, run.network.params, run.recent_loss))
         alive[rung.bracket] = ranked[: sizes.get((rung.bracket, rung.number + 1), 0)]
         for promoted in alive[rung.bracket]:
-            promoted.epochs_without_gain = 0
+            promoted.renew()
     return trials, min(all_runs, key=lambda run: run.best_loss)

@@ -60,15 +60,15 @@ def test_averaged_shards_learn_and_do_not_depend_on_partitioning(samples, monkey
     assert train(samples.repartition(5), 2).best_weights.tolist() == run.best_weights.tolist()
 
 
-@pytest.mark.parametrize("n_samples, turns", [(200, [1]), (1_800, [3, 3, 2])])
+@pytest.mark.parametrize("n_samples, turns", [(200, [1]), (1_800, [3, 3, 3])])
 def test_replicas_are_averaged_after_the_same_steps_at_any_size(
     samples, monkeypatch, n_samples, turns
 ):
     take_turn, seen = Trainer._take_turn, []
 
-    def watched(trainer, run, shards):
-        seen.append((run.n_steps, len(shards), run.state[1:].any()))
-        take_turn(trainer, run, shards)
+    def watched(trainer, runs, sweep, turn):
+        seen.append((runs[0].n_steps, sweep.getNumPartitions(), runs[0].state[1:].any()))
+        take_turn(trainer, runs, sweep, turn)
 
     monkeypatch.setattr(sequence, "LOCAL_STEPS", 4)
     monkeypatch.setattr(Trainer, "_take_turn", watched)
@@ -77,6 +77,46 @@ def test_replicas_are_averaged_after_the_same_steps_at_any_size(
     assert seen == [(4 * turn, width, turn > 0) for turn, width in enumerate(turns * 2)]
 
 
+def test_jobs_fall_with_the_replicas_and_do_not_grow_with_the_runs(spark, samples, monkeypatch):
+    def n_jobs(replicas, n_runs):
+        context, group = spark.sparkContext, f"{n_runs} runs on {replicas} replicas"
+        with Trainer(samples, ["id"], LAYOUT, replicas) as trainer:
+            context.setLocalProperty("spark.jobGroup.id", group)
+            trainer.train([trainer.start(TINY) for _ in range(n_runs)], 1)
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # There are 15 shards, and one further job finds the validation losses.
+    monkeypatch.setattr(sequence, "LOCAL_STEPS", 2)
+    assert [n_jobs(3, 1), n_jobs(3, 12), n_jobs(8, 12), n_jobs(15, 1)] == [6, 6, 3, 2]
+
+
+def test_the_tree_averages_all_replicas_and_sweeps_hold_every_sample(samples, monkeypatch):
+    def state():
+        with Trainer(samples, ["id"], LAYOUT, replicas=5) as trainer:
+            sizes = [sweep.map(lambda x: len(x.labels)).collect() for sweep in trainer._training]
+            assert list(map(len, sizes)) == [10, 10] and sum(map(sum, sizes)) == 1_800
+            trainer.train([run := trainer.start(TINY)], 1)
+        return run.state
+
+    monkeypatch.setattr(sequence, "LOCAL_STEPS", 2)
+    monkeypatch.setattr(sequence, "_SHARDS_PER_PARTITION", 2)
+    at_once = state()
+    monkeypatch.setattr(sequence, "_FAN_IN", 2)
+    np.testing.assert_allclose(state(), at_once, atol=1e-4)
+
+
+def test_a_renewed_run_is_judged_by_its_later_epochs_but_keeps_its_best_weights():
+    run = sequence.Run(1, LAYOUT.network(TINY), np.ones((3, 1)), np.zeros(1))
+    run.record(1.0)
+    run.renew()
+    run.state = 2 * run.state
+    for loss in (3.0, 2.0, 4.0):
+        run.record(loss)
+    assert (run.recent_loss, run.epochs_without_gain) == (2, 1)
+    assert (run.best_loss, *run.best_weights) == (1, 1)
+
+
 def test_adam_goes_on_where_it_stopped():
     random = np.random.default_rng(0)
     network = Network(NetParams(4, 0.0, 3, 0.0, 5), n_inputs=5)
@@ -128,7 +168,7 @@ def test_all_ninety_trials_follow_the_schedule_and_train_on(samples, monkeypatch
         earlier = ranking[rung.bracket, max(rung.number - 1, 0)]
         assert {trial.params for trial in members} == set(earlier[: rung.n_designs])
     for run in runs:
-        assert run.epoch == 1 + sum(trial.params == run.network.params for trial in trials)
+        assert run.epoch == 2 * sum(trial.params == run.network.params for trial in trials)
 
 
 def test_the_search_promotes_the_best_and_stores_the_winner(spark, data_dir, workspace):
