@@ -25,6 +25,7 @@ from panelcast.livestock import (
 from panelcast.operators import encoding, features, splits
 from panelcast.operators.encoding import MinMaxScaling
 from panelcast.operators.panel import annual_totals, collect_series, monthly_totals, months_ahead
+from panelcast.operators.vocabulary import learn_vocabulary, with_sparse_features
 from panelcast.plans.inputs import read_typed_reports
 from panelcast.plans.panels import read_enriched_panel, read_panel
 from panelcast.runtime import materialize, small_frame
@@ -172,6 +173,29 @@ def aligned_feature_matrix(
     return encoded.select(*PLANT_KEYS, "period", "split", F.col("quantity").alias("label"), vector)
 
 
+@job
+def sparse_feature_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    cutoff: str = SLAUGHTER.validation_start,
+) -> DataFrame:
+    """Build sparse feature vectors with a flag for each state, plant and species seen in training.
+
+    A row lists only its numbers and its own flags, so its size does not grow with the number of
+    plants. The flags' positions are stored as ``vocabulary``, and all rows are encoded from there.
+    """
+    rows = materialize(basic_features(spark, data_dir, workspace, cutoff=cutoff))
+    numeric = BASIC_FEATURES.numeric
+    learned = learn_vocabulary(rows.where(F.col("split") == "train"), PLANT_KEYS, len(numeric))
+    vocabulary = Workspace(spark, workspace).save("vocabulary", learned)
+    label = F.col("quantity").alias("label")
+    return with_sparse_features(rows, numeric, PLANT_KEYS, vocabulary).select(
+        *PLANT_KEYS, "period", "split", label, "n_features", "positions", "entries"
+    )
+
+
 def scale_panel(
     panel: DataFrame, keys: Sequence[str], store: Workspace | None = None
 ) -> tuple[DataFrame, MinMaxScaling]:
