@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.config import QUANTILES
 from panelcast.functions.dates import month_start
-from panelcast.models import arima, trend
+from panelcast.models import arima, arima_likelihood, trend
 from panelcast.models.arrays import as_lists, right_aligned
 from panelcast.operators.panel import history_before
 from panelcast.runtime import ship_package
@@ -60,6 +62,18 @@ def _fit_arima(series: pa.StructArray, width: int, horizon: int) -> dict[str, np
     }
 
 
+def _fit_arima_bands(series: pa.StructArray, width: int, horizon: int) -> dict[str, np.ndarray]:
+    fit = arima_likelihood.fit_and_forecast(right_aligned(series.field("values"), width), horizon)
+    spreads = {name: NormalDist().inv_cdf(level) for name, level in QUANTILES.items()}
+    return {
+        **{name: fit.means + spread * fit.deviations for name, spread in spreads.items()},
+        **dict(zip(arima.COEFFICIENTS, fit.coefficients)),
+        "sigma2": fit.variances,
+        "log_likelihood": fit.log_likelihoods,
+        "converged": fit.converged,
+    }
+
+
 def _fit_trend(series: pa.StructArray, width: int, horizon: int) -> dict[str, np.ndarray]:
     months, values = (right_aligned(series.field(name), width) for name in ("months", "values"))
     line, season = trend.fit_and_forecast(months, values, horizon)
@@ -89,6 +103,20 @@ def with_arima(series: DataFrame, horizon: int | Column) -> DataFrame:
     return series.withColumn("arima", fit(inputs))
 
 
+def with_arima_bands(series: DataFrame, horizon: int) -> DataFrame:
+    """Add ``arima``, estimated by exact likelihood, with an array of forecasts for each quantile.
+
+    It also has the coefficients, ``sigma2``, ``log_likelihood`` and ``converged``. Absent months
+    repeat the previous value. A series without any noise has no likelihood, which is NaN.
+    """
+    ship_package(series.sparkSession)
+    paths = [f"{name} array<double>" for name in QUANTILES]
+    estimates = [f"{name} double" for name in (*arima.COEFFICIENTS, "sigma2", "log_likelihood")]
+    fit = _per_series(_fit_arima_bands, [*paths, *estimates, "converged boolean"])
+    inputs = F.struct(_forward_filled().alias("values"), F.lit(horizon).alias("horizon"))
+    return series.withColumn("arima", fit(inputs))
+
+
 def with_trend(series: DataFrame, horizon: int | Column) -> DataFrame:
     """Add ``trend``: at least ``horizon`` values of ``forecast``, ``trend`` and ``seasonal``."""
     ship_package(series.sparkSession)

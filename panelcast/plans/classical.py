@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job
+from panelcast.config import QUANTILES
+from panelcast.functions.numbers import finite
 from panelcast.livestock import PLANT_KEYS
 from panelcast.models.arima import COEFFICIENTS
 from panelcast.models.recursion import unroll
-from panelcast.models.statistical import MIN_ROWS, MODELS, holdout_pairs, with_arima, with_trend
+from panelcast.models.statistical import (
+    MIN_ROWS,
+    MODELS,
+    holdout_pairs,
+    with_arima,
+    with_arima_bands,
+    with_trend,
+)
 from panelcast.operators.evaluation import BASIC_ERRORS, summarize_errors, with_series_errors
 from panelcast.operators.panel import check_horizon, collect_series
 from panelcast.operators.rows import union_batches
@@ -55,6 +64,27 @@ def series_arima_forecast(
     return steps.select(*PLANT_KEYS, "step", "period", "forecast", *COEFFICIENTS)
 
 
+@job
+def arima_likelihood_bands(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, horizon: int = 12
+) -> DataFrame:
+    """Estimate each long plant series' seasonal ARIMA by exact likelihood, and forecast its band.
+
+    The 90% band is the one that the model implies if the estimates are true. A series that repeats
+    last year's changes exactly has a band of no width and no likelihood. Series that are too short,
+    and fits that did not converge, are reported.
+    """
+    check_horizon(horizon)
+    store, estimates = Workspace(spark, workspace), [*COEFFICIENTS, "sigma2", "log_likelihood"]
+    fits = with_arima_bands(_long_series(spark, data_dir, store), horizon)
+    fits = materialize(fits.select(*PLANT_KEYS, "last_period", "arima.*"))
+    unconverged = fits.where(~F.col("converged")).select(*PLANT_KEYS)
+    store.warn("unconverged_fits", unconverged, "fits did not converge")
+    fits = fits.withColumn("log_likelihood", finite(F.col("log_likelihood")))
+    steps = unroll(fits, [*PLANT_KEYS, *estimates], list(QUANTILES))
+    return steps.select(*PLANT_KEYS, "step", "period", *QUANTILES, *estimates)
+
+
 @job
 def series_trend_forecast(
     spark: SparkSession, data_dir: str, workspace: str | None = None, *, horizon: int = 12
