@@ -1,5 +1,6 @@
 """The licence texts and one-line notices that the library knows, by SPDX identifier."""
 
+import re
 from collections.abc import Iterator
 from importlib.resources import files
 from itertools import product
@@ -45,8 +46,10 @@ def catalog() -> Iterator[tuple[str, str]]:
     for path in (files(__package__) / "license_texts").iterdir():
         license_id, text = path.name.removesuffix(".txt"), path.read_text("utf-8")
         title, _, body = text.partition("\n")
-        for heading in ("", title, f"The {title} ({license_id})"):
-            yield license_id, f"{heading}\n{body}"
+        headings = "", title, f"The {title} ({license_id})"
+        with_bullets = re.sub(r"(?m)^\d\.", "*", body)
+        for form in product(headings, dict.fromkeys([body, with_bullets])):
+            yield license_id, "\n".join(form)
     for path in (files(__package__) / "long_license_texts").iterdir():
         license_id, text = path.name.removesuffix(".txt"), path.read_text("utf-8")
         terms, end, _ = text.partition(_END_OF_TERMS)

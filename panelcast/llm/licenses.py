@@ -43,10 +43,11 @@ _EQUIVALENTS = {
     "whilst": "while",
     "wilful": "willful",
 }
-# A copyright line has a sign or a year, unlike a wrapped sentence that starts with the word. The
-# reservation of rights that often follows it on the next line belongs to it.
+# A copyright line has a sign or a year, or opens a paragraph, unlike a wrapped sentence that starts
+# with the word. The reservation of rights that often follows it on the next line belongs to it.
 _COPYRIGHT_LINE = (
-    r"\n[^\p{L}\p{N}\n©(]*+(?:copyright:? *(?:©|\(c\)|\d{4}|[<\[{])|©|\(c\) *\d{4})[^\n]*+"
+    r"\n(?:[^\p{L}\p{N}\n©(]*+(?:copyright:? *(?:©|\(c\)|\d{4}|[<\[{])|©|\(c\) *\d{4})"
+    r"|(?=[^\p{L}\p{N}\n]*+copyright:? )(?<![\p{L}\p{N}][^\n]{0,8}\n))[^\n]*+"
     r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved)?"
 )
 _IMMATERIAL = r"[^a-z\n&\p{L}\p{N}]+"
@@ -54,11 +55,12 @@ _IMMATERIAL = r"[^a-z\n&\p{L}\p{N}]+"
 
 def canonical_lines(text: Column) -> Column:
     """Only the letters, digits and line breaks, in one case and spelling, less copyright lines."""
-    lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _COPYRIGHT_LINE, "\n")
 
     def respell(letters: Column, spelling: tuple[str, str]) -> Column:
         return F.replace(letters, *map(F.lit, spelling))
 
+    lowered = reduce(respell, [("\r\n", "\n"), ("\r", "\n")], F.lower(text))
+    lines = F.regexp_replace(F.concat(F.lit("\n"), lowered), _COPYRIGHT_LINE, "\n")
     wrapped = {"copyright\nowner": "copyright\nholder", "program\nme": "program\n"}
     letters = F.regexp_replace(lines, _IMMATERIAL, "")
     return reduce(respell, (_EQUIVALENTS | wrapped).items(), letters)
@@ -93,7 +95,8 @@ def scan_licenses(
 
     Null and empty texts match nothing. If two licences have one digest, both are listed and the
     smaller is the ``license_id``. Rows with the same id, even a null one, and the same canonical
-    text give one row. Other columns are ignored.
+    text give one row. Texts of any length are read whole, other columns are ignored, and an empty
+    table gives an empty one. A copyright line is left out whole, with any terms that it adds.
     """
 
     def digests(canonical: Column) -> Column:

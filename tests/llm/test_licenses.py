@@ -1,14 +1,16 @@
 """Licences are recognised through immaterial changes, and through no others."""
 
+import re
 import textwrap
 from importlib.resources import files
 
 import pytest
 
-from panelcast.llm import licenses
+from panelcast.llm import jobs, licenses
+from panelcast.llm.license_catalog import catalog
 from panelcast.runtime import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashes
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, read_input, rows
 
 MIT, BSD = (
     (files("panelcast.llm") / "license_texts" / f"{name}.txt").read_text().partition("\n")[2]
@@ -30,6 +32,9 @@ def test_entire_texts_paragraphs_and_lines_are_matched(spark, known):
     commented = textwrap.indent(textwrap.fill(BSD.replace("HOLDER OR", "OWNER OR"), 37), " * ")
     entire = {
         f"MIT License\n\nCopyright (c) 2031 A. Person\n{MIT}": ["MIT"],
+        f"MIT License\n\nCopyright A. Person\n{MIT}": ["MIT"],
+        f"Copyright 2031 A. Person\n{MIT}".replace("\n", "\r"): ["MIT"],
+        re.sub(r"\d\. ", "* ", BSD): ["BSD-3-Clause"],
         MIT.upper().replace('"', "”").replace("SUBLICENSE", "sub-licence"): ["MIT"],
         f"/* © Someone\r\n * All rights reserved.\r\n{commented}\n */": ["BSD-3-Clause"],
         HOUSE.replace("whilst", "\nwhile").replace("&", "and"): ["House", "House-Twin"],
@@ -68,3 +73,16 @@ def test_odd_rows_match_nothing_and_repeats_count_once(spark, known):
     assert rows(licenses.scan_licenses(documents(spark, []), known)) == []
     without_catalog = licenses.scan_licenses(documents(spark, [MIT]), known.limit(0))
     assert rows(without_catalog, "licenses") == [([],)]
+
+
+def test_the_job_equals_comparing_the_letters_of_every_part(spark, data_dir):
+    def letters(text):
+        return "".join(filter(str.isalnum, text.lower())).replace("licenc", "licens")
+
+    forms = [(license_id, letters(text)) for license_id, text in catalog()]
+    expected = []
+    for row in read_input(data_dir, "documents").to_pylist():
+        text = row["text"] or ""
+        parts = set(map(letters, [text, *text.split("\n\n"), *text.split("\n")]))
+        expected.append((row["doc_id"], sorted({name for name, form in forms if form in parts})))
+    assert_same_rows(rows(jobs.license_scan(spark, data_dir), "doc_id", "licenses"), expected)
