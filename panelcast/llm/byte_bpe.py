@@ -9,13 +9,15 @@ a time and never changes, so it can be continued after an append or cut back to
 from __future__ import annotations
 
 import base64
-from functools import cached_property
+import re
+import sys
+from functools import cache, cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,9 @@ from panelcast.llm.text_arrays import (
 )
 from panelcast.runtime import ship_package
 
-# The GPT-2 pattern for the pieces that are encoded separately. What counts as a letter follows the
-# Unicode version of the regex package.
+# The GPT-2 pattern for the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_split = regex.compile(SPLIT_PATTERN).findall
 _ID_LISTS = pa.list_(pa.int32())
 _SLICE_BYTES = 1 << 21
 _MAX_PAIRS = 400_000
@@ -42,6 +42,31 @@ _MAX_PAIRS = 400_000
 _CACHE_SLOTS, _CACHED_IDS = 1 << 21, 6
 
 
+def _ranges(character_class: str) -> str:
+    """The characters that tiktoken counts in a class, as the inside of a bracket expression."""
+    single_bytes = {bytes([value]): value for value in range(256)}
+    settings = {"pat_str": character_class, "mergeable_ranks": single_bytes, "special_tokens": {}}
+    sieve, members = tiktoken.Encoding("sieve", **settings), ""
+    for plane in np.arange(sys.maxunicode + 1, dtype="<u4").reshape(-1, 1 << 16):
+        members += sieve.decode(sieve.encode_ordinary(bytes(plane).decode("utf-32-le", "ignore")))
+    points = np.frombuffer(members.encode("utf-32-le"), "<u4")
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+
+@cache
+def split_pattern() -> re.Pattern:
+    """``SPLIT_PATTERN`` with its classes spelt out.
+
+    Libraries differ in their version of Unicode, and so in what they take for a letter. Rank files
+    are tiktoken's format, so its tables decide.
+    """
+    spelt = SPLIT_PATTERN.replace(r"\S", r"[^\s]")
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        spelt = spelt.replace(f"{name}+", f"[{name}]+").replace(name, _ranges(name))
+    return re.compile(spelt)
+
+
 class Vocabulary:
     """The tokens of a rank file, with the caches of the worker that holds it."""
 
@@ -51,7 +76,7 @@ class Vocabulary:
             raise ValueError("Ranks must run from 0 without gaps")
         if sum(len(token) == 1 for token in self._tokens[:256]) != 256:
             raise ValueError("The first 256 ranks must be the single bytes")
-        self._ranks = ranks
+        self._ranks, self._pattern = ranks, split_pattern()
         self._halves = [self._last_merge(token) for token in self._tokens]
         # Every ending of a token, with its own rank if merging can make it and -1 if not.
         self._endings = {token[i:]: -1 for token in ranks for i in range(len(token))}
@@ -123,7 +148,7 @@ class Vocabulary:
 
     def _encode_unseen(self, pre_tokens: list[str]) -> pa.Array:
         """The ids of each. In sorted order, a piece continues the table of the one before."""
-        splits = [_split(text) for text in pre_tokens]
+        splits = list(map(self._pattern.findall, pre_tokens))
         encoded, previous, last = {}, b"", []
         for piece in sorted({piece for pieces in splits for piece in pieces}):
             data = piece.encode()

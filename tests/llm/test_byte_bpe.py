@@ -43,6 +43,18 @@ def test_ids_equal_the_library_and_decode_to_the_text(name, texts):
     assert _vocabulary(name).decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # A letter or a digit ends before the apostrophe, and any other sign takes it in.
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    split = byte_bpe.split_pattern().findall
+    text = "".join(f"{point}'s" for point in points)
+    encode = cache(_library())
+    assert [token for piece in split(text) for token in encode(piece)] == _library()(text)
+    recent = "a\u0558's"
+    ids = _vocabulary().encode(pa.array([recent], pa.large_string()))
+    assert ids.values.tolist() == _library()(recent)
+
+
 @settings(deadline=None)
 @given(st.text("aaeinthrs", min_size=1, max_size=40))
 def test_appending_leaves_the_table_of_the_prefix_as_it_is(word):
