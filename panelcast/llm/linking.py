@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components, with_root
 from panelcast.llm.scratch import Scratch
-from panelcast.runtime import spread
+from panelcast.runtime import spread, task_count
 
 _ROUNDING = 1e-6
+_MEMBERS_PER_SALT = 2_000
 # The 64-bit words of a sketch of a member's differences from its hub.
 _SKETCH = tuple(f"sketch_{number}" for number in range(16))
 
@@ -88,7 +89,8 @@ def similar_classes(
     lookup = scratch.lookup(roots)
     probes = with_root(with_root(probes, lookup), lookup, "main", "main_root")
     probes = probes.where(F.col("root") != F.col("main_root"))
-    unsettled = compared.join(scratch.lookup(probes.select("hub").distinct(), compared), "hub")
+    open_hubs = probes.select("hub", "n_members").distinct()
+    unsettled = compared.join(scratch.lookup(open_hubs, compared), "hub")
     members = scratch.save(with_root(unsettled, lookup).withColumns(_sketch()))
     return united(roots, _remaining_pairs(members, probes, part, scratch), members)
 
@@ -138,7 +140,8 @@ def _probes(compared: DataFrame, roots: DataFrame, part: float, scratch: Scratch
     """
     placed = with_root(compared, roots)
     largest = F.when(F.count("*") > 1, F.max(F.struct("count", "root"))["root"]).alias("main")
-    mixed = placed.groupBy("hub", "root").count().groupBy("hub").agg(largest).dropna()
+    by_hub = placed.groupBy("hub", "root").count().groupBy("hub")
+    mixed = by_hub.agg(largest, F.sum("count").alias("n_members")).dropna()
     entries = _entries(placed.join(scratch.lookup(mixed), "hub"))
 
     size, n_shared = F.col("size"), F.col("n_shared")
@@ -167,7 +170,7 @@ def _probes(compared: DataFrame, roots: DataFrame, part: float, scratch: Scratch
         .join(scratch.lookup(bridges), ["hub", "element"])
         .withColumns(standing)
         .where(F.col("is_last") & (lacking <= F.col("best_offer") + _ROUNDING))
-        .select("hub", "node", "element", "k", "n_added", "main", "likeliest")
+        .select("hub", "node", "element", "k", "n_added", "main", "likeliest", "n_members")
     )
 
 
@@ -188,8 +191,14 @@ def _remaining_pairs(
 ) -> DataFrame:
     """``hub``, ``node`` and every ``other_node`` of another class that no bound rules out."""
     traits = ("size", "n_shared", *_SKETCH)
-    seekers = probes.drop("main", "likeliest").join(
-        members.select("hub", "node", "hub_size", *traits), ["hub", "node"]
+    # A large hub's members are salted, and each seeker visits every salt, so that many tasks share
+    # the comparisons under one element whether or not the seekers can be broadcast.
+    n_salts = F.ceil(F.col("n_members") / _MEMBERS_PER_SALT)
+    n_salts = F.least(n_salts, F.lit(task_count(members.sparkSession)))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
+    own_salt = F.pmod(F.xxhash64("node"), n_salts).alias("salt")
+    seekers = probes.drop("main", "likeliest", "n_members").join(
+        members.select("hub", "node", "hub_size", *traits, every_salt), ["hub", "node"]
     )
     sizes = F.col("size") + F.col("other_size")
     n_unlike = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in _SKETCH)
@@ -198,11 +207,10 @@ def _remaining_pairs(
     # Two members outside the main class both seek, so one of them may leave it to the other.
     other_root = F.col("other_root")
     is_own_turn = (other_root == F.col("main_root")) | (other_root > F.col("root"))
-    # Members are stored by hub, so one task would make all the comparisons of a large hub.
     return (
         _entries(spread(members, "node"))
-        .select("hub", "element", *_as_other("node", "root", *traits))
-        .join(scratch.lookup(seekers), ["hub", "element"])
+        .select("hub", "element", own_salt, *_as_other("node", "root", *traits))
+        .join(scratch.lookup(seekers), ["hub", "element", "salt"])
         .where(is_own_turn & (F.least(*bounds) + _ROUNDING >= part * sizes))
         .select("hub", "node", "other_node")
         .distinct()

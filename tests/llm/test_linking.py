@@ -54,6 +54,7 @@ def classes_of_one_bucket(spark, monkeypatch):
 
 def test_no_link_is_lost_however_unlike_the_hub_is(classes_of_one_bucket, monkeypatch):
     monkeypatch.setattr("panelcast.llm.scratch._MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(linking, "_MEMBERS_PER_SALT", 10)
     chance = random.Random(1)
     sets = [chance.sample(range(1, 15), chance.randint(4, 11)) for _ in range(70)]
     roots, _ = classes_of_one_bucket([range(21, 25), range(21, 26), *sets])
