@@ -197,9 +197,9 @@ def _remaining_pairs(
     n_salts = F.least(n_salts, F.lit(task_count(members.sparkSession)))
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
     own_salt = F.pmod(F.xxhash64("node"), n_salts).alias("salt")
-    seekers = probes.drop("main", "likeliest", "n_members").join(
-        members.select("hub", "node", "hub_size", *traits, every_salt), ["hub", "node"]
-    )
+    visits = members.select("hub", "node", "hub_size", *traits, every_salt)
+    seekers = probes.drop("main", "likeliest", "n_members").join(visits, ["hub", "node"])
+    seekers, keys = scratch.save(seekers), ["hub", "element", "salt"]
     sizes = F.col("size") + F.col("other_size")
     n_unlike = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in _SKETCH)
     within_hub = F.least("n_shared", "other_n_shared")
@@ -207,10 +207,15 @@ def _remaining_pairs(
     # Two members outside the main class both seek, so one of them may leave it to the other.
     other_root = F.col("other_root")
     is_own_turn = (other_root == F.col("main_root")) | (other_root > F.col("root"))
+    # Few differences are sought, and only those are given their holder's long sketch.
+    sought = scratch.lookup(seekers.select("hub", "element"), seekers)
+    held = _entries(members.select("hub", "node", "differences")).join(sought, keys[:2], "semi")
+    holders = held.join(members, ["hub", "node"]).select(
+        "hub", "element", own_salt, *_as_other("node", "root", *traits)
+    )
     return (
-        _entries(spread(members, "node"))
-        .select("hub", "element", own_salt, *_as_other("node", "root", *traits))
-        .join(scratch.lookup(seekers), ["hub", "element", "salt"])
+        spread(holders, *keys)
+        .join(scratch.lookup(seekers), keys)
         .where(is_own_turn & (F.least(*bounds) + _ROUNDING >= part * sizes))
         .select("hub", "node", "other_node")
         .distinct()
