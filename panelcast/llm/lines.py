@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.columns import bind, text_or_empty, with_looked_up
 from panelcast.llm.components import with_root
 from panelcast.llm.linking import hub_pairs, paired_nodes, similar_classes
-from panelcast.llm.scratch import Scratch
+from panelcast.llm.scratch import Scratch, beside_documents
 from panelcast.runtime import materialize
 
 # A pair at similarity s shares no band with a chance of about (1 - s ** ROWS) ** BANDS.
@@ -100,7 +100,9 @@ def remove_lines(
             shortened.otherwise(text).alias("kept_text"),
         )
 
-    return with_looked_up(docs, F.col(id_col), duplicates.select("doc_id", "removed_lines"), result)
+    n_values = 4 + F.size("removed_lines")
+    lookup = beside_documents(duplicates.select("doc_id", "removed_lines"), n_values)
+    return with_looked_up(docs, F.col(id_col), lookup, result)
 
 
 def band_buckets(lines: DataFrame, width: int, bands: int, rows: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.columns import text_function, text_or_empty, unused_name
 from panelcast.llm.components import with_root
 from panelcast.llm.linking import hub_pairs, paired_nodes, similar_classes
-from panelcast.llm.scratch import Scratch
+from panelcast.llm.scratch import Scratch, beside_documents
 from panelcast.llm.text_arrays import (
     Ragged,
     bounds_of,
@@ -99,7 +99,8 @@ def near_duplicate_classes(
     missed once in 17,000 times, and one at 0.9 once in 30 billion. Copies are compared only once.
 
     A null or wordless text resembles nothing and is a class of its own. Rows without an id are
-    ignored. Rows that share an id give one row, with the smallest of their class ids.
+    ignored. Rows that share an id give one row, with the smallest of their class ids. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives an empty one.
     """
     if min(width, bands, rows) < 1:
         raise ValueError("width, bands and rows must be positive")
@@ -138,10 +139,24 @@ def near_duplicate_classes(
         return materialize(smallest.withColumn("kept", F.col("doc_id") == F.col("class_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Keep one row of the first document of each class, and all rows without an id."""
-    copy = unused_name(docs, "copy")
-    copies = classes.where(~F.col("kept")).select(F.col("doc_id").alias(copy))
-    distinct = docs.dropna(subset=id_col).dropDuplicates([id_col])
-    firsts = distinct.join(copies, F.col(id_col) == F.col(copy), "left_anti")
-    return firsts.union(docs.where(F.col(id_col).isNull()))
+def drop_near_duplicates(
+    docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Keep one row of the first document of each class, and all rows without an id.
+
+    Of rows that share an id, the one with the least text stays; null is the least.
+    """
+    other = unused_name(docs, "other")
+
+    def having(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return rows.join(ids.toDF(other), F.col(id_col) == F.col(other), how)
+
+    copies = beside_documents(classes.where(~F.col("kept")).select("doc_id"), 1)
+    firsts = having(docs, copies, "anti")
+    counts = docs.groupBy(F.col(id_col).alias("id")).count()
+    repeated = beside_documents(counts.where(F.col("count") > 1).select("id"), 1)
+    if repeated.isEmpty():
+        return firsts
+    least = F.min_by(F.struct("*"), F.struct(text_col)).alias(other)
+    chosen = having(firsts, repeated, "semi").groupBy(id_col).agg(least).select(f"{other}.*")
+    return having(firsts, repeated, "anti").union(chosen)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from panelcast.runtime import beside_hot_keys, fresh_shared_path
+from panelcast.runtime import beside_hot_keys, fresh_shared_path, materialize
 
 _MAX_BROADCAST_VALUES = 2_000_000
 _NARROW_ROWS_PER_FILE = 250_000
@@ -14,6 +14,16 @@ _MAX_GATHERED_FILES = 5
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def beside_documents(verdicts: DataFrame, n_values: Column | int) -> DataFrame:
+    """Prepare a table of ``n_values`` numbers per row for a join with the documents.
+
+    If it proves short enough to broadcast, the texts are not shuffled to meet it.
+    """
+    stored = materialize(verdicts)
+    (total,) = stored.agg(F.sum(F.lit(n_values))).first()
+    return F.broadcast(stored) if (total or 0) <= _MAX_BROADCAST_VALUES else stored
+
+
 class Scratch:
     """A new folder under ``spark.checkpoint.dir``, removed at the end of a ``with`` block.
 
