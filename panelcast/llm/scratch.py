@@ -43,6 +43,9 @@ class Scratch:
     def __exit__(self, *_) -> None:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        # Spark frees the broadcasts of finished steps only after a full collection, which also
+        # hands back the heap that they made the JVM claim.
+        self._spark._jvm.System.gc()
 
     def save(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return the stored rows."""
