@@ -6,6 +6,7 @@ After Ding and Suel (2011), with a fixed threshold per entry in place of a top-k
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,15 @@ _K1, _B = 1.2, 0.75
 _ALMOST_ONE = 1 - 1e-7
 
 
+class Statistics(NamedTuple):
+    """Of a collection: its entries, their mean length, and how many hold each of ``terms``."""
+
+    n_entries: int
+    mean_length: float
+    terms: np.ndarray
+    n_holders: np.ndarray
+
+
 class Bm25Index:
     """Posting lists of hashed terms, with the highest impact of each list and of each block.
 
@@ -23,10 +33,15 @@ class Bm25Index:
         entries: The terms of each entry, in order; every entry has at least one.
         threshold: Gives the score at which an entry is retrieved, from the part that each of its
             term occurrences has in the entry's score against itself.
+        statistics: Those of a larger collection, for the terms of the entries that are its shard.
     """
 
     def __init__(
-        self, entries: Ragged, threshold: Callable[[np.ndarray], float], block_size: int = 16
+        self,
+        entries: Ragged,
+        threshold: Callable[[np.ndarray], float],
+        block_size: int = 16,
+        statistics: Statistics | None = None,
     ):
         self._n_entries = n_entries = len(entries.bounds) - 1
         self._terms, numbers = np.unique(entries.values, return_inverse=True)
@@ -36,8 +51,10 @@ class Bm25Index:
         )
         terms, owners = np.divmod(postings, n_entries)
         n_holders, lengths = np.bincount(terms), np.diff(entries.bounds)
-        idf = np.log1p((n_entries - n_holders + 0.5) / (n_holders + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths / lengths.mean())
+        whole = statistics or Statistics(n_entries, lengths.mean(), self._terms, n_holders)
+        all_holders = whole.n_holders[np.argsort(whole.terms)]
+        idf = np.log1p((whole.n_entries - all_holders + 0.5) / (all_holders + 0.5))
+        damping = _K1 * (1 - _B + _B * lengths / whole.mean_length)
         scores = idf[terms] * frequencies * (_K1 + 1) / (frequencies + damping[owners])
 
         shares = Ragged((scores / frequencies)[posting_of], entries.bounds)

@@ -7,21 +7,25 @@ documents are cut into overlapping passages of which one holds any part whole.
 
 from __future__ import annotations
 
+import logging
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.llm.bm25 import Bm25Index
-from panelcast.llm.columns import prepare_workers, text_or_empty, unused_name, with_looked_up
+from panelcast.llm.bm25 import Bm25Index, Statistics
+from panelcast.llm.columns import text_function, text_or_empty, unused_name, with_looked_up
+from panelcast.llm.scratch import beside_documents
 from panelcast.llm.text_arrays import (
     Ragged,
     bounds_of,
@@ -31,11 +35,16 @@ from panelcast.llm.text_arrays import (
     text_slices,
     windows,
 )
-from panelcast.runtime import collect_bounded, materialize
+from panelcast.runtime import collect_bounded, materialize, small_frame
+
+log = logging.getLogger(__name__)
 
 _TERM_WORDS = 2
 # A part has up to this many terms. Passages have twice as many, and start this far apart.
 _PART_TERMS = 32
+# One scan of the corpus has at most this many bytes of indexes broadcast to it.
+_MAX_BROADCAST_BYTES = 256 << 20
+_MAX_SHARDS = 1_000_000
 _EVIDENCE = (
     "bm25 double, question_overlap double, answer_overlap double, shares_run boolean,"
     " contaminated boolean"
@@ -65,31 +74,37 @@ class LeakRules:
         if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1):
             raise ValueError("min_score and min_overlap must be above 0 and at most 1")
 
+    @property
+    def run_terms(self) -> int:
+        return self.run_words - _TERM_WORDS + 1
+
+
+def _parts(words: Ragged, rules: LeakRules) -> tuple[Ragged, np.ndarray]:
+    """The terms of the overlapping parts of some items, and the item of each part."""
+    terms = windows(words, _TERM_WORDS)
+    step = _PART_TERMS - rules.run_terms + 1
+    items, numbers = expand(np.maximum(np.diff(terms.bounds) - rules.run_terms, 0) // step + 1)
+    starts = terms.bounds[items] + step * numbers
+    lengths = np.minimum(terms.bounds[items + 1] - starts, _PART_TERMS)
+    parts, offsets = expand(lengths)
+    return Ragged(terms.values[starts[parts] + offsets], bounds_of(lengths)), items
+
 
 class ItemIndex:
     """Some test items, ready to be searched for in batches of texts."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
+    def __init__(self, items: pa.Table, rules: LeakRules, statistics: Statistics | None = None):
         self.ids = items["item_id"].combine_chunks()
         self._rules = rules
         self._words = folded_words(_item_texts(items, "question", "answer"))
         self._question_words = np.diff(folded_words(_item_texts(items, "question")).bounds)
-
-        terms = windows(self._words, _TERM_WORDS)
-        run_terms = rules.run_words - _TERM_WORDS + 1
-        step = _PART_TERMS - run_terms + 1
-        n_parts = np.maximum(np.diff(terms.bounds) - run_terms, 0) // step + 1
-        self._item_of_part, numbers = expand(n_parts)
-        starts = terms.bounds[self._item_of_part] + step * numbers
-        lengths = np.minimum(terms.bounds[self._item_of_part + 1] - starts, _PART_TERMS)
-        parts, offsets = expand(lengths)
+        entries, self._item_of_part = _parts(self._words, rules)
 
         def threshold(shares: np.ndarray) -> float:
-            runs = np.convolve(shares, np.ones(run_terms), "valid")
+            runs = np.convolve(shares, np.ones(rules.run_terms), "valid")
             return min(runs.min(), rules.min_score * shares.sum())
 
-        entries = Ragged(terms.values[starts[parts] + offsets], bounds_of(lengths))
-        self._index = Bm25Index(entries, threshold)
+        self._index = Bm25Index(entries, threshold, statistics=statistics)
 
     def find(self, texts: pa.Array) -> Iterator[tuple]:
         """Text number, item number and evidence for every item that a passage retrieves."""
@@ -133,26 +148,40 @@ def find_leaks(
 ) -> DataFrame:
     """One row per ``doc_id`` and retrieved ``item_id``, with the evidence and ``contaminated``.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. They are broadcast in indexes of about
-    ``shard_bytes`` of text, each with its own BM25 statistics and its own scan of the corpus.
+    ``items`` has ``item_id``, ``question`` and ``answer``. Tasks index them in shards of about
+    ``shard_bytes`` of text, all under the BM25 statistics of the whole benchmark, so that the cut
+    changes no result. The corpus is scanned once for every 256 MB of indexes.
 
-    The overlap of a null or wordless question or answer is null and is not required. An item with
-    fewer than ``gram_words`` words proves nothing and is left out. Null and empty texts retrieve
-    nothing, rows without an id are ignored, and repeated rows on either side count once.
+    The overlap of a null or wordless question or answer is null and is not required. Items that are
+    too short to prove anything are counted in a warning; :func:`short_items` lists them. Null and
+    empty texts retrieve nothing, rows without an id are ignored, and repeated rows on either side
+    count once. Texts of any length are searched whole, other columns are ignored whatever their
+    names, and an empty table on either side gives an empty one.
     """
-    prepare_workers(docs.sparkSession)
-    fields = [text_or_empty(name).alias(name) for name in ("question", "answer")]
-    items = materialize(items.select("item_id", *fields).distinct())
-    n_bytes = F.sum(F.octet_length("question") + F.octet_length("answer") + 1)
-    n_shards = math.ceil((items.agg(n_bytes).first()[0] or 1) / shard_bytes)
-    shard = F.pmod(F.xxhash64(*items.columns), n_shards)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    shards = (
-        collect_bounded(items.where(shard == number), 2 * shard_bytes, "A shard of test items")
-        for number in range(n_shards)
-    )
-    found = [_search(texts.dropna(subset="doc_id"), table, rules) for table in shards]
-    return materialize(reduce(DataFrame.union, found).distinct())
+    texts = texts.dropna(subset="doc_id")
+    items = materialize(_with_terms(items, rules))
+    is_usable = F.col("n_words") >= rules.gram_words
+    n_bytes = F.octet_length("question") + F.octet_length("answer")
+    measures = n_bytes, F.size("parts"), F.size(F.flatten("parts"))
+    sums = [F.sum(F.when(is_usable, measure)) for measure in measures]
+    n_short, n_bytes, n_parts, n_terms = items.agg(F.count_if(~is_usable), *sums).first()
+    if n_short:
+        log.warning("%d test items have under %d words and are skipped", n_short, rules.gram_words)
+    keys = texts.schema["doc_id"], items.schema["item_id"]
+    schema = StructType([*keys, *StructType.fromDDL(_EVIDENCE)])
+    if not n_parts:
+        return small_frame(docs.sparkSession, [], schema)
+    shard = F.pmod(F.xxhash64("item_id", "question", "answer"), math.ceil(n_bytes / shard_bytes))
+    usable = items.where(is_usable).withColumn("shard", shard)
+    indexes = materialize(_indexes(usable, rules, n_parts, n_terms / n_parts))
+    found = [_search(texts, group, schema) for group in _fit_to_broadcast(indexes)]
+    return reduce(DataFrame.union, found).distinct()
+
+
+def short_items(items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The items that :func:`find_leaks` skips, since any text may have so few words by chance."""
+    return _with_terms(items, rules).where(F.col("n_words") < rules.gram_words).drop("parts")
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -171,30 +200,70 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id")
     """The rows whose id has no leak, unchanged."""
     leaked = unused_name(docs, "leaked")
     ids = leaks.where("contaminated").select(F.col("doc_id").alias(leaked))
-    return docs.join(ids, F.col(id_col) == F.col(leaked), "left_anti")
+    return docs.join(beside_documents(ids, 1), F.col(id_col) == F.col(leaked), "left_anti")
+
+
+def _with_terms(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The distinct items, with ``n_words`` and the terms of their ``parts``."""
+
+    def kernel(texts: pa.Array) -> tuple:
+        words = folded_words(texts)
+        parts, owners = _parts(words, rules)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+        return np.diff(words.bounds), pa.ListArray.from_arrays(bounds, parts.to_lists())
+
+    terms = text_function(items.sparkSession, kernel, "n_words long, parts array<array<long>>")
+    fields = [text_or_empty(name).alias(name) for name in ("question", "answer")]
+    distinct = items.select("item_id", *fields).distinct()
+    measured = distinct.withColumn("terms", terms(F.concat_ws(" ", "question", "answer")))
+    return measured.select(*distinct.columns, "terms.*")
+
+
+def _indexes(items: DataFrame, rules: LeakRules, n_parts: int, mean_length: float) -> DataFrame:
+    """Each ``shard`` with its serialized ``index``."""
+    own_terms = F.flatten(F.transform("parts", F.array_distinct))
+    counts = items.select("shard", F.explode(own_terms).alias("term")).groupBy("shard", "term")
+    n_holders = F.sum("count").over(Window.partitionBy("term"))
+    holders = counts.count().select("shard", "term", n_holders).toDF("owner", "term", "n_holders")
+
+    def build(own: pa.Table, held: pa.Table) -> pa.Table:
+        terms = held["term"].to_numpy().view(np.uint64)
+        statistics = Statistics(n_parts, mean_length, terms, held["n_holders"].to_numpy())
+        index = pickle.dumps(ItemIndex(own, rules, statistics))
+        return pa.table({"shard": own["shard"][:1], "index": [index]})
+
+    shards = items.drop("parts").groupBy("shard").cogroup(holders.groupBy("owner"))
+    return shards.applyInArrow(build, "shard long, index binary")
+
+
+def _fit_to_broadcast(indexes: DataFrame) -> Iterator[DataFrame]:
+    """The indexes in groups whose measured size allows a broadcast."""
+    sizes = indexes.select("shard", F.length("index").alias("n_bytes"))
+    group, room = [], _MAX_BROADCAST_BYTES
+    for row in collect_bounded(sizes, _MAX_SHARDS, "The list of shards").to_pylist():
+        if group and row["n_bytes"] > room:
+            yield indexes.where(F.col("shard").isin(group))
+            group, room = [], _MAX_BROADCAST_BYTES
+        group, room = [*group, row["shard"]], room - row["n_bytes"]
+    yield indexes.where(F.col("shard").isin(group))
 
 
-def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
-    spark = texts.sparkSession
-    item_id = spark.createDataFrame(items.select(["item_id"])[:0]).schema["item_id"]
-    evidence = StructType.fromDDL(_EVIDENCE)
-    schema = StructType([texts.schema["doc_id"], item_id, *evidence])
-    n_words = np.diff(folded_words(_item_texts(items, "question", "answer")).bounds)
-    usable = items.filter(n_words >= rules.gram_words)
-    if not len(usable):
-        return spark.createDataFrame([], schema)
-    index = spark.sparkContext.broadcast(ItemIndex(usable, rules))
-    types = to_arrow_schema(evidence).types
+def _search(texts: DataFrame, indexes: DataFrame, schema: StructType) -> DataFrame:
+    context, types = texts.sparkSession.sparkContext, to_arrow_schema(schema).types[2:]
+    shared = context.broadcast([pickle.loads(row["index"]) for row in indexes.collect()])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, part in text_slices(batch["text"]):
-                if found := list(index.value.find(part)):
+            for (rows, part), index in product(text_slices(batch["text"]), shared.value):
+                if found := list(index.find(part)):
                     text, item, *values = map(list, zip(*found))
-                    keys = [batch["doc_id"][rows].take(text), index.value.ids.take(item)]
+                    keys = [batch["doc_id"][rows].take(text), index.ids.take(item)]
                     yield pa.record_batch([*keys, *map(pa.array, values, types)], schema.names)
 
-    return texts.mapInArrow(search, schema)
+    # The last digits of a score depend on the order in which its terms are added.
+    leaks = materialize(texts.mapInArrow(search, schema).withColumn("bm25", F.round("bm25", 8)))
+    shared.unpersist()
+    return leaks
 
 
 def _item_texts(items: pa.Table, *fields: str) -> pa.Array:

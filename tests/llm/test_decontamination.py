@@ -102,3 +102,31 @@ def test_leaks_are_found_and_clean_documents_are_left(spark, shard_bytes):
 def test_an_empty_benchmark_leaks_nowhere(spark):
     items = small_frame(spark, [], ITEM_SCHEMA)
     assert rows(decontamination.find_leaks(documents(spark, ["some text"]), items)) == []
+    assert rows(decontamination.find_leaks(documents(spark, []), _items(spark, ITEMS))) == []
+
+
+def _items(spark, records):
+    return small_frame(spark, records, ITEM_SCHEMA)
+
+
+def test_scores_and_pairs_do_not_depend_on_shards_or_scans(spark, monkeypatch):
+    opening = prose("shared", 8)
+    items = [(n, " ".join(opening + prose(n, 5 + 3 * n)), "yes") for n in range(30)]
+    texts = [" ".join(opening + prose(n, 2 * n)) for n in range(30)]
+    search, scans = decontamination._search, []
+    monkeypatch.setattr(decontamination, "_search", lambda *x: scans.append(x) or search(*x))
+
+    def leaks(shard_bytes):
+        inputs = documents(spark, texts), _items(spark, items)
+        return rows(decontamination.find_leaks(*inputs, shard_bytes=shard_bytes))
+
+    whole = leaks(1 << 20)
+    assert len(whole) > 20 and leaks(2_000) == whole and len(scans) == 2
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_BYTES", 1)
+    assert leaks(6_000) == whole and len(scans) > 3
+
+
+def test_items_that_are_too_short_are_reported(spark, caplog):
+    decontamination.find_leaks(documents(spark, ["ab ab"]), _items(spark, ITEMS))
+    assert "2 test items have under 4 words" in caplog.text
+    assert rows(decontamination.short_items(_items(spark, ITEMS)), "item_id") == [(None,), (4,)]
