@@ -1,20 +1,24 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Every stage reads what the one before it kept. All but the last return the columns that they were
-given, whatever their names, and an empty table passes through as an empty one.
+given, whatever their names. Texts of any length are read whole, and an empty table passes through
+as an empty one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import decontamination, jobs, lines, near_duplicates
 from panelcast.llm.columns import WORD, unused_name
+from panelcast.llm.scratch import beside_documents
 from panelcast.operators.rows import compute_once
 from panelcast.runtime import spread_if_narrow
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
 
 _EDITED = ("doc_id", "text", "n_chars")
+# What is left of a near copy is a scrap of its edited lines, which would resemble nothing later.
+_MIN_KEPT_SHARE = 0.5
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,29 +28,37 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     verdicts = jobs.quality_verdicts(docs, read_table(spark, sf_dir, "labels"))
     rejected = unused_name(docs, "rejected")
-    keys = verdicts.where(~F.col("kept")).select(F.struct("doc_id", "lang", "text_hash"))
-    own_key = F.struct("doc_id", "lang", F.xxhash64("text").alias("text_hash"))
-    return docs.join(keys.toDF(rejected), own_key == F.col(rejected), "left_anti")
+
+    def key(text_hash: Column) -> Column:
+        return F.struct("doc_id", F.xxhash64("lang", text_hash).alias("hash"))
+
+    keys = verdicts.where(~F.col("kept")).select(key(F.col("text_hash")).alias(rejected))
+    return docs.join(beside_documents(keys, 4), key(F.xxhash64("text")) == F.col(rejected), "anti")
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that resemble an earlier one, and the rows that this leaves without a word.
+    """Remove lines that resemble an earlier one, and the rows that consist mostly of such lines.
 
-    ``n_chars`` follows a shortened text. Other rows stay as they are, null texts and ids included.
+    A row goes if it loses over half of its characters, or all of its words. Otherwise ``n_chars``,
+    if there is one, follows the shortened text. Rows that lose nothing stay as they are, null texts
+    and ids included.
     """
     # Columns that the stage does not use go by their position, so that no result can replace one.
     names = [name if name in _EDITED else f"_{n}" for n, name in enumerate(docs.columns)]
     cut = lines.remove_lines(docs.toDF(*names), lines.duplicate_lines(docs))
     is_intact, text = F.size("removed_lines") == 0, F.col("kept_text")
     n_chars = F.when(is_intact, F.col("n_chars")).otherwise(F.length(text))
-    kept = compute_once(cut, ["kept_text"]).where(is_intact | text.rlike(WORD))
-    return kept.withColumns({"text": text, "n_chars": n_chars}).select(names).toDF(*docs.columns)
+    is_worth_keeping = text.rlike(WORD) & (F.length(text) >= _MIN_KEPT_SHARE * F.length("text"))
+    kept = compute_once(cut, ["kept_text"]).where(is_intact | is_worth_keeping)
+    edits = {"text": text, "n_chars": n_chars}
+    return kept.select([edits.get(name, name) for name in names]).toDF(*docs.columns)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the smallest id in each class of near duplicates.
 
-    Rows without an id or without a word are in no class and stay.
+    Rows without an id or without a word are in no class and stay. Of rows that share an id, the one
+    with the least text stays.
     """
     return near_duplicates.drop_near_duplicates(docs, near_duplicates.near_duplicate_classes(docs))
 
