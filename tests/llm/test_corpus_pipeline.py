@@ -6,7 +6,7 @@ import pyarrow as pa
 
 import corpus_pipeline
 from panelcast.sources.workspace import Workspace
-from tests.llm.corpus import CLASHING, prose
+from tests.llm.corpus import CLASHING, documents, edited, prose
 from tests.support import rows, write_inputs
 
 LEAK = " ".join(prose("leak", 30))
@@ -70,5 +70,12 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, workspace
     assert rows(encoded, "doc_id", "decoded_sha256") == digests
 
 
+def test_near_copies_of_many_lines_leave_one_document(spark):
+    original = prose("original", 720)
+    versions = [original, *(edited(original, n, 4) for n in range(10))]
+    texts = ["\n".join(" ".join(x[at : at + 12]) for at in range(0, 720, 12)) for x in versions]
+    assert rows(corpus_pipeline.dedup_lines(spark, documents(spark, texts), "")) == [(0, texts[0])]
+
+
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, _inputs(tmp_path, []))) == []
