@@ -27,7 +27,7 @@ def _vocabulary(name=ENGLISH):
 
 
 @cache
-def _library(name=ENGLISH):
+def library(name=ENGLISH):
     lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     settings = {"pat_str": byte_bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
@@ -39,7 +39,7 @@ def _library(name=ENGLISH):
 @given(st.lists(TEXTS))
 def test_ids_equal_the_library_and_decode_to_the_text(name, texts):
     ids = _vocabulary(name).encode(pa.array(texts, pa.large_string()))
-    assert ids.to_lists().to_pylist() == list(map(_library(name), texts))
+    assert ids.to_lists().to_pylist() == list(map(library(name), texts))
     assert _vocabulary(name).decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
@@ -48,11 +48,11 @@ def test_every_code_point_is_split_as_the_library_splits_it():
     points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
     split = byte_bpe.split_pattern().findall
     text = "".join(f"{point}'s" for point in points)
-    encode = cache(_library())
-    assert [token for piece in split(text) for token in encode(piece)] == _library()(text)
+    encode = cache(library())
+    assert [token for piece in split(text) for token in encode(piece)] == library()(text)
     recent = "a\u0558's"
     ids = _vocabulary().encode(pa.array([recent], pa.large_string()))
-    assert ids.values.tolist() == _library()(recent)
+    assert ids.values.tolist() == library()(recent)
 
 
 @settings(deadline=None)
@@ -62,15 +62,15 @@ def test_appending_leaves_the_table_of_the_prefix_as_it_is(word):
     for end in range(1, len(word) + 1):
         before = list(last)
         assert _vocabulary().extend(last, word[:end].encode())[:-1] == before
-        assert _vocabulary().tokens_of(last) == _library()(word[:end])
+        assert _vocabulary().tokens_of(last) == library()(word[:end])
 
 
 @settings(deadline=None, max_examples=200)
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
 def test_an_edit_equals_encoding_anew(head, old, tail, new):
-    ids, start = np.array(_library()(head + old + tail), np.int32), len(head.encode())
+    ids, start = np.array(library()(head + old + tail), np.int32), len(head.encode())
     changed = _vocabulary().edit(ids, start, start + len(old.encode()), new)
-    assert changed.tolist() == _library()(head + new + tail)
+    assert changed.tolist() == library()(head + new + tail)
 
 
 def test_a_full_cache_changes_nothing(monkeypatch):
@@ -79,7 +79,7 @@ def test_a_full_cache_changes_nothing(monkeypatch):
     text = " ".join(f"w{number}rd," for number in range(50)) * 2
     for _ in range(2):
         ids = _vocabulary().encode(pa.array([text], pa.large_string()))
-        assert ids.values.tolist() == _library()(text)
+        assert ids.values.tolist() == library()(text)
 
 
 def test_an_unknown_id_is_refused():
@@ -89,7 +89,7 @@ def test_an_unknown_id_is_refused():
 
 def test_odd_rows_make_the_round_trip(spark):
     records = [*enumerate(ODD_TEXTS), (None, "no id"), (5, ODD_TEXTS[5])]
-    expected = [(n, _library()(text or ""), (text or "").encode()) for n, text in records]
+    expected = [(n, library()(text or ""), (text or "").encode()) for n, text in records]
     encoded = byte_bpe.encode(with_clashes(table(spark, records)), _vocabulary())
     decoded = byte_bpe.decode(encoded, _vocabulary())
     assert_same_rows(rows(decoded, "doc_id", "token_ids", "decoded"), expected)
@@ -105,5 +105,5 @@ def test_stored_ids_take_appends_and_edits(spark):
     encoded = byte_bpe.encode(documents(spark, ["a token", None]), _vocabulary())
     appended = byte_bpe.apply_edits(encoded, _vocabulary(), F.lit("izer"))
     changed = byte_bpe.apply_edits(appended, _vocabulary(), F.lit("The"), F.lit(0), F.lit(1))
-    expected = list(enumerate(map(_library(), ["The tokenizer", "Thezer"])))
+    expected = list(enumerate(map(library(), ["The tokenizer", "Thezer"])))
     assert rows(changed, "doc_id", "token_ids") == expected

@@ -2,6 +2,8 @@
 
 import hashlib
 import zlib
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +11,8 @@ import sentencepiece
 
 from panelcast.llm import jobs
 from panelcast.llm.definitions import SUBSTRING_DEDUP_SQL
-from tests.llm.corpus import classes_by_all_pairs, words_of
+from tests.llm.corpus import classes_by_all_pairs, runs, smallest_connected, words_of
+from tests.llm.test_byte_bpe import library
 from tests.llm.test_near_duplicates import shingles
 from tests.llm.test_quality import MEASURES, plain_measures
 from tests.support import assert_same_rows, connect, read_input, rows
@@ -25,6 +28,10 @@ def texts(data_dir):
     return {number: text or "" for number, text in _column(data_dir, "documents", "text").items()}
 
 
+def _digest(content):
+    return hashlib.sha256(content).hexdigest()
+
+
 def _held_out_accuracy(result, truth):
     assert all(held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, held_out, _ in result)
     judged = [(n, value) for n, held_out, value in result if held_out and truth.get(n) is not None]
@@ -67,6 +74,34 @@ def test_substring_dedup_matches_its_sql(spark, data_dir):
     assert_same_rows(rows(jobs.substring_dedup(spark, data_dir)), expected)
 
 
+def test_substring_dedup_equals_remembering_every_window(spark, data_dir, texts):
+    expected, seen = [], set()
+    for number in sorted(texts):
+        windows = runs(words := words_of(texts[number]), 13)
+        covered = {at + n for at, window in enumerate(windows) if window in seen for n in range(13)}
+        kept = " ".join(word for at, word in enumerate(words) if at not in covered)
+        expected.append((number, len(words), len(covered), _digest(kept.encode())))
+        seen.update(windows)
+    assert rows(jobs.substring_dedup(spark, data_dir)) == expected
+
+
+def test_line_dedup_equals_comparing_all_lines(spark, data_dir, texts):
+    places = defaultdict(list)
+    for number in sorted(texts):
+        for at, line in enumerate(texts[number].split("\n")):
+            places[line.strip(" \t\r")].append((number, at))
+    places.pop("", None)
+    sets = {own[0]: set(map(hash, runs(line, 10) or [line])) for line, own in places.items()}
+    links = [(own[0], copy) for own in places.values() for copy in own[1:]]
+    for (left, a), (right, b) in combinations(sets.items(), 2):
+        if 0.8 <= len(a) / len(b) <= 1.25 and 9 * len(a & b) >= 4 * (len(a) + len(b)):
+            links.append((left, right))
+    firsts = smallest_connected([place for own in places.values() for place in own], links)
+    result = rows(jobs.line_dedup(spark, data_dir), "doc_id", "removed_lines")
+    removed = {(number, at) for number, lines in result for at in lines}
+    assert removed == {place for place, first in firsts.items() if place != first}
+
+
 def test_token_counts_equal_the_library(spark, data_dir, texts):
     model = sentencepiece.SentencePieceProcessor(jobs.tokenizer_file("piece_bpe_32k.model"))
     sizes = [(n, len(text.encode()), len(model.encode(text))) for n, text in texts.items()]
@@ -74,9 +109,10 @@ def test_token_counts_equal_the_library(spark, data_dir, texts):
     assert_same_rows(rows(jobs.token_counts(spark, data_dir)), expected)
 
 
-def test_every_document_decodes_to_itself(spark, data_dir, texts):
-    digests = dict(rows(jobs.bpe_round_trip(spark, data_dir), "doc_id", "decoded_sha256"))
-    assert digests == {n: hashlib.sha256(text.encode()).hexdigest() for n, text in texts.items()}
+def test_every_document_gets_the_ids_of_the_library_and_decodes_to_itself(spark, data_dir, texts):
+    ids = {number: np.array(library()(text), "<u4") for number, text in texts.items()}
+    expected = [(n, len(ids[n]), _digest(ids[n]), _digest(x.encode())) for n, x in texts.items()]
+    assert_same_rows(rows(jobs.bpe_round_trip(spark, data_dir)), expected)
 
 
 def test_quality_rules_keep_the_good_documents_that_pass_the_fixed_rules(spark, data_dir, texts):

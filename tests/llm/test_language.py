@@ -11,7 +11,7 @@ import pytest
 from panelcast.llm import language
 from panelcast.runtime import small_frame
 from tests.llm.corpus import assert_clashes_survive, documents, runs, table, with_clashes
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 
 TRAINING = [
     ("en", "the weather is nice and the children are playing in the garden with their friends"),
@@ -72,3 +72,18 @@ def test_unseen_and_odd_texts_are_identified(spark):
 def test_no_languages_and_tied_ones(spark, records, expected):
     identified = language.identify_language(documents(spark, ["same"]), _learn(spark, records))
     assert rows(identified, "lang_pred") == [(expected,)]
+
+
+def test_prototypes_and_scores_equal_plain_sums_and_cosines(spark):
+    records = [*TRAINING[:3], ("en", "another few words"), ("de", "noch ein paar Wörter")]
+    labelled, prototypes = small_frame(spark, records, "lang string, text string"), Counter()
+    for name, text in records:
+        prototypes[name] += _plain_profile(text)
+    profiles = language.learn_languages(labelled, 256)
+    np.testing.assert_array_equal(profiles.prototypes, [prototypes[x] for x in sorted(prototypes)])
+    texts, expected = ["the garden is nice", "die Freunde spielen", "дети в саду"], []
+    for number, own in enumerate(map(_plain_profile, texts)):
+        cosines = {n: own @ x / math.hypot(*own) / math.hypot(*x) for n, x in prototypes.items()}
+        expected.append((number, max(cosines, key=cosines.get), float(max(cosines.values()))))
+    identified = language.identify_language(documents(spark, texts), profiles)
+    assert_same_rows(rows(identified, "doc_id", "lang_pred", "score"), expected)

@@ -91,6 +91,20 @@ def test_each_stratum_gets_the_strictest_cutoff_that_is_shown_to_be_safe(spark):
     assert_clashes_survive(judged, "kept")
 
 
+def test_the_cutoff_is_the_last_that_testing_one_after_the_other_accepts(spark):
+    records = [("code", 1, n) for n in range(1_000)] + [("code", 0, 600)] * 2_000
+    measured = _measured(spark, records)
+    holdout = measured.where("quality = 1 AND pmod(xxhash64(doc_id), 1000) < 700")
+    ratios, accepted = [n / 1_000 for (n,) in rows(holdout, "n_symbols")], None
+    for cutoff in (2 * 0.01 ** (level / 31) for level in range(32)):
+        n_rejected = sum(ratio > cutoff for ratio in ratios)
+        if _binomial_cdf(n_rejected, len(ratios), 0.05) > 0.05:
+            break
+        accepted = cutoff, len(ratios), n_rejected
+    chosen = rows(quality.calibrate_cutoffs(measured), "cutoffs.symbols", "n_good", "n_rejected")
+    assert chosen == [pytest.approx(accepted)]
+
+
 def test_too_few_labels_reject_nothing(spark):
     measured = _measured(spark, [("en", 1, 0), ("en", 0, 900)] * 25)
     judged = quality.apply_cutoffs(measured, quality.calibrate_cutoffs(measured))
