@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.catalog import job
 from panelcast.functions.dates import quarter_number
@@ -20,9 +21,10 @@ from panelcast.operators.panel import monthly_totals
 from panelcast.operators.rows import keep_greatest
 from panelcast.operators.splits import parse_cutoff
 from panelcast.plans.inputs import as_issued_forecasts, latest_forecasts
-from panelcast.sources.arrivals import Arrivals
 from panelcast.sources.merged import MergedTable
+from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
+from panelcast.streaming.deliveries import take_up
 
 PANEL_SCHEMA = (
     "geo string, plant_id bigint, category string, period date, quantity double, n_reports bigint,"
@@ -45,6 +47,11 @@ def _as_loads(rows: DataFrame, batch: str, delivery: Column) -> DataFrame:
     return rows.withColumn("load_id", F.format_string(f"{batch}_%05d", delivery))
 
 
+def _report_schema(spark: SparkSession, data_dir: str) -> StructType:
+    reports = read_table(spark, data_dir, SLAUGHTER.table)
+    return reports.select("report_id", *_REPORT_CONTENT, "received_at").schema
+
+
 def fold_panel(parts: DataFrame) -> DataFrame:
     """Add up what several deliveries brought for the same series and month."""
     return parts.groupBy(*PLANT_KEYS, "period").agg(
@@ -71,16 +78,19 @@ def incremental_panel_refresh(
     Repeated reports count each time, so a file that has changed since it was applied is refused.
     """
     store, delivery = Workspace(spark, workspace), _delivery("received_at", first_load_before)
-    arrivals = Arrivals(store, "refreshed_panel", data_dir, SLAUGHTER.table, reread_changed=False)
-    panel = MergedTable(store, "refreshed_panel", PANEL_SCHEMA, fold_panel, part=F.year("period"))
+    name, schema = "refreshed_panel", _report_schema(spark, data_dir)
+    panel = MergedTable(store, name, PANEL_SCHEMA, fold_panel, part=F.year("period"))
     provenance = {
         "initial_quantity": F.when(F.col("delivery") == _FIRST_DELIVERY, F.col("quantity")),
         "deliveries": F.array_remove(F.array("delivery"), _FIRST_DELIVERY),
     }
-    for batch, raw in arrivals:
+
+    def apply(raw: DataFrame, batch: str) -> None:
         reports = type_reports(raw, SLAUGHTER).withColumn("delivery", delivery)
         totals = monthly_totals(reports, ["delivery", *PLANT_KEYS]).withColumns(provenance)
         panel.upsert_each(_as_loads(totals, batch, F.col("delivery")).drop("delivery"))
+
+    take_up(store, name, data_dir, SLAUGHTER.table, schema, apply, reread_changed=False)
     if compact:
         panel.compact()
     return panel.read().withColumn("n_deliveries", F.size("deliveries")).drop("deliveries")
@@ -111,12 +121,13 @@ def upsert_report_corrections(
     without a per-report list that could grow without bound.
     """
     store, delivery = Workspace(spark, workspace), _delivery("received_at", first_load_before)
-    arrivals = Arrivals(store, "report_versions", data_dir, SLAUGHTER.table, reread_changed=True)
-    columns = ["report_id", *_REPORT_CONTENT, "received_at"]
-    schema, year = arrivals.source.select(columns).schema, F.year("received_at")
-    versions = MergedTable(store, "report_versions", schema, fold_versions, part=year)
-    for batch, raw in arrivals:
-        versions.upsert_each(_as_loads(raw.select(columns), batch, delivery))
+    name, schema = "report_versions", _report_schema(spark, data_dir)
+    versions = MergedTable(store, name, schema, fold_versions, part=F.year("received_at"))
+
+    def apply(raw: DataFrame, batch: str) -> None:
+        versions.upsert_each(_as_loads(raw, batch, delivery))
+
+    take_up(store, name, data_dir, SLAUGHTER.table, schema, apply, reread_changed=True)
     if compact:
         versions.compact()
     return latest_versions(versions.read())
@@ -136,12 +147,14 @@ def current_forecasts(
     A newer run replaces an older one month by month, in whatever order they are loaded.
     """
     store, delivery = Workspace(spark, workspace), _delivery("issued_at", first_load_before)
-    name = "current_forecasts"
-    arrivals = Arrivals(store, name, data_dir, "issued_forecasts", reread_changed=True)
-    schema, year = as_issued_forecasts(arrivals.source).schema, F.year("period")
+    name, archive = "current_forecasts", read_table(spark, data_dir, "issued_forecasts")
+    schema, year = as_issued_forecasts(archive).schema, F.year("period")
     current = MergedTable(store, name, schema, latest_forecasts, part=year)
-    for batch, raw in arrivals:
+
+    def apply(raw: DataFrame, batch: str) -> None:
         current.upsert_each(_as_loads(as_issued_forecasts(raw), batch, delivery))
+
+    take_up(store, name, data_dir, "issued_forecasts", archive.schema, apply, reread_changed=True)
     if compact:
         current.compact()
     return current.read().drop("issued_at")

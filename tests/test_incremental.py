@@ -6,11 +6,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from panelcast.errors import PanelcastError
 from panelcast.plans import incremental
-from panelcast.sources import arrivals
 from panelcast.sources.merged import MergedTable
+from panelcast.streaming import deliveries
 from tests.support import assert_matches_sql, read_input, write_inputs
 
 SOURCES = {
@@ -59,16 +60,16 @@ def test_a_stopped_refresh_neither_loses_nor_doubles(spark, odd_dir, tmp_path, m
 
     def stop_after_two(table, *load):
         if len(table.applied) == 2:
-            raise InterruptedError
+            raise InterruptedError("made-up stop")
         commit(table, *load)
 
     first, second, third = _random_cuts(read_input(odd_dir, "slaughter_reports"), 3)
     write_inputs(landing, first=first)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
         patch.setattr(MergedTable, "_commit", stop_after_two)
         incremental.incremental_panel_refresh(spark, *folders)
     write_inputs(landing, second=second, third=third)
-    monkeypatch.setattr(arrivals, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(deliveries, "FILES_PER_BATCH", 1)
     panel = incremental.incremental_panel_refresh(spark, *folders)
     assert_matches_sql(panel, odd_dir, "incremental_panel_refresh")
 
@@ -80,7 +81,7 @@ def test_a_refresh_reads_and_rewrites_only_what_is_new(spark, odd_dir, tmp_path,
     type_reports, scanned = incremental.type_reports, []
 
     def watched(raw, task):
-        scanned.append([Path(path).stem for path in raw.inputFiles()])
+        scanned.append(raw.count())
         return type_reports(raw, task)
 
     def refresh(**files):
@@ -92,7 +93,8 @@ def test_a_refresh_reads_and_rewrites_only_what_is_new(spark, odd_dir, tmp_path,
     before = _stored_files(workspace)
     assert_matches_sql(refresh(late=reports.filter(is_late)), odd_dir, "incremental_panel_refresh")
     after = _stored_files(workspace)
-    assert scanned == [["early"], ["late"]] and before.items() <= after.items()
+    n_late = pc.sum(is_late).as_py()
+    assert scanned == [len(reports) - n_late, n_late] and before.items() <= after.items()
     written = {path.parent.name for path in after.keys() - before.keys()}
     assert {name for name in written if name.startswith("part=")} == {"part=2019"}
     with pytest.raises(PanelcastError, match="late.parquet has changed"):
