@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job
@@ -14,20 +12,19 @@ from panelcast.models.recursion import forecast_series
 from panelcast.operators.cleaning import clean_reports, type_reports
 from panelcast.operators.evaluation import pair_with_actuals, summarize_errors
 from panelcast.operators.panel import monthly_totals
-from panelcast.plans.forecasting import POINT_MODEL, read_forests, series_with_counts
+from panelcast.plans.forecasting import POINT_MODEL, read_forests
 from panelcast.plans.inputs import read_current_forecasts
 from panelcast.plans.panels import read_registries, with_registries
 from panelcast.sources.merged import MergedTable
 from panelcast.sources.tables import stream_table
 from panelcast.sources.workspace import Workspace
+from panelcast.streaming.histories import changed_series
 from panelcast.streaming.runner import BatchTable, drain, first_occurrences
 
 REPORT_SCHEMA = (
     "report_id bigint, mes_ano string, uf_procedencia string, plant_id bigint, categoria string,"
     " qtd string"
 )
-# The stored panel of the next-month forecasts has this many partitions, by a hash of the series.
-_SERIES_BUCKETS = 32
 _PANEL_SCHEMA = "geo string, plant_id bigint, category string, period date, quantity double"
 _MASTER_SCHEMA = (
     "period date, year int, geo string, category string, quantity double, n_sites bigint,"
@@ -85,37 +82,6 @@ def stream_master_table(
     return table.read()
 
 
-def _follow_panel(
-    store: Workspace,
-    name: str,
-    reports: DataFrame,
-    unit: Sequence[str],
-    part: Column,
-    derive: Callable[[DataFrame, set[str]], DataFrame],
-    table: BatchTable,
-) -> DataFrame:
-    """Add each batch to the stored plant panel, and derive ``table``'s rows anew where it changed.
-
-    The panel is partitioned by ``part``, which must follow from the columns ``unit``. ``derive``
-    gets the panel rows of the units that the batch touched, and the partitions that were read for
-    them. The stream itself keeps no state.
-    """
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return monthly_totals(rows, PLANT_KEYS).drop("n_reports")
-
-    panel = MergedTable(store, f"{name}_panel", _PANEL_SCHEMA, totals, part=part)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"batch_{batch_id}"
-        panel.upsert(load_id, totals(type_reports(batch, SLAUGHTER)))
-        parts, touched = panel.parts_of(load_id), panel.read_load(load_id).select(*unit).distinct()
-        table.write(derive(panel.read(parts, touched), parts), batch_id)
-
-    drain(reports, store, name, refresh)
-    return table.read()
-
-
 @job
 def stream_next_month_forecast(
     spark: SparkSession,
@@ -124,20 +90,24 @@ def stream_next_month_forecast(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each plant series' forecast of its next month fresh as new and late reports arrive."""
+    """Keep each plant series' forecast of its next month fresh as new and late reports arrive.
+
+    Histories are kept in the stream's state, so a batch costs only as much as its own series.
+    """
     store, name = Workspace(spark, workspace), "next_month_forecasts"
     model = {"forecast": read_forests(spark, data_dir, workspace, POINT_MODEL)[POINT_MODEL]}
     registries = read_registries(store, data_dir)
     summary = {"n_months": F.size("values"), "last_quantity": F.element_at("values", -1)}
+    table = BatchTable(store, name, _NEXT_MONTH_SCHEMA, PLANT_KEYS)
 
-    def forecast(histories: DataFrame, _: set[str]) -> DataFrame:
-        series = series_with_counts(with_registries(histories, registries)).withColumns(summary)
-        return forecast_series(series, [*PLANT_KEYS, *summary], model, POINT_FEATURES, horizon=1)
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        series = with_registries(changed, registries).withColumns(summary)
+        steps = forecast_series(series, [*PLANT_KEYS, *summary], model, POINT_FEATURES, horizon=1)
+        table.write(steps, batch_id)
 
-    bucket = F.pmod(F.xxhash64(*PLANT_KEYS), F.lit(_SERIES_BUCKETS))
-    table = BatchTable(store, name, _NEXT_MONTH_SCHEMA, PLANT_KEYS)
-    reports = _reports(spark, data_dir, files_per_batch)
-    return _follow_panel(store, name, reports, PLANT_KEYS, bucket, forecast, table)
+    reports = type_reports(_reports(spark, data_dir, files_per_batch), SLAUGHTER)
+    drain(changed_series(reports, PLANT_KEYS), store, name, upsert)
+    return table.read()
 
 
 @job
@@ -160,10 +130,18 @@ def stream_forecast_errors(
     by_quarter = current.hint("rebalance", "quarter")
     forecasts = store.save("monitored_forecasts", by_quarter, partition_by=("quarter",))
 
-    def rescore(actuals: DataFrame, quarters: set[str]) -> DataFrame:
-        concerned = forecasts.where(F.col("quarter").isin(list(map(int, quarters))))
-        return summarize_errors(pair_with_actuals(concerned, actuals, PLANT_KEYS), groups)
+    def totals(rows: DataFrame) -> DataFrame:
+        return monthly_totals(rows, PLANT_KEYS).drop("n_reports")
 
+    panel = MergedTable(store, f"{name}_panel", _PANEL_SCHEMA, totals, part=quarter)
     table = BatchTable(store, name, _MONTHLY_ERRORS_SCHEMA, groups)
-    reports = _reports(spark, data_dir, files_per_batch)
-    return _follow_panel(store, name, reports, ["category", "period"], quarter, rescore, table)
+
+    def rescore(batch: DataFrame, batch_id: int) -> None:
+        panel.upsert(load_id := f"batch_{batch_id}", totals(type_reports(batch, SLAUGHTER)))
+        quarters, months = panel.parts_of(load_id), panel.read_load(load_id).select(groups[1:])
+        concerned = forecasts.where(F.col("quarter").isin(list(map(int, quarters))))
+        pairs = pair_with_actuals(concerned, panel.read(quarters, months.distinct()), PLANT_KEYS)
+        table.write(summarize_errors(pairs, groups), batch_id)
+
+    drain(_reports(spark, data_dir, files_per_batch), store, name, rescore)
+    return table.read()
