@@ -5,12 +5,12 @@ from datetime import datetime
 import pyarrow as pa
 import pytest
 
-from panelcast.plans import diagnostics, master, monitoring, searches
+from panelcast.plans import annual, cleaning, diagnostics, forecasting, master, monitoring, searches
 from tests.support import assert_same_rows, month, read_input, rows, write_inputs
 
 
 @pytest.fixture
-def run(spark, data_dir, tmp_path):
+def run(spark, data_dir, tmp_path_factory):
     """Run a job on the sample tables, some of which are replaced by the given records."""
 
     def run_job(job, **tables):
@@ -18,7 +18,7 @@ def run(spark, data_dir, tmp_path):
             name: pa.Table.from_pylist(records, read_input(data_dir, name).schema)
             for name, records in tables.items()
         }
-        return job(spark, write_inputs(tmp_path, data_dir, **replaced))
+        return job(spark, write_inputs(tmp_path_factory.mktemp("in"), data_dir, **replaced))
 
     return run_job
 
@@ -194,3 +194,107 @@ def test_the_last_of_repeated_report_keys_counts(run):
         rows(entries, "tuning_id", "task", "series_key", "best_score_rmse", "max_depth"),
         [(0, "t", "A", 2.5, None), (1, "t", "B", None, None), (1, "u", "B", None, 4)],
     )
+
+
+def _indicators(exchange_rates, inflation, corn_prices):
+    """The two tables of monthly indicators from January 2020."""
+    months = [month(2020, number) for number in range(1, len(corn_prices) + 1)]
+    names, economy = ("ref_month", "cambio_dolar", "ipca"), zip(months, exchange_rates, inflation)
+    return {
+        "economic_indicators": [dict(zip(names, values)) for values in economy],
+        "commodity_prices": [dict(ref_month=m, preco_milho=x) for m, x in zip(months, corn_prices)],
+    }
+
+
+def test_yearly_totals_and_indicators_are_filled_before_they_are_lagged(run):
+    # Inflation is known only in March and December 2020, and plant 2 reports only in 2020.
+    tables = _indicators(range(1, 14), [None, None, 0.3, *[None] * 8, 0.9, None], [50] * 13)
+    tables["slaughter_reports"] = reports([4, 6, *[None] * 10, 7, 1], [100])
+    tables["slaughter_reports"][-1]["categoria"] = "Frango"
+    lags = 12, 11, 10, 7, 1, 0.9, 0.3, 0.3, 0.3, 0.3, *[50] * 5
+    national = rows(run(annual.exogenous_dataset, **tables))
+    assert national == [(month(2021, 1), 8, None, 100, 13, 0.9, 50, *lags)]
+    by_plant = rows(run(annual.plant_exogenous_dataset, **tables))
+    assert by_plant == [(1, month(2021, 1), 8, None, None, 13, 0.9, 50, *lags)]
+
+
+def test_autocorrelation_pairs_calendar_months(run):
+    series = reports([1, 2, 4, 3, None, 9], [5] * 5)
+    result = run(diagnostics.series_autocorrelation, slaughter_reports=series)
+    # At lag 1 the pairs are (2, 1), (4, 2) and (3, 4); at lag 2, (4, 1), (3, 2) and (9, 3).
+    varying = [(1, 1, 3, (3 / 28) ** 0.5), (1, 2, 3, (75 / 124) ** 0.5), (1, 3, 2, None)]
+    constant = [(2, 1, 4, None), (2, 2, 3, None), (2, 3, 2, None)]
+    assert_per_plant(result.where("lag_months <= 3"), varying + constant)
+
+
+def test_indicators_are_correlated_without_being_filled(run):
+    tables = _indicators([3, 1, 2, 9], [None, 4, 6, 5], [7] * 4)
+    tables["slaughter_reports"] = reports([None, 30, 10, 20])
+    result = run(diagnostics.indicator_correlation, **tables).where("lag_months <= 1")
+    expected = [(1, "cambio_dolar", 0, 3, -(76**-0.5)), (1, "cambio_dolar", 1, 3, 1.0)]
+    expected += [(1, "ipca", 0, 3, -1.0), (1, "ipca", 1, 2, None)]
+    assert_per_plant(result, expected + [(1, "preco_milho", lag, 3, None) for lag in (0, 1)])
+
+
+def test_errors_by_horizon_pool_replaced_runs_but_not_repeats(run):
+    issued = forecasts("trees", [8, 1, 5]) * 2 + forecasts("trees", [14], run_id=2)
+    issued += forecasts("trees", [34, float("nan")], plant=2, run_id=3)
+    tables = {"issued_forecasts": issued, "slaughter_reports": reports([10, 0], [40, 3])}
+    first, second = rows(run(monitoring.errors_by_horizon, **tables).drop("model_name", "category"))
+    # The errors one month ahead are 2, -4 and 6, on actuals of 10, 10 and 40.
+    assert first == pytest.approx((1, 3, 4, (56 / 3) ** 0.5, 25, 1 - 56 / 600, 4 / 3))
+    assert second[:5] == (2, 1, 1, 1, float("inf")) and second[-1] == -1
+
+
+def test_features_rank_by_their_mean_gain(run):
+    def stump(number, feature, gain):
+        split = {"feature": feature, "threshold": 1.0, "yes_node": 1, "no_node": 2, "gain": gain}
+        return {"tree_id": number, "model_name": "m", "nodes": [split, *[{"leaf_value": 1.0}] * 2]}
+
+    trees = [stump(1, "b", 1), stump(2, "b", 5), stump(3, "a", 3), stump(4, "c", 4)]
+    trees.append({"tree_id": 5, "model_name": "constant", "nodes": [{"leaf_value": 2.0}]})
+    expected = [("m", "c", 1, 1, 4.0, 0.4), ("m", "a", 2, 1, 3.0, 0.3), ("m", "b", 3, 2, 3.0, 0.3)]
+    assert_same_rows(rows(run(forecasting.top_features, stored_trees=trees)), expected)
+
+
+def _variants(*changes):
+    """Copies of one valid report with some changes each, received on successive days."""
+    valid = reports([7])[0] | {"report_id": 1}
+    days = [{"received_at": datetime(2020, 2, day + 1)} for day in range(len(changes))]
+    return [valid | day | change for day, change in zip(days, changes)]
+
+
+def test_only_reports_equal_in_all_but_their_arrival_are_copies(run):
+    sent = _variants({"qtd": "8"}, {}, {"observacao": ""}, {}, {"report_id": 2})
+    result = run(cleaning.dedupe_reports, slaughter_reports=sent)
+    days = result.selectExpr("day(first_received_at)", "report_id", "qtd", "observacao", "n_copies")
+    versions = [(1, 1, "8", None, 1), (2, 1, "7", None, 2), (3, 1, "7", "", 1)]
+    assert rows(days) == [*versions, (5, 2, "7", None, 1)]
+
+
+def test_a_rejected_report_has_every_reason(run):
+    faults = {"mes_ano": "13/2020", "categoria": None}, {"qtd": "12,5"}, {"qtd": "12,5"}
+    sent = _variants({"uf_procedencia": None, "plant_id": None}, *faults)
+    rejected = run(cleaning.rejected_reports, slaughter_reports=sent)
+    reasons = rows(rejected, "bad_period", "bad_category", "bad_quantity")
+    assert reasons == [(False, False, True), (False, False, True), (True, True, False)]
+
+
+def test_the_audit_shows_where_the_three_ways_to_match_disagree(run):
+    labels = [{"categoria": label} for label in ("vaca e frango", "Leitão", None)]
+    expected = [
+        ("Vaca", "BOVINOS", "BOVINOS", "BOVINOS", 2, 1),
+        ("vaca e frango", "AVES", "BOVINOS", "AVES", 1, 1),
+        ("Leitão", None, None, "SUÍNOS", 1, 0),
+        (None, None, None, None, 1, 0),
+    ]
+    audit = run(cleaning.cleaning_audit, slaughter_reports=_variants({}, {"qtd": "NA"}, *labels))
+    assert_same_rows(rows(audit), expected)
+
+
+def test_dashboard_cards(run):
+    issued = forecasts("trees", [9e9, 9e9, 9e9, 3e6, 3e6, 2_125_000]) + forecasts("arima", [1] * 9)
+    history = reports([2e6, 4e6, 1e6], [0, 0, 5e5])
+    tables = {"issued_forecasts": issued, "slaughter_reports": history}
+    cards = rows(run(monitoring.dashboard_kpis, **tables).drop("category"))
+    assert cards == [("2.13", "+6.3%", "positive", month(2020, 4), "1.50", "-62.5%", "negative")]
