@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import gc
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from itertools import islice
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 
 from panelcast.models.histograms import BinnedRows, Descent, Sample, Trees
@@ -21,6 +22,8 @@ _MIN_PAIRS_PER_TASK, _MAX_PAIRS_PER_TASK, _PAIRS_PER_BLOCK = 25_000, 4_000_000,
 # No process merges more summaries than this at once.
 _FAN_IN = 32
 _TREES_PER_CHECKPOINT = 10
+# A short request travels as a property of its job, which spares building an RDD for every level.
+_REQUEST, _MAX_PROPERTY_BYTES = "panelcast.summary.request", 16_000
 
 
 class SpreadRows:
@@ -31,8 +34,8 @@ class SpreadRows:
     """
 
     def __init__(self, binned: DataFrame, n_rows: int, n_fits: int, slot_type: np.dtype):
-        n_cores, n_pairs = binned.sparkSession.sparkContext.defaultParallelism, n_rows * n_fits
-        n_tasks = min(n_cores, math.ceil(n_pairs / _MIN_PAIRS_PER_TASK))
+        self._context, n_pairs = binned.sparkSession.sparkContext, n_rows * n_fits
+        n_tasks = min(self._context.defaultParallelism, math.ceil(n_pairs / _MIN_PAIRS_PER_TASK))
         self._n_tasks = max(n_tasks, 2, math.ceil(n_pairs / _MAX_PAIRS_PER_TASK))
         # These rows are read thousands of times. As arrays they need neither planning nor decoding.
         records = binned.repartition(self._n_tasks, binned.columns[0]).rdd
@@ -45,6 +48,7 @@ class SpreadRows:
         return self
 
     def __exit__(self, *exception) -> None:
+        self._context.setLocalProperty(_REQUEST, None)
         self._release(n_kept=0)
 
     def draw(self, sample: Sample) -> None:
@@ -56,9 +60,13 @@ class SpreadRows:
             if self._n_trees % _TREES_PER_CHECKPOINT == 0:
                 self._next.checkpoint()
                 self._checkpoints.append(self._next)
+            self._on_request = self._next.mapPartitionsWithIndex(partial(_summarize, None))
             self._next = None
-        summarize = partial(_summarize, self._sample, measure, arguments)
-        parts = self._cached[-1].mapPartitionsWithIndex(summarize)
+        parts, request = self._on_request, pickle.dumps((self._sample, measure, arguments))
+        if len(request) <= _MAX_PROPERTY_BYTES:
+            self._context.setLocalProperty(_REQUEST, request.hex())
+        else:
+            parts = self._cached[-1].mapPartitionsWithIndex(partial(_summarize, request))
         (summary,) = merge_in_tree(parts, self._n_tasks, merge, _FAN_IN, n_fetched=_FAN_IN).values()
         self._release(n_kept=1)
         return summary
@@ -96,9 +104,9 @@ def _exempt_modules_from_collection() -> None:
     gc.freeze()
 
 
-def _summarize(
-    sample: Sample, measure: Callable, arguments: tuple, number: int, blocks: Iterator[BinnedRows]
-) -> Iterator[tuple]:
+def _summarize(request: bytes | None, number: int, blocks: Iterator[BinnedRows]) -> Iterator[tuple]:
     _exempt_modules_from_collection()
+    request = request or bytes.fromhex(TaskContext.get().getLocalProperty(_REQUEST))
+    sample, measure, arguments = pickle.loads(request)
     if parts := [measure(Descent(block, sample), *arguments) for block in blocks]:
         yield (0, number), merge(parts)
