@@ -32,6 +32,7 @@ _N_COMMON, _COMMON_VALUE = 32, 0.2
 # So is any term in a text of up to this many. In a longer one they share the same sum of squares,
 # or their mere number would drown the telling terms.
 _N_UNDAMPED = 32
+_BYTES_PER_INPUT = 4
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,8 @@ class ToxicityParams:
         dropout: The share of training steps in which half of the terms are hidden. Toxic texts tend
             to have many signs, and without it no single one would learn to be enough.
         buckets: How many further inputs all other terms are hashed into.
+        max_bytes: The most that the examples' numbers take on the submitting machine. If long texts
+            need more, fewer are learned from, each whole and chosen by a hash of its text.
     """
 
     max_examples: int = 50_000
@@ -59,6 +62,7 @@ class ToxicityParams:
     dropout: float = 0.5
     seed: int = 42
     buckets: int = 16_384
+    max_bytes: int = 256 << 20
 
 
 @dataclass
@@ -147,7 +151,7 @@ def train_toxicity(
             "terms array<int>",
         )
         matrix = examples.select("key", "label", reduce("text")["terms"].alias("terms"))
-        table = matrix.toArrow().sort_by("key")
+        table = _fetch_within(scratch.save(matrix), params.max_bytes)
     return _fit(terms, values, Ragged.from_lists(table["terms"]), table["label"].to_numpy(), params)
 
 
@@ -209,6 +213,15 @@ def _choose_terms(
     return table["term"].to_numpy().view(np.uint64), table["value"].to_numpy()
 
 
+def _fetch_within(matrix: DataFrame, max_bytes: int) -> pa.Table:
+    """The examples in the order of their keys, as far as their inputs fit ``max_bytes``."""
+    sizes = matrix.select("key", F.size("terms").alias("n_inputs")).toArrow().sort_by("key")
+    n_bytes = _BYTES_PER_INPUT * sizes["n_inputs"].to_numpy().cumsum(dtype=np.int64)
+    if (beyond := sizes["key"].to_numpy()[n_bytes > max_bytes]).size:
+        matrix = matrix.where(F.col("key") < int(beyond[0]))
+    return matrix.toArrow().sort_by("key")
+
+
 def _fit(
     terms: np.ndarray, values: np.ndarray, rows: Ragged, labels: np.ndarray, params: ToxicityParams
 ) -> FactorizationMachine:

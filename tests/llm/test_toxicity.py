@@ -4,7 +4,9 @@ import random
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm import toxicity
 from panelcast.llm.text_arrays import Ragged
@@ -46,6 +48,44 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark, model):
     assert dict(rows(scored, "text", "predicted")) == expected
 
 
+def _plain_score(model, text):
+    def input_of(term):
+        code = int(toxicity.hashed_terms(pa.array([term], pa.large_string()))[1][-1])
+        return own.get(code, len(own) + (code >> 32) % (len(model.values) - len(own)))
+
+    own = {code: number for number, code in enumerate(model.terms.tolist())}
+    words = (text or "").lower().replace(",", " ").split()
+    inputs = {input_of(word[:n_letters]) for word in words for n_letters in (4, 5, 6, 7, None)}
+    least = model.floor * (32 / max(len(inputs), 32)) ** 0.5
+    values = {number: max(model.values[number], least) for number in inputs}
+    vectors = [model.vectors[:, number] * value for number, value in values.items()]
+    logit = model.bias + sum(model.weights[number] * value for number, value in values.items())
+    return 1 / (1 + np.exp(-logit - sum(a @ b for a, b in combinations(vectors, 2))))
+
+
+def test_scores_equal_the_sum_over_every_pair_of_words_and_stems(spark, model):
+    chance = random.Random(1)
+    words = ["".join(chance.choices("abcdefgh", k=1 + n % 11)) for n in range(200)]
+    texts = [None, "", "Soggy, SOGGY,venusians", "grubbiest martian"]
+    texts += [" ".join([INSULTS[n % 2], *words[:n], GROUPS[n % 3 % 2]]) for n in (1, 8, 21, 200)]
+    scored = toxicity.score_toxicity(documents(spark, texts), model)
+    expected = {text: _plain_score(model, text) for text in texts}
+    assert dict(rows(scored, "text", "score")) == pytest.approx(expected)
+
+
+def test_examples_are_learned_from_whole_as_far_as_they_fit(spark, monkeypatch):
+    # Each text has three inputs, which take twelve bytes.
+    docs = documents(spark, [f"a{letter} b{letter} c{letter}" for letter in "defghijklm"])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    by_hash = [number % 2 for _, number in sorted(rows(docs.select(F.xxhash64("text"), "doc_id")))]
+    monkeypatch.setattr(toxicity, "_fit", lambda *arguments: arguments[2:4])
+    for max_bytes, n_examples in [(0, 0), (59, 4), (120, 10)]:
+        params = toxicity.ToxicityParams(max_bytes=max_bytes)
+        inputs, marks = toxicity.train_toxicity(docs, labels, params)
+        assert np.diff(inputs.bounds).tolist() == [3] * n_examples
+        assert marks.tolist() == by_hash[:n_examples]
+
+
 @pytest.mark.parametrize("n_words", [300, 4_000], ids=["own_weights", "hashed"])
 def test_pairs_of_rare_and_neutral_words_are_learned(spark, n_words):
     # Each word of a pair is in a twentieth of the texts, half of them toxic; forty are commoner.
