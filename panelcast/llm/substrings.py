@@ -55,7 +55,8 @@ def repeated_spans(
 
     A passage that recurs only within one document stays. Texts that are null or shorter than a
     window have no spans, and rows without an id are ignored. Rows that share an id do not count
-    against each other, and their spans are pooled.
+    against each other, and their spans are pooled. Texts of any length are searched whole, other
+    columns are ignored whatever their names, and an empty table gives an empty one.
     """
     if width < 1 or passes < 1:
         raise ValueError("width and passes must be positive")

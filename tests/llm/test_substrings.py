@@ -1,12 +1,10 @@
 """Removal of repeated passages, against a set of all earlier windows."""
 
 import random
-from pathlib import Path
 
 import pytest
 
 from panelcast.llm import substrings
-from panelcast.runtime import shared_root
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -61,8 +59,9 @@ def test_ids_layout_and_other_columns(spark):
     assert_clashes_survive(cut, "spans")
 
 
-def test_an_empty_table_has_no_spans_and_leaves_no_files(spark):
-    shared = Path(shared_root(spark).removeprefix("file:"))
-    before = set(shared.glob("panelcast-*/1"))
+def test_an_empty_table_has_no_spans_and_leaves_no_files(spark, tmp_path, monkeypatch):
+    # Other sessions may be writing to the session's own shared folder.
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("panelcast.llm.scratch.fresh_shared_path", lambda _: f"{shared}/steps")
     assert rows(substrings.repeated_spans(documents(spark, []))) == []
-    assert set(shared.glob("panelcast-*/1")) == before
+    assert list(shared.iterdir()) == []
