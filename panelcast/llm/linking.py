@@ -17,7 +17,7 @@ from panelcast.llm.scratch import Scratch
 from panelcast.runtime import spread, task_count
 
 _ROUNDING = 1e-6
-_MEMBERS_PER_SALT = 2_000
+_HOLDERS_PER_SALT = 2_000
 # The 64-bit words of a sketch of a member's differences from its hub.
 _SKETCH = tuple(f"sketch_{number}" for number in range(16))
 
@@ -89,7 +89,7 @@ def similar_classes(
     lookup = scratch.lookup(roots)
     probes = with_root(with_root(probes, lookup), lookup, "main", "main_root")
     probes = probes.where(F.col("root") != F.col("main_root"))
-    open_hubs = probes.select("hub", "n_members").distinct()
+    open_hubs = probes.select("hub").distinct()
     unsettled = compared.join(scratch.lookup(open_hubs, compared), "hub")
     members = scratch.save(with_root(unsettled, lookup).withColumns(_sketch()))
     return united(roots, _remaining_pairs(members, probes, part, scratch), members)
@@ -126,6 +126,11 @@ def _overlap(n_alike: Column) -> Column:
     return F.col("n_shared") + F.col("other_n_shared") - F.col("hub_size") + n_alike
 
 
+def _offer(part: float) -> Column:
+    """How many more of the hub's elements a member has than its own ``part`` of a link needs."""
+    return F.col("n_shared") - part * F.col("size")
+
+
 def _entries(members: DataFrame) -> DataFrame:
     exploded = members.select("*", F.posexplode("differences").alias("place", "element"))
     return exploded.drop("differences")
@@ -137,15 +142,17 @@ def _probes(compared: DataFrame, roots: DataFrame, part: float, scratch: Scratch
     Such a member orders its differences from common to rare. If the ``k``-th is the rarest that a
     partner has too, at most k are alike, so only those matter for which that is enough. A text with
     a common passage and enough words of its own has none, and so meets nobody.
+
+    Each probe carries its demands: a partner must offer what the seeker is ``lacking``, and have no
+    more than ``max_size`` elements. So a fragment of the hub does not seek among its whole copies.
     """
     placed = with_root(compared, roots)
     largest = F.when(F.count("*") > 1, F.max(F.struct("count", "root"))["root"]).alias("main")
     by_hub = placed.groupBy("hub", "root").count().groupBy("hub")
-    mixed = by_hub.agg(largest, F.sum("count").alias("n_members")).dropna()
+    mixed = by_hub.agg(largest).dropna()
     entries = _entries(placed.join(scratch.lookup(mixed), "hub"))
 
-    size, n_shared = F.col("size"), F.col("n_shared")
-    offer = n_shared - part * size
+    size, n_shared, offer = F.col("size"), F.col("n_shared"), _offer(part)
     bridges = (
         entries.groupBy("hub", "element")
         .agg(
@@ -164,13 +171,19 @@ def _probes(compared: DataFrame, roots: DataFrame, part: float, scratch: Scratch
         # Differences that the same members hold lead to the same partners, so one will do.
         "is_last": ~F.lead("holders").over(common_first).eqNullSafe(F.col("holders")),
     }
-    lacking = part * size + F.col("hub_size") - n_shared - F.col("k")
+    demands = {
+        "lacking": part * size + F.col("hub_size") - n_shared - F.col("k"),
+        "max_size": F.floor((n_shared + F.col("n_added") + _ROUNDING) / part - size),
+    }
+    best_offer = F.least("best_offer", (1 - part) * F.col("max_size"))
+    kept = ("hub", "node", "element", "k", "n_added", "main", "likeliest", "n_holders", *demands)
     return (
         entries.where(F.col("root") != F.col("main"))
         .join(scratch.lookup(bridges), ["hub", "element"])
         .withColumns(standing)
-        .where(F.col("is_last") & (lacking <= F.col("best_offer") + _ROUNDING))
-        .select("hub", "node", "element", "k", "n_added", "main", "likeliest", "n_members")
+        .withColumns(demands)
+        .where(F.col("is_last") & (F.col("lacking") <= best_offer + _ROUNDING))
+        .select(*kept)
     )
 
 
@@ -190,33 +203,57 @@ def _remaining_pairs(
     members: DataFrame, probes: DataFrame, part: float, scratch: Scratch
 ) -> DataFrame:
     """``hub``, ``node`` and every ``other_node`` of another class that no bound rules out."""
-    traits = ("size", "n_shared", *_SKETCH)
-    # A large hub's members are salted, and each seeker visits every salt, so that many tasks share
-    # the comparisons under one element whether or not the seekers can be broadcast.
-    n_salts = F.ceil(F.col("n_members") / _MEMBERS_PER_SALT)
+    traits, keys = ("size", "n_shared", *_SKETCH), ["hub", "element", "salt"]
+    # The holders of a common difference are salted, and its seekers visit every salt, so that many
+    # tasks share these comparisons whether or not the seekers can be broadcast.
+    n_salts = F.ceil(F.col("n_holders") / _HOLDERS_PER_SALT)
     n_salts = F.least(n_salts, F.lit(task_count(members.sparkSession)))
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
+    seekers = scratch.save(
+        probes.drop("main", "likeliest")
+        .join(members.select("hub", "node", "hub_size", *traits), ["hub", "node"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    )
     own_salt = F.pmod(F.xxhash64("node"), n_salts).alias("salt")
-    visits = members.select("hub", "node", "hub_size", *traits, every_salt)
-    seekers = probes.drop("main", "likeliest", "n_members").join(visits, ["hub", "node"])
-    seekers, keys = scratch.save(seekers), ["hub", "element", "salt"]
+    holders = (
+        _eligible_holders(members, seekers, part, scratch)
+        .join(members, ["hub", "node"])
+        .select("hub", "element", own_salt, *_as_other("node", "root", *traits))
+    )
     sizes = F.col("size") + F.col("other_size")
     n_unlike = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in _SKETCH)
     within_hub = F.least("n_shared", "other_n_shared")
     bounds = _overlap(F.col("k")), within_hub + F.col("n_added"), (sizes - n_unlike) / 2
-    # Two members outside the main class both seek, so one of them may leave it to the other.
-    other_root = F.col("other_root")
-    is_own_turn = (other_root == F.col("main_root")) | (other_root > F.col("root"))
-    # Few differences are sought, and only those are given their holder's long sketch.
-    sought = scratch.lookup(seekers.select("hub", "element"), seekers)
-    held = _entries(members.select("hub", "node", "differences")).join(sought, keys[:2], "semi")
-    holders = held.join(members, ["hub", "node"]).select(
-        "hub", "element", own_salt, *_as_other("node", "root", *traits)
-    )
+    visits = scratch.lookup(seekers.drop("n_holders", "lacking", "max_size"), seekers)
     return (
         spread(holders, *keys)
-        .join(scratch.lookup(seekers), keys)
-        .where(is_own_turn & (F.least(*bounds) + _ROUNDING >= part * sizes))
+        .join(visits, keys)
+        .where(_is_turn_of("root", "other_root") & (F.least(*bounds) + _ROUNDING >= part * sizes))
         .select("hub", "node", "other_node")
         .distinct()
     )
+
+
+def _eligible_holders(
+    members: DataFrame, seekers: DataFrame, part: float, scratch: Scratch
+) -> DataFrame:
+    """The holders of each sought difference that meet the mildest demands of its seekers.
+
+    The others can be nobody's partner there, so they are neither given a sketch nor compared.
+    """
+    demands = seekers.groupBy("hub", "element", "main_root", "n_holders").agg(
+        F.min("lacking").alias("lacking"),
+        F.max("max_size").alias("max_size"),
+        F.min("root").alias("first_seeker"),
+    )
+    return (
+        _entries(members.drop(*_SKETCH))
+        .join(scratch.lookup(demands, seekers), ["hub", "element"])
+        .where(_offer(part) + _ROUNDING >= F.col("lacking"))
+        .where((F.col("size") <= F.col("max_size")) & _is_turn_of("first_seeker", "root"))
+        .select("hub", "node", "element", "n_holders")
+    )
+
+
+def _is_turn_of(seeker_root: str, holder_root: str) -> Column:
+    """Two members outside the main class both seek, so one of them may leave it to the other."""
+    return (F.col(holder_root) == F.col("main_root")) | (F.col(holder_root) > F.col(seeker_root))

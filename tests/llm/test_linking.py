@@ -54,7 +54,7 @@ def classes_of_one_bucket(spark, monkeypatch):
 
 def test_no_link_is_lost_however_unlike_the_hub_is(classes_of_one_bucket, monkeypatch):
     monkeypatch.setattr("panelcast.llm.scratch._MAX_BROADCAST_VALUES", 0)
-    monkeypatch.setattr(linking, "_MEMBERS_PER_SALT", 10)
+    monkeypatch.setattr(linking, "_HOLDERS_PER_SALT", 10)
     chance = random.Random(1)
     sets = [chance.sample(range(1, 15), chance.randint(4, 11)) for _ in range(70)]
     roots, _ = classes_of_one_bucket([range(21, 25), range(21, 26), *sets])
@@ -67,3 +67,37 @@ def test_near_copies_and_a_common_passage_cost_a_comparison_each(classes_of_one_
     copies = [[*passage, -n] for n in range(1, 101)]
     roots, n_pairs = classes_of_one_bucket([*quoting, quoting[7][1:], *copies])
     assert roots[100] == 7 and n_pairs == 0
+
+
+@pytest.fixture
+def last_search_alone(monkeypatch):
+    """Spoil each probe's first try, and record the nodes that the last search then looks at."""
+    probes, eligible_holders, seen = linking._probes, linking._eligible_holders, set()
+
+    def spoiled(*arguments):
+        return probes(*arguments).withColumn("likeliest", F.col("hub"))
+
+    def recorded(*arguments):
+        holders = eligible_holders(*arguments)
+        seen.update(node for (node,) in rows(holders, "node"))
+        return holders
+
+    monkeypatch.setattr(linking, "_probes", spoiled)
+    monkeypatch.setattr(linking, "_eligible_holders", recorded)
+    return seen
+
+
+def test_fragments_seek_each_other_and_not_whole_copies(classes_of_one_bucket, last_search_alone):
+    # Both linked pairs are exactly at the threshold, and the fifth fragment is just short of it.
+    fragments = [range(length) for length in (16, 20, 50, 40, 63)]
+    copies = [[x for x in range(200) if x != lost] for lost in range(100, 200)]
+    roots, _ = classes_of_one_bucket([*fragments, *copies, range(200)])
+    assert (roots[1], roots[3]) == (0, 2) and 4 not in roots
+    assert last_search_alone <= set(range(len(fragments)))
+
+
+def test_the_last_search_finds_all_links_by_itself(classes_of_one_bucket, last_search_alone):
+    chance = random.Random(2)
+    sets = [chance.sample(range(1, 15), chance.randint(4, 11)) for _ in range(70)]
+    roots, n_pairs = classes_of_one_bucket(sets)
+    assert len(roots) > 10 and n_pairs > 10
