@@ -152,7 +152,8 @@ def _repeated_windows(texts: DataFrame, width: int, n_buckets: int, wanted: rang
             held = [firsts]
             yield pa.record_batch(_joined([settled, repeats]))
 
-    parcels = texts.mapInArrow(send, _PARCELS)
+    # Tasks follow the buckets in number, so what one reads does not grow with the corpus.
+    parcels = texts.mapInArrow(send, _PARCELS).repartition(len(wanted), "bucket")
     return parcels.groupBy("bucket").applyInArrow(count, "doc_id long, start int")
 
 
