@@ -2,14 +2,15 @@
 
 Each window has two Rabin-Karp hashes. One chooses its bucket and the other, of 64 bits, identifies
 it there. Buckets keep their size as the corpus grows, and so does the chance that a window is taken
-for another: about one in 10**13. Windows travel as arrays, one row per bucket and batch.
+for another: about one in 10**13. Windows travel packed, one row per bucket and batch, and the
+repeated ones return to their documents in the same way: no window is ever a row of its own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +21,26 @@ from pyspark.sql import functions as F
 from panelcast.llm.columns import WHITESPACE, WORD, bind, text_or_empty, with_looked_up
 from panelcast.llm.scratch import Scratch
 from panelcast.llm.text_arrays import (
-    Ragged,
+    binaries,
     expand,
     factorize,
     mix,
     plain_words,
     run_bounds,
+    text_bytes,
     text_slices,
     windows,
 )
-from panelcast.runtime import materialize, ship_package, task_count
+from panelcast.runtime import keep_freed_memory, materialize, ship_package, task_count
 
 _BUCKET_BASE = 0xD1342543DE82EF95
 _TEXT_BYTES_PER_BUCKET = 1 << 22
 _WINDOWS_AT_ONCE = 1 << 19
-_PARCELS = "bucket long, doc_id array<long>, start array<int>, fingerprint array<long>"
+# Repeats are gathered in buckets of whole documents that have about this much text.
+_TEXT_BYTES_PER_GATHERING = 1 << 24
+_FIELD_TYPES = {"doc_id": np.int64, "start": np.int32, "fingerprint": np.uint64}
+_PLACES = "bucket long, doc_id binary, start binary"
+_SPANS = "doc_id long, spans array<struct<start: int, end: int>>"
 
 # Equally long arrays that describe windows, by field.
 Windows = dict[str, np.ndarray]
@@ -67,16 +73,14 @@ def repeated_spans(
     ).dropna(subset="doc_id")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     per_pass = max(task_count(spark), math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET / passes))
+    n_gatherings = max(task_count(spark), math.ceil(n_bytes / _TEXT_BYTES_PER_GATHERING))
     with Scratch(spark) as scratch:
         found = [
-            scratch.save(_repeated_windows(texts, width, passes * per_pass, wanted))
+            scratch.save(_repeated_windows(texts, width, passes * per_pass, wanted, n_gatherings))
             for wanted in (range(n * per_pass, (n + 1) * per_pass) for n in range(passes))
         ]
-        starts = F.sort_array(F.collect_list("start"))
-        spans = bind(starts, lambda ordered: _merge(ordered, width)).alias("spans")
-        # A document's windows are scattered over all buckets, so there is nothing to combine early.
-        by_document = reduce(DataFrame.union, found).repartition("doc_id").groupBy("doc_id")
-        return materialize(by_document.agg(spans))
+        repeats = reduce(DataFrame.union, found).repartitionById(n_gatherings, _bucket_number())
+        return materialize(repeats.mapInArrow(partial(_merge, width=width), _SPANS))
 
 
 def remove_spans(
@@ -111,8 +115,10 @@ def remove_spans(
     return with_looked_up(docs, F.col(id_col), spans.select("doc_id", "spans"), result)
 
 
-def _repeated_windows(texts: DataFrame, width: int, n_buckets: int, wanted: range) -> DataFrame:
-    """``doc_id`` and ``start`` of each window in the wanted buckets that a smaller id has too.
+def _repeated_windows(
+    texts: DataFrame, width: int, n_buckets: int, wanted: range, n_gatherings: int
+) -> DataFrame:
+    """The windows in the wanted buckets that a smaller id has too, in new buckets by document.
 
     A batch sends a window to its bucket for its first document only, so a passage in a third of
     the corpus does not crowd one bucket. The other occurrences are settled already; they travel
@@ -135,26 +141,39 @@ def _repeated_windows(texts: DataFrame, width: int, n_buckets: int, wanted: rang
                 }
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         for seen in _gathered(hashed(batches)):
             firsts, repeats = _settle(seen)
-            yield _parcelled(firsts, "doc_id", "start", "fingerprint")
-            spread = mix(repeats["doc_id"].view(np.uint64)) % len(wanted)
-            repeats["bucket"] = wanted.start + spread.view(np.int64)
-            settled = _parcelled(repeats, "doc_id", "start")
-            yield settled.append_column("fingerprint", pa.nulls(len(settled), pa.list_(pa.int64())))
+            yield _parcelled(firsts, *_FIELD_TYPES)
+            settled = _by_document(repeats, len(wanted))
+            yield settled.append_column("fingerprint", pa.nulls(len(settled), pa.binary()))
 
-    def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[Windows] = []
+    def repeated(parcels: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
+        held, n_held, n_firsts = [], 0, 0
         for batch in parcels:
-            settled = _flattened(batch.filter(batch["fingerprint"].is_null()), "doc_id", "start")
-            arrived = _flattened(batch.drop_null(), "doc_id", "start", "fingerprint")
-            firsts, repeats = _settle(_joined([arrived, *held]))
-            held = [firsts]
-            yield pa.record_batch(_joined([settled, repeats]))
+            yield _flattened(batch.filter(batch["fingerprint"].is_null()), "doc_id", "start")
+            held.append(_flattened(batch.drop_null(), *_FIELD_TYPES))
+            n_held += len(held[-1]["start"])
+            # Waiting until the windows have doubled keeps the work linear in any size of batch.
+            if n_held > 2 * max(n_firsts, _WINDOWS_AT_ONCE):
+                firsts, repeats = _settle(_joined(held))
+                held = [firsts]
+                n_held = n_firsts = len(firsts["start"])
+                yield repeats
+        if held:
+            yield _settle(_joined(held))[1]
+
+    def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = ({"doc_id": x["doc_id"], "start": x["start"]} for x in repeated(parcels))
+        return (_by_document(repeats, n_gatherings) for repeats in _gathered(places))
+
+    # Each bucket has a task of its own, so what one reads does not grow with the corpus.
+    parcels = texts.mapInArrow(send, f"{_PLACES}, fingerprint binary")
+    return parcels.repartitionById(len(wanted), _bucket_number()).mapInArrow(count, _PLACES)
 
-    # Tasks follow the buckets in number, so what one reads does not grow with the corpus.
-    parcels = texts.mapInArrow(send, _PARCELS).repartition(len(wanted), "bucket")
-    return parcels.groupBy("bucket").applyInArrow(count, "doc_id long, start int")
+
+def _bucket_number() -> Column:
+    return F.col("bucket").cast("int")
 
 
 def _settle(seen: Windows) -> tuple[Windows, Windows]:
@@ -183,25 +202,37 @@ def _gathered(parts: Iterable[Windows]) -> Iterator[Windows]:
 
 
 def _parcelled(seen: Windows, *fields: str) -> pa.RecordBatch:
-    """One row per bucket, with arrays of the ``fields``."""
+    """One row per bucket, with the bytes of the ``fields``, which Spark copies without decoding."""
     order = pc.sort_indices(pa.array(seen["bucket"])).to_numpy().view(np.int64)
     bounds = run_bounds(seen["bucket"][order])
-    lists = {name: Ragged(seen[name][order], bounds).to_lists() for name in fields}
-    return pa.record_batch({"bucket": seen["bucket"][order[bounds[:-1]]], **lists})
-
+    packed = {
+        name: binaries(seen[name][order], bounds * seen[name].itemsize).cast(pa.binary())
+        for name in fields
+    }
+    return pa.record_batch({"bucket": seen["bucket"][order[bounds[:-1]]], **packed})
 
-def _flattened(parcels: pa.RecordBatch, *fields: str) -> Windows:
-    return {name: parcels[name].flatten().to_numpy() for name in fields}
 
+def _by_document(seen: Windows, n_buckets: int) -> pa.RecordBatch:
+    buckets = (mix(seen["doc_id"].view(np.uint64)) % n_buckets).view(np.int64)
+    return _parcelled({**seen, "bucket": buckets}, "doc_id", "start")
 
-def _merge(starts: Column, width: int) -> Column:
-    """Maximal intervals from the ascending starts of windows; windows that touch are joined."""
 
-    def is_apart(start: Column, other: Column) -> Column:
-        return F.coalesce(F.abs(start - F.get(starts, other)) > width, F.lit(True))
-
-    opening = F.filter(starts, lambda start, i: is_apart(start, i - 1))
-    closing = F.filter(starts, lambda start, i: is_apart(start, i + 1))
-    return F.zip_with(
-        opening, closing, lambda a, b: F.struct(a.alias("start"), (b + width).alias("end"))
-    )
+def _flattened(parcels: pa.RecordBatch, *fields: str) -> Windows:
+    packed = {name: text_bytes(parcels[name].cast(pa.large_binary())).values for name in fields}
+    return {name: data.view(_FIELD_TYPES[name]) for name, data in packed.items()}
+
+
+def _merge(parcels: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Maximal intervals from all repeats of some documents; windows that touch are joined."""
+    if not (parts := [_flattened(batch, "doc_id", "start") for batch in parcels]):
+        return
+    repeats = _joined(parts)
+    numbers, examples = factorize(repeats["doc_id"])
+    # Starts have 31 bits, so the places of different documents are never close.
+    places = np.sort(numbers << 32 | repeats["start"])
+    is_apart = np.diff(places) > width
+    opening, closing = places[np.append(True, is_apart)], places[np.append(is_apart, True)]
+    ends = opening.astype(np.int32), closing.astype(np.int32) + np.int32(width)
+    spans = pa.StructArray.from_arrays(ends, ["start", "end"])
+    lists = pa.ListArray.from_arrays(run_bounds(opening >> 32).astype(np.int32), spans)
+    yield pa.record_batch({"doc_id": repeats["doc_id"][examples], "spans": lists})

@@ -65,3 +65,28 @@ def test_an_empty_table_has_no_spans_and_leaves_no_files(spark, tmp_path, monkey
     monkeypatch.setattr("panelcast.llm.scratch.fresh_shared_path", lambda _: f"{shared}/steps")
     assert rows(substrings.repeated_spans(documents(spark, []))) == []
     assert list(shared.iterdir()) == []
+
+
+@pytest.mark.parametrize("large_types", ["false", "true"])
+def test_the_windows_of_copies_are_not_stored_one_by_one(spark, monkeypatch, large_types):
+    save, n_stored = substrings.Scratch.save, []
+
+    def counted(scratch, df):
+        n_stored.append(scratch.n_rows(saved := save(scratch, df)))
+        return saved
+
+    monkeypatch.setattr(substrings.Scratch, "save", counted)
+    docs = documents(spark, [" ".join(map(str, range(20_000)))] * 4)
+    with configured(spark, {"spark.sql.execution.arrow.useLargeVarTypes": large_types}):
+        spans = substrings.repeated_spans(docs).selectExpr("doc_id", "inline(spans)")
+    assert rows(spans) == [(n, 0, 20_000) for n in (1, 2, 3)]
+    assert sum(n_stored) < 2_000
+
+
+def test_a_bucket_that_is_settled_in_parts_keeps_the_smallest_id(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_WINDOWS_AT_ONCE", 1)
+    text = " ".join(map(str, range(200)))
+    docs = table(spark, [(n, text) for n in range(20)]).repartition(10)
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        spans = substrings.repeated_spans(docs).selectExpr("doc_id", "inline(spans)")
+    assert rows(spans) == [(n, 0, 200) for n in range(1, 20)]
