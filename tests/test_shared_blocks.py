@@ -5,7 +5,8 @@ import pytest
 
 from panelcast.models import shared_blocks
 from panelcast.models.boosting import Booster, LocalRows, Slots
-from panelcast.models.histograms import BinnedRows, Trees
+from panelcast.models.histograms import BinnedRows, Descent, Sample, Trees
+from panelcast.models.losses import Losses
 from panelcast.models.shared_blocks import SharedBlock, SharedDescent, bundled
 from panelcast.models.summaries import Ranks, merge
 
@@ -71,3 +72,25 @@ def test_long_groups_are_ranked_like_short_ones():
     groups, values = random.choice([0, 2, 5], 5_000), random.normal(size=5_000).round(2)
     expected = Ranks.merged([Ranks(groups, values, np.ones(5_000, np.int64), 64)])
     np.testing.assert_array_equal(Ranks.of(groups, values, 64)[:3], expected[:3])
+
+
+def test_quantile_fits_count_sides_instead_of_weighing_every_row(monkeypatch):
+    by_row, shared = _both_forms(2_000)
+    residuals = np.resize([-2, -0.5, -0.1, 0, 0.1, 0.5, 3, 4], 2_000)
+    by_row.block.residuals[:] = shared.block.residuals[0][:] = residuals
+    losses = Losses(QUANTILES, np.full(3, 2.0**-24), tolerances=np.full(3, 0.5))
+    roots = Trees(np.array([[0, 0, 0], [1, 1, 1], [0, 0, 0], [0, 1, 2]]))
+    weights, n_weighed = Losses.weights, []
+
+    def histogram(rows):
+        rows.draw(Sample(1, np.array([0, 1 << 31, 1 << 32])))
+        return rows.total(Descent.histogram, roots, np.ones(3, bool), np.arange(5), 1024, losses)
+
+    def counted(self, fits, own):
+        n_weighed.append(len(own))
+        return weights(self, fits, own)
+
+    expected = histogram(by_row)
+    monkeypatch.setattr(Losses, "weights", counted)
+    np.testing.assert_array_equal(histogram(shared), expected)
+    assert max(n_weighed) == 3
