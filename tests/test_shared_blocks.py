@@ -94,3 +94,15 @@ def test_quantile_fits_count_sides_instead_of_weighing_every_row(monkeypatch):
     monkeypatch.setattr(Losses, "weights", counted)
     np.testing.assert_array_equal(histogram(shared), expected)
     assert max(n_weighed) == 3
+
+
+def test_splits_on_a_run_of_codes_decode_no_column(monkeypatch):
+    by_row, shared = _both_forms(9_000)
+    site, none = int(SLOTS.starts[4]) + 5, np.iinfo(np.int32).max
+    leaves = [(0, none, 0, node) for node in (2, 3, 4)]
+    splits = np.array([(0, 100, none, 1), (4, site, site, 3), *leaves]).T
+    monkeypatch.delattr(SharedDescent, "_slots")
+    for rows in (by_row, shared):
+        rows.draw(Sample(1, np.array([1, 0, 0])))
+        rows.subtract(Trees(splits, 2, np.arange(5.0)))
+    np.testing.assert_array_equal(shared.block.residuals[0], by_row.block.residuals[0])
