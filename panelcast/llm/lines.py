@@ -59,6 +59,7 @@ def duplicate_lines(
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.save(_signatures(lines, width, bands, rows))
         pairs = hub_pairs(_by_band(signed), scratch)
+        scratch.release(signed)
         paired = paired_nodes(pairs, scratch).withColumn("is_paired", F.lit(True))
         content = F.when(F.col("is_paired"), F.col("line")).alias("content")
         places = scratch.save(

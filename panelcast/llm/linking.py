@@ -3,8 +3,9 @@
 The members of a bucket are compared with one of them, its *hub*. That joins a group of near copies,
 however large, with one comparison each. Those left outside their hub's class may still resemble
 another member, but only one that differs from the hub in the same way, and a prefix filter
-(Bayardo, Ma and Srikant, 2007) on those differences finds every such pair. The classes are thus
-exactly those that verifying all pairs of all buckets would give.
+(Bayardo, Ma and Srikant, 2007) on those differences finds every such pair. Under a hub with few
+members, comparing them directly costs less than that filter. The classes are thus exactly those
+that verifying all pairs of all buckets would give.
 """
 
 from collections.abc import Callable
@@ -17,6 +18,8 @@ from panelcast.llm.scratch import Scratch
 from panelcast.runtime import spread, task_count
 
 _ROUNDING = 1e-6
+# The prefix filter shuffles a row per difference, which pays only if it saves many comparisons.
+_MAX_DIRECT_MEMBERS = 64
 _HOLDERS_PER_SALT = 2_000
 # The 64-bit words of a sketch of a member's differences from its hub.
 _SKETCH = tuple(f"sketch_{number}" for number in range(16))
@@ -68,31 +71,46 @@ def similar_classes(
     links = compared.where(is_link(F.col("n_shared"), "hub_size")).select("hub", "node")
     roots = connected_components(links, scratch, compared)
 
-    def united(roots: DataFrame, candidates: DataFrame, members: DataFrame) -> DataFrame:
-        others = members.select("hub", *_as_other("node", "size", "n_shared", "differences"))
-        both = candidates.join(members, ["hub", "node"]).join(others, ["hub", "other_node"])
+    def others(members: DataFrame, *names: str) -> DataFrame:
+        return members.select("hub", *_as_other("node", "size", "n_shared", "differences", *names))
+
+    def linked(both: DataFrame) -> DataFrame:
         n_alike = F.size(F.array_intersect("differences", "other_differences"))
-        further = both.where(is_link(_overlap(n_alike), "other_size")).select("node", "other_node")
+        return both.where(is_link(_overlap(n_alike), "other_size")).select("node", "other_node")
+
+    def verified(candidates: DataFrame, members: DataFrame) -> DataFrame:
+        own = candidates.join(members, ["hub", "node"])
+        return linked(own.join(others(members), ["hub", "other_node"]))
+
+    def united(roots: DataFrame, further: DataFrame) -> DataFrame:
         known = scratch.save(roots.union(further))
         has_grown = scratch.n_rows(known) > scratch.n_rows(roots)
         return connected_components(known, scratch, known) if has_grown else roots
 
+    rivals = _under_mixed_hubs(with_root(compared, scratch.lookup(roots)), scratch)
+    is_among_few = F.col("n_members") <= _MAX_DIRECT_MEMBERS
+    few, crowds = rivals.where(is_among_few), scratch.save(rivals.where(~is_among_few))
+    neighbours = few.join(others(few, "root").hint("merge"), "hub")
+    direct = linked(neighbours.where(F.col("root") < F.col("other_root")))
+    if not scratch.n_rows(crowds):
+        return united(roots, direct)
+
     # Two sets are linked if they share this part of their summed sizes.
     part = threshold / (1 + threshold)
-    probes = scratch.save(_probes(compared, scratch.lookup(roots), part, scratch))
+    probes = scratch.save(_probes(crowds, part, scratch))
     if not scratch.n_rows(probes):
-        return roots
+        return united(roots, direct)
     # One link into a class is enough, so each probe first tries only its likeliest partner.
     likeliest = probes.select("hub", "node", F.col("likeliest").alias("other_node")).distinct()
-    roots = united(roots, likeliest, compared)
+    roots = united(roots, direct.union(verified(likeliest, crowds)))
 
     lookup = scratch.lookup(roots)
     probes = with_root(with_root(probes, lookup), lookup, "main", "main_root")
     probes = probes.where(F.col("root") != F.col("main_root"))
     open_hubs = probes.select("hub").distinct()
-    unsettled = compared.join(scratch.lookup(open_hubs, compared), "hub")
+    unsettled = crowds.select(compared.columns).join(scratch.lookup(open_hubs, crowds), "hub")
     members = scratch.save(with_root(unsettled, lookup).withColumns(_sketch()))
-    return united(roots, _remaining_pairs(members, probes, part, scratch), members)
+    return united(roots, verified(_remaining_pairs(members, probes, part, scratch), members))
 
 
 def _compare(
@@ -136,7 +154,15 @@ def _entries(members: DataFrame) -> DataFrame:
     return exploded.drop("differences")
 
 
-def _probes(compared: DataFrame, roots: DataFrame, part: float, scratch: Scratch) -> DataFrame:
+def _under_mixed_hubs(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of hubs that have several classes, with the largest as ``main``."""
+    largest = F.when(F.count("*") > 1, F.max(F.struct("count", "root"))["root"]).alias("main")
+    by_hub = members.groupBy("hub", "root").count().groupBy("hub")
+    mixed = by_hub.agg(largest, F.sum("count").alias("n_members")).dropna()
+    return members.join(scratch.lookup(mixed), "hub")
+
+
+def _probes(members: DataFrame, part: float, scratch: Scratch) -> DataFrame:
     """The differences under which members outside their hub's ``main`` class must seek partners.
 
     Such a member orders its differences from common to rare. If the ``k``-th is the rarest that a
@@ -146,12 +172,7 @@ def _probes(compared: DataFrame, roots: DataFrame, part: float, scratch: Scratch
     Each probe carries its demands: a partner must offer what the seeker is ``lacking``, and have no
     more than ``max_size`` elements. So a fragment of the hub does not seek among its whole copies.
     """
-    placed = with_root(compared, roots)
-    largest = F.when(F.count("*") > 1, F.max(F.struct("count", "root"))["root"]).alias("main")
-    by_hub = placed.groupBy("hub", "root").count().groupBy("hub")
-    mixed = by_hub.agg(largest).dropna()
-    entries = _entries(placed.join(scratch.lookup(mixed), "hub"))
-
+    entries = _entries(members)
     size, n_shared, offer = F.col("size"), F.col("n_shared"), _offer(part)
     bridges = (
         entries.groupBy("hub", "element")

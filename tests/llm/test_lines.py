@@ -1,6 +1,8 @@
 """Fuzzy line dedup, against comparing all pairs of lines."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -62,3 +64,21 @@ def test_odd_rows_and_other_columns(spark):
     expected = [(1, "a\nb"), (1, "a\nb"), (None, "a"), (2, None), (3, ""), (4, ""), (4, None)]
     assert_same_rows(rows(cut, "doc_id", "kept_text"), expected)
     corpus.assert_clashes_survive(cut)
+
+
+def test_signatures_leave_the_disk_before_lines_are_compared(spark, monkeypatch):
+    hub_pairs, similar_classes, files, left = lines.hub_pairs, lines.similar_classes, [], []
+
+    def paired(entries, scratch):
+        files.extend(Path(urlparse(name).path) for name in entries.inputFiles())
+        return hub_pairs(entries, scratch)
+
+    def compared(*arguments):
+        left.extend(filter(Path.exists, files))
+        return similar_classes(*arguments)
+
+    monkeypatch.setattr(lines, "hub_pairs", paired)
+    monkeypatch.setattr(lines, "similar_classes", compared)
+    line = " ".join(prose(0, 40))
+    assert rows(lines.duplicate_lines(documents(spark, [line, line + "!"]))) == [(1, [0])]
+    assert files and not left

@@ -101,3 +101,11 @@ def test_the_last_search_finds_all_links_by_itself(classes_of_one_bucket, last_s
     sets = [chance.sample(range(1, 15), chance.randint(4, 11)) for _ in range(70)]
     roots, n_pairs = classes_of_one_bucket(sets)
     assert len(roots) > 10 and n_pairs > 10
+
+
+def test_few_members_are_compared_without_a_row_per_difference(classes_of_one_bucket, monkeypatch):
+    monkeypatch.delattr(linking, "_entries")
+    chance = random.Random(3)
+    sets = [chance.sample(range(1, 13), chance.randint(5, 10)) for _ in range(30)]
+    roots, _ = classes_of_one_bucket([range(21, 25), range(21, 26), *sets])
+    assert roots[1] == 0 and len(roots) > 3
