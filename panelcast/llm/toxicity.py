@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.columns import text_function, text_or_empty, with_fields
 from panelcast.llm.scratch import Scratch
-from panelcast.llm.text_arrays import Ragged, expand, factorize, folded_spans, salted, span_hashes
+from panelcast.llm.text_arrays import (
+    Ragged,
+    bounds_of,
+    expand,
+    factorize,
+    folded_spans,
+    salted,
+    span_hashes,
+)
 from panelcast.runtime import spread_if_narrow
 
 _STEM_LETTERS = range(4, 8)
@@ -33,6 +41,7 @@ _N_COMMON, _COMMON_VALUE = 32, 0.2
 # or their mere number would drown the telling terms.
 _N_UNDAMPED = 32
 _BYTES_PER_INPUT = 4
+_INPUTS_PER_FETCH = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -145,14 +154,16 @@ def train_toxicity(
         keyed = distinct.agg(F.max("label").alias("label"), F.xxhash64("text").alias("key"))
         examples = spread_if_narrow(scratch.save(keyed), "key")
         terms, values = _choose_terms(examples, params.max_terms, scratch)
-        reduce = text_function(
-            spark,
-            lambda part: (present_terms(part, terms, params.buckets).to_lists(),),
-            "terms array<int>",
-        )
-        matrix = examples.select("key", "label", reduce("text")["terms"].alias("terms"))
-        table = _fetch_within(scratch.save(matrix), params.max_bytes)
-    return _fit(terms, values, Ragged.from_lists(table["terms"]), table["label"].to_numpy(), params)
+        input_type = np.min_scalar_type(len(terms) + params.buckets)
+
+        def packed_inputs(part: pa.Array) -> tuple:
+            present = present_terms(part, terms, params.buckets)
+            return ([present.row(n).astype(input_type).tobytes() for n in range(len(part))],)
+
+        reduce = text_function(spark, packed_inputs, "inputs binary")
+        matrix = examples.select("key", "label", reduce("text")["inputs"].alias("inputs"))
+        inputs, marks = _fetch_within(scratch.save(matrix), input_type, params.max_bytes)
+    return _fit(terms, values, inputs, marks, params)
 
 
 def score_toxicity(
@@ -213,13 +224,26 @@ def _choose_terms(
     return table["term"].to_numpy().view(np.uint64), table["value"].to_numpy()
 
 
-def _fetch_within(matrix: DataFrame, max_bytes: int) -> pa.Table:
-    """The examples in the order of their keys, as far as their inputs fit ``max_bytes``."""
-    sizes = matrix.select("key", F.size("terms").alias("n_inputs")).toArrow().sort_by("key")
-    n_bytes = _BYTES_PER_INPUT * sizes["n_inputs"].to_numpy().cumsum(dtype=np.int64)
-    if (beyond := sizes["key"].to_numpy()[n_bytes > max_bytes]).size:
-        matrix = matrix.where(F.col("key") < int(beyond[0]))
-    return matrix.toArrow().sort_by("key")
+def _fetch_within(
+    matrix: DataFrame, input_type: np.dtype, max_bytes: int
+) -> tuple[Ragged, np.ndarray]:
+    """The inputs and labels in the order of their keys, as far as the inputs fit ``max_bytes``.
+
+    They arrive a few megabytes at a time and go straight to their place, so they are held once.
+    """
+    sizes = matrix.select("key", F.length("inputs").alias("n_bytes")).toArrow().sort_by("key")
+    keys, counts = sizes["key"].to_numpy(), sizes["n_bytes"].to_numpy() // input_type.itemsize
+    if (beyond := keys[_BYTES_PER_INPUT * counts.cumsum(dtype=np.int64) > max_bytes]).size:
+        matrix, counts = matrix.where(F.col("key") < int(beyond[0])), counts[keys < beyond[0]]
+    values, lengths, labels, start = np.empty(counts.sum(), input_type), [], [], 0
+    pieces = matrix.repartitionByRange(1 + len(values) // _INPUTS_PER_FETCH, "key")
+    for _, label, packed in pieces.sortWithinPartitions("key").toLocalIterator():
+        own = np.frombuffer(packed, input_type)
+        values[start : start + len(own)] = own
+        start += len(own)
+        lengths.append(len(own))
+        labels.append(label)
+    return Ragged(values, bounds_of(lengths)), np.array(labels, np.int32)
 
 
 def _fit(

@@ -113,3 +113,16 @@ def test_without_both_labels_every_text_gets_the_same_verdict(spark, labels, pre
     docs = with_clashes(documents(spark, ["one two", "two three", None]))
     model = toxicity.train_toxicity(docs, small_frame(spark, enumerate(labels), LABELS))
     assert set(rows(toxicity.score_toxicity(docs, model), "predicted")) == {(predicted,)}
+
+
+def test_examples_are_fetched_in_pieces_of_two_bytes_an_input(spark, monkeypatch):
+    docs = documents(spark, ["", *(" ".join(prose(n, 5 * n)) for n in range(1, 20))])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    _, ids, texts = zip(*sorted(rows(docs.select(F.xxhash64("text"), "doc_id", "text"))))
+    monkeypatch.setattr(toxicity, "_INPUTS_PER_FETCH", 200, raising=False)
+    monkeypatch.setattr(toxicity, "_fit", lambda *arguments: arguments)
+    terms, _, inputs, marks, params = toxicity.train_toxicity(docs, labels)
+    expected = toxicity.present_terms(pa.array(texts), terms, params.buckets)
+    assert inputs.to_lists().to_pylist() == expected.to_lists().to_pylist()
+    assert marks.tolist() == [number % 2 for number in ids]
+    assert inputs.values.itemsize == 2
