@@ -122,7 +122,7 @@ def test_examples_are_fetched_in_pieces_of_two_bytes_an_input(spark, monkeypatch
     monkeypatch.setattr(toxicity, "_INPUTS_PER_FETCH", 200, raising=False)
     monkeypatch.setattr(toxicity, "_fit", lambda *arguments: arguments)
     terms, _, inputs, marks, params = toxicity.train_toxicity(docs, labels)
-    expected = toxicity.present_terms(pa.array(texts), terms, params.buckets)
+    expected = toxicity.present_terms(pa.array(texts, pa.large_string()), terms, params.buckets)
     assert inputs.to_lists().to_pylist() == expected.to_lists().to_pylist()
     assert marks.tolist() == [number % 2 for number in ids]
     assert inputs.values.itemsize == 2
