@@ -6,6 +6,9 @@ another member, but only one that differs from the hub in the same way, and a pr
 (Bayardo, Ma and Srikant, 2007) on those differences finds every such pair. Under a hub with few
 members, comparing them directly costs less than that filter. The classes are thus exactly those
 that verifying all pairs of all buckets would give.
+
+The differences under a crowded hub are indexed once, as lists of their holders. Only the probes and
+holders that pass the filter's bounds become rows.
 """
 
 from collections.abc import Callable
@@ -13,13 +16,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.columns import bind
 from panelcast.llm.components import connected_components, with_root
+from panelcast.llm.packs import pack_count, packed_groups
 from panelcast.llm.scratch import Scratch
 from panelcast.runtime import spread, task_count
 
 _ROUNDING = 1e-6
-# The prefix filter shuffles a row per difference, which pays only if it saves many comparisons.
+# The prefix filter shuffles every difference, which pays only if it saves many comparisons.
 _MAX_DIRECT_MEMBERS = 64
+# A larger crowd is indexed in sections, which bounds the list of a difference that all hold.
+_MEMBERS_PER_SECTION = 20_000
 _HOLDERS_PER_SALT = 2_000
 # The 64-bit words of a sketch of a member's differences from its hub.
 _SKETCH = tuple(f"sketch_{number}" for number in range(16))
@@ -97,7 +104,8 @@ def similar_classes(
 
     # Two sets are linked if they share this part of their summed sizes.
     part = threshold / (1 + threshold)
-    probes = scratch.save(_probes(crowds, part, scratch))
+    entries = scratch.save(_entries(crowds))
+    probes = scratch.save(_probes(entries, part, scratch))
     if not scratch.n_rows(probes):
         return united(roots, direct)
     # One link into a class is enough, so each probe first tries only its likeliest partner.
@@ -110,7 +118,8 @@ def similar_classes(
     open_hubs = probes.select("hub").distinct()
     unsettled = crowds.select(compared.columns).join(scratch.lookup(open_hubs, crowds), "hub")
     members = scratch.save(with_root(unsettled, lookup).withColumns(_sketch()))
-    return united(roots, verified(_remaining_pairs(members, probes, part, scratch), members))
+    remaining = _remaining_pairs(members, entries, probes, part, scratch)
+    return united(roots, verified(remaining, members))
 
 
 def _compare(
@@ -144,25 +153,86 @@ def _overlap(n_alike: Column) -> Column:
     return F.col("n_shared") + F.col("other_n_shared") - F.col("hub_size") + n_alike
 
 
-def _offer(part: float) -> Column:
+def _offer(holder: Column, part: float) -> Column:
     """How many more of the hub's elements a member has than its own ``part`` of a link needs."""
-    return F.col("n_shared") - part * F.col("size")
+    return holder["n_shared"] - part * holder["size"]
 
 
 def _entries(members: DataFrame) -> DataFrame:
-    exploded = members.select("*", F.posexplode("differences").alias("place", "element"))
-    return exploded.drop("differences")
+    """A list of ``holders`` for each section and difference that several classes may hold."""
+    of_hub, traits = ("hub", "hub_size", "main", "n_packs"), ("node", "root", "size", "n_shared")
+
+    def held(element: Column, place: Column) -> Column:
+        is_added = place < F.col("size") - F.col("n_shared")
+        return F.struct(element.alias("key"), *traits, is_added.alias("is_added"))
+
+    def may_bridge(group: Column) -> Column:
+        is_mixed = F.array_min(group["root"]) != F.array_max(group["root"])
+        return (F.col("n_sections") > 1) | ((F.size(group) > 1) & is_mixed)
+
+    n_sections = F.ceil(F.col("n_members") / _MEMBERS_PER_SECTION)
+    differences = members.select(
+        *of_hub,
+        n_sections.alias("n_sections"),
+        F.pmod(F.xxhash64("node"), n_sections).alias("section"),
+        F.transform("differences", held).alias("items"),
+    )
+    group = F.explode(F.filter("groups", may_bridge)).alias("group")
+    return (
+        packed_groups(differences)
+        .select(*of_hub, group)
+        .select(
+            *of_hub,
+            F.col("group")[0]["key"].alias("element"),
+            F.col("group")[0]["is_added"].alias("is_added"),
+            F.arrays_zip(*(F.col("group")[name].alias(name) for name in traits)).alias("holders"),
+        )
+    )
 
 
 def _under_mixed_hubs(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of hubs that have several classes, with the largest as ``main``."""
-    largest = F.when(F.count("*") > 1, F.max(F.struct("count", "root"))["root"]).alias("main")
-    by_hub = members.groupBy("hub", "root").count().groupBy("hub")
-    mixed = by_hub.agg(largest, F.sum("count").alias("n_members")).dropna()
-    return members.join(scratch.lookup(mixed), "hub")
+    n_differences = F.col("size") + F.col("hub_size") - 2 * F.col("n_shared")
+    classes = members.groupBy("hub", "root").agg(
+        F.count("*").alias("count"), F.sum(n_differences).alias("n_differences")
+    )
+    mixed = classes.groupBy("hub").agg(
+        F.when(F.count("*") > 1, F.max(F.struct("count", "root"))["root"]).alias("main"),
+        F.sum("count").alias("n_members"),
+        pack_count(F.sum("n_differences")).alias("n_packs"),
+    )
+    return members.join(scratch.lookup(mixed.dropna()), "hub")
+
 
+def _bridges(entries: DataFrame, part: float) -> DataFrame:
+    """The differences that several classes hold, with the ``likeliest`` partner among the holders.
 
-def _probes(members: DataFrame, part: float, scratch: Scratch) -> DataFrame:
+    Those that the same members hold lead to the same partners, so one stands for all ``n_alike``.
+    """
+    offers = F.transform("holders", lambda x: F.struct(_offer(x, part).alias("offer"), x["node"]))
+    best = F.array_max(offers).cast("struct<offer: double, node: long>")
+    is_mixed = F.min(F.array_min("holders.root")) != F.max(F.array_max("holders.root"))
+    return (
+        entries.select("*", F.inline(F.array(best)))
+        .groupBy("hub", "element", "is_added")
+        .agg(
+            F.sum(F.size("holders")).alias("n_holders"),
+            F.when(is_mixed, F.bit_xor(F.xxhash64("holders.node"))).alias("company"),
+            F.max("offer").alias("best_offer"),
+            F.max_by("node", "offer").alias("likeliest"),
+        )
+        .dropna(subset="company")
+        .groupBy("hub", "n_holders", "company")
+        .agg(
+            *(F.max(name).alias(name) for name in ("element", "best_offer", "likeliest")),
+            F.count("*").cast("int").alias("n_alike"),
+            F.count_if("is_added").cast("int").alias("n_added"),
+        )
+        .drop("company")
+    )
+
+
+def _probes(entries: DataFrame, part: float, scratch: Scratch) -> DataFrame:
     """The differences under which members outside their hub's ``main`` class must seek partners.
 
     Such a member orders its differences from common to rare. If the ``k``-th is the rarest that a
@@ -172,39 +242,39 @@ def _probes(members: DataFrame, part: float, scratch: Scratch) -> DataFrame:
     Each probe carries its demands: a partner must offer what the seeker is ``lacking``, and have no
     more than ``max_size`` elements. So a fragment of the hub does not seek among its whole copies.
     """
-    entries = _entries(members)
-    size, n_shared, offer = F.col("size"), F.col("n_shared"), _offer(part)
-    bridges = (
-        entries.groupBy("hub", "element")
-        .agg(
-            F.count("*").alias("n_holders"),
-            F.when(F.min("root") != F.max("root"), F.bit_xor(F.xxhash64("node"))).alias("holders"),
-            F.max(offer).alias("best_offer"),
-            F.max_by("node", offer).alias("likeliest"),
-        )
-        .dropna(subset="holders")
-    )
-    own = Window.partitionBy("hub", "node")
-    common_first = own.orderBy(F.desc("n_holders"), "holders", "element")
-    standing = {
-        "k": F.row_number().over(common_first),
-        "n_added": F.count_if(F.col("place") < size - n_shared).over(own),
-        # Differences that the same members hold lead to the same partners, so one will do.
-        "is_last": ~F.lead("holders").over(common_first).eqNullSafe(F.col("holders")),
-    }
-    demands = {
-        "lacking": part * size + F.col("hub_size") - n_shared - F.col("k"),
-        "max_size": F.floor((n_shared + F.col("n_added") + _ROUNDING) / part - size),
-    }
-    best_offer = F.least("best_offer", (1 - part) * F.col("max_size"))
-    kept = ("hub", "node", "element", "k", "n_added", "main", "likeliest", "n_holders", *demands)
+    of_hub, size, n_shared = ("hub", "hub_size", "main"), F.col("size"), F.col("n_shared")
+
+    def sought(holder: Column) -> Column:
+        order = holder["node"].alias("key"), (-F.col("n_holders")).alias("rarity"), "element"
+        traits = (holder[name].alias(name) for name in ("size", "n_shared"))
+        return F.struct(*order, *traits, "n_alike", "n_added", "best_offer", "likeliest")
+
+    def useful(differences: Column) -> Column:
+        def probe(own: Column, place: Column) -> Column:
+            k = place + 1
+            is_last = ~F.get(differences, k)["element"].eqNullSafe(own["element"])
+            lacking = part * size + F.col("hub_size") - n_shared - k
+            best_offer = F.least(own["best_offer"], (1 - part) * F.col("max_size"))
+            fields = {name: own[name] for name in ("element", "likeliest")}
+            fields |= {"n_holders": -own["rarity"], "k": k, "lacking": lacking}
+            described = F.struct(*(value.alias(name) for name, value in fields.items()))
+            return F.when(is_last & (lacking <= best_offer + _ROUNDING), described)
+
+        return F.array_compact(F.transform(differences, probe))
+
+    outsiders = F.filter("holders", lambda holder: holder["root"] != F.col("main"))
+    bridged = entries.join(scratch.lookup(_bridges(entries, part)), ["hub", "element"])
+    items = bridged.select(*of_hub, "n_packs", F.transform(outsiders, sought).alias("items"))
+    first = F.col("group")[0]
+    standing = {"node": first["key"], "size": first["size"], "n_shared": first["n_shared"]}
+    differences = F.flatten(F.transform("group", lambda x: F.array_repeat(x, x["n_alike"])))
     return (
-        entries.where(F.col("root") != F.col("main"))
-        .join(scratch.lookup(bridges), ["hub", "element"])
+        packed_groups(items)
+        .select(*of_hub, F.explode("groups").alias("group"))
         .withColumns(standing)
-        .withColumns(demands)
-        .where(F.col("is_last") & (F.col("lacking") <= best_offer + _ROUNDING))
-        .select(*kept)
+        .withColumn("n_added", F.aggregate("group.n_added", F.lit(0), lambda a, b: a + b))
+        .withColumn("max_size", F.floor((n_shared + F.col("n_added") + _ROUNDING) / part - size))
+        .select("hub", "node", "main", "n_added", "max_size", F.inline(bind(differences, useful)))
     )
 
 
@@ -221,7 +291,7 @@ def _sketch() -> dict[str, Column]:
 
 
 def _remaining_pairs(
-    members: DataFrame, probes: DataFrame, part: float, scratch: Scratch
+    members: DataFrame, entries: DataFrame, probes: DataFrame, part: float, scratch: Scratch
 ) -> DataFrame:
     """``hub``, ``node`` and every ``other_node`` of another class that no bound rules out."""
     traits, keys = ("size", "n_shared", *_SKETCH), ["hub", "element", "salt"]
@@ -236,8 +306,9 @@ def _remaining_pairs(
     )
     own_salt = F.pmod(F.xxhash64("node"), n_salts).alias("salt")
     holders = (
-        _eligible_holders(members, seekers, part, scratch)
+        _eligible_holders(entries, seekers, part, scratch)
         .join(members, ["hub", "node"])
+        .where(_is_turn_of("first_seeker", "root"))
         .select("hub", "element", own_salt, *_as_other("node", "root", *traits))
     )
     sizes = F.col("size") + F.col("other_size")
@@ -255,7 +326,7 @@ def _remaining_pairs(
 
 
 def _eligible_holders(
-    members: DataFrame, seekers: DataFrame, part: float, scratch: Scratch
+    entries: DataFrame, seekers: DataFrame, part: float, scratch: Scratch
 ) -> DataFrame:
     """The holders of each sought difference that meet the mildest demands of its seekers.
 
@@ -266,13 +337,14 @@ def _eligible_holders(
         F.max("max_size").alias("max_size"),
         F.min("root").alias("first_seeker"),
     )
-    return (
-        _entries(members.drop(*_SKETCH))
-        .join(scratch.lookup(demands, seekers), ["hub", "element"])
-        .where(_offer(part) + _ROUNDING >= F.col("lacking"))
-        .where((F.col("size") <= F.col("max_size")) & _is_turn_of("first_seeker", "root"))
-        .select("hub", "node", "element", "n_holders")
-    )
+
+    def is_eligible(holder: Column) -> Column:
+        offers_enough = _offer(holder, part) + _ROUNDING >= F.col("lacking")
+        return offers_enough & (holder["size"] <= F.col("max_size"))
+
+    node = F.explode(F.filter("holders", is_eligible)["node"]).alias("node")
+    sought = entries.join(scratch.lookup(demands, seekers), ["hub", "element"])
+    return sought.select("hub", "element", "n_holders", "main_root", "first_seeker", node)
 
 
 def _is_turn_of(seeker_root: str, holder_root: str) -> Column:

@@ -109,3 +109,39 @@ def test_few_members_are_compared_without_a_row_per_difference(classes_of_one_bu
     sets = [chance.sample(range(1, 13), chance.randint(5, 10)) for _ in range(30)]
     roots, _ = classes_of_one_bucket([range(21, 25), range(21, 26), *sets])
     assert roots[1] == 0 and len(roots) > 3
+
+
+def _near_copies(n_sets):
+    """Sets that each replace a few runs of an original, so that some fall just short of a link."""
+    chance, sets = random.Random(4), []
+    for number in range(1, n_sets + 1):
+        starts = chance.sample(range(0, 100, 5), chance.randint(1, 4))
+        lost = {start + step for start in starts for step in range(5)}
+        sets.append([x + 1_000 * number * (x in lost) for x in range(100)])
+    return [*sets, range(100)]
+
+
+def test_the_index_of_a_crowd_has_a_row_per_shared_difference(classes_of_one_bucket, monkeypatch):
+    entries, n_rows = linking._entries, []
+
+    def counted(members):
+        n_rows.append(entries(members).count())
+        return entries(members)
+
+    monkeypatch.setattr(linking, "_entries", counted)
+    classes_of_one_bucket(_near_copies(150))
+    assert n_rows == [100]
+
+
+def test_a_crowd_in_sections_loses_no_link(classes_of_one_bucket, last_search_alone, monkeypatch):
+    entries, lengths = linking._entries, []
+
+    def measured(members):
+        lengths.extend(len(holders) for (holders,) in rows(entries(members), "holders"))
+        return entries(members)
+
+    monkeypatch.setattr(linking, "_entries", measured)
+    monkeypatch.setattr(linking, "_MEMBERS_PER_SECTION", 5)
+    apart = [range(-20 * n, -20 * n + length) for n in range(1, 6) for length in (9, 10)]
+    roots, _ = classes_of_one_bucket([*apart, *_near_copies(90)])
+    assert [roots[n] for n in range(1, 10, 2)] == [0, 2, 4, 6, 8] and max(lengths) <= 10
