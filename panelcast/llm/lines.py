@@ -20,8 +20,11 @@ _PADDING = " \t\r"
 _CHARACTER_BYTES = 4
 _RANKS_PER_COORDINATE = 3
 _REPEAT_PROBES = 4
-# A shingle's key holds, from the top, its row, its round and its rank within the round.
+# A shingle's key holds, from the top, its band's place in its group, its row, its round and its
+# rank within the round.
 _RANK_BITS, _ROW_SHIFT = 24, 40
+# A group costs an aggregation far more than a further minimum does, so four bands share one.
+_PLACE_BITS = 2
 
 
 def duplicate_lines(
@@ -140,6 +143,9 @@ def _signatures(lines: DataFrame, width: int, bands: int, rows: int) -> DataFram
     )
     row = F.col("hash").bitwiseAND((1 << row_bits) - 1 << _ROW_SHIFT)
     band = F.shiftrightunsigned("hash", _ROW_SHIFT + row_bits) % bands
+    n_places, place_shift = 1 << _PLACE_BITS, _ROW_SHIFT + row_bits
+    place = F.shiftleft(F.col("band").bitwiseAND(n_places - 1), place_shift)
+    key = place.bitwiseOR(row).bitwiseOR(rank).alias("key")
     last_round = F.shiftright("rank_limit", _RANK_BITS)
     keys = (
         lines.groupBy("node")
@@ -150,13 +156,23 @@ def _signatures(lines: DataFrame, width: int, bands: int, rows: int) -> DataFram
         .withColumn("start", F.explode(_starts(characters, width)))
         .withColumn("hash", F.xxhash64(_shingle(characters, F.col("start"), width), round_number))
         .where(rank <= F.col("rank_limit"))
-        .select("node", band.alias("band"), row.bitwiseOR(rank).alias("key"))
+        .withColumn("band", band)
+        .select("node", F.shiftright("band", _PLACE_BITS).alias("group"), key)
     )
-    minima = [F.min(F.col("key").bitwiseXOR(number << _ROW_SHIFT)) for number in range(rows)]
-    bucket = F.xxhash64("band", *minima).alias("bucket")
-    of_band = [F.when(F.col("band") == number, F.col("bucket")) for number in range(bands)]
-    columns = [F.max(value).alias(f"band_{number}") for number, value in enumerate(of_band)]
-    return keys.groupBy("node", "band").agg(bucket).groupBy("node").agg(*columns)
+
+    def bucket(place: int) -> Column:
+        coordinates = (place << place_shift | number << _ROW_SHIFT for number in range(rows))
+        minima = [F.min(F.col("key").bitwiseXOR(coordinate)) for coordinate in coordinates]
+        own_band = F.shiftleft("group", _PLACE_BITS).bitwiseOR(place)
+        return F.when(minima[0] < 1 << place_shift, F.xxhash64(own_band, *minima))
+
+    def of_band(number: int) -> Column:
+        group, place = divmod(number, n_places)
+        return F.max(F.when(F.col("group") == group, F.col(f"bucket_{place}")))
+
+    buckets = [bucket(place).alias(f"bucket_{place}") for place in range(n_places)]
+    columns = [of_band(number).alias(f"band_{number}") for number in range(bands)]
+    return keys.groupBy("node", "group").agg(*buckets).groupBy("node").agg(*columns)
 
 
 def _stripped(line: Column) -> Column:
@@ -172,7 +188,8 @@ def _repeats_itself(line: Column, length: int) -> Column:
     def is_repeat(probe: int) -> Column:
         start = ((F.length(data) - length) * (probe / _REPEAT_PROBES)).cast("int")
         earlier = F.substring(data, 1, start + length - 1)
-        return F.contains(earlier, F.substring(data, start + 1, length))
+        # Spark searches a string much faster than the same bytes.
+        return earlier.cast("string").contains(F.substring(data, start + 1, length).cast("string"))
 
     return F.greatest(*map(is_repeat, range(1, _REPEAT_PROBES + 1)))
 

@@ -82,3 +82,12 @@ def test_signatures_leave_the_disk_before_lines_are_compared(spark, monkeypatch)
     line = " ".join(prose(0, 40))
     assert rows(lines.duplicate_lines(documents(spark, [line, line + "!"]))) == [(1, [0])]
     assert files and not left
+
+
+def test_bands_that_share_a_group_keep_their_own_buckets(spark, monkeypatch):
+    texts = [*_pairs_at_the_threshold(40), "la " * 900, "é😀" * 40]
+    nodes = documents(spark, texts).toDF("node", "line")
+    shared = rows(lines.band_buckets(nodes, width=10, bands=7, rows=3))
+    monkeypatch.setattr(lines, "_PLACE_BITS", 0)
+    assert shared == rows(lines.band_buckets(nodes, width=10, bands=7, rows=3))
+    assert 6 * len(texts) < len(shared) < 7 * len(texts)
