@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.llm import near_duplicates
+from panelcast.llm import linking, near_duplicates
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose, runs, table, with_clashes, words_of
 from tests.support import assert_same_rows, rows
@@ -60,3 +60,19 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert_same_rows(rows(distinct, "doc_id", "text"), kept)
     assert distinct.columns == docs.columns
     corpus.assert_clashes_survive(distinct)
+
+
+def test_a_crowd_of_near_copies_is_indexed_by_what_it_shares(spark, monkeypatch):
+    entries, n_rows = linking._entries, []
+
+    def counted(members):
+        n_rows.append(entries(members).count())
+        return entries(members)
+
+    monkeypatch.setattr(linking, "_entries", counted)
+    original = prose("original", 150)
+    texts = [" ".join(edited(original, n, n % 6)) for n in range(400)]
+    classes = near_duplicates.near_duplicate_classes(documents(spark, texts))
+    expected = corpus.classes_by_all_pairs(dict(enumerate(map(shingles, texts))), 0.8)
+    assert dict(rows(classes, "doc_id", "class_id")) == expected
+    assert 0 < sum(n_rows) < len(texts)
