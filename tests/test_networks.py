@@ -106,6 +106,28 @@ def test_the_tree_averages_all_replicas_and_sweeps_hold_every_sample(samples, mo
     np.testing.assert_allclose(state(), at_once, atol=1e-4)
 
 
+def test_a_turn_reads_only_the_shards_that_it_trains_on(samples, monkeypatch):
+    add_up, inputs, read = Trainer._add_up, [], []
+
+    def labels(shards):
+        return shards.map(lambda shard: shard.labels.tolist()).glom().collect()
+
+    def watched(trainer, runs, shards, work):
+        inputs.append(shards)
+        read.append(labels(shards))
+        return add_up(trainer, runs, shards, work)
+
+    monkeypatch.setattr(sequence, "LOCAL_STEPS", 5)
+    monkeypatch.setattr(Trainer, "_add_up", watched)
+    with Trainer(samples, ["id"], LAYOUT, replicas=2) as trainer:
+        (sweep,) = trainer._training
+        dealt = labels(sweep)
+        trainer.train([trainer.start(TINY)], 2)
+        assert all(shards.is_cached for shards in inputs) and not sweep.is_cached
+    assert read[:3] == read[4:7] == [[[own[turn]] for own in dealt] for turn in range(3)]
+    assert not any(shards.is_cached for shards in inputs)
+
+
 def test_a_renewed_run_is_judged_by_its_later_epochs_but_keeps_its_best_weights():
     run = sequence.Run(1, LAYOUT.network(TINY), np.ones((3, 1)), np.zeros(1))
     run.record(1.0)
