upsert_report_corrections: shuffle report contents once

Symptom: The job shuffled ten times the bytes of its input.
Evidence: On 0.09 GB, whole rows crossed three exchanges: 267 MB to store the loads, 320 MB to fold the versions and 289 MB to pick the latest.
Fix: Contents now move only to pick the latest version. Loads are written straight from the scan, versions are counted from their keys alone, and keep_greatest no longer carries a row twice when the order names all its columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 1036 s, shuffle 8.70 -> 3.80 GB, spill 0.00 -> 1.21 GB, read 1.93 -> 2.57 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 738 -> 973 MB; at 6 GB of input CPU 4955 -> 4754 s, shuffle 52.59 -> 22.88 GB, spill 10.00 -> 7.12 GB, read 11.59 -> 15.44 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 994 -> 956 s, shuffle 8.76 -> 3.81 GB, spill 0.00 -> 1.22 GB, read 1.94 -> 2.59 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 738 -> 973 MB.

@@ -47,10 +47,13 @@ def keep_greatest(
     reduces rows before the shuffle, so a key with a great many rows is no burden.
     """
     others = [name for name in df.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+    # If the order names every column, it is the row itself and need not be shuffled beside it.
+    is_whole_row = all(isinstance(name, str) for name in order) and sorted(order) == sorted(others)
+    rank = F.struct(*order)
+    winner = F.max(rank) if is_whole_row else F.max_by(F.struct(*others), rank)
     return (
         df.groupBy(*keys)
-        .agg(winner, *(value.alias(name) for name, value in summaries.items()))
+        .agg(winner.alias("_winner"), *(value.alias(name) for name, value in summaries.items()))
         .select(*(name if name in keys else f"_winner.{name}" for name in df.columns), *summaries)
     )
 

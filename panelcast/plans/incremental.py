@@ -18,7 +18,7 @@ from panelcast.functions.numbers import total
 from panelcast.livestock import PLANT_KEYS, SLAUGHTER
 from panelcast.operators.cleaning import type_reports
 from panelcast.operators.panel import monthly_totals
-from panelcast.operators.rows import keep_greatest
+from panelcast.operators.rows import keep_greatest, union_batches
 from panelcast.operators.splits import parse_cutoff
 from panelcast.plans.inputs import as_issued_forecasts, latest_forecasts
 from panelcast.sources.merged import MergedTable
@@ -101,9 +101,17 @@ def fold_versions(reports: DataFrame) -> DataFrame:
     return keep_greatest(reports, ["report_id", "received_at"], _REPORT_CONTENT)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Each report's last version, and how many it has."""
-    return keep_greatest(versions, ["report_id"], ["received_at"], n_versions=F.count("*"))
+def latest_versions(versions: DataFrame, unfolded: DataFrame) -> DataFrame:
+    """Each report's last version, and how many it has.
+
+    Counting ``versions`` moves only their keys. The last one is picked from the ``unfolded`` rows
+    behind them, so that contents are shuffled once. A count is appended to those as a row of nulls,
+    which beats no version; a join that keeps null ids would shuffle the contents again.
+    """
+    corrected = versions.groupBy("report_id").count().where(F.col("count") > 1)
+    rows, order = union_batches([unfolded, corrected]), ["received_at", *_REPORT_CONTENT, "count"]
+    n_versions = F.coalesce(F.max("count"), F.lit(1))
+    return keep_greatest(rows, ["report_id"], order, n_versions=n_versions).drop("count")
 
 
 @job
@@ -125,12 +133,12 @@ def upsert_report_corrections(
     versions = MergedTable(store, name, schema, fold_versions, part=F.year("received_at"))
 
     def apply(raw: DataFrame, batch: str) -> None:
-        versions.upsert_each(_as_loads(raw, batch, delivery))
+        versions.upsert_each(_as_loads(raw, batch, delivery), rebalance=False)
 
     take_up(store, name, data_dir, SLAUGHTER.table, schema, apply, reread_changed=True)
     if compact:
         versions.compact()
-    return latest_versions(versions.read())
+    return latest_versions(versions.read(), versions.read_unfolded())
 
 
 @job

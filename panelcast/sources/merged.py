@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,21 @@ from panelcast.runtime import small_frame
 from panelcast.sources import filesystem
 from panelcast.sources.workspace import Workspace
 
+_MAX_OPEN_FILES = 32
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a few partitions' files open instead of sorting its rows by partition."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    if is_open := spark.conf.get(name, None) is None:
+        spark.conf.set(name, _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(name)
+
 
 class MergedTable:
     """The rows of all applied loads, folded to one row per key.
@@ -65,13 +81,15 @@ class MergedTable:
         self._commit(load_id, folder)
         return True
 
-    def upsert_each(self, rows: DataFrame) -> None:
+    def upsert_each(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Apply in order the new loads among rows that name theirs in a ``load_id`` column.
 
-        Catching up on many loads reads the source once, not once per load.
+        Catching up on many loads reads the source once, not once per load. Without ``rebalance``,
+        each task writes the rows that it has, to a file per load and partition. That saves a
+        shuffle, and suits rows straight from a scan whose splits touch few partitions.
         """
-        folder = self._next_position()
-        self._write(f"loads/{folder}", rows.where(~F.col("load_id").isin(self.applied)), "load_id")
+        folder, new = self._next_position(), rows.where(~F.col("load_id").isin(self.applied))
+        self._write(f"loads/{folder}", new, "load_id", rebalance=rebalance)
         for load_id in filter(self._is_new, self._partitions(f"loads/{folder}")):
             self._commit(load_id, folder)
 
@@ -82,15 +100,19 @@ class MergedTable:
 
         Its columns must be keys; they are matched first, so that only the wanted rows are folded.
         """
+        rows = self.read_unfolded(parts)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        return self._fold(rows) if self._pending() and self._fold else rows
+
+    def read_unfolded(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The stored rows that :meth:`read` folds, among which a key may occur several times."""
         newest = {}
         for number in self._snapshots:
             newest |= self._partitions(f"snapshots/{number:08d}")
         layers = [newest, *(self._partitions(self._load_folder(each)) for each in self._pending())]
         stored = [entry for layer in layers for entry in layer.items()]
-        rows = self._scan([path for part, path in stored if parts is None or part in parts])
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return self._fold(rows) if self._pending() and self._fold else rows
+        return self._scan([path for part, path in stored if parts is None or part in parts])
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one applied load brought."""
@@ -109,12 +131,12 @@ class MergedTable:
     def _pending(self) -> list[str]:
         return self.applied[max(self._snapshots, default=0) :]
 
-    def _write(self, name: str, rows: DataFrame, *outer: str) -> None:
-        if self._part is None:
-            rows = rows.withColumn("part", F.lit(0))
-        else:
-            rows = rows.withColumn("part", self._part).hint("rebalance", "part")
-        self._store.write(name, rows, partition_by=(*outer, "part"))
+    def _write(self, name: str, rows: DataFrame, *outer: str, rebalance: bool = True) -> None:
+        rows = rows.withColumn("part", F.lit(0) if self._part is None else self._part)
+        if rebalance and self._part is not None:
+            rows = rows.hint("rebalance", "part")
+        with nullcontext() if rebalance else _unsorted_writes(rows.sparkSession):
+            self._store.write(name, rows, partition_by=(*outer, "part"))
 
     def _partitions(self, name: str) -> dict[str, str]:
         """The paths of a folder's partitions by their value; one without rows has none."""

@@ -1,9 +1,11 @@
 """Merged tables end up the same however their input is cut into runs."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 from panelcast.errors import PanelcastError
 from panelcast.plans import incremental
 from panelcast.sources.merged import MergedTable
+from panelcast.sources.workspace import Workspace
 from panelcast.streaming import deliveries
-from tests.support import assert_matches_sql, read_input, write_inputs
+from tests.support import assert_matches_sql, assert_same_rows, read_input, rows, write_inputs
 
 SOURCES = {
     "incremental_panel_refresh": "slaughter_reports",
@@ -54,6 +57,49 @@ def test_older_and_repeated_rows_never_replace_newer_ones(spark, odd_dir, tmp_pa
     assert_matches_sql(result, odd_dir, name)
 
 
+def test_the_contents_of_reports_are_shuffled_once(spark, data_dir, monkeypatch, capsys):
+    write, setting, loads = Workspace.write, "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def watched(store, name, df, partition_by):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        loads.append(("Exchange" in plan, df.sparkSession.conf.get(setting) == "0"))
+        write(store, name, df, partition_by)
+
+    monkeypatch.setattr(Workspace, "write", watched)
+    incremental.upsert_report_corrections(spark, data_dir).explain("formatted")
+    [(is_shuffled, is_sorted)], plan = loads, capsys.readouterr().out
+    assert not is_shuffled and not is_sorted and spark.conf.get(setting, None) is None
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    wide = [x for x in shuffled if re.search(r"(?<!report_id)(?<!received_at)(?<!count)#", x)]
+    assert len(wide) == 1 and "max_by" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_ties_copies_and_nulls_among_versions(spark, data_dir, tmp_path, workspace, compact):
+    old, new, blank = datetime(2023, 5, 1), datetime(2024, 8, 1), (None,) * 5
+    low, high = ("01/2023", "MT", 7, "VACA", None), ("01/2023", "MT", 7, "VACA", "")
+    versions = {
+        1: [(*low, new), (*high, new), (*high, new), (*high, old)],
+        2: [(*high, old), (*blank, new), (*high, None)],
+        3: [(*blank, None), (*blank, None)],
+        None: [(*high, old), (*low, new)],
+    }
+    names = "report_id", "mes_ano", "uf_procedencia", "plant_id", "categoria", "qtd", "received_at"
+    records = [dict(zip(names, (key, *x))) for key, each in versions.items() for x in each]
+    schema = read_input(data_dir, "slaughter_reports").select(names).schema
+
+    def upsert(name, chosen):
+        table = pa.Table.from_pylist(chosen, pa.schema([x.with_nullable(True) for x in schema]))
+        write_inputs(tmp_path / "slaughter_reports.parquet", **{name: table})
+        job = incremental.upsert_report_corrections
+        return job(spark, str(tmp_path), workspace, compact=compact)
+
+    assert rows(upsert("empty", [])) == []
+    upsert("even", records[::2])
+    latest = [(1, *high, new, 2), (2, *blank, new, 3), (3, *blank, None, 1), (None, *low, new, 2)]
+    assert_same_rows(rows(upsert("odd", records[1::2])), latest)
+
+
 def test_a_stopped_refresh_neither_loses_nor_doubles(spark, odd_dir, tmp_path, monkeypatch):
     commit, landing = MergedTable._commit, tmp_path / "slaughter_reports.parquet"
     folders = str(tmp_path), str(tmp_path / "workspace")
