stream_next_month_forecast: keep one state entry per plant

Symptom: The stream spent more CPU in Python than on reading and parsing all reports.
Evidence: On 0.09 GB the stateful stage took 40 of 58 task seconds, only 4 of them in the JVM. A worker profile shows the pandas tables that are built for every state entry, not the sums.
Fix: A plant's species, three at most, share a state entry and come back in one plain table; only changed series are upserted, as before. Spark refuses checkpoints of the earlier layout, so an existing stream needs a new workspace.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1061 -> 879 s, shuffle 0.21 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4553 -> 3389 s, shuffle 1.28 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1076 -> 874 s, shuffle 0.28 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 105 -> 109 MB.

@@ -1,10 +1,11 @@
-"""Each series' monthly totals as keyed stream state, so that a batch reads only its own series."""
+"""Each series' monthly totals as keyed stream state, so that a batch reads only its own keys."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,17 +16,22 @@ from pyspark.sql.types import StructType
 from panelcast.functions.dates import month_index, month_start
 from panelcast.operators.rows import drop_incomplete
 
-_STATE = "months array<int>, values array<double>"
+_HISTORY = "months array<int>, values array<double>"
+_STATE = "totals map<string, map<int, double>>"
 
 
-def changed_series(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changed_series(reports: DataFrame, keys: Sequence[str], across: str) -> DataFrame:
     """From a stream of typed reports, the collected history of each series that a batch adds to.
 
     Totals are those of ``monthly_totals``. The state of a series is bounded by the calendar.
+
+    Spark builds several pandas tables for each entry of the state, which costs far more than the
+    sums. So series that differ only in ``across``, a text key with few values, share an entry.
     """
+    shared = [key for key in keys if key != across]
     month, quantity = month_index("period").cast("int"), F.coalesce("quantity", F.lit(0.0))
     placed = drop_incomplete(reports, [*keys, "period"])
-    points = placed.select(*keys, month.alias("month"), quantity.alias("quantity"))
+    points = placed.select(*shared, across, month.alias("month"), quantity.alias("quantity"))
     names = points.columns
 
     # A stateful function gets its rows unreduced, and one series may have a third of them.
@@ -35,17 +41,20 @@ def changed_series(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield from groups.aggregate([("quantity", "sum")]).rename_columns(names).to_batches()
 
     def extend(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        totals = Counter(dict(zip(*state.get)) if state.exists else {})
+        totals, changed = defaultdict(dict, state.get[0] if state.exists else {}), set()
         for part in parts:
-            for index, value in zip(part["month"], part["quantity"]):
-                totals[index] += value
-        state.update(history := tuple(map(list, zip(*sorted(totals.items())))))
-        yield pd.DataFrame([(*key, *history)], columns=schema.names)
-
-    schema = StructType([*points.select(*keys).schema, *StructType.fromDDL(_STATE)])
+            for name, index, value in zip(*part.to_numpy().T[len(shared) :]):
+                totals[name][index] = totals[name].get(index, 0) + value
+                changed.add(name)
+        state.update((dict(totals),))
+        histories = [(*key, name, *zip(*sorted(totals[name].items()))) for name in sorted(changed)]
+        yield pd.DataFrame(np.array(histories, object), columns=columns, dtype=object)
+
+    schema = StructType([*points.select(*shared, across).schema, *StructType.fromDDL(_HISTORY)])
+    columns = pd.Index(schema.names)
     return (
         points.mapInArrow(add_up, points.schema.toNullable())
-        .groupBy(*keys)
+        .groupBy(*shared)
         .applyInPandasWithState(extend, schema, _STATE, "update", GroupStateTimeout.NoTimeout)
         .withColumn("last_period", month_start(F.element_at("months", -1)))
     )

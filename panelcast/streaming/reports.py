@@ -92,7 +92,7 @@ def stream_next_month_forecast(
 ) -> DataFrame:
     """Keep each plant series' forecast of its next month fresh as new and late reports arrive.
 
-    Histories are kept in the stream's state, so a batch costs only as much as its own series.
+    Histories are kept in the stream's state, so a batch costs only as much as its own plants.
     """
     store, name = Workspace(spark, workspace), "next_month_forecasts"
     model = {"forecast": read_forests(spark, data_dir, workspace, POINT_MODEL)[POINT_MODEL]}
@@ -106,7 +106,7 @@ def stream_next_month_forecast(
         table.write(steps, batch_id)
 
     reports = type_reports(_reports(spark, data_dir, files_per_batch), SLAUGHTER)
-    drain(changed_series(reports, PLANT_KEYS), store, name, upsert)
+    drain(changed_series(reports, PLANT_KEYS, across="category"), store, name, upsert)
     return table.read()
 
 
